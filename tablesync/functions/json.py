@@ -6,36 +6,25 @@ keep each value's own type, so a mistyped member can be told from a good or an a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def parse_strict(text: Column | str) -> Column:
-    """JSON text as a variant; null unless the whole text is exactly one JSON value.
+def parse_strict(text: str) -> Column:
+    """A text column as variants; null unless the whole text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first item of a list whose second item, its own hash, must be reached as well.
     """
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def if_sealed(items: Column) -> Column:
+        sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
+        return F.when(sealed, F.try_variant_get(items, "$[0]", "variant"))
 
-    def sealed(whole: Column) -> Column:
-        seal = F.xxhash64(whole)
-        listed = F.concat(F.lit("["), whole, F.lit(","), seal.cast("string"), F.lit("]"))
-        return _once(
-            F.try_parse_json(listed),
-            lambda items: F.when(
-                F.try_variant_get(items, "$[1]", "bigint") == seal,
-                F.try_variant_get(items, "$[0]", "variant"),
-            ),
-        )
-
-    return _once(text, sealed)
+    # Going through a one-element array parses once, although the result is used twice.
+    return F.get(F.transform(F.array(F.try_parse_json(listed)), if_sealed), 0)
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import ISO_SECONDS
+from tablesync.functions.values import map_with
 
 _GAP = r"[ \t]+"
 _WORD = r"[^ \t\r\n]+"
@@ -68,8 +69,7 @@ def fields(details: Column) -> Column:
 
     def put(earlier: Column, piece: Column) -> Column:
         name = F.substring_index(piece, "=", 1)
-        value = F.substr(piece, F.length(name) + 2)
-        return F.map_concat(F.map_filter(earlier, lambda key, _: key != name), F.create_map(name, value))
+        return map_with(earlier, name, F.substr(piece, F.length(name) + 2))
 
     return F.aggregate(pieces, F.create_map().cast("map<string,string>"), put)
 

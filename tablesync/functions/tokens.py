@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tablesync.functions import json
 
 # Three dot-separated segments; the middle one is base64url, with or without padding.
-TOKEN_PATTERN = r"\A[^.]*\.([A-Za-z0-9_-]+)={0,2}\.[^.]*\z"
+TOKEN_PATTERN = r"\A[^.]*\.([\w-]+)={0,2}\.[^.]*\z"
 
 
-def claims(token: Column) -> Column:
-    """The members of a token's JSON object, as variants; null if the token is unreadable."""
-    middle = F.translate(F.regexp_extract(token, TOKEN_PATTERN, 1), "-_", "+/")
-    text = F.try_validate_utf8(F.try_to_binary(middle, F.lit("base64")).cast("string"))
-    return json.as_object(json.parse_strict(text))
+def claims_text(token: Column) -> Column:
+    """The UTF-8 text in a token's middle segment; null or '' if there is none."""
+    middle = F.regexp_extract(token, TOKEN_PATTERN, 1)
+    standard = F.replace(F.replace(middle, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
+    return F.try_validate_utf8(F.try_to_binary(standard, F.lit("base64")).cast("string"))
 
 
 def roles(claimed: Column) -> Column:

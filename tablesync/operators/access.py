@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import json, tokens
 from tablesync.functions.times import SECOND_MICROS
 from tablesync.functions.values import any_of, comma_list, first_match, is_true
-from tablesync.operators.ordered import greatest_as_of, with_preceding
-from tablesync.sources.folders import materialize
+from tablesync.operators.ordered import greatest_as_of
 
 
 class PathRule(NamedTuple):
@@ -53,8 +52,9 @@ def token_authorities(requests: DataFrame) -> DataFrame:
         "roles": tokens.roles(claimed),
         "authorities": F.when(claimed.isNotNull(), comma_list(tokens.authorities(claimed))),
     }
-    parsed = requests.withColumn("_claims", tokens.claims(F.col("token")))
-    return parsed.withColumns(read).drop("_claims", "token")
+    decoded = requests.withColumn("_text", tokens.claims_text(F.col("token")))
+    parsed = decoded.withColumn("_claims", json.as_object(json.parse_strict("_text")))
+    return parsed.withColumns(read).drop("token", "_text", "_claims")
 
 
 def is_logout() -> Column:
@@ -77,19 +77,16 @@ def revocation_list(requests: DataFrame) -> DataFrame:
 def flag_revoked(requests: DataFrame, revocations: DataFrame) -> DataFrame:
     """Add ``revoked_at``: the earliest revocation of the request's ``jti`` that covers its time.
 
-    Each revocation is trimmed to the span in which no earlier one still holds. The spans of a
-    token then never overlap, so one as-of lookup finds the answer, however many logouts it has.
+    Of the revocations that expire after a request, only the earliest matters: if it came too late,
+    so did all the others. Reading each token's timeline backwards finds it without pairing rows.
     """
-    until = expiry_micros()
-    ordered = with_preceding(revocations, ["jti"], ["revoked_at", "expires"], maxima={"_covered": until})
-    since = F.greatest(F.unix_micros("revoked_at"), "_covered")
-    span = F.struct(until.alias("until"), "revoked_at")
-    spans = materialize(ordered.where(since < until).select("jti", since.alias("_at"), span.alias("_span")))
-
-    probes = requests.withColumn("_at", F.unix_micros("ts"))
-    found = greatest_as_of(probes, spans, ["jti"], "_at", "_span", ["request_id"])
-    covered = F.col("_at") < F.col("_span.until")
-    return found.withColumn("revoked_at", F.when(covered, F.col("_span.revoked_at"))).drop("_at", "_span")
+    facts = revocations.select(
+        "jti", (1 - expiry_micros()).alias("_backwards"), (-F.unix_micros("revoked_at")).alias("_age")
+    )
+    probes = requests.withColumn("_backwards", -F.unix_micros("ts"))
+    found = greatest_as_of(probes, facts, ["jti"], "_backwards", "_age", ["request_id"])
+    earliest = F.timestamp_micros(-F.col("_age"))
+    return found.select(*requests.columns, F.when(earliest <= F.col("ts"), earliest).alias("revoked_at"))
 
 
 def _path_matches(pattern: str) -> Column:

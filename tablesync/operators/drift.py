@@ -46,7 +46,7 @@ def _is_column_of(schema: T.StructType, kinds: type | tuple[type, ...]) -> Colum
 def _disputed_cells(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """The cells, with their counts, of those columns in which a key on both sides varies.
+    """The distinct values, with their counts, of those columns in which a key on both sides varies.
 
     Only these can differ, and in a mostly faithful copy they are few.
     """
@@ -65,7 +65,8 @@ def _disputed_cells(
     cells = disputed.select(
         F.struct(*keys).alias("key"), "_varying", "count_a", "count_b", _cells(a.schema, values)
     )
-    return cells.where(F.array_contains("_varying", F.col("column_name"))).drop("_varying")
+    varying = cells.where(F.array_contains("_varying", F.col("column_name")))
+    return varying.groupBy("key", "column_name", "value").agg(*reconcile.side_counts())
 
 
 def column_diff_counts(
@@ -80,8 +81,6 @@ def column_diff_counts(
 
     differences = (
         _disputed_cells(a, b, keys, values)
-        .groupBy("key", "column_name", "value")
-        .agg(F.sum(count_a).alias("count_a"), F.sum(count_b).alias("count_b"))
         .groupBy("key", "column_name")
         .agg(
             (F.sum(count_a) * F.sum(count_b) - F.sum(count_a * count_b)).alias("mismatched"),
@@ -198,7 +197,7 @@ def compare_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
         reconcile.stack_sides(a, b)
         .select("count_a", "count_b", _cells(a.schema, a.columns))
         .groupBy("column_name", "value")
-        .agg(F.sum("count_a").alias("count_a"), F.sum("count_b").alias("count_b"))
+        .agg(*reconcile.side_counts())
     )
     text_bytes = F.when(_is_column_of(a.schema, T.StringType), F.octet_length("value"))
     figures = {

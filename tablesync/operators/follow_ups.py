@@ -43,7 +43,7 @@ def expand_next_jobs(parents: DataFrame, configs: DataFrame, ledger: DataFrame)
     children = children.select("run_id", *CHILD, "configured").toDF(*child_key, "configured")
     existing = ledger.select(parent_run_id().alias("parent_run_id"), *JOB).distinct()
     outcome = first_match([(F.col("_exists"), "exists"), (F.col("configured"), "scheduled")], "no_config")
-    child_id = F.concat(F.lit("run-"), F.sha2(F.to_json(F.struct(*child_key)), 224))
+    child_id = F.concat(F.lit("run-"), F.md5(F.to_json(F.struct(*child_key))))
     return (
         lookup_exact(children, existing, child_key, found="_exists")
         .select(*child_key, outcome.alias("outcome"))

@@ -14,10 +14,10 @@ from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ledger import (
     COMPLETED,
     FAILED,
+    FAILURES,
     RUNNING,
     SUCCESS,
     TRIGGER_FAILED,
-    VERSION,
 )
 from tablesync.operators.ordered import with_preceding
 from tablesync.operators.records import route_rows
@@ -151,34 +151,29 @@ def ledger_changes(runs: DataFrame, polls: DataFrame, columns: Sequence[str]) ->
     Version times have whole seconds, so a final status takes the second after its poll; no
     heartbeat can then hide it.
     """
-    heartbeats = polls.where(F.col("job_status") == RUNNING).select("execution_id", "ts")
-    polled = runs.where(F.col("outcome").isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT))
-    heartbeats = lookup_exact(heartbeats, polled, ["execution_id"], how="inner").withColumns(
-        {
-            "last_updated_time": utc_text("ts"),
-            "last_heartbeat_time": utc_text("ts"),
-            "status": F.lit(RUNNING),
-            "end_time": F.lit(""),
-        }
-    )
+    outcome = F.col("outcome")
+    polled = runs.where(outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)).select("execution_id", "run_id")
+    heartbeats = lookup_exact(polls.where(F.col("job_status") == RUNNING), polled, ["execution_id"], how="inner")
+    heartbeats = heartbeats.select("run_id", F.unix_seconds("ts"), F.lit(False), "execution_id")
     ended_at = F.coalesce("decided_at", "started_at")
-    finals = runs.where(F.col("outcome").isin(SUCCESS, FAILED, TRIGGER_FAILED)).withColumns(
-        {
-            "last_updated_time": utc_text(F.timestamp_seconds(F.unix_seconds(ended_at) + 1)),
-            "status": F.when(F.col("outcome") == SUCCESS, COMPLETED).otherwise(F.col("outcome")),
-            "end_time": utc_text(ended_at),
-        }
-    )
-    changes = heartbeats.drop("ts").unionByName(finals)
-    changes = changes.withColumns(
-        {
-            "start_time": if_blank("start_time", utc_text("started_at")),
-            "error": F.when(F.col("status").isin(RUNNING, COMPLETED), "").otherwise(F.col("error")),
-            "_final": F.col("status") != RUNNING,
-        }
-    )
-    ranked = changes.select(*columns, "_final", "execution_id")
-    return latest_version(ranked, VERSION, ["_final", "execution_id"]).select(*columns)
+    finals = runs.where(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED))
+    finals = finals.select("run_id", F.unix_seconds(ended_at) + 1, F.lit(True), "execution_id")
+
+    # Clashes within a second are settled on these narrow rows, before the other fields are added.
+    events = heartbeats.union(finals).toDF("run_id", "_second", "_final", "execution_id")
+    events = latest_version(events, ["run_id", "_second"], ["_final", "execution_id"])
+    final, at = F.col("_final"), utc_text(F.timestamp_seconds("_second"))
+    status = first_match([(~final, RUNNING), (outcome == SUCCESS, COMPLETED)], outcome)
+    recorded = {
+        "last_updated_time": at,
+        "status": status,
+        "start_time": if_blank("start_time", utc_text("started_at")),
+        "end_time": F.when(final, utc_text(ended_at)).otherwise(""),
+        "last_heartbeat_time": F.when(final, F.col("last_heartbeat_time")).otherwise(at),
+        "error": F.when(status.isin(FAILURES), F.col("error")).otherwise(""),
+    }
+    changes = lookup_exact(events.drop("run_id"), runs, ["execution_id"], how="inner")
+    return changes.withColumns(recorded).select(*columns)
 
 
 def poll_progress(

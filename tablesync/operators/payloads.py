@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import json
 from tablesync.functions.times import instant
-from tablesync.functions.values import comma_list, first_match
+from tablesync.functions.values import all_of, comma_list, first_match, map_with
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.records import expiry_after, is_expired
 
@@ -95,43 +96,55 @@ def payload_sizes(
 
 def _with_member(members: Column, names: Sequence[str], value: Column) -> Column:
     """An object with the value set at a path; null if the path leads through a non-object."""
-    name = names[0]
-    if names[1:]:
-        inner = F.coalesce(members[name], F.parse_json(F.lit("{}")))
-        value = _with_member(json.as_object(inner), names[1:], value)
-    others = F.map_filter(members, lambda key, _: key != name)
-    return F.when(value.isNotNull(), F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value))))
+    objects = [members]
+    for name in names[:-1]:
+        objects.append(json.as_object(F.coalesce(objects[-1][name], F.parse_json(F.lit("{}")))))
+    for parent, name in zip(reversed(objects), reversed(names)):
+        value = F.to_variant_object(map_with(parent, F.lit(name), value))
+    return F.when(all_of(parent.isNotNull() for parent in objects), value)
 
 
-def attach_result(document: Column, result: Column, path: str | None = DEFAULT_RESULT_PATH) -> Column:
-    """A variant document with a stage's variant result placed in it.
+def attach_result(
+    df: DataFrame, document: str, result: str, path: str | None = DEFAULT_RESULT_PATH
+) -> DataFrame:
+    """Place a stage's result struct into a column of JSON objects, and add whether it was ``placed``.
 
     ``$.a`` or ``$.a.b`` sets that member, creating absent parents and keeping all other members.
-    ``$``, the default, puts the result in the document's place, and ``None`` discards it.
+    ``$``, the default, puts the result in the document's place, and ``None`` discards it. If the
+    path leads through something that is no object, the document becomes null.
     """
-    if path is None:
-        return document
-    root, *names = path.split(".")
+    root, *names = (path or "$").split(".")
     if root != "$" or not all(names):
         raise ValueError(f"a result path looks like '$' or '$.a.b', not {path!r}")
-    return _with_member(json.as_object(document), names, result) if names else result
+    value = F.to_variant_object(result)
+    if path is None:
+        placed = F.col(document)
+    else:
+        placed = F.to_json(_with_member(F.col("_members"), names, value) if names else value)
+    parsed = df.withColumn("_members", json.as_object(json.parse_strict(document)))
+    return parsed.withColumn(document, placed).withColumn("placed", F.isnotnull(document)).drop("_members")
 
 
 def place_results(
-    df: DataFrame, document: str, result: str, placements: Mapping[str, str | None]
+    df: DataFrame, document: str, result: str, placements: Mapping[str, str | None], parent: str
 ) -> DataFrame:
-    """One row per JSON object in ``df`` and named path, with the result struct placed there.
+    """Show, for every JSON object in ``df``, what each named result path would make of it.
 
-    Adds ``placement`` and ``placed_document``, a variant that is null if the path was blocked.
+    Adds ``placement``, the member names of the new document as ``top_keys``, and those of its
+    member ``parent`` as ``<parent>_keys``.
     """
-    parsed = df.withColumn("_document", json.parse_strict(document))
-    objects = parsed.where(json.as_object(F.col("_document")).isNotNull())
-    choices = [
-        F.struct(
-            F.lit(name).alias("placement"),
-            attach_result(F.col("_document"), F.to_variant_object(result), path).alias("placed_document"),
-        )
-        for name, path in placements.items()
-    ]
-    kept = [name for name in df.columns if name not in (document, result)]
-    return objects.select(*kept, F.inline(F.array(*choices)))
+    objects = df.where(json.as_object(json.parse_strict(document)).isNotNull())
+    tried = reduce(
+        DataFrame.union,
+        [
+            attach_result(objects, document, result, path).withColumn("placement", F.lit(name))
+            for name, path in placements.items()
+        ],
+    )
+    nested = F.from_json(document, f"{parent} variant")[parent]
+    return tried.withColumns(
+        {
+            "top_keys": comma_list(F.json_object_keys(document)),
+            f"{parent}_keys": comma_list(F.map_keys(json.as_object(nested))),
+        }
+    )

@@ -69,10 +69,14 @@ def _fold_copies(df: DataFrame, columns: Sequence[str], *totals: Column) -> Data
     return folded.withColumns({name: F.parse_json(name) for name in variants})
 
 
+def side_counts() -> list[Column]:
+    """Aggregates that add up ``count_a`` and ``count_b``."""
+    return [F.sum(name).alias(name) for name in ("count_a", "count_b")]
+
+
 def row_counts(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every distinct row with how often each side holds it, in ``count_a`` and ``count_b``."""
-    totals = [F.sum(name).alias(name) for name in ("count_a", "count_b")]
-    return _fold_copies(stack_sides(a, b, columns), columns or a.columns, *totals)
+    return _fold_copies(stack_sides(a, b, columns), columns or a.columns, *side_counts())
 
 
 def _verdict(in_a: Column, in_b: Column, equal: Column) -> Column:
@@ -134,7 +138,7 @@ def _join_one_to_one(
     leftovers = counts.where(surplus != 0).select(
         *keys, *values, (surplus > 0).alias("_from_a"), F.abs(surplus).alias("_surplus")
     )
-    leftovers = repeat_rows(leftovers, "_surplus", keys, "_copy_no")
+    leftovers = repeat_rows(leftovers, "_surplus", copy_no="_copy_no")
     leftovers = leftovers.withColumn("_content", F.struct(*sortable))
     numbered = materialize(
         with_row_number(leftovers, [*keys, "_from_a"], ["_content", "_copy_no"], "_turn").select(
@@ -238,7 +242,7 @@ def column_diffs(
     differs = any_of(~_same_value(name, a.schema[name].dataType) for name in values)
     mismatches = _join_sides(a, b, keys, True, duplicates).where(_joined_verdict(~differs) == MISMATCH)
     listed = mismatches.select(*keys, F.inline(F.array(*cells)), "_copies")
-    return repeat_rows(listed.where("not value_a <=> value_b"), "_copies", [*keys, "column_name"])
+    return repeat_rows(listed.where("not value_a <=> value_b"), "_copies")
 
 
 def compare_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.values import fast_hash
 from tablesync.operators.joins import join_null_safe
+from tablesync.session import shuffle_partitions
 
 # A key is not cut finer than about this many rows per slice.
 SLICE_ROWS_SETTING = "spark.tablesync.sliceRows"
@@ -32,8 +33,7 @@ def _slice_rows(spark: SparkSession) -> int:
 
 def _sample_bits(spark: SparkSession) -> int:
     """A sample has under 2**bits rows: at least four per shuffle partition, at most 65,535."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min((4 * partitions).bit_length(), _MAX_SAMPLE_BITS)
+    return min((4 * shuffle_partitions(spark)).bit_length(), _MAX_SAMPLE_BITS)
 
 
 def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,16 +99,17 @@ def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def repeat_rows(
-    df: DataFrame, times: str, order_by: Sequence[str], copy_no: str | None = None
+    df: DataFrame, times: str, order_by: Sequence[str] = (), copy_no: str | None = None
 ) -> DataFrame:
-    """Each row as often as its positive ``times`` column says, sorted by ``order_by``.
+    """Each row as often as its positive ``times`` column says, sorted if ``order_by`` is given.
 
-    Rows are sorted as bundles of copies and unpacked afterwards, so a row with billions of copies
+    Rows are shuffled as bundles of copies and unpacked afterwards, so a row with billions of copies
     is produced by many tasks. ``copy_no`` names a column that numbers the copies from 0.
     """
     size = F.lit(_slice_rows(df.sparkSession))
     bundles = df.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col(times) - 1, size)))
     copies = F.sequence("_first", F.least(F.col("_first") + size, F.col(times)) - 1)
-    spread = bundles.orderBy(*order_by, fast_hash(df.schema, df.columns), "_first")
+    bundle = [fast_hash(df.schema, df.columns), "_first"]
+    spread = bundles.orderBy(*order_by, *bundle) if order_by else bundles.repartition(*bundle)
     unpacked = spread.withColumn(copy_no or "_copy", F.explode(copies))
     return unpacked.drop(times, "_first", "_copy")

@@ -21,9 +21,11 @@ from tablesync.sources.folders import materialize
 
 WILDCARD = "<*>"
 
-# Patterns of variable text and what stands in for them, applied in this order.
+# Patterns of variable text and what stands in for them, applied in this order. Who logged a
+# failure, and from which stack, does not make it another kind of failure.
 MASKS = (
-    (r'(?:\s++File "[^"\n]*", line \d+, in \S+)++', " <stack>"),
+    (r"\A\[\w+\](?= (?:\[\w+\]|\w+=))", "[<component>]"),
+    (r'\n *File "[^"\n]*", line \d+, in \S+', ""),
     (r"\b[a-z][a-z0-9+]*+://\S*[^\s,]", "<url>"),
     (r"\b\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?", "<time>"),
     (r"\b[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\b|\b[0-9a-f]{12,}\b", "<id>"),
@@ -91,9 +93,10 @@ def mine_templates(
     can find parameters that only show after others were blanked.
     """
     parsed = parse_runtime_logs(logs.select("event_id", "ts", "message").distinct())
+    message, stated_level = F.col("message"), F.coalesce("level", "line_type")
     shapes = _merge(
         parsed.select(
-            F.coalesce("level", "line_type").alias("level"),
+            F.when(log_lines.is_error(message), "ERROR").otherwise(stated_level).alias("level"),
             _masked_words(F.coalesce("text", "message")).alias("words"),
             F.lit(1).alias("events"),
             F.col("ts").alias("first_seen"),
@@ -104,7 +107,7 @@ def mine_templates(
     for _ in range(passes):
         shapes = _generalize(materialize(shapes), min_variety)
     template = F.array_join("words", " ")
-    is_failure = F.col("level").isin("ERROR", "CRITICAL") | log_lines.is_error(template) | template.startswith("ERROR ")
+    is_failure = (F.col("level") == "ERROR") | template.startswith("ERROR ")
     return shapes.select(
         F.md5(F.concat_ws(" ", "level", template)).alias("template_id"),
         "level",

@@ -56,11 +56,12 @@ def ingest_source(files: DataFrame, configs: DataFrame, out: Folder) -> DataFram
     parsed = identifier_records(with_keys(files, targets, JOB))
     records = materialize(parsed.unionByName(unwanted, allowMissingColumns=True))
 
-    folders = targets.select(*JOB, F.explode("output_folders").alias("output_folder"))
-    tables = AppendTable(out / "tables", partition_by=["output_folder", *JOB])
+    folders = targets.select(*JOB, F.explode("output_folders").alias("folder"))
+    names = folders.select(*JOB, F.format_string("%s/%s.%s", "folder", *JOB).alias("table"))
+    tables = AppendTable(out / "tables", partition_by=["table"], cluster_by=["table", *RECORD])
     concurrently(
         out.spark,
-        lambda: tables.append_new(loaded(records, *JOB).join(folders, JOB), RECORD),
+        lambda: tables.append_new(loaded(records, *JOB).join(names, JOB), RECORD),
         lambda: AppendTable(out / "quarantine").append_new(rejected(records), RECORD),
     )
     return records

@@ -7,13 +7,15 @@ Typing and validation are Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tablesync.functions import json
 from tablesync.functions.times import parse_wall_clock
@@ -51,27 +53,36 @@ def feed_targets(configs: DataFrame) -> DataFrame:
     return xml.select(*JOB, folders.alias("output_folders"))
 
 
-def _records(body: str) -> list[tuple[int, dict[str, str] | None, str | None]]:
-    """Each record's number and element texts; for an ill-formed file, number 0 and the body."""
+def _records(body: str, columns: Sequence[str]) -> Iterator[tuple]:
+    """Each record's number, text and column texts; for an ill-formed file, number 0 and the body."""
     try:
-        records = ElementTree.fromstring(body).findall(f"{{*}}{RECORD_TAG}")
+        root = ElementTree.fromstring(body)
     except ElementTree.ParseError:
-        return [(0, None, body)]
-    return [
-        (number, {child.tag.rpartition("}")[2]: "".join(child.itertext()) for child in record}, None)
-        for number, record in enumerate(records, start=1)
-    ]
+        yield 0, body, *[None] * len(columns)
+        return
+    namespace = root.tag[: root.tag.find("}") + 1]
+    tags = [namespace + name for name in columns]
+    for number, record in enumerate(root.findall(namespace + RECORD_TAG), start=1):
+        texts = {child.tag: child.text or "" for child in record}
+        children = "".join([f"<{tag}>{escape(text)}</{tag}>" for tag, text in texts.items()])
+        yield number, f"<{RECORD_TAG}>{children}</{RECORD_TAG}>", *map(texts.get, tags)
+
+
+def _split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per record in place of each ``body``: ``record_no``, ``raw_text`` and column texts."""
+    texts = ["raw_text", *columns]
+    record = pa.struct([("record_no", pa.int32()), *[(name, pa.string()) for name in texts]])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = [list(_records(body.as_py() or "", columns)) for body in batch["body"]]
+            per_file = pa.array(parsed, pa.list_(record))
+            rows = batch.drop_columns("body").take(per_file.value_parent_indices())
+            yield rows.append_column("record", per_file.flatten())
 
-
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = pa.map_(pa.string(), pa.string())
-    record = pa.struct([("record_no", pa.int32()), ("elements", texts), ("body", pa.string())])
-    for batch in batches:
-        per_file = pa.array([_records(body.as_py() or "") for body in batch["body"]], pa.list_(record))
-        rows = batch.drop_columns("body").take(per_file.value_parent_indices())
-        for name, column in zip(record.names, per_file.flatten().flatten()):
-            rows = rows.append_column(name, column)
-        yield rows
+    kept = files.drop("body").schema
+    layout = T.StructType([*kept, T.StructField("record", from_arrow_type(record))])
+    return files.mapInArrow(split, layout).select(*kept.names, "record.*")
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -83,17 +94,6 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _record_text(elements: Column) -> Column:
-    """A record written out again, with all its elements and their values as they came."""
-
-    def element(entry: Column) -> Column:
-        text = F.replace(F.replace(entry["value"], F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
-        return F.format_string("<%1$s>%2$s</%1$s>", entry["key"], text)
-
-    children = F.array_join(F.transform(F.map_entries(elements), element), "")
-    return F.concat(F.lit(f"<{RECORD_TAG}>"), children, F.lit(f"</{RECORD_TAG}>"))
-
-
 def parse_feeds(files: DataFrame, schema: str, required: str) -> DataFrame:
     """Turn each file's ``body`` into typed records, keeping the file's other columns.
 
@@ -102,25 +102,17 @@ def parse_feeds(files: DataFrame, schema: str, required: str) -> DataFrame:
     file that is not well-formed gives a single row numbered 0.
     """
     fields = T.StructType.fromDDL(schema)
-    kept = files.drop("body").schema
-    layout = T.StructType([*kept, *T.StructType.fromDDL("record_no int, elements map<string,string>, body string")])
-    texts = {
-        f"_{f.name}": if_blank(F.btrim(F.col("elements")[f.name], F.lit(WHITE_SPACE)), None) for f in fields
-    }
-    typed = {f.name: _typed(F.col(f"_{f.name}"), f.dataType) for f in fields}
-    unreadable = any_of(F.isnotnull(f"_{name}") & F.isnull(name) for name in fields.names)
+    texts = {name: if_blank(F.btrim(name, F.lit(WHITE_SPACE)), None) for name in fields.names}
+    typed = {f"_{field.name}": _typed(F.col(field.name), field.dataType) for field in fields}
+    unreadable = any_of(F.isnotnull(name) & F.isnull(f"_{name}") for name in fields.names)
     problems = [(F.col("record_no") == 0, BAD_FILE), (F.isnull(required) | unreadable, BAD_RECORD)]
     loaded = F.col("outcome") == LOADED
     return (
-        files.mapInArrow(_split_files, layout)
+        _split_files(files, fields.names)
         .withColumns(texts)
         .withColumns(typed)
         .withColumn("outcome", first_match(problems, LOADED))
-        .select(
-            *kept.names,
-            "record_no",
-            "outcome",
-            *[F.when(loaded, F.col(name)).alias(name) for name in fields.names],
-            F.when(~loaded, F.coalesce("body", _record_text(F.col("elements")))).alias("raw_text"),
-        )
+        .withColumns({name: F.when(loaded, F.col(f"_{name}")) for name in fields.names})
+        .withColumn("raw_text", F.when(~loaded, F.col("raw_text")))
+        .drop(*typed)
     )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.operators.joins import without_keys
 from tablesync.operators.versions import latest_version
+from tablesync.session import shuffle_partitions
 from tablesync.sources.folders import Folder
 
 
@@ -69,13 +69,18 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """A table that only grows, by batches. Batches may bring columns that older ones lack."""
+    """A table that only grows, by batches. Batches may bring columns that older ones lack.
+
+    With many partitions, give ``cluster_by``: the partition columns and then a finer one. Each task
+    then writes a few whole partitions, or a share of a large one.
+    """
 
     _BATCH = "append_batch"
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()):
         self.folder = folder
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
 
     def exists(self) -> bool:
         return bool(self.folder.names())
@@ -89,14 +94,17 @@ class AppendTable:
     def append(self, df: DataFrame, batch: str | int | None = None) -> None:
         """Add the rows. A named batch is added only once, however often it is retried."""
         target = self._batch_folder(uuid.uuid4().hex if batch is None else batch)
-        if not target.exists():
-            rows = df.hint("rebalance", *self.partition_by) if self.partition_by else df
-            target.publish(rows, self.partition_by)
+        if target.exists():
+            return
+        if self.cluster_by:
+            df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *self.cluster_by)
+        target.publish(df, self.partition_by)
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet."""
+        """Add the rows that are not stored yet. ``keys`` identify a row and are never null."""
         if self.exists():
-            df = without_keys(df, self.read(df.select(*keys).schema), keys)
+            stored = self.read(df.select(*keys).schema).distinct()
+            df = df.join(stored, list(keys), "left_anti").select(*df.columns)
         self.append(df)
 
     def starting_with(self, df: DataFrame) -> Self:

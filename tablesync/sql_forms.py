@@ -1,8 +1,8 @@
 """Plain SQL statements of what jobs return, for DuckDB over the same tables.
 
-A job's statement lies beside its module, as ``sql/<job>.sql``. It serves as a second, independent
-definition: the tests compare the two. A line ``-- include: NAME`` stands for the common table
-expressions in ``plans/sql/shared/NAME.sql``.
+A job's statement lies beside its module, as ``sql/<job>.sql``. It is a second, deliberately naive
+definition, and the tests compare the two. A line ``-- uses: a, b`` makes the statements of those
+names in ``plans/sql/shared`` available as tables.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from pathlib import Path
 _SHARED = Path(__file__).parent / "plans" / "sql" / "shared"
 
 
-def _expanded(path: Path) -> str:
+def _statement(path: Path) -> str:
     text = path.read_text(encoding="utf-8")
-    return re.sub(r"(?m)^-- include: (\w+)$", lambda line: _expanded(_SHARED / f"{line[1]}.sql"), text)
+    uses = re.search(r"(?m)^-- uses: (.+)$", text)
+    if not uses:
+        return text
+    tables = [f"{name} AS (\n{_statement(_SHARED / f'{name}.sql')})" for name in uses[1].split(", ")]
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{text})\n"
 
 
 def sql_form(job: Callable[..., object]) -> str | None:
     """The SQL that returns what the job does; ``None`` where SQL cannot state it."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _expanded(path) if path.exists() else None
+    return _statement(path) if path.exists() else None

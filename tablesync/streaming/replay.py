@@ -11,7 +11,8 @@ from tablesync.sources.dataset import read_table, table_path
 from tablesync.sources.folders import Folder, temporary_steps
 
 MIN_BATCHES = 3
-FILE_BYTES = 32 * 1024 * 1024
+MIN_FILE_BYTES = 128 * 1024
+MAX_FILE_BYTES = 128 * 1024 * 1024
 FILES_PER_CORE = 8
 
 # The order in which each table's rows arrived.
@@ -33,12 +34,13 @@ def replay(data_dir: str, table: str, out: Folder) -> DataFrame:
     files in order of age, so their times are set to match.
     """
     rows, inbox = read_table(out.spark, data_dir, table), out / "inbox"
+    cores = out.spark.sparkContext.defaultParallelism
     if not inbox.exists():
-        files_per_batch = Folder(out.spark, table_path(data_dir, table)).size() // (FILE_BYTES * MIN_BATCHES) + 1
-        inbox.publish(rows.repartitionByRange(files_per_batch * MIN_BATCHES, *ARRIVAL_ORDER[table]))
+        share = Folder(out.spark, table_path(data_dir, table)).size() // MIN_BATCHES
+        files = max(share // MAX_FILE_BYTES, min(share // MIN_FILE_BYTES, cores), 1) * MIN_BATCHES
+        inbox.publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
     inbox.date_files_by_name()
-    most = FILES_PER_CORE * out.spark.sparkContext.defaultParallelism
-    per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, most))
+    per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, FILES_PER_CORE * cores))
     return out.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(inbox.path)
 
 
