@@ -81,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="new folder to write the result to, instead of showing it")
     run.set_defaults(command=_run)
 
-    reconcile = commands.add_parser("reconcile", help="compare Parquet tables; exit 1 if they differ")
+    reconcile = commands.add_parser(
+        "reconcile", help="compare Parquet tables; exit 1 if they differ"
+    )
     reconcile.add_argument("source")
     reconcile.add_argument("copy")
     reconcile.add_argument("--keys", nargs="+", required=True)
@@ -93,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("source")
     migrate.add_argument("target")
     for side in ("source", "target"):
-        migrate.add_argument(f"--{side}-db", type=Path, required=True, help="JSON file: url, properties")
+        migrate.add_argument(
+            f"--{side}-db", type=Path, required=True, help="JSON file: url, properties"
+        )
     migrate.add_argument("--mapping", choices=sorted(MAPPINGS), default="name")
     migrate.add_argument("--split-by", help="whole-number source column to read in parallel by")
     migrate.set_defaults(command=_migrate)

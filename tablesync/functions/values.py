@@ -67,7 +67,9 @@ def comma_list(texts: Column | str) -> Column:
 
 def map_with(entries: Column, key: Column, value: Column) -> Column:
     """The map with one entry set, in place of any that has this key."""
-    return F.map_concat(F.map_filter(entries, lambda name, _: name != key), F.create_map(key, value))
+    return F.map_concat(
+        F.map_filter(entries, lambda name, _: name != key), F.create_map(key, value)
+    )
 
 
 def _is_comparable(data_type: T.DataType) -> bool:

@@ -81,12 +81,16 @@ def flag_revoked(requests: DataFrame, revocations: DataFrame) -> DataFrame:
     so did all the others. Reading each token's timeline backwards finds it without pairing rows.
     """
     facts = revocations.select(
-        "jti", (1 - expiry_micros()).alias("_backwards"), (-F.unix_micros("revoked_at")).alias("_age")
+        "jti",
+        (1 - expiry_micros()).alias("_backwards"),
+        (-F.unix_micros("revoked_at")).alias("_age"),
     )
     probes = requests.withColumn("_backwards", -F.unix_micros("ts"))
     found = greatest_as_of(probes, facts, ["jti"], "_backwards", "_age", ["request_id"])
     earliest = F.timestamp_micros(-F.col("_age"))
-    return found.select(*requests.columns, F.when(earliest <= F.col("ts"), earliest).alias("revoked_at"))
+    return found.select(
+        *requests.columns, F.when(earliest <= F.col("ts"), earliest).alias("revoked_at")
+    )
 
 
 def _path_matches(pattern: str) -> Column:
@@ -120,5 +124,7 @@ def audit_access(
         return first_match(refusals, "allowed")
 
     cases = [(any_of(map(_path_matches, rule.paths)), decision(rule)) for rule in rules]
-    checked = flag_revoked(requests, revocations).withColumn("token_state", first_match(states, "valid"))
+    checked = flag_revoked(requests, revocations).withColumn(
+        "token_state", first_match(states, "valid")
+    )
     return checked.withColumn("decision", first_match(cases, decision(PathRule(()))))

@@ -26,9 +26,15 @@ def _decide(alerts: DataFrame, key: Column | str, ttl: timedelta, send_micros: C
         "alert_id",
     )
     switched_off = is_true(~F.col("mail_enabled"))
-    keyed = alerts.where(~switched_off).withColumn("_key", F.col(key) if isinstance(key, str) else key)
+    keyed = alerts.where(~switched_off).withColumn(
+        "_key", F.col(key) if isinstance(key, str) else key
+    )
     passed = F.col("passed")
-    decisions = [(passed & sent, SENT), (passed, "FAILED"), (at < F.col("holder.send_ends"), "IN_FLIGHT")]
+    decisions = [
+        (passed & sent, SENT),
+        (passed, "FAILED"),
+        (at < F.col("holder.send_ends"), "IN_FLIGHT"),
+    ]
     tried = pass_gate(keyed, ["_key"], at, ["alert_id"], hold).select(
         *alerts.columns,
         first_match(decisions, "THROTTLED").alias("decision"),
@@ -62,11 +68,13 @@ def suppress_in_flight(
 
 
 def failure_notices(ledger: DataFrame, interval: timedelta = NOTICE_INTERVAL) -> DataFrame:
-    """At most one notice per job and interval, each counting the failures that it ``suppressed``."""
+    """At most one notice per job and interval, counting the failures that it ``suppressed``."""
     at = F.unix_micros(parse_utc("last_updated_time"))
     failures = ledger.where(F.col("status").isin(FAILURES) & at.isNotNull())
     hold = F.struct((at + micros(interval)).alias("until"), *VERSION)
-    gated = pass_gate(failures.select(*VERSION, *JOB, "error").distinct(), JOB, at, ["run_id"], hold)
+    gated = pass_gate(
+        failures.select(*VERSION, *JOB, "error").distinct(), JOB, at, ["run_id"], hold
+    )
     return gated.groupBy("holder.run_id", "holder.last_updated_time", *JOB).agg(
         F.max(F.when(F.col("passed"), F.col("error"))).alias("error"),
         F.count_if(~F.col("passed")).alias("suppressed"),

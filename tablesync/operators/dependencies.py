@@ -38,12 +38,16 @@ def execution_waves(configs: DataFrame) -> DataFrame:
     jobs = jobs.join(loops.select("target", F.lit(True).alias("on_cycle")), "target", "left")
     wave = F.when(F.col("linked"), F.col("depth")).otherwise(0)
     placements = [(F.col("on_cycle"), "on_cycle"), (wave.isNull(), "after_cycle")]
-    return jobs.select(*JOB, first_match(placements, "ordered").alias("placement"), wave.alias("wave"))
+    return jobs.select(
+        *JOB, first_match(placements, "ordered").alias("placement"), wave.alias("wave")
+    )
 
 
 def failing_jobs(ledger: DataFrame) -> DataFrame:
     """The jobs whose last finished run failed."""
-    finished = current_runs(ledger, *JOB, "status").where(F.col("status").isin(*SUCCESSES, *FAILURES))
+    finished = current_runs(ledger, *JOB, "status").where(
+        F.col("status").isin(*SUCCESSES, *FAILURES)
+    )
     last = latest_version(finished, JOB, ["last_updated_time", "run_id"])
     return last.where(F.col("status").isin(FAILURES)).select(*JOB)
 
@@ -61,7 +65,7 @@ def failure_impact(ledger: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def run_lineage(ledger: DataFrame) -> DataFrame:
-    """Each run's root and depth, and whether its ``lineage`` is complete, parent_gone or a cycle."""
+    """Each run's root and depth, and its ``lineage``: complete, parent_gone or cycle."""
     runs = current_runs(ledger, parent_run_id().alias("parent")).withColumnRenamed("run_id", "node")
     endings = [(F.isnull("root"), "cycle"), (F.isnull("root_parent"), "complete")]
     return graphs.trace_roots(runs).select(

@@ -61,7 +61,9 @@ def _disputed_cells(
         F.array_compact(F.array(*map(if_varies, values))).alias("_varying"),
         F.least(F.sum("count_a"), F.sum("count_b")).alias("_pairs"),
     )
-    disputed = join_null_safe(counts, per_key.where("_pairs > 0 and size(_varying) > 0"), keys, "inner")
+    disputed = join_null_safe(
+        counts, per_key.where("_pairs > 0 and size(_varying) > 0"), keys, "inner"
+    )
     cells = disputed.select(
         F.struct(*keys).alias("key"), "_varying", "count_a", "count_b", _cells(a.schema, values)
     )
@@ -72,7 +74,7 @@ def _disputed_cells(
 def column_diff_counts(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """One row per value column: matched and mismatched pairs, lost nulls, missing and rogue rows."""
+    """Per value column: matched and mismatched pairs, lost nulls, missing and rogue rows."""
     a, b = reconcile.align_sides(a, b, [*keys, *values])
     count_a, count_b, is_null = F.col("count_a"), F.col("count_b"), F.isnull("value")
 
@@ -130,7 +132,9 @@ def _likenesses(schema: T.StructType) -> Column:
 
     zero = _is_column_of(schema, T.NumericType) & is_true(value.try_cast("double") == 0)
     against_null = F.when((value == "") | zero, "null_vs_blank").otherwise("null_vs_value")
-    as_null = [facing(cause, "null in A", "null in B") for cause in ("null_vs_blank", "null_vs_value")]
+    as_null = [
+        facing(cause, "null in A", "null in B") for cause in ("null_vs_blank", "null_vs_value")
+    ]
     as_filled = F.concat(
         facing(against_null, "null in B", "null in A"),
         F.array(sharing("filled", F.lit("")), sharing("equal", value)),
@@ -144,7 +148,9 @@ def _likenesses(schema: T.StructType) -> Column:
     as_time = F.concat(
         F.array(sharing("second", F.substring_index(value, ".", 1))),
         F.array(within("time_shift", at, none, count_b)),
-        F.transform(hours, lambda h: within("time_shift", at + h * (3600 * SECOND_MICROS), count_a, none)),
+        F.transform(
+            hours, lambda h: within("time_shift", at + h * (3600 * SECOND_MICROS), count_a, none)
+        ),
     )
     return (
         F.when(value.isNull(), F.concat(*as_null))
@@ -206,7 +212,9 @@ def compare_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
         "distinct": lambda count: F.count_if(F.isnotnull("value") & (count > 0)),
         "longest": lambda count: F.max(F.when(count > 0, text_bytes)),
     }
-    every_column = literal_rows(a.sparkSession, [[name] for name in a.columns], "column_name string")
+    every_column = literal_rows(
+        a.sparkSession, [[name] for name in a.columns], "column_name string"
+    )
     profiles = per_value.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
     profiles = profiles.agg(
         *[

@@ -25,7 +25,7 @@ CHILD = ["child_id", "child_type"]
 
 
 def next_job_links(configs: DataFrame) -> DataFrame:
-    """One row per job and distinct ``next_jobs`` entry, and whether that child is ``configured``."""
+    """One row per job and distinct ``next_jobs`` entry, and whether it is ``configured``."""
     entries = configs.select(*JOB, F.explode(F.array_distinct("next_jobs")).alias("next"))
     links = entries.select(*JOB, "next.id", "next.type").toDF(*JOB, *CHILD)
     return lookup_exact(links, configs.select(*JOB).toDF(*CHILD), CHILD, found="configured")
@@ -42,7 +42,9 @@ def expand_next_jobs(parents: DataFrame, configs: DataFrame, ledger: DataFrame)
     children = parents.select("run_id", *JOB).join(links, JOB)
     children = children.select("run_id", *CHILD, "configured").toDF(*child_key, "configured")
     existing = ledger.select(parent_run_id().alias("parent_run_id"), *JOB).distinct()
-    outcome = first_match([(F.col("_exists"), "exists"), (F.col("configured"), "scheduled")], "no_config")
+    outcome = first_match(
+        [(F.col("_exists"), "exists"), (F.col("configured"), "scheduled")], "no_config"
+    )
     child_id = F.concat(F.lit("run-"), F.md5(F.to_json(F.struct(*child_key))))
     return (
         lookup_exact(children, existing, child_key, found="_exists")
@@ -70,7 +72,9 @@ def gate_waiting_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
     waiting = F.col("status") == WAITING
     place = F.struct("last_updated_time", "run_id")
     per_job = runs.where(F.col("status").isin(WAITING, RUNNING)).groupBy(*JOB)
-    per_job = per_job.agg(F.bool_or(~waiting).alias("_busy"), F.min(F.when(waiting, place)).alias("_first"))
+    per_job = per_job.agg(
+        F.bool_or(~waiting).alias("_busy"), F.min(F.when(waiting, place)).alias("_first")
+    )
     decisions = [
         (F.isnull("job_config"), "no_config"),
         (~F.col("job_config.enabled"), "disabled"),
@@ -78,8 +82,10 @@ def gate_waiting_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
         (F.col("_busy"), "already_running"),
         (place > F.col("_first"), "queued"),
     ]
-    candidates = enrich_with_config(lookup_exact(runs.where(waiting), per_job, JOB), configs)
-    return candidates.withColumn("decision", first_match(decisions, "start")).drop("_busy", "_first")
+    candidates = lookup_exact(runs.where(waiting), enrich_with_config(per_job, configs), JOB)
+    return candidates.withColumn("decision", first_match(decisions, "start")).drop(
+        "_busy", "_first"
+    )
 
 
 def running_versions(started: DataFrame, now: datetime) -> DataFrame:
@@ -112,7 +118,10 @@ def restart_points(ledger: DataFrame, configs: DataFrame) -> DataFrame:
         "point.job_id",
         "point.job_type",
     )
-    outcomes = [(F.isnull("restart_time"), "no_restart_point"), (F.isnull("job_config"), "no_config")]
+    outcomes = [
+        (F.isnull("restart_time"), "no_restart_point"),
+        (F.isnull("job_config"), "no_config"),
+    ]
     with_config = enrich_with_config(points, configs.select(*JOB))
     return with_config.withColumn("outcome", first_match(outcomes, "ready")).drop("job_config")
 
@@ -122,9 +131,15 @@ def config_problems(configs: DataFrame) -> DataFrame:
     runner, steps = F.col("job_runner.type"), F.col("_steps")
     checks = {
         "unknown_runner": ~is_true(runner.isin(CONTAINER_RUNNER, CLUSTER_RUNNER)),
-        "no_param_store": (runner == CONTAINER_RUNNER) & is_blank("job_runner.config.param_store_table"),
-        "bad_job_param": F.isnotnull("job_param") & F.isnull(json.as_object(json.parse_strict("job_param"))),
-        "bad_pre_steps": F.isnotnull("pre_steps") & F.isnull(json.as_array(steps)) & ~F.is_variant_null(steps),
+        "no_param_store": (runner == CONTAINER_RUNNER) & is_blank(
+            "job_runner.config.param_store_table"
+        ),
+        "bad_job_param": F.isnotnull("job_param") & F.isnull(
+            json.as_object(json.parse_strict("job_param"))
+        ),
+        "bad_pre_steps": F.isnotnull("pre_steps") & F.isnull(
+            json.as_array(steps)
+        ) & ~F.is_variant_null(steps),
     }
     found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in checks.items()]))
     parsed = configs.withColumn("_steps", json.parse_strict("pre_steps"))

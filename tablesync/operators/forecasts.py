@@ -23,7 +23,17 @@ from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ledger import COMPLETED, FAILED, JOB
 from tablesync.session import literal_rows
 
-FEATURES = ["job", "job_type", "trigger_type", "shift", "runner", "size", "cluster", "sized", "volume"]
+FEATURES = [
+    "job",
+    "job_type",
+    "trigger_type",
+    "shift",
+    "runner",
+    "size",
+    "cluster",
+    "sized",
+    "volume",
+]
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 25
 SHIFT_HOURS = 4
@@ -31,19 +41,22 @@ SHIFT_HOURS = 4
 USUAL_INPUT_ROWS = 20_000
 
 # How strongly coefficients are drawn to zero, measured in training runs.
-FAILURE_PRIOR_WEIGHT = 2.0
-DURATION_PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 1.0
 
 
 def run_examples(ledger: DataFrame, configs: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per run: its features, its ``label`` and ``actual_seconds``, and its side of the cutoff.
+    """Each run's features, ``label`` and ``actual_seconds``, and its side of the cutoff.
 
     ``is_past`` runs were last heard of before the cutoff and ``is_new`` runs first at or after it.
     """
     announced = F.try_element_at("custom_attributes", F.lit("input_rows")).alias("input_rows")
     runs = ledger.groupBy("run_id").agg(
         F.min(F.struct("last_updated_time", *JOB, "trigger_type", announced)).alias("first"),
-        F.max(F.struct(F.col("last_updated_time").alias("newest_time"), "status", "start_time", "end_time")).alias("newest"),
+        F.max(
+            F.struct(
+                F.col("last_updated_time").alias("newest_time"), "status", "start_time", "end_time"
+            )
+        ).alias("newest"),
     )
     runners = configs.select(
         *JOB,
@@ -72,16 +85,14 @@ def run_examples(ledger: DataFrame, configs: DataFrame, cutoff: datetime) -> Dat
     )
 
 
-def _fit(
-    learner: LogisticRegression | LinearRegression, examples: DataFrame, prior_weight: float
-) -> PipelineModel:
+def _fit(learner: LogisticRegression | LinearRegression, examples: DataFrame) -> PipelineModel:
     # Two featureless examples keep the fit defined when there is no history, or only one result.
     seeds = literal_rows(examples.sparkSession, [[0.0], [1.0]], "target double")
     training = examples.where("is_past and target is not null").select(*FEATURES, "target")
     training = training.unionByName(seeds, allowMissingColumns=True)
     learner.setParams(
         labelCol="target",
-        regParam=prior_weight / training.count(),
+        regParam=PRIOR_WEIGHT / training.count(),
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
@@ -92,7 +103,7 @@ def _fit(
 def fit_failure_model(examples: DataFrame) -> PipelineModel:
     """Logistic regression on whether past runs failed."""
     labelled = examples.withColumn("target", F.col("label").cast("double"))
-    return _fit(LogisticRegression(), labelled, FAILURE_PRIOR_WEIGHT)
+    return _fit(LogisticRegression(), labelled)
 
 
 def score_failures(model: PipelineModel, runs: DataFrame) -> DataFrame:
@@ -104,7 +115,7 @@ def score_failures(model: PipelineModel, runs: DataFrame) -> DataFrame:
 def fit_duration_model(examples: DataFrame) -> PipelineModel:
     """Ridge regression on the logarithm of past run times, which aims at their median."""
     timed = examples.withColumn("target", F.log1p("actual_seconds"))
-    return _fit(LinearRegression(), timed, DURATION_PRIOR_WEIGHT)
+    return _fit(LinearRegression(), timed)
 
 
 def score_durations(model: PipelineModel, runs: DataFrame) -> DataFrame:

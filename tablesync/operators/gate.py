@@ -28,7 +28,7 @@ from tablesync.operators.ordered import greatest_as_of, rows_before
 from tablesync.operators.skew import HOT, SLICE, cut_points, with_slices
 from tablesync.sources.folders import materialize
 
-_ALWAYS_OPEN = -(2**63)
+_DISTANT_PAST = -(2**63)
 
 
 def pass_gate(
@@ -52,34 +52,42 @@ def pass_gate(
         # One row per slice of a hot key, so no larger than twice the bounded sample.
         sliced = join_null_safe(sliced.drop(HOT), F.broadcast(inherited), [*keys, SLICE], "left")
 
-    starts_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order_by)) == 1
-    opens_at = F.when(starts_slice, F.coalesce("_inherited.until", F.lit(_ALWAYS_OPEN)))
-    in_order = sliced.withColumn("_opens_at", opens_at).sortWithinPartitions(*keys, SLICE, *order_by)
-    walked = in_order.mapInArrow(_walk, in_order.withColumn("passed", F.lit(True)).schema)
-    return walked.select(*events.columns, "passed", "holder")
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
+    marked = sliced.withColumn("_begins", F.row_number().over(in_slice) == 1)
+    in_order = marked.sortWithinPartitions(*keys, SLICE, *order_by).withColumn(
+        "passed", F.lit(True)
+    )
+    return in_order.mapInArrow(_walk, in_order.schema).select(*events.columns, "passed", "holder")
+
+
+def _with_values(rows: pa.RecordBatch | pa.Table, **columns: pa.Array) -> pa.RecordBatch | pa.Table:
+    for name, values in columns.items():
+        rows = rows.set_column(rows.schema.get_field_index(name), rows.field(name), values)
+    return rows
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk sorted slices batch by batch, remembering nothing but the hold in force."""
-    opens_at, carried = _ALWAYS_OPEN, None
+    carried = None
     for batch in batches:
-        holds = batch["holder"]
-        columns = (batch["_opens_at"], batch["_at"], holds.field("until"))
-        passed = np.zeros(len(batch), dtype=bool)
-        for row, (restart, at, until) in enumerate(zip(*(column.to_pylist() for column in columns))):
-            if restart is not None:
-                opens_at = restart
-            if at >= opens_at:
-                passed[row], opens_at = True, until
-
-        # A row's holder is set by the last row that passed or began a slice; 0 is the batch before.
-        sets_holder = passed | batch["_opens_at"].is_valid().to_numpy(zero_copy_only=False)
-        setter = np.maximum.accumulate(np.where(sets_holder, np.arange(1, len(batch) + 1), 0))
-        candidates = pc.if_else(passed, holds, batch["_inherited"].cast(holds.type))
-        holders = pa.concat_arrays([holds[:1] if carried is None else carried, candidates]).take(setter)
-        carried = holders[-1:]
-        position = batch.schema.get_field_index("holder")
-        yield batch.set_column(position, "holder", holders).append_column("passed", pa.array(passed))
+        # The hold in force is an event's own, one that a slice inherits, or the last batch's.
+        own, size = batch["holder"], len(batch)
+        inherited = batch["_inherited"].cast(own.type)
+        holds = pa.concat_arrays([own, inherited, own[:1] if carried is None else carried])
+        until = pc.struct_field(holds, "until").fill_null(_DISTANT_PAST).to_numpy().tolist()
+        begins_slice = batch["_begins"].to_numpy(zero_copy_only=False).tolist()
+
+        in_force, holders = 2 * size, []
+        for row, at in enumerate(batch["_at"].to_numpy().tolist()):
+            if begins_slice[row]:
+                in_force = size + row
+            if at >= until[in_force]:
+                in_force = row
+            holders.append(in_force)
+
+        carried = holds.slice(in_force, 1)
+        passed = pa.array(np.arange(size) == holders)
+        yield _with_values(batch, passed=passed, holder=holds.take(holders))
 
 
 def _possible_exits(events: pa.Table, order_by: Sequence[str]) -> pa.Table:
@@ -89,40 +97,52 @@ def _possible_exits(events: pa.Table, order_by: Sequence[str]) -> pa.Table:
     """
     events = events.sort_by([(name, "ascending") for name in order_by])
     at = events["_at"].to_numpy()
+    until = pc.struct_field(events["holder"], "until").to_numpy()
+
+    # Point each event at the next one to pass after it, then jump ahead to the last.
     rows = np.arange(len(at))
-    following = np.maximum(np.searchsorted(at, pc.struct_field(events["holder"], "until").to_numpy()), rows + 1)
+    following = np.maximum(np.searchsorted(at, until), rows + 1)
     last = np.where(following < len(at), following, rows)
     while not np.array_equal(last, last[last]):
         last = last[last]
 
     # No earlier hold outlasts the horizon, and of simultaneous events only the first is an entry.
     furthest = np.searchsorted(at, events["_horizon"][0].as_py())
-    entries = np.unique(at[: furthest + 1], return_index=True)[1]
+    _, entries = np.unique(at[: furthest + 1], return_index=True)
     entries = entries[np.append(np.diff(last[entries]) != 0, True)]
-    position = events.schema.get_field_index("holder")
-    return events.take(entries).set_column(position, events.field("holder"), events["holder"].take(last[entries]))
+    return _with_values(events.take(entries), holder=events["holder"].take(last[entries]))
 
 
-def _inherited_holds(hot: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """For each slice of the hot keys, the hold in force when it begins, as ``_inherited``."""
-    slice_key, earlier_slices = [*keys, SLICE], rows_before(keys, [SLICE])
-    horizon = F.coalesce(F.max("_until").over(earlier_slices), F.lit(_ALWAYS_OPEN))
-    slices = hot.groupBy(*slice_key).agg(F.max("holder.until").alias("_until"))
-    slices = materialize(slices.select(*slice_key, horizon.alias("_horizon")))
-    narrow = join_null_safe(hot.select(*slice_key, *order_by, "holder"), F.broadcast(slices), slice_key, "inner")
-    exits = narrow.groupBy(*slice_key).applyInArrow(lambda events: _possible_exits(events, order_by), narrow.schema)
+def _exits_taken(exits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the slices' possible exits, those on the chain from each key's first event."""
 
     # Places count backwards, so that "the first entry from here on" is an as-of lookup.
     def place(at: str, slice_no: Column) -> Column:
-        return F.struct(F.struct(*keys).alias("key"), (-F.col(at)).alias("at"), (-slice_no).alias("slice"))
+        backwards = [(-F.col(at)).alias("at"), (-slice_no).alias("slice")]
+        return F.struct(F.struct(*keys).alias("key"), *backwards)
 
-    exits = materialize(exits.select(*slice_key, "holder", place("_at", F.col(SLICE)).alias("source")))
-    reopenings = exits.select(*keys, "source", place("holder.until", F.col(SLICE) + 1).alias("_place"))
-    entries = exits.select(*keys, F.col("source").alias("_place"), F.col("source").alias("target"))
+    exits = materialize(exits.withColumn("source", place("_at", F.col(SLICE))))
+    reopenings = exits.withColumn("_place", place("holder.until", F.col(SLICE) + 1))
+    entries = exits.withColumns({"_place": F.col("source"), "target": F.col("source")})
     links = greatest_as_of(reopenings, entries, keys, "_place", "target", ["source"])
 
     firsts = exits.groupBy(*keys).agg(F.max("source").alias("source")).select("source")
     later = graphs.reachable(links.select("source", "target").dropna(), firsts).select("target")
-    taken = exits.join(firsts.union(later), "source", "left_semi").select(*slice_key, "holder")
+    return exits.join(firsts.union(later), "source", "left_semi")
+
+
+def _inherited_holds(hot: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """For each slice of the hot keys, the hold in force when it begins, as ``_inherited``."""
+    slice_key, earlier_slices = [*keys, SLICE], rows_before(keys, [SLICE])
+    horizon = F.coalesce(F.max("_until").over(earlier_slices), F.lit(_DISTANT_PAST))
+    slices = hot.groupBy(*slice_key).agg(F.max("holder.until").alias("_until"))
+    slices = materialize(slices.select(*slice_key, horizon.alias("_horizon")))
+
+    narrow = hot.select(*slice_key, *order_by, "holder")
+    narrow = join_null_safe(narrow, F.broadcast(slices), slice_key, "inner")
+    exits = narrow.groupBy(*slice_key).applyInArrow(
+        lambda events: _possible_exits(events, order_by), narrow.schema
+    )
+    taken = _exits_taken(exits, keys).select(*slice_key, "holder")
     inherited = F.last("holder", ignorenulls=True).over(earlier_slices).alias("_inherited")
     return join_null_safe(slices, taken, slice_key, "left").select(*slice_key, inherited)

@@ -1,13 +1,14 @@
 """Following links in a directed graph, given as distinct ``(source, target)`` rows.
 
-Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes. There is
-no limit on depth, and cycles are allowed. Every pass is stored in the shared working space.
+Each pass doubles the stride, so a chain of n links takes about log2(n) passes. There is no limit on
+depth, and cycles are allowed. Every pass is stored in the shared working space.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,34 +17,68 @@ from tablesync.operators.joins import lookup_exact
 from tablesync.session import concurrently
 from tablesync.sources.folders import materialize, materialize_measured
 
+# The table of strides may grow to this many rows, or this many times the links if that is more.
+_FREE_ROWS = 10_000_000
+_MAX_GROWTH = 8
 
-def _extend(paths: DataFrame, walks: DataFrame) -> DataFrame:
-    """Move the ``target`` of each path along every walk that starts there."""
-    onward = walks.select(F.col("source").alias("_via"), "target")
+
+class _Strides(NamedTuple):
+    """The distinct pairs of nodes that a walk of exactly ``length`` links joins."""
+
+    pairs: DataFrame
+    rows: int
+    length: int
+
+
+def _extend(paths: DataFrame, strides: _Strides) -> DataFrame:
+    """Move the ``target`` of each path along every stride that starts there."""
+    onward = strides.pairs.select(F.col("source").alias("_via"), "target")
     return paths.withColumnRenamed("target", "_via").join(onward, "_via").drop("_via")
 
 
-def _double_until_settled(
-    state: DataFrame,
+def _doubled(strides: _Strides, max_rows: int) -> _Strides:
+    """Strides of twice the length, or the same ones if that would take too many rows.
+
+    Striding over a hub pairs all its predecessors with all its successors. That is counted
+    beforehand; where it is too much, the search simply takes more passes.
+    """
+    if strides.rows**2 > max_rows:
+        ends = strides.pairs.unpivot([], ["source", "target"], "end", "node")
+        through = F.count_if(F.col("end") == "source") * F.count_if(F.col("end") == "target")
+        if ends.groupBy("node").agg(through.alias("rows")).agg(F.sum("rows")).first()[0] > max_rows:
+            return strides
+    longer = _extend(strides.pairs, strides).distinct()
+    return _Strides(*materialize_measured(longer, F.count("*")), length=2 * strides.length)
+
+
+def _search(
     links: DataFrame,
-    advance: Callable[[DataFrame, DataFrame, int], DataFrame],
-    unsettled: Callable[[int], Column],
+    start: Callable[[DataFrame], DataFrame],
+    best: Callable[[str], Column],
+    unfinished: Callable[[int, int], Column],
 ) -> tuple[DataFrame, int]:
-    """Advance a state over walks of exactly 1, 2, 4, ... links while some row is unsettled.
+    """Grow the paths that ``start`` makes from the links, keeping the ``best`` hops of equal ones.
 
-    Returns the last state and the distance that it covers.
+    A pass takes the distance covered from one value to a greater one; the search goes on while
+    some path is ``unfinished`` between those two. Returns the paths and the distance covered.
     """
-    walks, length = links, 1
+    strides = _Strides(*materialize_measured(links, F.count("*")), length=1)
+    max_rows = max(_FREE_ROWS, _MAX_GROWTH * strides.rows)
+    first_hops = start(strides.pairs)
+    paths, covered = first_hops.withColumn("hops", F.lit(1)), 1
     while True:
-        advanced, longer = advance(state, walks, length), _extend(walks, walks).distinct()
-        (state, open_rows), walks = concurrently(
+        frontier = paths.where(F.col("hops") > covered - strides.length)
+        longer = _extend(frontier, strides).withColumn("hops", F.col("hops") + strides.length)
+        merged = paths.unionByName(longer).groupBy(*first_hops.columns)
+        measure = F.count_if(unfinished(covered, covered + strides.length))
+        covered += strides.length
+        (paths, open_paths), strides = concurrently(
             links.sparkSession,
-            partial(materialize_measured, advanced, F.count_if(unsettled(length))),
-            partial(materialize, longer),
+            partial(materialize_measured, merged.agg(best("hops").alias("hops")), measure),
+            partial(_doubled, strides, max_rows),
         )
-        length *= 2
-        if not open_rows:
-            return state, length
+        if not open_paths:
+            return paths, covered
 
 
 def reachable(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
@@ -51,35 +86,27 @@ def reachable(links: DataFrame, sources: DataFrame | None = None) -> DataFrame:
 
     ``sources``, a column ``source``, limits where paths start.
     """
-    links = materialize(links)
-    first_hops = links if sources is None else links.join(sources, "source", "left_semi")
-
-    def advance(paths: DataFrame, walks: DataFrame, length: int) -> DataFrame:
-        longer = _extend(paths, walks).withColumn("hops", F.col("hops") + length)
-        return paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-
-    paths, _ = _double_until_settled(
-        first_hops.withColumn("hops", F.lit(1)), links, advance, lambda length: F.col("hops") == 2 * length
+    paths, _ = _search(
+        links,
+        start=lambda every: every if sources is None else every.join(sources, "source", "semi"),
+        best=F.min,
+        unfinished=lambda _, covered: F.col("hops") == covered,
     )
     return paths
 
 
 def longest_paths(links: DataFrame) -> DataFrame:
-    """For each ``target``, the ``depth`` of the longest path to it; null if a cycle leads there."""
-    links = materialize(links)
+    """For each ``target``, the ``depth`` of the longest path to it; null if a cycle leads there.
 
-    def advance(depths: DataFrame, walks: DataFrame, length: int) -> DataFrame:
-        deeper = _extend(depths, walks).withColumn("depth", F.col("depth") + length)
-        return depths.unionByName(deeper).groupBy("target").agg(F.max("depth").alias("depth"))
-
-    # Finite depths leave no gaps, so if the span just covered holds none, all deeper ones are endless.
-    depths, covered = _double_until_settled(
-        links.select("target", F.lit(1).alias("depth")).distinct(),
+    Finite depths leave no gaps, so once a pass finds none in its span, all deeper ones are endless.
+    """
+    depths, covered = _search(
         links,
-        advance,
-        lambda length: F.col("depth").between(length, 2 * length - 1),
+        start=lambda every: every.select("target").distinct(),
+        best=F.max,
+        unfinished=lambda before, covered: F.col("hops").between(before, covered - 1),
     )
-    return depths.withColumn("depth", F.when(F.col("depth") < covered, F.col("depth")))
+    return depths.select("target", F.when(F.col("hops") < covered, F.col("hops")).alias("depth"))
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
@@ -89,7 +116,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     names, if any. All three are null for a node that is on a cycle or leads into one.
     """
     nodes = materialize(nodes.select("node", "parent"))
-    known = lookup_exact(nodes, nodes.select(F.col("node").alias("parent")), ["parent"], found="open")
+    known = lookup_exact(nodes, nodes.select("node").toDF("parent"), ["parent"], found="open")
     # While a row is open, ``root`` is only the furthest ancestor found so far.
     state = known.select(
         "node",
@@ -100,6 +127,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         F.when(~F.col("open"), F.col("parent")).alias("root_parent"),
     )
     state, open_rows = materialize_measured(state, F.count_if("open"))
+    # Once a pass closes no row, those still open can only go in circles.
     open_before = None
     while open_rows and open_rows != open_before:
         ancestors = state.select(F.col("node").alias("root"), F.struct("*").alias("up"))
@@ -107,6 +135,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         jumped = state.where("open").join(ancestors, "root")
         jumped = jumped.select("node", "parent", "up.open", "up.root", depth, "up.root_parent")
         open_before = open_rows
-        state, open_rows = materialize_measured(state.where("not open").unionByName(jumped), F.count_if("open"))
+        state, open_rows = materialize_measured(
+            state.where("not open").unionByName(jumped), F.count_if("open")
+        )
     ended = {name: F.when(~F.col("open"), F.col(name)) for name in ("root", "depth")}
     return state.withColumns(ended).drop("open")

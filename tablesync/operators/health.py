@@ -35,7 +35,10 @@ def daily_health(ledger: DataFrame) -> DataFrame:
     """Runs by result, and the run times of successes, per job and UTC day."""
     succeeded, failed = F.col("status").isin(SUCCESSES), F.col("status").isin(FAILURES)
     runs = current_runs(ledger, *JOB, "status", "start_time", "end_time").withColumns(
-        {"day": utc_date(parse_utc("last_updated_time")), "seconds": F.when(succeeded, run_seconds())}
+        {
+            "day": utc_date(parse_utc("last_updated_time")),
+            "seconds": F.when(succeeded, run_seconds()),
+        }
     )
     return runs.groupBy(*JOB, "day").agg(
         F.count("*").alias("runs"),
@@ -77,10 +80,18 @@ def overlapping_runs(ledger: DataFrame, configs: DataFrame, now: datetime) -> Da
     exclusive = configs.where(~is_true("concurrent_runs_enabled"))
     runs = with_keys(current_runs(ledger, *JOB, "status", "start_time", "end_time"), exclusive, JOB)
     start = parse_utc_seconds("start_time")
-    end = F.when(F.col("status") == RUNNING, epoch_second(now)).otherwise(parse_utc_seconds("end_time"))
-    edges = [F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))]
-    timeline = runs.where(end > start).select("run_id", *JOB, "start_time", F.inline(F.array(*edges)))
-    counted = with_preceding(timeline, JOB, ["at", "step", "run_id"], sums={"active_before": F.col("step")})
+    end = F.when(F.col("status") == RUNNING, epoch_second(now)).otherwise(
+        parse_utc_seconds("end_time")
+    )
+    edges = [
+        F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))
+    ]
+    timeline = runs.where(end > start).select(
+        "run_id", *JOB, "start_time", F.inline(F.array(*edges))
+    )
+    counted = with_preceding(
+        timeline, JOB, ["at", "step", "run_id"], sums={"active_before": F.col("step")}
+    )
     return counted.where("step = 1 and active_before > 0").drop("at", "step")
 
 
@@ -94,7 +105,11 @@ def status_transitions(ledger: DataFrame) -> DataFrame:
     seconds = F.col("at") - F.col("previous.at")
     return (
         moves.where(F.isnotnull("previous"))
-        .groupBy("job_type", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+        .groupBy(
+            "job_type",
+            F.col("previous.status").alias("from_status"),
+            F.col("status").alias("to_status"),
+        )
         .agg(
             F.count("*").alias("transitions"),
             F.sum(seconds).alias("total_seconds"),
@@ -123,18 +138,28 @@ def failure_streaks(ledger: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
-def runner_disagreements(ledger: DataFrame, executions: DataFrame, status_events: DataFrame) -> DataFrame:
+def runner_disagreements(
+    ledger: DataFrame, executions: DataFrame, status_events: DataFrame
+) -> DataFrame:
     """Runs whose ledger status contradicts the final report on their latest launch."""
-    launched = executions.where(F.isnotnull("launch")).select("run_id", "started_at", "execution_id")
-    finals = normalize_status(status_events).where(F.col("state").isin("TERMINATED", "INTERNAL_ERROR"))
-    reports = earliest_version(finals.select("execution_id", *POLL_ORDER, "job_status"), ["execution_id"], POLL_ORDER)
+    launched = executions.where(F.isnotnull("launch")).select(
+        "run_id", "started_at", "execution_id"
+    )
+    finals = normalize_status(status_events).where(
+        F.col("state").isin("TERMINATED", "INTERNAL_ERROR")
+    )
+    reports = earliest_version(
+        finals.select("execution_id", *POLL_ORDER, "job_status"), ["execution_id"], POLL_ORDER
+    )
     compared = (
         latest_version(launched, ["run_id"], ["started_at", "execution_id"])
         .join(current_runs(ledger, "status"), "run_id")
         .join(reports, "execution_id")
     )
     status = F.col("status")
-    agrees = F.when(F.col("job_status") == SUCCESS, status.isin(SUCCESSES)).otherwise(status == FAILED)
+    agrees = F.when(F.col("job_status") == SUCCESS, status.isin(SUCCESSES)).otherwise(
+        status == FAILED
+    )
     return compared.where(~is_true(agrees)).select(
         "run_id",
         "execution_id",

@@ -116,7 +116,9 @@ def resolve_runs(requests: DataFrame, ledger: DataFrame, configs: DataFrame) ->
         (is_blank("job_id") | is_blank("job_type"), "missing_job_key"),
         (F.isnull("job_config"), "config_not_found"),
     ]
-    return enrich_with_config(found, usable_configs).withColumn("resolve_error", first_match(errors))
+    return enrich_with_config(found, usable_configs).withColumn(
+        "resolve_error", first_match(errors)
+    )
 
 
 def resolve_status() -> Column:
@@ -186,4 +188,6 @@ def changed_since(df: DataFrame, marks: DataFrame, changed_at: str) -> DataFrame
 def add_since_param(df: DataFrame, url: str, mark: str) -> DataFrame:
     """Append ``changedSince=<mark>`` to the addresses in a column, where there is a mark."""
     separator = F.when(F.col(url).contains("?"), "&").otherwise("?")
-    return df.withColumn(url, F.coalesce(F.concat(url, separator, F.lit("changedSince="), mark), url))
+    return df.withColumn(
+        url, F.coalesce(F.concat(url, separator, F.lit("changedSince="), mark), url)
+    )

@@ -34,7 +34,9 @@ def parse_runtime_logs(logs: DataFrame) -> DataFrame:
         "line_type": F.coalesce(runtime, F.when(is_log, "LOG").otherwise("OTHER")),
         "level": F.when(is_log, levelled["level"]),
         "logged_at": F.when(is_log, F.col("_at")),
-        "request_id": F.when(is_log, levelled["request_id"]).otherwise(log_lines.runtime_request_id(line)),
+        "request_id": F.when(is_log, levelled["request_id"]).otherwise(
+            log_lines.runtime_request_id(line)
+        ),
         "text": F.when(is_log, F.col("_text")),
         "duration_ms": F.when(is_report, log_lines.duration_ms(line)),
         "billed_ms": F.when(is_report, log_lines.billed_ms(line)),
@@ -51,7 +53,9 @@ def parse_tagged_logs(logs: DataFrame) -> DataFrame:
     return tagged.select("event_id", "component", "step", field).fillna({"field_name": ""})
 
 
-def filter_logs(logs: DataFrame, pattern: str | None = None, since: datetime | None = None) -> DataFrame:
+def filter_logs(
+    logs: DataFrame, pattern: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """The records, of a table or a stream, that match a regular expression and are new enough."""
     if since is not None:
         logs = logs.where(F.col("ts") >= instant(since))

@@ -29,34 +29,46 @@ def _micros_since(start: str, moment: Column | str) -> Column:
     return F.unix_micros(moment) - F.unix_micros(start)
 
 
-def track_status(markers: DataFrame, now: datetime, timeout: timedelta = MARKER_TIMEOUT) -> DataFrame:
+def track_status(
+    markers: DataFrame, now: datetime, timeout: timedelta = MARKER_TIMEOUT
+) -> DataFrame:
     """One row per execution: its first start, the first end within the timeout, and a status."""
     key = ["execution_id"]
     started_at = F.min(F.when(F.col("state") == STARTED, F.col("ts"))).alias("started_at")
     starts = markers.groupBy(*key).agg(started_at)
     ends = lookup_exact(markers.where(F.col("state").isin(END_STATES)), starts, key, how="inner")
     in_time = ends.where(_micros_since("started_at", "ts").between(0, micros(timeout)))
-    first_end = earliest_version(in_time.select(*key, "ts", "event_id", "state"), key, ["ts", "event_id"])
+    first_end = earliest_version(
+        in_time.select(*key, "ts", "event_id", "state"), key, ["ts", "event_id"]
+    )
     statuses = [
         (F.isnotnull("state"), F.col("state")),
         (F.isnull("started_at"), "NO_START"),
         (_micros_since("started_at", instant(now)) > micros(timeout), TIMED_OUT),
     ]
     return starts.join(first_end, key, "left").select(
-        *key, "started_at", F.col("ts").alias("ended_at"), first_match(statuses, STARTED).alias("status")
+        *key,
+        "started_at",
+        F.col("ts").alias("ended_at"),
+        first_match(statuses, STARTED).alias("status"),
     )
 
 
 def with_next_end(markers: DataFrame, timeout: timedelta = MARKER_TIMEOUT) -> DataFrame:
-    """Give every distinct marker the ``status`` and ``ended_at`` of the next end within the timeout.
+    """Give every distinct marker the ``status`` and ``ended_at`` of the next timely end.
 
     The markers are read backwards in time, so many starts can share an end without being joined.
     """
     is_end = F.col("state").isin(END_STATES)
-    backwards = F.struct(-F.unix_micros("ts"), F.when(is_end, 0).otherwise(1), F.bitwise_not("event_id"))
+    backwards = F.struct(
+        -F.unix_micros("ts"), F.when(is_end, 0).otherwise(1), F.bitwise_not("event_id")
+    )
     end = F.when(is_end, F.struct("_backwards", "ts", "state"))
     followed = with_preceding(
-        markers.withColumn("_backwards", backwards), ["execution_id"], ["_backwards"], maxima={"_end": end}
+        markers.withColumn("_backwards", backwards),
+        ["execution_id"],
+        ["_backwards"],
+        maxima={"_end": end},
     )
     in_time = _micros_since("ts", "_end.ts") <= micros(timeout)
     return followed.select(

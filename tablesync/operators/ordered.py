@@ -64,7 +64,7 @@ def with_row_number(
 def with_previous(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``, a struct of the prior row's order and listed columns; null for the first."""
+    """Add ``previous``: the prior row's order and listed columns, null for a key's first row."""
     return with_preceding(df, keys, order_by, maxima={"previous": F.struct(*order_by, *columns)})
 
 

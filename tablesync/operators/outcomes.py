@@ -69,7 +69,9 @@ def classify_launches(runs: DataFrame) -> DataFrame:
     """
     store_name = F.col("job_config.job_runner.config.param_store_table")
     no_store = (F.col("runner_type") == CONTAINER_RUNNER) & is_blank(store_name)
-    classified = runs.withColumn("error_kind", F.when(no_store, STORE_NOT_NAMED).otherwise(launch_error()))
+    classified = runs.withColumn(
+        "error_kind", F.when(no_store, STORE_NOT_NAMED).otherwise(launch_error())
+    )
 
     kind = F.col("error_kind")
     details = [
@@ -99,11 +101,15 @@ def normalize_status(status_events: DataFrame) -> DataFrame:
         (F.col("state").isin("PENDING", "RUNNING"), RUNNING),
         ((F.col("state") == "TERMINATED") & (F.col("result_state") == "SUCCESS"), SUCCESS),
     ]
-    return status_events.where("kind = 'poll'").withColumn("job_status", first_match(meanings, FAILED))
+    return status_events.where("kind = 'poll'").withColumn(
+        "job_status", first_match(meanings, FAILED)
+    )
 
 
 def _distinct_polls(status_events: DataFrame) -> DataFrame:
-    return normalize_status(status_events).select("execution_id", *POLL_ORDER, "job_status").distinct()
+    return (
+        normalize_status(status_events).select("execution_id", *POLL_ORDER, "job_status").distinct()
+    )
 
 
 def heeded_polls(status_events: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
@@ -127,7 +133,7 @@ def heeded_polls(status_events: DataFrame, max_polls: int = MAX_POLLS) -> DataFr
 
 
 def classify_outcomes(executions: DataFrame, polls: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``polls`` and ``decided_at`` from the launch and its :func:`heeded_polls`."""
+    """Add ``outcome``, ``polls`` and ``decided_at`` from the launch and the heeded polls."""
     deciding = F.col("job_status") != RUNNING
     verdicts = polls.groupBy("execution_id").agg(
         F.max(F.when(deciding, F.col("job_status"))).alias("outcome"),
@@ -137,7 +143,9 @@ def classify_outcomes(executions: DataFrame, polls: DataFrame) -> DataFrame:
     started = launch_error().isNull()
     return lookup_exact(executions, verdicts, ["execution_id"]).withColumns(
         {
-            "outcome": F.when(started, F.coalesce("outcome", F.lit(RUNNING))).otherwise(TRIGGER_FAILED),
+            "outcome": F.when(started, F.coalesce("outcome", F.lit(RUNNING))).otherwise(
+                TRIGGER_FAILED
+            ),
             "polls": F.when(started, F.zeroifnull("polls")).otherwise(0),
             "decided_at": F.when(started, F.col("decided_at")),
         }
@@ -152,8 +160,12 @@ def ledger_changes(runs: DataFrame, polls: DataFrame, columns: Sequence[str]) ->
     heartbeat can then hide it.
     """
     outcome = F.col("outcome")
-    polled = runs.where(outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)).select("execution_id", "run_id")
-    heartbeats = lookup_exact(polls.where(F.col("job_status") == RUNNING), polled, ["execution_id"], how="inner")
+    polled = runs.where(outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)).select(
+        "execution_id", "run_id"
+    )
+    heartbeats = lookup_exact(
+        polls.where(F.col("job_status") == RUNNING), polled, ["execution_id"], how="inner"
+    )
     heartbeats = heartbeats.select("run_id", F.unix_seconds("ts"), F.lit(False), "execution_id")
     ended_at = F.coalesce("decided_at", "started_at")
     finals = runs.where(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED))

@@ -63,7 +63,9 @@ def extract_fields(df: DataFrame, document: str, fields: Mapping[str, Field]) ->
     columns = {name: read(members, field.path.split("."), field) for name, field in fields.items()}
     parsed = df.withColumn("_members", json.as_object(json.parse_strict(document)))
     names = comma_list(F.map_keys(members))
-    return parsed.withColumns({"readable": members.isNotNull(), **columns, "member_names": names}).drop("_members")
+    return parsed.withColumns(
+        {"readable": members.isNotNull(), **columns, "member_names": names}
+    ).drop("_members")
 
 
 def redeem_payloads(
@@ -75,8 +77,12 @@ def redeem_payloads(
     Each item is parsed once, before the join, however many requests ask for it.
     """
     problems = [(is_expired("ttl", now), "expired"), (~F.col("readable"), "unreadable")]
-    parsed = extract_fields(store, "payload", fields).withColumn("outcome", first_match(problems, "ok"))
-    if_ok = [F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in ("payload", *fields)]
+    parsed = extract_fields(store, "payload", fields).withColumn(
+        "outcome", first_match(problems, "ok")
+    )
+    if_ok = [
+        F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in ("payload", *fields)
+    ]
     redeemed = lookup_exact(requests, parsed.select("run_id", "outcome", *if_ok), ["run_id"])
     return redeemed.fillna({"outcome": "missing"})
 
@@ -91,7 +97,9 @@ def payload_sizes(
         (size < item_limit * NEAR_LIMIT_PERCENT // 100, "stored"),
         (size <= item_limit, "near_limit"),
     ]
-    return store.withColumns({"payload_bytes": size, "size_class": first_match(classes, "over_limit")})
+    return store.withColumns(
+        {"payload_bytes": size, "size_class": first_match(classes, "over_limit")}
+    )
 
 
 def _with_member(members: Column, names: Sequence[str], value: Column) -> Column:
@@ -107,7 +115,7 @@ def _with_member(members: Column, names: Sequence[str], value: Column) -> Column
 def attach_result(
     df: DataFrame, document: str, result: str, path: str | None = DEFAULT_RESULT_PATH
 ) -> DataFrame:
-    """Place a stage's result struct into a column of JSON objects, and add whether it was ``placed``.
+    """Place a result struct into a column of JSON objects, and add whether it was ``placed``.
 
     ``$.a`` or ``$.a.b`` sets that member, creating absent parents and keeping all other members.
     ``$``, the default, puts the result in the document's place, and ``None`` discards it. If the
@@ -122,7 +130,11 @@ def attach_result(
     else:
         placed = F.to_json(_with_member(F.col("_members"), names, value) if names else value)
     parsed = df.withColumn("_members", json.as_object(json.parse_strict(document)))
-    return parsed.withColumn(document, placed).withColumn("placed", F.isnotnull(document)).drop("_members")
+    return (
+        parsed.withColumn(document, placed)
+        .withColumn("placed", F.isnotnull(document))
+        .drop("_members")
+    )
 
 
 def place_results(

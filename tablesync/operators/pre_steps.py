@@ -21,7 +21,7 @@ STEP_TAG = "pre_step_type"
 MARK_STEP = "change_since_append"
 PULL_STEP = "ddb_config_pull"
 
-# Takes the rows of ``explode_steps`` for one step type; returns job keys and at most one ``result``.
+# Takes the rows of ``explode_steps`` for one step type; returns at most one ``result`` per job.
 StepHandler = Callable[[DataFrame], DataFrame]
 
 
@@ -31,7 +31,9 @@ def explode_steps(configs: DataFrame, tag: str = STEP_TAG) -> DataFrame:
     steps = configs.select(*JOB, F.posexplode(items).alias("step_no", "step"))
     typed = steps.withColumn("step_type", if_blank(json.string_at("step", tag), None))
     known = F.col("step_type").isin(MARK_STEP, PULL_STEP)
-    return typed.withColumn("label", first_match([(known, "known"), (~known, "unknown")], "invalid"))
+    return typed.withColumn(
+        "label", first_match([(known, "known"), (~known, "unknown")], "invalid")
+    )
 
 
 def pull_configs(steps: DataFrame, side_configs: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def pull_configs(steps: DataFrame, side_configs: DataFrame) -> DataFrame:
     pulled = lookup_exact(asked, side_configs.select(*key, "item"), key, found="_has_row")
     tables = side_configs.select("table_name").distinct()
     pulled = lookup_exact(pulled, tables, ["table_name"], found="_has_table")
-    outcome = first_match([(F.col("_has_row"), "found"), (F.col("_has_table"), "no_row")], "no_table")
+    outcome = first_match(
+        [(F.col("_has_row"), "found"), (F.col("_has_table"), "no_row")], "no_table"
+    )
     return pulled.select(*JOB, "table_name", outcome.alias("outcome"), "item")
 
 
@@ -83,7 +87,9 @@ def apply_pre_steps(
     fields = []
     for number, (step_type, handler) in enumerate(handlers.items()):
         answer = handler(steps.where(F.col("step_type") == step_type))
-        results = lookup_exact(results, answer.withColumnRenamed("result", f"_result_{number}"), JOB)
+        results = lookup_exact(
+            results, answer.withColumnRenamed("result", f"_result_{number}"), JOB
+        )
         fields.append(F.col(f"_result_{number}").alias(step_type))
     per_job = results.select(*JOB, F.struct("job_param", *fields).alias("pre_steps_result"))
     return lookup_exact(runs, per_job, JOB)

@@ -91,7 +91,11 @@ def fingerprint_rows(
 
 
 def hashed_sides(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str], encoding: str = "sentinel"
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    encoding: str = "sentinel",
 ) -> list[DataFrame]:
     """Both sides as their keys and a ``hash`` of keys and values, so that no value is shuffled."""
     columns = [*keys, *values]
@@ -195,7 +199,9 @@ def hash_compare(
     B rows, as SQL does. ``"pair"`` uses every row once, which keeps the result no larger than the
     input. With ``null_safe_keys=False`` a key that holds a null matches nothing.
     """
-    joined = _join_sides(*hashed_sides(a, b, keys, values, encoding), keys, null_safe_keys, duplicates)
+    joined = _join_sides(
+        *hashed_sides(a, b, keys, values, encoding), keys, null_safe_keys, duplicates
+    )
     status = _joined_verdict(F.col("hash_a") == F.col("hash_b")).alias("status")
     compared = joined.select(*keys, "hash_a", "hash_b", status, "_copies")
     return repeat_rows(compared, "_copies", ["status", *keys])
@@ -233,14 +239,18 @@ def column_diffs(
         F.struct(
             F.lit(name).alias("column_name"),
             *[
-                canonical_text(F.col(f"{name}_{side}"), a.schema[name].dataType).alias(f"value_{side}")
+                canonical_text(F.col(f"{name}_{side}"), a.schema[name].dataType).alias(
+                    f"value_{side}"
+                )
                 for side in "ab"
             ],
         )
         for name in values
     ]
     differs = any_of(~_same_value(name, a.schema[name].dataType) for name in values)
-    mismatches = _join_sides(a, b, keys, True, duplicates).where(_joined_verdict(~differs) == MISMATCH)
+    mismatches = _join_sides(a, b, keys, True, duplicates).where(
+        _joined_verdict(~differs) == MISMATCH
+    )
     listed = mismatches.select(*keys, F.inline(F.array(*cells)), "_copies")
     return repeat_rows(listed.where("not value_a <=> value_b"), "_copies")
 
@@ -271,7 +281,19 @@ def compare_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
         most_in_surplus(count_b, count_a).alias("row_b"),
     )
     same_rows = F.col("identical_rows") == F.greatest("rows_a", "rows_b")
-    return totals.withColumn("status", _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, same_rows))
+    return totals.withColumn(
+        "status", _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, same_rows)
+    )
+
+
+def with_column_statuses(compared: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add to :func:`compare_keys` a ``v_status`` per value column, for the two rows it shows."""
+
+    def status(name: str) -> Column:
+        equal = F.col("row_a")[name].eqNullSafe(F.col("row_b")[name])
+        return _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, equal)
+
+    return compared.withColumns({f"{name}_status": status(name) for name in values})
 
 
 def total(amount: Column | str) -> Column:
@@ -341,10 +363,10 @@ def repeated_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_without_keys(a: DataFrame, b: DataFrame) -> DataFrame:
+def compare_without_keys(a: DataFrame, b: DataFrame, status_column: str = "status") -> DataFrame:
     """The distinct whole rows that the sides hold a different number of times."""
     status = F.when(F.col("count_a") > F.col("count_b"), MISSING).otherwise(ROGUE)
-    return row_counts(a, b).where("count_a != count_b").withColumn("status", status)
+    return row_counts(a, b).where("count_a != count_b").withColumn(status_column, status)
 
 
 def control_totals(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -356,18 +378,22 @@ def control_totals(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_rows(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole rows whose key is on one side only, with their ``status``."""
+def unmatched_rows(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], status_column: str = "status"
+) -> DataFrame:
+    """The whole rows whose key is on one side only, each marked as missing or rogue."""
     both = stack_sides(a, b)
     sides = both.groupBy(*keys).agg((F.max("count_a") + F.max("count_b")).alias("_sides"))
-    status = F.when(F.col("count_a") == 1, MISSING).otherwise(ROGUE).alias("status")
+    status = F.when(F.col("count_a") == 1, MISSING).otherwise(ROGUE).alias(status_column)
     return join_null_safe(both, sides.where("_sides = 1"), keys, "inner").select(*a.columns, status)
 
 
 def repair_plan(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per differing key: the ``action`` that mends B and how many rows it moves."""
     status = F.col("status")
-    action = F.when(status == MISSING, "insert").when(status == ROGUE, "delete").otherwise("replace")
+    action = (
+        F.when(status == MISSING, "insert").when(status == ROGUE, "delete").otherwise("replace")
+    )
     differing = compare_keys(a, b, keys).where(status != MATCH)
     return differing.select(
         *keys,

@@ -31,7 +31,11 @@ def stamp_rows(
     if time_column in df.columns:
         stamp = if_blank(time_column, stamp)
     stamped = df.withColumn(time_column, stamp)
-    return stamped if ttl is None else stamped.withColumn(expiry_column, expiry_after(instant(now), ttl))
+    return (
+        stamped
+        if ttl is None
+        else stamped.withColumn(expiry_column, expiry_after(instant(now), ttl))
+    )
 
 
 def is_expired(expiry_column: str, now: datetime) -> Column:
@@ -59,7 +63,7 @@ def validate_required(
 def route_rows(
     df: DataFrame, on: str, rules: Sequence[tuple[str, str]], default: str
 ) -> DataFrame:
-    """Add ``route``: that of the first ``(value, route)`` rule that ``on`` equals, or the default."""
+    """Add the ``route`` of the first ``(value, route)`` rule that ``on`` equals, or a default."""
     cases = [(F.col(on) == value, route) for value, route in rules]
     return df.withColumn("route", first_match(cases, default))
 
@@ -77,7 +81,9 @@ def map_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     for field in schema:
         found = [i for i, name in enumerate(df.columns) if name.lower() == field.name.lower()]
         if len(found) != 1:
-            raise ValueError(f"source column {field.name!r} is {'ambiguous' if found else 'missing'}")
+            raise ValueError(
+                f"source column {field.name!r} is {'ambiguous' if found else 'missing'}"
+            )
         positions += found
     return _take_columns(df, positions, schema)
 
@@ -85,5 +91,8 @@ def map_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 def _take_columns(df: DataFrame, positions: Sequence[int], schema: StructType) -> DataFrame:
     numbered = df.toDF(*[f"_{position}" for position in range(len(df.columns))])
     return numbered.select(
-        *[F.col(f"_{i}").cast(field.dataType).alias(field.name) for i, field in zip(positions, schema)]
+        *[
+            F.col(f"_{i}").cast(field.dataType).alias(field.name)
+            for i, field in zip(positions, schema)
+        ]
     )

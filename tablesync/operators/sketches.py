@@ -30,7 +30,9 @@ def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
     hashed = both.select(fast_hash(both.schema, a.columns).alias("row"), "count_a", "count_b")
     sketches = hashed.groupBy(F.shiftrightunsigned("row", 64 - _SHARD_BITS)).agg(
         *[
-            F.theta_sketch_agg(F.when(F.col(f"count_{side}") == 1, F.col("row")), _THETA_BITS).alias(side)
+            F.theta_sketch_agg(
+                F.when(F.col(f"count_{side}") == 1, F.col("row")), _THETA_BITS
+            ).alias(side)
             for side in "ab"
         ]
     )
@@ -39,7 +41,9 @@ def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
         "only_b": F.theta_difference("b", "a"),
         "both": F.theta_intersection("a", "b"),
     }
-    sizes = sketches.agg(*[total(F.theta_sketch_estimate(part)).alias(name) for name, part in parts.items()])
+    sizes = sketches.agg(
+        *[total(F.theta_sketch_estimate(part)).alias(name) for name, part in parts.items()]
+    )
     return sizes.unpivot([], None, "side", "estimated_rows")
 
 

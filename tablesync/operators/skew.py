@@ -24,6 +24,7 @@ SLICE = "_slice"
 HOT = "_hot"
 
 _MAX_SAMPLE_BITS = 16
+_MERGING_TASKS = 32
 _LONG_MIN = -(2**63)
 
 
@@ -41,6 +42,9 @@ def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     tickets = df.select(*columns, fast_hash(df.schema, df.columns).alias("_ticket"))
     drawn = tickets.where(F.col("_ticket") <= _LONG_MIN + (2**64 - 1) // _slice_rows(spark))
+    if shuffle_partitions(spark) > _MERGING_TASKS:
+        # The lowest hashes of very many tasks are merged in two steps, not all by one task.
+        drawn = drawn.repartition(_MERGING_TASKS, "_ticket")
     return drawn.orderBy("_ticket", *columns).limit(2 ** _sample_bits(spark) - 1).drop("_ticket")
 
 

@@ -26,6 +26,7 @@ WILDCARD = "<*>"
 MASKS = (
     (r"\A\[\w+\](?= (?:\[\w+\]|\w+=))", "[<component>]"),
     (r'\n *File "[^"\n]*", line \d+, in \S+', ""),
+    (r'\{".*\}', "<json>"),
     (r"\b[a-z][a-z0-9+]*+://\S*[^\s,]", "<url>"),
     (r"\b\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?", "<time>"),
     (r"\b[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\b|\b[0-9a-f]{12,}\b", "<id>"),
@@ -76,7 +77,11 @@ def _generalize(shapes: DataFrame, min_variety: int) -> DataFrame:
     def shown(word: Column, position: Column) -> Column:
         return F.when(F.array_contains("parameters", position), _blanked(word)).otherwise(word)
 
-    return _merge(signed.join(parameters, "signature", "left").withColumn("words", F.transform("words", shown)))
+    return _merge(
+        signed.join(parameters, "signature", "left").withColumn(
+            "words", F.transform("words", shown)
+        )
+    )
 
 
 def mine_templates(

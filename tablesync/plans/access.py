@@ -16,22 +16,32 @@ from tablesync.sources.tables import SnapshotTable
 def _requests_with_claims(spark: SparkSession, data_dir: str, *claims: str) -> DataFrame:
     """The requests with their tokens decoded, stored because they are read several times."""
     requests = access.token_authorities(read_table(spark, data_dir, "access_log"))
-    return materialize(requests.select("request_id", "ts", "http_method", "url_path", "jti", "expires", *claims))
+    return materialize(
+        requests.select("request_id", "ts", "http_method", "url_path", "jti", "expires", *claims)
+    )
 
 
 def token_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the claims of logged tokens and combine their scopes and roles into authorities."""
     requests = access.token_authorities(read_table(spark, data_dir, "access_log"))
-    return requests.select("request_id", "readable", "subject", "issuer", "jti", "expires", "authorities")
+    return requests.select(
+        "request_id", "readable", "subject", "issuer", "jti", "expires", "authorities"
+    )
 
 
-def flag_revoked_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flag_revoked_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flag requests made with a token that a logout had revoked and that had not yet expired."""
     out = output_folder(spark, "flag_revoked_requests", output)
     requests = _requests_with_claims(spark, data_dir)
     revocations = SnapshotTable(out / "revocations").replace(access.revocation_list(requests))
-    flagged = access.flag_revoked(requests.where(~access.is_logout() & F.isnotnull("jti")), revocations)
-    return flagged.select("request_id", "jti", F.isnotnull("revoked_at").alias("revoked"), "revoked_at")
+    flagged = access.flag_revoked(
+        requests.where(~access.is_logout() & F.isnotnull("jti")), revocations
+    )
+    return flagged.select(
+        "request_id", "jti", F.isnotnull("revoked_at").alias("revoked"), "revoked_at"
+    )
 
 
 def audit_access(

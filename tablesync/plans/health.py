@@ -21,7 +21,7 @@ def stalled_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> D
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Find runs that started while another of the same job was active, though the job forbids it."""
+    """Find runs that started while another of their job was active, though the job forbids it."""
     return health.overlapping_runs(*read_tables(spark, data_dir, "job_runs", "job_configs"), now)
 
 

@@ -25,12 +25,16 @@ RECORD = ["file_id", "record_no"]
 
 def identifier_records(files: DataFrame) -> DataFrame:
     """The feed files' records in the identifier table's columns, good and bad."""
-    return feeds.parse_feeds(files.select("file_id", *JOB, "body"), IDENTIFIER_SCHEMA, required="item_id")
+    return feeds.parse_feeds(
+        files.select("file_id", *JOB, "body"), IDENTIFIER_SCHEMA, required="item_id"
+    )
 
 
 def loaded(records: DataFrame, *keep: str) -> DataFrame:
     """The good records, with their place in their file."""
-    return records.where(F.col("outcome") == feeds.LOADED).select(*IDENTIFIER_COLUMNS, *RECORD, *keep)
+    return records.where(F.col("outcome") == feeds.LOADED).select(
+        *IDENTIFIER_COLUMNS, *RECORD, *keep
+    )
 
 
 def rejected(records: DataFrame) -> DataFrame:
@@ -90,7 +94,9 @@ def ingest_xml_feeds(spark: SparkSession, data_dir: str, output: str | None = No
     return ingest_source(landed, configs, out).select(*RECORD, "outcome", *IDENTIFIER_COLUMNS)
 
 
-def merge_feeds_into_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_feeds_into_silver(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge sourced feed records into ``silver``, the curated identifier table."""
     out = output_folder(spark, "merge_feeds_into_silver", output)
     files, identifiers = read_tables(spark, data_dir, "feed_files", "alt_ids")

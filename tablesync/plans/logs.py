@@ -44,7 +44,9 @@ def search_error_logs(
     return logs.search_logs(records, pattern, since, limit)
 
 
-def slow_invocations(spark: SparkSession, data_dir: str, threshold_ms: float = logs.SLOW_MS) -> DataFrame:
+def slow_invocations(
+    spark: SparkSession, data_dir: str, threshold_ms: float = logs.SLOW_MS
+) -> DataFrame:
     """List every invocation that took over a second, slowest first."""
     return logs.slow_invocations(_read_logs(spark, data_dir, "log_group"), threshold_ms)
 

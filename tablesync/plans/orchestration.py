@@ -36,7 +36,7 @@ class RunTables:
 
 
 def request_documents(requests: DataFrame, tables: RunTables, polls: DataFrame) -> DataFrame:
-    """One row per request with everything its stages added, its ``outcome`` and its ``children``."""
+    """One row per request with all that its stages added, its ``outcome`` and ``children``."""
     configs = tables.job_configs
     handlers = pre_steps.standard_handlers(tables.job_runs, tables.side_configs)
     links = follow_ups.next_job_links(configs).where("configured")
@@ -67,18 +67,27 @@ def stage_audit(documents: DataFrame, now: datetime) -> DataFrame:
     statuses = [
         (ledger.RESOLVE_STAGE, ledger.resolve_status()),
         (ledger.PRE_STEPS_STAGE, F.when(outcome != CONFIG_ERROR, SUCCESS)),
-        (F.col("route"), F.when(routed, F.col("trigger_status")).when(outcome == ROUTE_ERROR, FAILED)),
+        (
+            F.col("route"),
+            F.when(routed, F.col("trigger_status")).when(outcome == ROUTE_ERROR, FAILED),
+        ),
         (ledger.POLL_STAGE, F.when(polled, outcome)),
         (ledger.FINISH_STAGE, F.when(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED), outcome)),
         (ledger.FOLLOW_UP_STAGE, F.when(outcome == SUCCESS, SUCCESS)),
     ]
-    stages = F.array(*[F.struct(F.lit(name).alias("name"), status.alias("status")) for name, status in statuses])
+    stages = F.array(
+        *[F.struct(F.lit(name).alias("name"), status.alias("status")) for name, status in statuses]
+    )
     reached = documents.select("execution_id", "run_id", "job_id", F.explode(stages).alias("stage"))
     reached = reached.where(F.isnotnull("stage.status"))
-    return ledger.audit_rows(reached, F.col("stage.name"), F.col("stage.status"), instant(now), ["execution_id"])
+    return ledger.audit_rows(
+        reached, F.col("stage.name"), F.col("stage.status"), instant(now), ["execution_id"]
+    )
 
 
-def process_requests(requests: DataFrame, tables: RunTables, now: datetime, out: Folder) -> DataFrame:
+def process_requests(
+    requests: DataFrame, tables: RunTables, now: datetime, out: Folder
+) -> DataFrame:
     """Take requests through every stage, write what they leave behind and return their documents.
 
     ``documents`` is written first. ``payload_store``, ``ledger``, ``audit_log`` and ``rejected``
@@ -97,12 +106,16 @@ def process_requests(requests: DataFrame, tables: RunTables, now: datetime, out:
     changes = outcomes.ledger_changes(documents, polls, tables.job_runs.columns)
     changes = changes.unionByName(follow_ups.waiting_versions(children), allowMissingColumns=True)
     payloads = payload_items(documents.where(outcomes.needs_payload()), now)
-    rejected = documents.where(F.col("outcome").isin(CONFIG_ERROR, ROUTE_ERROR, outcomes.POLL_LIMIT))
+    rejected = documents.where(
+        F.col("outcome").isin(CONFIG_ERROR, ROUTE_ERROR, outcomes.POLL_LIMIT)
+    )
     concurrently(
         out.spark,
         lambda: stores.payload_store(out).upsert(payloads),
         lambda: stores.append_versions(stored_ledger, changes, now),
-        lambda: stores.append_audit_log(out, stage_audit(documents, now), ["execution_id", "stage", "status"]),
+        lambda: stores.append_audit_log(
+            out, stage_audit(documents, now), ["execution_id", "stage", "status"]
+        ),
         lambda: AppendTable(out / "rejected").append_new(rejected, ["execution_id"]),
     )
     return documents

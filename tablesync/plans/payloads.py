@@ -39,7 +39,9 @@ def offload_payloads(
     """Put the parameters of waiting runs into the store, so that ``launches`` carry only a key."""
     out = output_folder(spark, "offload_payloads", output)
     store = stores.payload_store(out, store_name)
-    job_runs, configs, puts = read_tables(spark, data_dir, "job_runs", "job_configs", "payload_puts")
+    job_runs, configs, puts = read_tables(
+        spark, data_dir, "job_runs", "job_configs", "payload_puts"
+    )
     store.starting_with(_current_items(puts).withColumn("offloaded", F.lit(False)))
 
     waiting = ledger.current_runs(job_runs, *JOB, "status").where(F.col("status") == WAITING)
@@ -83,7 +85,9 @@ def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn nested JSON payloads into typed columns, with defaults for absent members only."""
     puts = read_table(spark, data_dir, "payload_puts")
     typed = payloads.extract_fields(puts, "payload", LOADER_FIELDS)
-    return typed.select("put_id", "readable", *LOADER_FIELDS, F.col("member_names").alias("param_keys"))
+    return typed.select(
+        "put_id", "readable", *LOADER_FIELDS, F.col("member_names").alias("param_keys")
+    )
 
 
 def decode_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,11 @@ def export_typed_items(spark: SparkSession, data_dir: str, output: str | None =
     """Export payload rows as lines of tagged JSON, and import them again without loss."""
     out = output_folder(spark, "export_typed_items", output)
     puts = read_table(spark, data_dir, "payload_puts").select("put_id", "run_id", "payload", "ttl")
-    dump = SnapshotTable(out / "dump").write(puts.select(typed_items.encode_item(puts.schema)), file_format="text")
-    imported = typed_items.decode_items(spark.read.text(dump.path).toDF("item"), "item", puts.schema)
+    dump = SnapshotTable(out / "dump").write(
+        puts.select(typed_items.encode_item(puts.schema)), file_format="text"
+    )
+    imported = typed_items.decode_items(
+        spark.read.text(dump.path).toDF("item"), "item", puts.schema
+    )
     attributes = F.size(F.json_object_keys("item")).alias("attributes")
     return imported.select("put_id", "item", attributes, "run_id", "payload", "ttl")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.functions.values import first_match
 from tablesync.operators import drift, reconcile
 from tablesync.session import concurrently, literal_rows
 from tablesync.sources.dataset import IDENTIFIER_COLUMNS as COLUMNS
@@ -80,11 +79,7 @@ def run_cross_check(
     """
     by_hash = reconcile.compare_keys(*reconcile.hashed_sides(a, b, keys, values), keys)
     by_column = reconcile.compare_keys(*reconcile.align_sides(a, b, [*keys, *values]), keys)
-    for name in values:
-        settled = F.col("status") != reconcile.MISMATCH
-        equal = F.col("row_a")[name].eqNullSafe(F.col("row_b")[name])
-        status = first_match([(settled, F.col("status")), (equal, reconcile.MATCH)], reconcile.MISMATCH)
-        by_column = by_column.withColumn(f"{name}_status", status)
+    by_column = reconcile.with_column_statuses(by_column, values)
     details = concurrently(
         out.spark,
         lambda: SnapshotTable(out / "hash_detail").replace(by_hash),
@@ -157,7 +152,9 @@ def reconcile_by_column(spark: SparkSession, data_dir: str, output: str | None =
     return run_column_comparison(*read_identifier_sides(spark, data_dir), KEYS, VALUES, out)
 
 
-def reconcile_one_to_one(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reconcile_one_to_one(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Label rows by unambiguous hash, using each row once even where its key repeats."""
     out = output_folder(spark, "reconcile_one_to_one", output)
     a, b = read_identifier_sides(spark, data_dir)

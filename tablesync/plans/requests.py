@@ -34,7 +34,9 @@ def resolve_runs(
     ``requests`` is written with the failed ones set aside in ``audit_status=FAILED``.
     """
     out = output_folder(spark, "resolve_runs", output)
-    resolved = ledger.resolve_runs(*read_tables(spark, data_dir, "executions", "job_runs", "job_configs"))
+    resolved = ledger.resolve_runs(
+        *read_tables(spark, data_dir, "executions", "job_runs", "job_configs")
+    )
     resolved = resolved.withColumn("audit_status", ledger.resolve_status())
     stored = SnapshotTable(out / "requests").replace(resolved, partition_by=["audit_status"])
 
@@ -60,7 +62,9 @@ def apply_pre_steps(
 ) -> DataFrame:
     """Give every run the enrichments its config asks for: the mark and rows from side tables."""
     out = output_folder(spark, "apply_pre_steps", output)
-    job_runs, configs, side = read_tables(spark, data_dir, "job_runs", "job_configs", "side_configs")
+    job_runs, configs, side = read_tables(
+        spark, data_dir, "job_runs", "job_configs", "side_configs"
+    )
     handlers = pre_steps.standard_handlers(job_runs, side)
     enriched = pre_steps.apply_pre_steps(ledger.current_runs(job_runs), configs, handlers)
     stored = SnapshotTable(out / "runs").replace(enriched.where(F.isnotnull("pre_steps_result")))
@@ -89,7 +93,9 @@ def explode_pre_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_side_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each run's row in the side tables that its steps name. A missing table only warns."""
-    job_runs, configs, side = read_tables(spark, data_dir, "job_runs", "job_configs", "side_configs")
+    job_runs, configs, side = read_tables(
+        spark, data_dir, "job_runs", "job_configs", "side_configs"
+    )
     pulled = materialize(pre_steps.pull_configs(pre_steps.explode_steps(configs), side))
     missing = pulled.where("outcome = 'no_table'").agg(F.count("*"), F.min("table_name"))
     pulls, example = missing.first()
@@ -120,7 +126,9 @@ def launch_container_runs(
 ) -> DataFrame:
     """Store each container run's payload, then record its launch response as a trigger result."""
     out = output_folder(spark, "launch_container_runs", output)
-    executions, job_runs, configs = read_tables(spark, data_dir, "executions", "job_runs", "job_configs")
+    executions, job_runs, configs = read_tables(
+        spark, data_dir, "executions", "job_runs", "job_configs"
+    )
     jobs = job_runs.select(*ledger.VERSION, *JOB)
     found = ledger.find_versions(executions.where(F.isnotnull("launch")), jobs)
     routed = outcomes.route_runs(ledger.enrich_with_config(found, configs))
@@ -140,7 +148,9 @@ def launch_container_runs(
         F.when(outcomes.needs_payload(), F.col("run_id")).alias("payload_key"),
     )
     stored = SnapshotTable(out / "launches").replace(trigger_results)
-    audit = ledger.audit_rows(launches, F.col("route"), F.col("trigger_status"), instant(now), ["execution_id"])
+    audit = ledger.audit_rows(
+        launches, F.col("route"), F.col("trigger_status"), instant(now), ["execution_id"]
+    )
     stores.append_audit_log(out, audit, ["execution_id", "stage", "status"])
     return stored.drop("payload_key")
 
@@ -157,7 +167,9 @@ def monitor_runs(
     Executions that reach the poll cap are set aside in ``poll_limit_errors``.
     """
     out = output_folder(spark, "monitor_runs", output)
-    executions, events, job_runs = read_tables(spark, data_dir, "executions", "status_events", "job_runs")
+    executions, events, job_runs = read_tables(
+        spark, data_dir, "executions", "status_events", "job_runs"
+    )
     polls, stored_ledger = concurrently(
         spark,
         lambda: materialize(outcomes.heeded_polls(events, max_polls)),

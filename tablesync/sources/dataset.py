@@ -23,7 +23,9 @@ IDENTIFIER_COLUMNS = [*IDENTIFIER_KEYS, *IDENTIFIER_VALUES]
 SCHEMAS = {
     "alt_ids": IDENTIFIER_SCHEMA,
     "alt_ids_copy": IDENTIFIER_SCHEMA,
-    "feed_files": "file_id bigint, job_id string, job_type string, landed_at timestamp, body string",
+    "feed_files": (
+        "file_id bigint, job_id string, job_type string, landed_at timestamp, body string"
+    ),
     "side_configs": "table_name string, job_id string, job_type string, item string",
     "payload_puts": "put_id bigint, run_id string, payload string, ttl bigint",
     "executions": (

@@ -33,9 +33,16 @@ NOT_CONFIGURED = "not_configured"
 
 
 def read_loose_files(landing: Folder) -> DataFrame:
-    """Feed files landed one by one as ``job_id=J/job_type=T/<file id>.xml``, as a table of files."""
-    layout = "path string, modificationTime timestamp, length long, content binary, job_id string, job_type string"
-    files = landing.spark.read.format("binaryFile").schema(layout).load(landing.path, pathGlobFilter="*.xml")
+    """Files landed one by one as ``job_id=J/job_type=T/<file id>.xml``, as a table of files."""
+    layout = (
+        "path string, modificationTime timestamp, length long, content binary, "
+        "job_id string, job_type string"
+    )
+    files = (
+        landing.spark.read.format("binaryFile")
+        .schema(layout)
+        .load(landing.path, pathGlobFilter="*.xml")
+    )
     return files.select(
         F.regexp_extract("path", r"(\d+)\.xml\z", 1).cast("long").alias("file_id"),
         *JOB,
@@ -48,13 +55,15 @@ def feed_targets(configs: DataFrame) -> DataFrame:
     """The jobs whose config describes an XML source, with their ``output_folders``."""
     params = configs.select(*JOB, json.parse_strict("job_param").alias("param"))
     named = json.names(json.member("param", "output"))
-    folders = F.when(F.size(named) > 0, named).otherwise(F.array(F.concat_ws("/", "job_type", "job_id")))
+    folders = F.when(F.size(named) > 0, named).otherwise(
+        F.array(F.concat_ws("/", "job_type", "job_id"))
+    )
     xml = params.where(json.string_at("param", "source.file_type") == FILE_TYPE)
     return xml.select(*JOB, folders.alias("output_folders"))
 
 
 def _records(body: str, columns: Sequence[str]) -> Iterator[tuple]:
-    """Each record's number, text and column texts; for an ill-formed file, number 0 and the body."""
+    """Each record's number, text and column texts; an ill-formed file gives 0 and its body."""
     try:
         root = ElementTree.fromstring(body)
     except ElementTree.ParseError:

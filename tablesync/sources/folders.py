@@ -79,7 +79,7 @@ class Folder:
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
     def withdraw(self, at_exit: bool = False) -> None:
-        """Remove this folder, now or when the application ends. This object must have published it."""
+        """Remove a folder that this object published, now or when the application ends."""
         if not self._published_here:
             raise PermissionError(f"{self.path} was not written by this run")
         if at_exit:
@@ -125,7 +125,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared working space and read it from there.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner true sizes.
-    The files are removed at the end of the enclosing :func:`temporary_steps`, else of the application.
+    The files go when the enclosing :func:`temporary_steps` ends, or else the application.
     """
     folder = new_folder(df.sparkSession, "step")
     folder.publish(df)

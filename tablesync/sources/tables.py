@@ -12,7 +12,6 @@ from typing import Any, Self
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.operators.versions import latest_version
@@ -77,7 +76,9 @@ class AppendTable:
 
     _BATCH = "append_batch"
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()):
+    def __init__(
+        self, folder: Folder, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    ):
         self.folder = folder
         self.partition_by = list(partition_by)
         self.cluster_by = list(cluster_by)
@@ -122,7 +123,8 @@ class KeyedTable:
 
     The row that is greatest by ``order_by`` wins, and among equals the later write. An upsert
     stores only its own rows, so its cost does not grow with the table; reading picks the winners.
-    After ``max_writes`` upserts they are merged into the first write of a new generation.
+    After ``max_writes`` upserts they are merged into the first write of a new generation. The last
+    generation stays for readers still at work; what this object wrote before that is removed.
     """
 
     _WRITE = "write_no"
@@ -138,6 +140,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.order_by = list(order_by)
         self.max_writes = max_writes
+        self._written: dict[int, list[Folder]] = {}
 
     def exists(self) -> bool:
         return self._generation() > 0
@@ -154,6 +157,8 @@ class KeyedTable:
         self._publish(rows, generation, writes)
         if writes >= self.max_writes:
             self._publish(self.read(), generation + 1, 0)
+            for outdated in self._written.pop(generation - 1, []):
+                outdated.withdraw()
 
     def starting_with(self, df: DataFrame) -> Self:
         """This table, first filled with ``df`` if it does not exist yet."""
@@ -167,4 +172,6 @@ class KeyedTable:
         return next((int(name) for name in newest_first if (self.folder / name).names()), 0)
 
     def _publish(self, df: DataFrame, generation: int, write: int) -> None:
-        (self.folder / f"{generation:08d}/{self._WRITE}={write}").publish(df)
+        folder = self.folder / f"{generation:08d}/{self._WRITE}={write}"
+        folder.publish(df)
+        self._written.setdefault(generation, []).append(folder)

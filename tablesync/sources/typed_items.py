@@ -1,4 +1,4 @@
-"""Dumps of a key-value store, in which every value is tagged: ``{"S": "text"}`` or ``{"N": "3"}``."""
+"""Dumps of a key-value store, where values are tagged: ``{"S": "text"}`` or ``{"N": "3"}``."""
 
 from __future__ import annotations
 
@@ -35,7 +35,9 @@ def _tag(field: T.StructField) -> str:
 def encode_item(schema: T.StructType) -> Column:
     """A row as one line of tagged JSON. Null columns are left out."""
     tagged = [
-        F.when(F.isnotnull(f.name), F.struct(F.col(f.name).cast("string").alias(_tag(f)))).alias(f.name)
+        F.when(F.isnotnull(f.name), F.struct(F.col(f.name).cast("string").alias(_tag(f)))).alias(
+            f.name
+        )
         for f in schema
     ]
     return F.to_json(F.struct(*tagged), {"ignoreNullFields": "true"})
@@ -43,7 +45,9 @@ def encode_item(schema: T.StructType) -> Column:
 
 def decode_items(df: DataFrame, item: str, schema: T.StructType) -> DataFrame:
     """Add the declared columns, read from a column of tagged JSON. Unreadable values give null."""
-    layout = T.StructType([T.StructField(f.name, T.StructType().add(_tag(f), "string")) for f in schema])
+    layout = T.StructType(
+        [T.StructField(f.name, T.StructType().add(_tag(f), "string")) for f in schema]
+    )
     typed = {f.name: F.col("_tagged")[f.name][_tag(f)].try_cast(f.dataType) for f in schema}
     return df.withColumn("_tagged", F.from_json(item, layout)).withColumns(typed).drop("_tagged")
 
@@ -69,7 +73,9 @@ def explode_attributes(df: DataFrame, item: str) -> DataFrame:
     kept = [name for name in df.columns if name != item]
     members = json.as_object(json.parse_strict(item))
     broken = F.create_map(F.lit(""), F.lit(None).cast("variant"))
-    attributes = df.select(*kept, F.explode(F.coalesce(members, broken)).alias("attribute", "_value"))
+    attributes = df.select(
+        *kept, F.explode(F.coalesce(members, broken)).alias("attribute", "_value")
+    )
 
     one_tag = F.size(json.as_object(F.col("_value"))) == 1
     texts = {tag: F.when(one_tag, json.string_at("_value", tag)) for tag in "SN"}
@@ -80,7 +86,11 @@ def explode_attributes(df: DataFrame, item: str) -> DataFrame:
         (F.isnotnull("number_value"), "number"),
     ]
     return values.withColumn("number_value", _number(F.col("_digits"))).select(
-        *kept, "attribute", first_match(kinds, "invalid").alias("value_kind"), "string_value", "number_value"
+        *kept,
+        "attribute",
+        first_match(kinds, "invalid").alias("value_kind"),
+        "string_value",
+        "number_value",
     )
 
 

@@ -20,7 +20,9 @@ def _statement(path: Path) -> str:
     uses = re.search(r"(?m)^-- uses: (.+)$", text)
     if not uses:
         return text
-    tables = [f"{name} AS (\n{_statement(_SHARED / f'{name}.sql')})" for name in uses[1].split(", ")]
+    tables = [
+        f"{name} AS (\n{_statement(_SHARED / f'{name}.sql')})" for name in uses[1].split(", ")
+    ]
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{text})\n"
 
 

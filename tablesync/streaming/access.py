@@ -19,11 +19,13 @@ def token_uses(requests: DataFrame) -> DataFrame:
 
 
 def revocation_rule() -> EventRule:
-    """Find the :func:`token_uses` that a logout covers. A logout is kept until its token expires."""
+    """Find the :func:`token_uses` that a logout covers, keeping it until its token expires."""
 
     def decide(uses: DataFrame) -> DataFrame:
         flagged = access.flag_revoked(uses, access.revocation_list(uses))
-        return flagged.withColumn("matters_until", F.when(access.is_logout(), access.expiry_micros()))
+        return flagged.withColumn(
+            "matters_until", F.when(access.is_logout(), access.expiry_micros())
+        )
 
     def report(settled: DataFrame) -> DataFrame:
         findings = settled.where(F.isnotnull("revoked_at") & ~access.is_logout())
@@ -32,7 +34,9 @@ def revocation_rule() -> EventRule:
     return EventRule(decide, report)
 
 
-def stream_revoked_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_revoked_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Detect requests made with a revoked token, even if they arrive before the logout does."""
     out = output_folder(spark, "stream_revoked_requests", output)
     uses = token_uses(replay(data_dir, "access_log", out))

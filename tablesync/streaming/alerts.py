@@ -14,7 +14,9 @@ from tablesync.streaming.replay import replay
 
 
 def throttle_rule(
-    key: Column | str = "throttle_key", ttl: timedelta = alerts.THROTTLE_TIME, in_flight: bool = False
+    key: Column | str = "throttle_key",
+    ttl: timedelta = alerts.THROTTLE_TIME,
+    in_flight: bool = False,
 ) -> EventRule:
     """Decide alerts as the batch jobs do. A key is forgotten once its last send blocks no more."""
     operator = alerts.suppress_in_flight if in_flight else alerts.throttle_alerts
@@ -29,13 +31,17 @@ def throttle_rule(
     return EventRule(decide, report)
 
 
-def stream_throttle_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_throttle_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Throttle a stream of alerts per key, in event-time order and across restarts."""
     out = output_folder(spark, "stream_throttle_alerts", output)
     return EventTimeJob(throttle_rule(), out).run_to_end(replay(data_dir, "alert_events", out))
 
 
-def stream_in_flight_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_in_flight_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Throttle a stream of alerts and drop those that arrive during a send for their key."""
     out = output_folder(spark, "stream_in_flight_alerts", output)
     job = EventTimeJob(throttle_rule(in_flight=True), out)

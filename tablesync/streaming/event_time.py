@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 ALLOWED_DELAY = timedelta(minutes=10)
 
 _CLOSING_BATCH = "closing"
+_BOOKKEEPING = ("late", "settled", "settled_before", "carry", "matters_until")
 
 
 def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
@@ -78,14 +79,14 @@ class EventTimeJob:
         """Process a finite stream completely and return all results."""
         drain(self.follow(stream))
         self.close()
-        log.info("%d events came too late; see %s", self.late_events.read().count(), self.late_events.folder.path)
+        log.info("%d events were set aside as late", self.late_events.read().count())
         return self.results.read()
 
     def _state(self, batch_id: int) -> Folder:
         return self.out / f"state/{batch_id:012d}"
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Every write is named after the batch, so a replayed batch only fills in what is missing."""
+        """Writes are named after the batch, so a replay only fills in what is missing."""
         if self.results.has_batch(_CLOSING_BATCH):
             raise RuntimeError(f"the job in {self.out.path} was closed and takes no more events")
         state, schema = self._state(batch_id), None
@@ -99,13 +100,16 @@ class EventTimeJob:
             self._own_states.pop(0).withdraw()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The new and carried events with the rule's findings, marked as ``settled`` and ``carry``."""
+        """New and carried events with their findings, marked as ``settled`` and ``carry``."""
         events = batch.withColumn("settled", F.lit(False))
         if batch_id > 0:
-            events = events.union(self._state(batch_id - 1).read().where("carry").select(*events.columns))
+            layout = events.withColumn("carry", F.lit(True)).schema
+            previous = self._state(batch_id - 1).read(layout)
+            events = events.union(previous.where("carry").drop("carry"))
         distinct = events.groupBy(*batch.columns).agg(F.max("settled").alias("settled_before"))
         events, last_arrival = materialize_measured(
-            distinct.withColumn("late", is_late(self.allowed_delay)), F.max(F.unix_micros("received_at"))
+            distinct.withColumn("late", is_late(self.allowed_delay)),
+            F.max(F.unix_micros("received_at")),
         )
         known_until = F.lit(last_arrival).cast("long") - micros(self.allowed_delay)
 
@@ -119,7 +123,7 @@ class EventTimeJob:
         return everything.withColumns({"settled": settled, "carry": carry})
 
     def _write(self, settled: DataFrame, batch: int | str) -> None:
-        late = settled.where("late").drop("late", "settled", "settled_before", "carry", "matters_until")
+        late = settled.where("late").drop(*_BOOKKEEPING)
         concurrently(
             self.out.spark,
             lambda: self.results.append(self.rule.report(settled), batch),

@@ -33,9 +33,13 @@ def _spelled(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def tail_logs(logs: DataFrame, pattern: str | None = None, since: datetime | None = None) -> DataFrame:
+def tail_logs(
+    logs: DataFrame, pattern: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """The stream of distinct records that match a regular expression and are new enough."""
-    matches = filter_logs(logs, pattern, since).withWatermark("received_at", _spelled(ARRIVAL_SLACK))
+    matches = filter_logs(logs, pattern, since).withWatermark(
+        "received_at", _spelled(ARRIVAL_SLACK)
+    )
     return matches.dropDuplicates(["event_id", "received_at"]).drop("received_at")
 
 
@@ -108,5 +112,7 @@ def stream_error_rates(spark: SparkSession, data_dir: str, output: str | None =
     out = output_folder(spark, "stream_error_rates", output)
     drain(follow_error_rates(replay(data_dir, "log_events", out), out))
     rates = error_rates(out)
-    log.info("%d lines were left out as late", rates.agg(F.zeroifnull(F.sum("late_lines"))).first()[0])
+    log.info(
+        "%d lines were left out as late", rates.agg(F.zeroifnull(F.sum("late_lines"))).first()[0]
+    )
     return rates.where("log_lines > 0").drop("late_lines")

@@ -41,7 +41,11 @@ def replay(data_dir: str, table: str, out: Folder) -> DataFrame:
         inbox.publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
     inbox.date_files_by_name()
     per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, FILES_PER_CORE * cores))
-    return out.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(inbox.path)
+    return (
+        out.spark.readStream.schema(rows.schema)
+        .option("maxFilesPerTrigger", per_trigger)
+        .parquet(inbox.path)
+    )
 
 
 def checkpointed(stream: DataFrame, out: Folder) -> DataStreamWriter:
@@ -49,7 +53,9 @@ def checkpointed(stream: DataFrame, out: Folder) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{out.path}/checkpoint")
 
 
-def for_each_batch(stream: DataFrame, out: Folder, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, out: Folder, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A checkpointed writer that hands on each batch and clears up the steps it materialized."""
     return checkpointed(stream, out).foreachBatch(temporary_steps()(handle))
 

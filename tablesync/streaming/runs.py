@@ -53,7 +53,9 @@ def follow_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = materialize(dispatch(materialize(batch), job_runs, configs))
         status = F.when(F.isnull("reason"), SUCCESS).otherwise(FAILED)
-        audit = ledger.audit_rows(routed, ledger.RESOLVE_STAGE, status, F.col("started_at"), ["execution_id"])
+        audit = ledger.audit_rows(
+            routed, ledger.RESOLVE_STAGE, status, F.col("started_at"), ["execution_id"]
+        )
         concurrently(
             out.spark,
             lambda: queues.append(routed.where(F.isnull("reason")), batch_id),
@@ -64,18 +66,28 @@ def follow_requests(
     return for_each_batch(requests, out, handle)
 
 
-def stream_latest_run_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_run_state(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a current-state table of all runs up to date from the ledger's stream of versions."""
     out = output_folder(spark, "stream_latest_run_state", output)
     drain(follow_ledger(replay(data_dir, "job_runs", out), out))
-    return state_table(out).read().select(*VERSION, *JOB, "status", "start_time", "end_time", "last_heartbeat_time")
+    return (
+        state_table(out)
+        .read()
+        .select(*VERSION, *JOB, "status", "start_time", "end_time", "last_heartbeat_time")
+    )
 
 
-def stream_dispatch_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dispatch_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Resolve run requests as they arrive and hand each to its runner's queue or a dead letter."""
     out = output_folder(spark, "stream_dispatch_requests", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     drain(follow_requests(replay(data_dir, "executions", out), job_runs, configs, out))
-    shown = StructType.fromDDL("execution_id bigint, last_updated_time string, route string, reason string")
+    shown = StructType.fromDDL(
+        "execution_id bigint, last_updated_time string, route string, reason string"
+    )
     queued, dead = (AppendTable(out / name).read(shown) for name in ("queues", "dead_letters"))
     return queued.union(dead).withColumnRenamed("last_updated_time", "version_time")

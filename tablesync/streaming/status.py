@@ -22,18 +22,24 @@ from tablesync.streaming.replay import drain, for_each_batch, replay
 # 2**8 neighbouring executions share a state row, so that pandas works on many at a time.
 _NEIGHBOUR_BITS = 8
 _POLL_COLUMNS = ["execution_id", "micros", "event_id", "job_status"]
-_STATE_SCHEMA = "execution_id array<long>, micros array<long>, event_id array<long>, job_status array<string>"
+_STATE_SCHEMA = (
+    "execution_id array<long>, micros array<long>, event_id array<long>, job_status array<string>"
+)
 
 
 def marker_rule(timeout: timedelta = markers.MARKER_TIMEOUT) -> EventRule:
     """Report every STARTED marker with its end, once the timeout has shown whether it has one."""
 
     def decide(events: DataFrame) -> DataFrame:
-        return markers.with_next_end(events, timeout).withColumn("matters_until", F.lit(None).cast("long"))
+        return markers.with_next_end(events, timeout).withColumn(
+            "matters_until", F.lit(None).cast("long")
+        )
 
     def report(settled: DataFrame) -> DataFrame:
         starts = settled.where(~F.col("late") & (F.col("state") == markers.STARTED))
-        return starts.select("event_id", "execution_id", F.col("ts").alias("started_at"), "ended_at", "status")
+        return starts.select(
+            "event_id", "execution_id", F.col("ts").alias("started_at"), "ended_at", "status"
+        )
 
     return EventRule(decide, report, look_ahead=timeout)
 
@@ -58,7 +64,9 @@ def poll_outcomes(status_events: DataFrame, max_polls: int = MAX_POLLS) -> DataF
         for polls in batches:
             yield _heeded(polls, max_polls)
 
-    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         known = pd.DataFrame(dict(zip(_POLL_COLUMNS, state.get))) if state.exists else None
         polls = known
         for arrived in batches:
@@ -77,12 +85,18 @@ def poll_outcomes(status_events: DataFrame, max_polls: int = MAX_POLLS) -> DataF
         .withColumn("neighbours", F.shiftright("execution_id", _NEIGHBOUR_BITS))
         .groupBy("neighbours")
         .applyInPandasWithState(
-            update, polls.withColumn("polls", F.lit(0)).schema, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+            update,
+            polls.withColumn("polls", F.lit(0)).schema,
+            _STATE_SCHEMA,
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
     )
     outcome = F.when(F.col("polls") > max_polls, POLL_LIMIT).otherwise(F.col("job_status"))
     decided_at = F.when(outcome != RUNNING, F.timestamp_micros("micros"))
-    return last_polls.select("execution_id", outcome.alias("outcome"), "polls", decided_at.alias("decided_at"))
+    return last_polls.select(
+        "execution_id", outcome.alias("outcome"), "polls", decided_at.alias("decided_at")
+    )
 
 
 def outcome_table(out: Folder) -> KeyedTable:
@@ -90,21 +104,27 @@ def outcome_table(out: Folder) -> KeyedTable:
     return KeyedTable(out / "outcomes", ["execution_id"])
 
 
-def follow_polls(status_events: DataFrame, out: Folder, max_polls: int = MAX_POLLS) -> DataStreamWriter:
+def follow_polls(
+    status_events: DataFrame, out: Folder, max_polls: int = MAX_POLLS
+) -> DataStreamWriter:
     """A writer that upserts changed outcomes into :func:`outcome_table`."""
     table = outcome_table(out)
     changes = poll_outcomes(status_events, max_polls)
     return for_each_batch(changes, out, lambda batch, _: table.upsert(batch)).outputMode("update")
 
 
-def stream_track_markers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_track_markers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Report each started piece of work as completed, failed or timed out, as markers arrive."""
     out = output_folder(spark, "stream_track_markers", output)
     events = markers.only_markers(replay(data_dir, "status_events", out))
     return EventTimeJob(marker_rule(), out).run_to_end(events)
 
 
-def stream_poll_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_poll_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each execution's outcome up to date as its status polls arrive."""
     out = output_folder(spark, "stream_poll_outcomes", output)
     drain(follow_polls(replay(data_dir, "status_events", out), out))

@@ -16,7 +16,14 @@ from tests.support import unsigned_token
 NOW = int(AS_OF.timestamp())
 JOBS = [(name, kind) for name in ("hot", "b", "c", "d", "é", "") for kind in ("sourcing", "load")]
 RUNS = ["hot", "", " r1", *[f"r{number}" for number in range(90)]]
-BAD_TIMES = [None, "", "2024-02-30T00:00:00Z", "2024-01-30 23:00:00", "2024-01-30T24:00:00Z", "soon"]
+BAD_TIMES = [
+    None,
+    "",
+    "2024-02-30T00:00:00Z",
+    "2024-01-30 23:00:00",
+    "2024-01-30T24:00:00Z",
+    "soon",
+]
 
 # Half past two on this day does not exist in New York.
 GAP = datetime(2024, 3, 10, 2, 30)
@@ -60,21 +67,38 @@ MESSAGES = [
     "REPORT RequestId: {id}\tDuration: 1000.00 ms\tBilled Duration: 1001 ms",
     "REPORT RequestId: {id}  Duration: 1000.25 ms Billed Duration: 2 ms Init Duration: 9.5 ms \n",
     "REPORT RequestId: {id} Billed Duration: 5000 ms",
-    "[INFO]\t2024-01-30T10:00:00.250Z\t{id}\t[Part] [STEP] lead, a=1, b=x, y=z=2,c=3, a=, run_id={run}",
-    "[ERROR] 2024-01-30T10:00:00.000Z {id} [Part] parent_run_id=r1, run_id={run}, m=one\ntwo \r\n",
+    "[INFO]\t{time}\t{id}\t[Part] [STEP] lead, a=1, b=x, y=z=2,c=3, a=, run_id={run}",
+    "[ERROR] {time} {id} [Part] parent_run_id=r1, run_id={run}, m=one\ntwo \r\n",
     "[CRITICAL] 2024-02-30T10:00:00.000Z {id} [Part] [not a step] run_id={run} run_id=r2",
-    "[WARNING] 2024-01-30T10:00:00.000Z {id} [Part]",
-    "[WARNING] 2024-01-30T10:00:00.000Z {id} [Part]x=1",
-    "[ERROR] 2024-01-30T10:00:00.000Z {id} \n",
+    "[WARNING] {time} {id} [Part]",
+    "[WARNING] {time} {id} [Part]x=1",
+    "[ERROR] {time} {id} \n",
     *["no error here", "first line\nTERRORS", "", " START RequestId: {id}"],
 ]
-PATHS = ["/", "/logout", "/css", "/css/a", "/cssx", "/admin", "/admin/", "/api/admin", "/api/user/x", None]
+PATHS = [
+    "/",
+    "/logout",
+    "/css",
+    "/css/a",
+    "/cssx",
+    "/admin",
+    "/admin/",
+    "/api/admin",
+    "/api/user/x",
+    None,
+]
 FEED_VALUES = {
     "item_id": ["1", "1", "2", " 3\n", "-4", "", "7x", "9223372036854775808"],
     "alt_id_type": ["A", "A", "a", " "],
     "venue_key": ["1", "1", "1", "", "1.0"],
     "alt_id": ["x &amp; y", "<![CDATA[ <b> ]]>", "&#233;", "007", ""],
-    "changed_at": ["2024-03-10T02:30:00.25", "2024-03-10T02:30:00", "2023-05-01T00:00:00", "", "2024-02-30T00:00:00"],
+    "changed_at": [
+        "2024-03-10T02:30:00.25",
+        "2024-03-10T02:30:00",
+        "2023-05-01T00:00:00",
+        "",
+        "2024-02-30T00:00:00",
+    ],
     "Item_Id": ["other"],
 }
 BAD_FILES = ["", "<feed><record>", "<html><body>down</html>", "<feed/>junk", "<feed/><feed/>"]
@@ -87,7 +111,9 @@ class _Maker(random.Random):
 
     def moment(self, span=180):
         """A time on a half-minute grid, or a microsecond off it, in the hours around now."""
-        ago = timedelta(seconds=30 * self.randint(-4, 2 * span), microseconds=self.choice([0, 0, 0, 1]))
+        ago = timedelta(
+            seconds=30 * self.randint(-4, 2 * span), microseconds=self.choice([0, 0, 0, 1])
+        )
         return AS_OF - ago
 
     def time_text(self, span=180):
@@ -104,7 +130,12 @@ class _Maker(random.Random):
         return self.sample(rows + self.choices(rows[:5], k=len(rows) // 4), len(rows) * 5 // 4)
 
     def identifiers(self):
-        keys = [(item, kind, venue) for item in (1, 2, 3, 4, 5, 6, None) for kind in ("A", "a", "", None) for venue in (1, 2, None)]
+        keys = [
+            (item, kind, venue)
+            for item in (1, 2, 3, 4, 5, 6, None)
+            for kind in ("A", "a", "", None)
+            for venue in (1, 2, None)
+        ]
         rows = [
             (
                 *self.skewed(keys),
@@ -129,20 +160,30 @@ class _Maker(random.Random):
                 "enabled": self.choice([True, True, False, None]),
                 "concurrent_runs_enabled": self.choice([True, False, False, None]),
                 "job_runner": self.runner(),
-                "pre_steps": self.choice([None, "null", "{}", "[", *[json.dumps(self.choices(STEPS, k=7))] * 8]),
+                "pre_steps": self.choice(
+                    [None, "null", "{}", "[", *[json.dumps(self.choices(STEPS, k=7))] * 8]
+                ),
                 "job_param": self.choice(DOCUMENTS[:2] * 6 + DOCUMENTS),
-                "next_jobs": self.choice([None, *[self.choices(entries, k=k) for k in (0, 1, 2, 3)]]),
+                "next_jobs": self.choice(
+                    [None, *[self.choices(entries, k=k) for k in (0, 1, 2, 3)]]
+                ),
             }
             for name, kind in JOBS
         ]
 
     def runner(self):
         kind = self.choice([*["ECS_Fargate"] * 5, "Databricks", "Databricks", "ecs_fargate", None])
-        config = self.choice([*[{"param_store_table": "store"}] * 5, {"param_store_table": ""}, None])
+        config = self.choice(
+            [*[{"param_store_table": "store"}] * 5, {"param_store_table": ""}, None]
+        )
         return {"type": kind, "name": self.choice(["loader", None]), "config": config}
 
     def side_configs(self):
-        return [(table, *job, self.choice(ITEMS)) for table in ("service", "quota") for job in self.sample(JOBS, 8)]
+        return [
+            (table, *job, self.choice(ITEMS))
+            for table in ("service", "quota")
+            for job in self.sample(JOBS, 8)
+        ]
 
     def job_runs(self):
         statuses = ["WAITING", "RUNNING", "COMPLETED", "FAILED"] * 3
@@ -166,7 +207,10 @@ class _Maker(random.Random):
         return self.with_copies(list(versions.values()))
 
     def executions(self, job_runs):
-        started = {"tasks": [{"task_arn": "task/1"}, {"task_arn": "task/2"}], "failures": [{"reason": "x"}]}
+        started = {
+            "tasks": [{"task_arn": "task/1"}, {"task_arn": "task/2"}],
+            "failures": [{"reason": "x"}],
+        }
         launches = [
             *[started] * 9,
             None,
@@ -181,18 +225,46 @@ class _Maker(random.Random):
             run_id, version = self.choice(job_runs)[:2]
             run_id = self.choice([*[run_id] * 12, None, "unknown"])
             asked = self.choice([None, None, "", version, version, "2020-01-01T00:00:00Z"])
-            rows.append((number, self.moment(self.choice([180, 180, 3000])), run_id, asked, self.choice(launches)))
+            rows.append(
+                (
+                    number,
+                    self.moment(self.choice([180, 180, 3000])),
+                    run_id,
+                    asked,
+                    self.choice(launches),
+                )
+            )
         return rows
 
     def status_events(self):
         polls = [("PENDING", None), *[("RUNNING", None)] * 3, *[("TERMINATED", "SUCCESS")] * 3]
-        polls += [("TERMINATED", None), ("INTERNAL_ERROR", "SUCCESS"), ("running", None), (None, None)]
+        polls += [
+            ("TERMINATED", None),
+            ("INTERNAL_ERROR", "SUCCESS"),
+            ("running", None),
+            (None, None),
+        ]
         markers = ["STARTED", "STARTED", "COMPLETED", "FAILED", "started", None]
-        rows = [(*self.event_times(), self.randrange(4, 170), "poll", *self.choice(polls)) for _ in range(300)]
-        rows += [(*self.event_times(90), self.skewed(range(40)), "marker", self.choice(markers)) for _ in range(240)]
+        rows = [
+            (*self.event_times(), self.randrange(4, 170), "poll", *self.choice(polls))
+            for _ in range(300)
+        ]
+        rows += [
+            (*self.event_times(90), self.skewed(range(40)), "marker", self.choice(markers))
+            for _ in range(240)
+        ]
         for execution, running in enumerate([250, 119, 120, 121]):
             rows += [(*self.event_times(), execution, "poll", "RUNNING") for _ in range(running)]
-            rows.append((AS_OF + timedelta(hours=1), self.moment(), execution, "poll", "TERMINATED", "SUCCESS"))
+            rows.append(
+                (
+                    AS_OF + timedelta(hours=1),
+                    self.moment(),
+                    execution,
+                    "poll",
+                    "TERMINATED",
+                    "SUCCESS",
+                )
+            )
         self.shuffle(rows)
         return self.with_copies([(number, *row) for number, row in enumerate(rows)])
 
@@ -207,8 +279,12 @@ class _Maker(random.Random):
     def log_events(self):
         rows = []
         for number in range(600):
-            message = self.choice(MESSAGES).format(id=self.skewed(range(60)), run=self.skewed(RUNS))
-            rows.append((number, *self.event_times(), self.choice("fg"), self.skewed("stuv"), message))
+            message = self.choice(MESSAGES).format(
+                time="2024-01-30T10:00:00.250Z", id=self.skewed(range(60)), run=self.skewed(RUNS)
+            )
+            rows.append(
+                (number, *self.event_times(), self.choice("fg"), self.skewed("stuv"), message)
+            )
         return self.with_copies(rows)
 
     def alert_events(self):
@@ -231,28 +307,53 @@ class _Maker(random.Random):
             "iss": self.choice([*[ISSUER] * 8, "https://other.example.com", 5]),
             "sub": self.choice(["ü>?~~", 7, None]),
             "jti": self.skewed(["hot", "a", "b", "c", "", 1]),
-            "exp": self.choice([*[int(self.moment(40).timestamp())] * 12, NOW + 0.5, "9", -(2**63)]),
+            "exp": self.choice(
+                [*[int(self.moment(40).timestamp())] * 12, NOW + 0.5, "9", -(2**63)]
+            ),
             "scope": self.choice(["b  a", ["a", "", 1, "a", "x y"], 3]),
-            "roles": self.choice([["ADMIN"], ["USER", None], ["USER", "ADMIN"], "ADMIN", ["admin"]]),
+            "roles": self.choice(
+                [["ADMIN"], ["USER", None], ["USER", "ADMIN"], "ADMIN", ["admin"]]
+            ),
         }
         claims.pop(self.choice([*claims, *range(20)]), None)
-        odd = [None, "a.b", "a.%%%.c", *map(unsigned_token, [b"[1]", b'{"a": "\xff"}', b"{} x", {"jti": "c", "exp": 2**63 - 1}])]
-        return self.choice(odd) if self.random() < 0.1 else unsigned_token(claims, self.random() < 0.5)
+        odd = [
+            None,
+            "a.b",
+            "a.%%%.c",
+            *map(
+                unsigned_token, [b"[1]", b'{"a": "\xff"}', b"{} x", {"jti": "c", "exp": 2**63 - 1}]
+            ),
+        ]
+        return (
+            self.choice(odd) if self.random() < 0.1 else unsigned_token(claims, self.random() < 0.5)
+        )
 
     def access_log(self):
         calls = [("POST", "/logout")] * 2 + [("GET", path) for path in PATHS]
-        return [(number, *self.event_times(60), *self.choice(calls), self.token()) for number in range(400)]
+        return [
+            (number, *self.event_times(60), *self.choice(calls), self.token())
+            for number in range(400)
+        ]
 
     def feed(self):
         records = []
         for _ in range(self.randint(0, 12)):
             names = self.sample(list(FEED_VALUES), self.choice([6, 6, 6, 5, 0]))
-            records.append("".join(f"<{name}>{self.choice(FEED_VALUES[name])}</{name}>" for name in names))
-        return "<feed><note><record/></note>" + "".join(f"<record>{text}</record>" for text in records) + "</feed>"
+            records.append(
+                "".join(f"<{name}>{self.choice(FEED_VALUES[name])}</{name}>" for name in names)
+            )
+        return (
+            "<feed><note><record/></note>"
+            + "".join(f"<record>{text}</record>" for text in records)
+            + "</feed>"
+        )
 
     def feed_files(self):
         bodies = [self.feed() for _ in range(50)] + BAD_FILES * 2
-        return [(number, *self.skewed([*JOBS, ("gone", "load")]), self.moment(), body) for number, body in enumerate(bodies)]
+        return [
+            (number, *self.skewed([*JOBS, ("gone", "load")]), self.moment(), body)
+            for number, body in enumerate(bodies)
+        ]
 
 
 def tables(seed):

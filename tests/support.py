@@ -59,7 +59,9 @@ def arrow_table(rows, schema):
 
 
 def frame(spark, rows, schema):
-    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return spark.createDataFrame(
+        arrow_table(rows, schema), StructType.fromDDL(SCHEMAS.get(schema, schema))
+    )
 
 
 def write_tables(folder, **tables):
@@ -108,7 +110,9 @@ def assert_matches_sql(result, sql, data_dir):
         connection.execute(f"CREATE TABLE expected AS {sql}")
         assert connection.table("expected").columns == result.column_names
         shown = ", ".join(
-            f'round("{field.name}", 6)' if pa.types.is_floating(field.type) else f'"{field.name}"::VARCHAR'
+            f'round("{field.name}", 6)' if pa.types.is_floating(
+                field.type
+            ) else f'"{field.name}"::VARCHAR'
             for field in result.schema
         )
         actual, expected = (

@@ -9,11 +9,16 @@ PATHS = ["/", "/api/whoami", "/api/admin/stats", "/api/user/profile"]
 
 
 def token(until=5, **claims):
-    return unsigned_token({"iss": access.ISSUER, "jti": "t", "exp": int(minute(until).timestamp()), **claims})
+    return unsigned_token(
+        {"iss": access.ISSUER, "jti": "t", "exp": int(minute(until).timestamp()), **claims}
+    )
 
 
 def with_claims(spark, calls):
-    logged = [(n, minute(at), minute(at), "POST", path, carried) for n, (at, path, carried) in enumerate(calls)]
+    logged = [
+        (n, minute(at), minute(at), "POST", path, carried)
+        for n, (at, path, carried) in enumerate(calls)
+    ]
     return access.token_authorities(frame(spark, logged, "access_log"))
 
 
@@ -36,20 +41,44 @@ def test_roles_add_up_and_none_implies_another(spark):
 
 def test_the_issuer_and_the_ordered_rules_are_parameters(spark):
     rules = [access.PathRule(["/a/open"], public=True), access.PathRule(["/a/**"], role="X")]
-    calls = [(0, "/a/open", None), (0, "/a/b", token(iss="me")), (0, "/ab", token(iss="me")), (0, "/", token())]
-    assert decisions(with_claims(spark, calls), rules=rules, issuer="me") == ["allowed", "forbidden", "allowed", "unauthenticated"]
+    calls = [
+        (0, "/a/open", None),
+        (0, "/a/b", token(iss="me")),
+        (0, "/ab", token(iss="me")),
+        (0, "/", token()),
+    ]
+    assert decisions(with_claims(spark, calls), rules=rules, issuer="me") == [
+        "allowed",
+        "forbidden",
+        "allowed",
+        "unauthenticated",
+    ]
 
 
 def test_the_earliest_logout_that_still_covers_a_request_is_reported(spark, slicing):
     uses = [(at, "/", token()) for at in range(8)]
-    logouts = [(1, "/logout", token(until=4)), (2, "/logout", token(until=3)), (3, "/logout", token(until=6))]
+    logouts = [
+        (1, "/logout", token(until=4)),
+        (2, "/logout", token(until=3)),
+        (3, "/logout", token(until=6)),
+    ]
     requests = with_claims(spark, uses + logouts)
-    flagged = by_key(access.flag_revoked(requests, access.revocation_list(requests)), "request_id", "revoked_at")
-    assert [flagged[at] for at in range(8)] == [None, *[minute(1)] * 3, *[minute(3)] * 2, None, None]
+    flagged = by_key(
+        access.flag_revoked(requests, access.revocation_list(requests)), "request_id", "revoked_at"
+    )
+    assert [flagged[at] for at in range(8)] == [
+        None,
+        *[minute(1)] * 3,
+        *[minute(3)] * 2,
+        None,
+        None,
+    ]
 
 
 def test_no_raw_token_is_written(spark, awkward_dir, out):
     jobs.audit_access(spark, awkward_dir, out.path)
     jobs.flag_revoked_requests(spark, awkward_dir, out.path)
     assert out.names() == ["decisions", "revocations"]
-    assert all("unsigned" not in str(rows(SnapshotTable(out / name).read())) for name in out.names())
+    assert all(
+        "unsigned" not in str(rows(SnapshotTable(out / name).read())) for name in out.names()
+    )

@@ -14,10 +14,11 @@ from tests.support import by_key, frame, in_order, minute, rows, settings
 
 MINUTES = [0, 1, 7, 10, 11, 20, 21]
 
-# For each traffic pattern: the span of event times and the lengths of holds.
+# One key per traffic pattern: the span of event times and the lengths of holds.
 TRAFFIC = {
     "sparse": (20_000, [0, 10, 50]),
     "steady": (1000, [37]),
+    None: (300, [5, 20]),
     "storm within one hold": (20, [0, 0, 100]),
     "nothing holds": (50, [0]),
     "rare long holds": (1000, [1] * 30 + [300]),
@@ -26,20 +27,25 @@ TRAFFIC = {
 
 def worked_example(spark):
     """One key whose first send fails after two minutes; the others succeed at once."""
-    events = [(at, minute(at), minute(at), "k", "s", True, at > 0, 0 if at else 120_000) for at in MINUTES]
+    events = [
+        (at, minute(at), minute(at), "k", "s", True, at > 0, 0 if at else 120_000) for at in MINUTES
+    ]
     return frame(spark, events, "alert_events")
 
 
 def test_only_a_successful_send_starts_the_throttle(spark):
-    assert rows(alerts.throttle_alerts(worked_example(spark)), "alert_id", "decision", "blocked_by") == [
-        (0, "FAILED", None),
-        (1, "SENT", None),
-        (7, "THROTTLED", 1),
-        (10, "THROTTLED", 1),
-        (11, "SENT", None),
-        (20, "THROTTLED", 11),
-        (21, "SENT", None),
-    ]
+    assert (
+        rows(alerts.throttle_alerts(worked_example(spark)), "alert_id", "decision", "blocked_by")
+        == [
+            (0, "FAILED", None),
+            (1, "SENT", None),
+            (7, "THROTTLED", 1),
+            (10, "THROTTLED", 1),
+            (11, "SENT", None),
+            (20, "THROTTLED", 11),
+            (21, "SENT", None),
+        ]
+    )
 
 
 def test_an_alert_during_a_failing_send_is_dropped(spark):
@@ -49,18 +55,19 @@ def test_an_alert_during_a_failing_send_is_dropped(spark):
 
 
 def test_key_and_throttle_time_are_parameters(spark):
-    decided = alerts.throttle_alerts(worked_example(spark), F.col("alert_id") >= 10, timedelta(hours=1))
+    decided = alerts.throttle_alerts(
+        worked_example(spark), F.col("alert_id") >= 10, timedelta(hours=1)
+    )
     assert rows(decided.where("decision = 'SENT'"), "alert_id") == [(1,), (10,)]
 
 
-@pytest.mark.parametrize("pattern", TRAFFIC)
-def test_the_gate_matches_a_sequential_walk(spark, slicing, pattern):
-    span, holds = TRAFFIC[pattern]
-    generator = random.Random(pattern)
-    events = [
-        (generator.choice([None, None, None, "a", f"cold{number}"]), generator.randrange(span), number, generator.choice(holds))
-        for number in range(800)
-    ]
+def test_the_gate_matches_a_sequential_walk(spark, slicing):
+    generator, events = random.Random(1), []
+    for number in range(3000):
+        pattern = generator.choice(list(TRAFFIC))
+        span, holds = TRAFFIC[pattern]
+        key = pattern if generator.random() < 0.9 else f"cold {number % 50}"
+        events.append((key, generator.randrange(span), number, generator.choice(holds)))
     expected, gates = {}, {}
     for key, at, number, hold in in_order(events):
         if key not in gates or at >= gates[key][0]:

@@ -16,7 +16,18 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_runs_at_a_given_time(spark, data_dir, out):
-    assert main(["run", "stalled_runs", "--data", data_dir, "--now", "2030-01-01T00:00Z", "--result", out.path]) == 0
+    assert main(
+        [
+            "run",
+            "stalled_runs",
+            "--data",
+            data_dir,
+            "--now",
+            "2030-01-01T00:00Z",
+            "--result",
+            out.path,
+        ]
+    ) == 0
     assert set(rows(out.read(), "stalled")) == {(True,)}
     with pytest.raises(SystemExit, match="does not take --output"):
         main(["run", "stalled_runs", "--data", data_dir, "--output", out.path])
@@ -33,5 +44,15 @@ def test_migrate_reads_connection_settings_from_files(spark, database, tmp_path)
     insert_batches(spark.range(7, 9), database.table("cli_target"))
     connection = tmp_path / "db.json"
     connection.write_text(json.dumps({"url": database.url}))
-    assert main(["migrate", "cli_source", "cli_target", "--source-db", str(connection), "--target-db", str(connection)]) == 0
+    assert main(
+        [
+            "migrate",
+            "cli_source",
+            "cli_target",
+            "--source-db",
+            str(connection),
+            "--target-db",
+            str(connection),
+        ]
+    ) == 0
     assert rows(database.table("cli_target").read()) == [(0,), (1,), (2,)]

@@ -27,14 +27,20 @@ def assert_lists_the_noisy_keys(found, counts):
 
 
 def test_drift(spark, any_dir):
-    a, b = ({tuple(row.values()) for row in read_rows(any_dir, name)} for name in ("alt_ids", "alt_ids_copy"))
+    a, b = (
+        {tuple(row.values()) for row in read_rows(any_dir, name)}
+        for name in ("alt_ids", "alt_ids_copy")
+    )
     found = dict(rows(estimates.approx_drift_estimate(spark, any_dir)))
     assert_drift_is_close(found, {"only_a": len(a - b), "only_b": len(b - a), "both": len(a & b)})
 
 
 def test_drift_beyond_what_the_sketches_hold_exactly(spark):
     a, b = spark.range(3_000_000), spark.range(150_000, 3_010_000, numPartitions=5)
-    assert_drift_is_close(dict(rows(sketches.drift_estimate(a, b))), {"only_a": 150_000, "only_b": 10_000, "both": 2_850_000})
+    assert_drift_is_close(
+        dict(rows(sketches.drift_estimate(a, b))),
+        {"only_a": 150_000, "only_b": 10_000, "both": 2_850_000},
+    )
     same = dict(rows(sketches.drift_estimate(a, spark.range(3_000_000, numPartitions=3))))
     assert (same["only_a"], same["only_b"]) == (0, 0)
 
@@ -44,14 +50,22 @@ def test_distinct_values(spark, any_dir):
     assert len(found) == 20
     for table, column, total_rows, estimate in found:
         content = [tuple(row.values()) for row in read_rows(any_dir, table)]
-        values = {row[:3] if column == "(key)" else row[IDENTIFIER_COLUMNS.index(column)] for row in content} - {None}
+        values = {
+            row[:3] if column == "(key)" else row[IDENTIFIER_COLUMNS.index(column)]
+            for row in content
+        } - {None}
         assert total_rows == len(content)
         assert abs(estimate - len(values)) <= (max(2, 0.05 * len(values)) if values else 0)
 
 
 def test_duration_percentiles(spark, any_dir):
     durations = defaultdict(list)
-    for group, at, duration in rows(logs.invocation_reports(read_table(spark, any_dir, "log_events")), "log_group", "ts", "duration_ms"):
+    for group, at, duration in rows(
+        logs.invocation_reports(read_table(spark, any_dir, "log_events")),
+        "log_group",
+        "ts",
+        "duration_ms",
+    ):
         durations[group, at.date()].append(duration)
 
     found = rows(estimates.approx_duration_percentiles(spark, any_dir))

@@ -36,7 +36,9 @@ def record_values(record):
         for child in record.childNodes
     }
     try:
-        values = tuple(typed(name, texts[name]) if texts.get(name) else None for name in IDENTIFIER_COLUMNS)
+        values = tuple(
+            typed(name, texts[name]) if texts.get(name) else None for name in IDENTIFIER_COLUMNS
+        )
     except ValueError:
         return NO_VALUES
     return NO_VALUES if values[0] is None else values
@@ -49,12 +51,19 @@ def parsed(file):
     except ExpatError:
         return [(0, "bad_file", NO_VALUES)]
     records = [record_values(node) for node in root.childNodes if node.nodeName == "record"]
-    return [(number, "bad_record" if values == NO_VALUES else "loaded", values) for number, values in enumerate(records, 1)]
+    return [
+        (number, "bad_record" if values == NO_VALUES else "loaded", values)
+        for number, values in enumerate(records, 1)
+    ]
 
 
 def good_records(data_dir):
     for file in read_rows(data_dir, "feed_files"):
-        yield from ((file, number, values) for number, outcome, values in parsed(file) if outcome == "loaded")
+        yield from (
+            (file, number, values)
+            for number, outcome, values in parsed(file)
+            if outcome == "loaded"
+        )
 
 
 def age(values):
@@ -62,7 +71,9 @@ def age(values):
 
 
 def winners(data_dir):
-    ranked = sorted(good_records(data_dir), key=lambda found: (age(found[2]), found[0]["file_id"], found[1]))
+    ranked = sorted(
+        good_records(data_dir), key=lambda found: (age(found[2]), found[0]["file_id"], found[1])
+    )
     return {values[:3]: (*values, file["file_id"]) for file, _, values in ranked}
 
 
@@ -74,11 +85,19 @@ def takes_xml(config):
 
 
 def test_ingestion(spark, any_dir):
-    wanted = {(c["job_id"], c["job_type"]) for c in read_rows(any_dir, "job_configs") if takes_xml(c)}
+    wanted = {
+        (c["job_id"], c["job_type"]) for c in read_rows(any_dir, "job_configs") if takes_xml(c)
+    }
     expected = []
     for file in read_rows(any_dir, "feed_files"):
-        found = parsed(file) if (file["job_id"], file["job_type"]) in wanted else [(0, "not_configured", NO_VALUES)]
-        expected += [(file["file_id"], number, outcome, *values) for number, outcome, values in found]
+        found = (
+            parsed(file)
+            if (file["job_id"], file["job_type"]) in wanted
+            else [(0, "not_configured", NO_VALUES)]
+        )
+        expected += [
+            (file["file_id"], number, outcome, *values) for number, outcome, values in found
+        ]
     assert rows(ingestion.ingest_xml_feeds(spark, any_dir)) == in_order(expected)
 
 
@@ -100,19 +119,25 @@ def test_merging_as_a_stream(spark, any_dir):
 
 
 def test_keeping_changed_records(spark, any_dir):
-    marks = {(job, kind): mark for job, kind, mark, _ in rows(ledger.last_success_marks(spark, any_dir))}
+    marks = {
+        (job, kind): mark for job, kind, mark, _ in rows(ledger.last_success_marks(spark, any_dir))
+    }
     expected = []
     for file, number, values in good_records(any_dir):
         mark = marks.get((file["job_id"], file["job_type"]))
         if mark is None or age(values) >= datetime.fromisoformat(mark.removesuffix("Z")):
-            expected.append((file["file_id"], number, values[0], values[3], values[CHANGED_AT], mark))
+            expected.append(
+                (file["file_id"], number, values[0], values[3], values[CHANGED_AT], mark)
+            )
     assert rows(ingestion.changed_since_feed_records(spark, any_dir)) == in_order(expected)
 
 
 def test_loose_files_reach_their_tables_or_the_quarantine_exactly_once(spark, tmp_path, out):
     # The second record and the second file are damaged on purpose.
+    good = "<record><item_id>1</item_id></record>"
+    bad = "<record><itemid> a&amp;b</itemid></record>"
     bodies = {
-        1: "<feed><record><item_id>1</item_id></record><record><itemid> a&amp;b</itemid></record></feed>",
+        1: f"<feed>{good}{bad}</feed>",
         2: "<feed><record>",
         3: '<feed xmlns="urn:example"><record><item_id>3</item_id></record></feed>',
     }
@@ -121,10 +146,14 @@ def test_loose_files_reach_their_tables_or_the_quarantine_exactly_once(spark, tm
     for number, body in bodies.items():
         (landing / f"{number}.xml").write_text(body)
     param = json.dumps({"source": {"file_type": "XML"}, "output": ["lake/a", "../outside"]})
-    configs = frame(spark, [{"job_id": "007", "job_type": "sourcing", "job_param": param}], "job_configs")
+    configs = frame(
+        spark, [{"job_id": "007", "job_type": "sourcing", "job_param": param}], "job_configs"
+    )
 
     for _ in range(2):
-        ingestion.ingest_source(feeds.read_loose_files(Folder(spark, tmp_path / "landing")), configs, out)
+        ingestion.ingest_source(
+            feeds.read_loose_files(Folder(spark, tmp_path / "landing")), configs, out
+        )
 
     assert rows(AppendTable(out / "tables").read(), "table", "item_id") == [
         ("../outside/007.sourcing", 1),
@@ -135,5 +164,5 @@ def test_loose_files_reach_their_tables_or_the_quarantine_exactly_once(spark, tm
     assert out.names() == ["quarantine", "tables"]
     assert rows(AppendTable(out / "quarantine").read(), "reason", "raw_text") == [
         ("bad_file", bodies[2]),
-        ("bad_record", "<record><itemid> a&amp;b</itemid></record>"),
+        ("bad_record", bad),
     ]

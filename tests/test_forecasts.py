@@ -12,23 +12,38 @@ from tablesync.sources.dataset import read_tables
 from tablesync.sources.tables import SnapshotTable
 from tests.support import by_key, minute, rows, stamp, write_tables
 
-FORECASTS = [(forecasts.predict_run_failure, "failure_probability"), (forecasts.predict_run_duration, "predicted_seconds")]
+FORECASTS = [
+    (forecasts.predict_run_failure, "failure_probability"),
+    (forecasts.predict_run_duration, "predicted_seconds"),
+]
 
 
 def test_failed_runs_score_higher_than_completed_ones(spark, data_root, out):
-    scores = rows(forecasts.predict_run_failure(spark, str(data_root / "sf0.1"), out.path), "label", "failure_probability")
+    scores = rows(
+        forecasts.predict_run_failure(spark, str(data_root / "sf0.1"), out.path),
+        "label",
+        "failure_probability",
+    )
     completed, failed = ([score for label, score in scores if label == wanted] for wanted in (0, 1))
     area = statistics.mean(bisect_left(completed, score) / len(completed) for score in failed)
 
     assert area >= 0.65
-    assert SnapshotTable(out / "quality").read().first().area_under_roc == pytest.approx(area, abs=0.01)
+    assert SnapshotTable(out / "quality").read().first().area_under_roc == pytest.approx(
+        area, abs=0.01
+    )
 
 
 def test_predicted_times_beat_the_median_of_past_runs(spark, data_root, out):
     data = str(data_root / "sf0.1")
     examples = run_examples(*read_tables(spark, data, "job_runs", "job_configs"), forecasts.CUTOFF)
-    median = statistics.median(s for (s,) in rows(examples.where("is_past"), "actual_seconds") if s is not None)
-    scores = rows(forecasts.predict_run_duration(spark, data, out.path).dropna(), "actual_seconds", "predicted_seconds")
+    median = statistics.median(
+        s for (s,) in rows(examples.where("is_past"), "actual_seconds") if s is not None
+    )
+    scores = rows(
+        forecasts.predict_run_duration(spark, data, out.path).dropna(),
+        "actual_seconds",
+        "predicted_seconds",
+    )
     error = statistics.mean(abs(actual - predicted) for actual, predicted in scores)
 
     assert error <= 0.9 * statistics.mean(abs(actual - median) for actual, _ in scores)
@@ -38,12 +53,22 @@ def test_predicted_times_beat_the_median_of_past_runs(spark, data_root, out):
 @pytest.mark.parametrize(("job", "column"), FORECASTS)
 def test_what_happens_after_the_cutoff_does_not_change_a_score(spark, tmp_path, job, column):
     def run(name, start, end, status):
-        return [(name, stamp(start), "j", "t", None, "WAITING"), (name, stamp(end), "j", "t", None, status, stamp(start), stamp(end))]
+        return [
+            (name, stamp(start), "j", "t", None, "WAITING"),
+            (name, stamp(end), "j", "t", None, status, stamp(start), stamp(end)),
+        ]
 
-    past = [row for n in range(8) for row in run(f"p{n}", -99, -90 + n, "FAILED" if n < 3 else "COMPLETED")]
+    past = [
+        row
+        for n in range(8)
+        for row in run(f"p{n}", -99, -90 + n, "FAILED" if n < 3 else "COMPLETED")
+    ]
     scores = []
     for status, end in (("COMPLETED", 500), ("FAILED", 2)):
-        data = write_tables(tmp_path / status, job_runs=past + run("across", -1, end, status) + run("new", 0, end, status))
+        data = write_tables(
+            tmp_path / status,
+            job_runs=past + run("across", -1, end, status) + run("new", 0, end, status),
+        )
         scores.append(by_key(job(spark, data, cutoff=minute(0)), "run_id", column))
     assert scores[0].keys() == {"new"}
     assert scores[0] == pytest.approx(scores[1])

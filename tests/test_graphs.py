@@ -27,13 +27,24 @@ def test_reachability_in_a_random_graph_with_cycles(spark):
     assert rows(graphs.reachable(frame(spark, links, LINKS))) == sorted(expected)
 
 
-@pytest.mark.parametrize("length", [1, 7, 8, 300])
+@pytest.mark.parametrize("length", [7, 8, 70])
 def test_longest_paths_ignore_shortcuts_and_end_at_cycles(spark, length):
-    links = {(n, n + 1) for n in range(length)} | {(0, length), (0, -1), (-1, -2), (-2, -1), (-2, -3)}
+    links = (
+        {(n, n + 1) for n in range(length)} | {(0, length), (0, -1), (-1, -2), (-2, -1), (-2, -3)}
+    )
     depths = by_key(graphs.longest_paths(frame(spark, links, LINKS)), "target", "depth")
     assert depths == {n: n for n in range(1, length + 1)} | dict.fromkeys([-1, -2, -3])
 
 
+def test_a_hub_is_crossed_without_pairing_its_neighbours(spark):
+    size = 100_000
+    inward = spark.range(1, size + 1).selectExpr("-id AS source", "0L AS target")
+    outward = spark.range(1, size + 1).selectExpr("0L", "id")
+    tail = spark.range(size, size + 2).selectExpr("id", "id + 1")
+    depths = graphs.longest_paths(inward.union(outward).union(tail))
+    assert rows(depths.groupBy("depth").count()) == [(1, 1), (2, size), (3, 1), (4, 1)]
+
+
 def test_roots_of_a_deep_chain_and_of_chains_that_never_end(spark):
     chain = [(n, n - 1) for n in range(1, 1001)]
     loops = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -2)]

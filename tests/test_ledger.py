@@ -37,11 +37,21 @@ def test_requests_resolve_to_a_version_or_a_named_error(spark):
         ("orphan", None, "WAITING", "config_not_found"),
     ]
     resolved = ledger.resolve_runs(
-        frame(spark, [(n, *case) for n, case in enumerate(cases)], "n int, run_id string, last_updated_time string"),
+        frame(
+            spark,
+            [(n, *case) for n, case in enumerate(cases)],
+            "n int, run_id string, last_updated_time string",
+        ),
         frame(spark, history, VERSIONS).withColumn("new_run_field", F.lit(1)),
-        frame(spark, [("client", "sourcing", 2)], "job_id string, job_type string, new_config_field int"),
+        frame(
+            spark,
+            [("client", "sourcing", 2)],
+            "job_id string, job_type string, new_config_field int",
+        ),
     )
-    assert by_key(resolved, "n", "status", "resolve_error") == {n: case[2:] for n, case in enumerate(cases)}
+    assert by_key(resolved, "n", "status", "resolve_error") == {
+        n: case[2:] for n, case in enumerate(cases)
+    }
     assert rows(resolved.where("n = 0"), "new_run_field", "job_config.new_config_field") == [(1, 2)]
 
 
@@ -66,7 +76,9 @@ def test_history_can_be_narrowed_by_other_attributes(spark):
 
 
 def test_changes_are_stamped_and_appended_once(spark, out):
-    table = AppendTable(out).starting_with(frame(spark, [("a", stamp(0), "j", "t", "WAITING")], VERSIONS))
+    table = AppendTable(out).starting_with(
+        frame(spark, [("a", stamp(0), "j", "t", "WAITING")], VERSIONS)
+    )
     changes = [
         ("a", stamp(0), "j", "t", "already stored"),
         ("a", "", "j", "t", "yields to its own time"),
@@ -74,7 +86,9 @@ def test_changes_are_stamped_and_appended_once(spark, out):
         ("b", None, "j", "t", "RUNNING"),
     ]
     for _ in range(2):
-        stores.append_versions(table, frame(spark, changes, VERSIONS).withColumn("extra", F.lit(1)), minute(5))
+        stores.append_versions(
+            table, frame(spark, changes, VERSIONS).withColumn("extra", F.lit(1)), minute(5)
+        )
     assert rows(table.read(), *ledger.VERSION, "status", "extra") == [
         ("a", stamp(0), "WAITING", None),
         ("a", stamp(5), "COMPLETED", 1),
@@ -84,8 +98,13 @@ def test_changes_are_stamped_and_appended_once(spark, out):
 
 def test_stamping_keeps_given_times_and_adds_an_expiry(spark):
     df = frame(spark, [("given",), ("",)], "time string")
-    stamped = records.stamp_rows(df, "time", AS_OF + timedelta(microseconds=50), "microseconds", timedelta(days=7))
-    assert rows(stamped) == [("2024-01-31T00:00:00.000050Z", NOW + 604_800), ("given", NOW + 604_800)]
+    stamped = records.stamp_rows(
+        df, "time", AS_OF + timedelta(microseconds=50), "microseconds", timedelta(days=7)
+    )
+    assert rows(stamped) == [
+        ("2024-01-31T00:00:00.000050Z", NOW + 604_800),
+        ("given", NOW + 604_800),
+    ]
 
 
 def test_an_absent_required_column_fails_every_row(spark):

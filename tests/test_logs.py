@@ -11,7 +11,11 @@ PREFIX = "2024-01-10T00:00:00.000Z\treq-1\t"
 
 def log(spark, messages):
     """Made-up log records, a minute apart."""
-    return frame(spark, [(n, minute(n), minute(n), "g", "s", text) for n, text in enumerate(messages)], "log_events")
+    return frame(
+        spark,
+        [(n, minute(n), minute(n), "g", "s", text) for n, text in enumerate(messages)],
+        "log_events",
+    )
 
 
 def test_field_values_may_hold_commas_and_the_last_one_wins(spark):
@@ -22,27 +26,43 @@ def test_field_values_may_hold_commas_and_the_last_one_wins(spark):
 
 def test_search_takes_a_pattern_a_start_and_a_limit(spark):
     records = log(spark, ["disk 1 full", "disk 2 full", "fine", "disk 3 full", "disk x full"])
-    assert rows(logs.search_logs(records, r"disk \d", since=minute(1)), "row_no", "event_id") == [(1, 3), (2, 1)]
+    assert rows(logs.search_logs(records, r"disk \d", since=minute(1)), "row_no", "event_id") == [
+        (1, 3),
+        (2, 1),
+    ]
     assert rows(logs.search_logs(records, r"disk \d", limit=1), "event_id") == [(3,)]
 
 
 def test_a_flood_of_copies_does_not_crowd_out_the_newest_records(spark):
     event = F.least("id", F.lit(20_000))
-    records = spark.range(30_000).select(event.alias("event_id"), F.timestamp_seconds(F.floor(event / 3)).alias("ts"))
-    assert rows(logs.recent_logs(records), "row_no", "event_id") == [(n + 1, 20_000 - n) for n in range(50)]
+    records = spark.range(30_000).select(
+        event.alias("event_id"), F.timestamp_seconds(F.floor(event / 3)).alias("ts")
+    )
+    assert rows(logs.recent_logs(records), "row_no", "event_id") == [
+        (n + 1, 20_000 - n) for n in range(50)
+    ]
 
 
 def test_templates_merge_parameters_and_keep_kinds_of_failure_apart(spark):
     names = ["fees", "rates", "trades", "limits", "prices"]
     faults = ["DiskFull", "Timeout", "Refused", "Throttled"]
     messages = [f"copied {n} rows from {a} to {b}" for n, a in enumerate(names) for b in names]
-    messages += [f"[ERROR]\t{PREFIX}[{name}] [FAILED] job={name}, error_type={fault}" for name in names for fault in faults]
+    messages += [
+        f"[ERROR]\t{PREFIX}[{name}] [FAILED] job={name}, error_type={fault}"
+        for name in names
+        for fault in faults
+    ]
     messages += ["cache is warm", "cache is cold", f"[CRITICAL]\t{PREFIX}power lost in rack 12"]
 
-    found = templates.mine_templates(log(spark, messages), minute(47), new_within=minute(1) - minute(0))
+    found = templates.mine_templates(
+        log(spark, messages), minute(47), new_within=minute(1) - minute(0)
+    )
     assert by_key(found, "template", "events", "is_failure", "is_new") == {
         "copied <n> rows from <*> to <*>": (25, False, False),
-        **{f"[<component>] [FAILED] job=<*>, error_type={fault}": (5, True, False) for fault in faults},
+        **{
+            f"[<component>] [FAILED] job=<*>, error_type={fault}": (5, True, False)
+            for fault in faults
+        },
         "cache is warm": (1, False, False),
         "cache is cold": (1, False, True),
         "power lost in rack <n>": (1, True, True),

@@ -31,14 +31,17 @@ def version(run_id, at, status, job_id="parent"):
 
 @pytest.fixture(scope="module")
 def small_dir(spark, tmp_path_factory):
-    """Four requests: a success, a failed store write, an unknown run and one polled for too long."""
+    """Four requests: a success, a failed store write, an unknown run and one polled too long."""
     started = {"tasks": [{"task_arn": "task/1"}]}
     polls = [(1, 11, "PENDING"), (1, 12, "RUNNING"), (1, 12, "TERMINATED"), (1, 13, "RUNNING")]
     polls += [(4, 11 + number, "RUNNING") for number in range(125)]
     children = [{"id": "child", "type": "t"}] * 2 + [{"id": "gone", "type": "t"}]
     return write_tables(
         tmp_path_factory.mktemp("runs"),
-        job_configs=[config("parent", pre_steps=json.dumps([MARK, PULL]), next_jobs=children), config("child")],
+        job_configs=[
+            config("parent", pre_steps=json.dumps([MARK, PULL]), next_jobs=children),
+            config("child"),
+        ],
         side_configs=[("service", "parent", "t", '{"region": {"S": "north"}}')],
         job_runs=[
             *[version(run_id, 0, "WAITING") for run_id in ("good", "refused", "slow")],
@@ -52,21 +55,35 @@ def small_dir(spark, tmp_path_factory):
             (3, minute(10), "unknown", None, started),
             (4, minute(10), "slow", None, started),
         ],
-        status_events=[(n, minute(at), minute(at), execution, "poll", state, "SUCCESS") for n, (execution, at, state) in enumerate(polls)],
+        status_events=[
+            (n, minute(at), minute(at), execution, "poll", state, "SUCCESS")
+            for n, (execution, at, state) in enumerate(polls)
+        ],
     )
 
 
 def history(out, run_id):
-    return rows(AppendTable(out / "ledger").read().where(F.col("run_id") == run_id), "last_updated_time", "status")
+    return rows(
+        AppendTable(out / "ledger").read().where(F.col("run_id") == run_id),
+        "last_updated_time",
+        "status",
+    )
 
 
 def assert_outcomes_are_recorded(out):
-    assert history(out, "good") == [(stamp(0), "WAITING"), (stamp(11), "RUNNING"), (stamp(12), "RUNNING"), (stamp(12 + 1 / 60), "COMPLETED")]
+    assert history(out, "good") == [
+        (stamp(0), "WAITING"),
+        (stamp(11), "RUNNING"),
+        (stamp(12), "RUNNING"),
+        (stamp(12 + 1 / 60), "COMPLETED"),
+    ]
     assert [status for _, status in history(out, "refused")] == ["WAITING", "TRIGGER_FAILED"]
     assert [status for _, status in history(out, "slow")] == ["WAITING"] + ["RUNNING"] * 120
 
 
-def test_orchestration_resumes_after_a_stop_without_losing_or_repeating_rows(spark, small_dir, out, monkeypatch):
+def test_orchestration_resumes_after_a_stop_without_losing_or_repeating_rows(
+    spark, small_dir, out, monkeypatch
+):
     def stop(*_):
         raise ConnectionError
 
@@ -76,11 +93,21 @@ def test_orchestration_resumes_after_a_stop_without_losing_or_repeating_rows(spa
     for _ in range(2):
         result = orchestration.orchestrate_runs(spark, small_dir, out.path)
 
-    assert by_key(result, "execution_id", "outcome", "children") == {1: ("SUCCESS", 1), 2: ("TRIGGER_FAILED", 0), 3: ("CONFIG_ERROR", 0), 4: ("POLL_LIMIT", 0)}
+    assert by_key(result, "execution_id", "outcome", "children") == {
+        1: ("SUCCESS", 1),
+        2: ("TRIGGER_FAILED", 0),
+        3: ("CONFIG_ERROR", 0),
+        4: ("POLL_LIMIT", 0),
+    }
     assert_outcomes_are_recorded(out)
     children = AppendTable(out / "ledger").read().where("trigger_type = 'PARENT_JOB'")
-    assert rows(children, "job_id", "status", ledger.parent_run_id()) == [("child", "WAITING", "good")]
-    assert rows(stores.payload_store(out).read()) == [("good", PARAM, IN_A_WEEK), ("slow", PARAM, IN_A_WEEK)]
+    assert rows(children, "job_id", "status", ledger.parent_run_id()) == [
+        ("child", "WAITING", "good")
+    ]
+    assert rows(stores.payload_store(out).read()) == [
+        ("good", PARAM, IN_A_WEEK),
+        ("slow", PARAM, IN_A_WEEK),
+    ]
     assert rows(AppendTable(out / "rejected").read(), "execution_id") == [(3,), (4,)]
 
     stages = stores.audit_log(out).read().groupBy("execution_id").agg(F.count("*").alias("stages"))
@@ -98,7 +125,9 @@ def test_monitoring_appends_heartbeats_and_final_statuses_once(spark, small_dir,
     for _ in range(2):
         requests.monitor_runs(spark, small_dir, out.path)
     assert_outcomes_are_recorded(out)
-    assert rows(SnapshotTable(out / "poll_limit_errors").read(), "execution_id", "polls") == [(4, 121)]
+    assert rows(SnapshotTable(out / "poll_limit_errors").read(), "execution_id", "polls") == [
+        (4, 121)
+    ]
 
 
 def test_launch_records_carry_only_the_key_of_a_stored_payload(spark, small_dir, out):
@@ -107,20 +136,31 @@ def test_launch_records_carry_only_the_key_of_a_stored_payload(spark, small_dir,
     assert PARAM not in str(rows(launches))
     assert by_key(launches, "execution_id", "payload_key") == {1: "good", 2: None, 4: "slow"}
     assert rows(stores.payload_store(out).read(), "run_id") == [("good",), ("slow",)]
-    assert by_key(stores.audit_log(out).read(), "execution_id", "status") == {1: "TRIGGERED", 2: "TRIGGER_FAILED", 4: "TRIGGERED"}
+    assert by_key(stores.audit_log(out).read(), "execution_id", "status") == {
+        1: "TRIGGERED",
+        2: "TRIGGER_FAILED",
+        4: "TRIGGERED",
+    }
 
 
 def test_each_request_is_audited_and_failed_ones_are_set_aside(spark, small_dir, out):
     requests.resolve_runs(spark, small_dir, out.path)
     failed = (SnapshotTable(out / "requests").current() / "audit_status=FAILED").read()
     assert rows(failed, "run_id", "resolve_error") == [("unknown", "run_not_found")]
-    audit = by_key(stores.audit_log(out).read(), "execution_id", "job_id", "stage", "status", "delete_at")
+    audit = by_key(
+        stores.audit_log(out).read(), "execution_id", "job_id", "stage", "status", "delete_at"
+    )
     assert len(audit) == 4
     assert audit[3] == ("<unknown>", "GetConfig", "FAILED", int(AS_OF.timestamp()) + 2_592_000)
 
 
 def test_routes_follow_the_given_rules_in_order(spark, small_dir, out):
-    requests.route_runs(spark, small_dir, out.path, [("other", "x"), ("ECS_Fargate", "first"), ("ECS_Fargate", "second")])
+    requests.route_runs(
+        spark,
+        small_dir,
+        out.path,
+        [("other", "x"), ("ECS_Fargate", "first"), ("ECS_Fargate", "second")],
+    )
     assert SnapshotTable(out / "runs").current().names() == ["route=first"]
 
 
@@ -132,16 +172,24 @@ def test_a_second_pass_schedules_nothing(spark, small_dir, out):
 
 def test_a_second_pass_starts_nothing(spark, small_dir, out):
     first = follow_ups.gate_waiting_runs(spark, small_dir, out.path, now=minute(-5))
-    assert by_key(first, "run_id", "decision") == {"good": "start", "refused": "queued", "slow": "queued"}
+    assert by_key(first, "run_id", "decision") == {
+        "good": "start",
+        "refused": "queued",
+        "slow": "queued",
+    }
     second = follow_ups.gate_waiting_runs(spark, small_dir, out.path)
     assert rows(second, "decision") == [("already_running",)] * 2
-    assert rows(AppendTable(out / "start_requests").read(), "run_id", "job_config.job_param") == [("good", PARAM)]
+    assert rows(AppendTable(out / "start_requests").read(), "run_id", "job_config.job_param") == [
+        ("good", PARAM)
+    ]
 
 
 def test_a_restart_resolves_to_the_version_before_the_failure(spark, small_dir, out):
     follow_ups.restart_failed_runs(spark, small_dir, out.path)
     assert rows(SnapshotTable(out / "requests").read()) == [("broken", stamp(-9))]
-    assert rows(SnapshotTable(out / "resolved").read(), "status", "job_config.job_id") == [("RUNNING", "child")]
+    assert rows(SnapshotTable(out / "resolved").read(), "status", "job_config.job_id") == [
+        ("RUNNING", "child")
+    ]
 
 
 def test_only_known_steps_with_a_result_appear(spark):
@@ -157,20 +205,37 @@ def test_only_known_steps_with_a_result_appear(spark):
         ([], set()),
         (None, set()),
     ]
-    configs = frame(spark, [config(str(n), pre_steps=json.dumps(steps)) for n, (steps, _) in enumerate(cases)], "job_configs")
-    handlers = pre_steps.standard_handlers(frame(spark, [], "job_runs"), frame(spark, [], "side_configs"))
+    configs = frame(
+        spark,
+        [config(str(n), pre_steps=json.dumps(steps)) for n, (steps, _) in enumerate(cases)],
+        "job_configs",
+    )
+    handlers = pre_steps.standard_handlers(
+        frame(spark, [], "job_runs"), frame(spark, [], "side_configs")
+    )
     handlers["count"] = lambda steps: steps.groupBy(*ledger.JOB).agg(F.count("*").alias("result"))
 
     enriched = pre_steps.apply_pre_steps(configs.select(*ledger.JOB), configs, handlers)
     results = by_key(enriched, "job_id", F.to_json("pre_steps_result"))
-    assert [set(json.loads(results[str(n)])) for n in range(len(cases))] == [{"job_param", *steps} for _, steps in cases]
+    assert [set(json.loads(results[str(n)])) for n in range(len(cases))] == [
+        {"job_param", *steps} for _, steps in cases
+    ]
 
 
 def test_a_missing_side_table_warns_but_an_unreadable_one_fails(spark, tmp_path, caplog):
     folder = Folder(spark, tmp_path)
-    (folder / "service").publish(frame(spark, [("j", "t", True, None)], "job_id string, job_type string, flag boolean, region string"))
+    (folder / "service").publish(
+        frame(
+            spark,
+            [("j", "t", True, None)],
+            "job_id string, job_type string, flag boolean, region string",
+        )
+    )
     [(table, _, _, item)] = rows(read_side_tables(folder, ["service", "absent"]))
-    assert (table, json.loads(item)) == ("service", {"job_id": "j", "job_type": "t", "flag": True, "region": None})
+    assert (table, json.loads(item)) == (
+        "service",
+        {"job_id": "j", "job_type": "t", "flag": True, "region": None},
+    )
     assert "absent does not exist" in caplog.text
 
     (tmp_path / "damaged").write_text("not Parquet, on purpose")

@@ -4,7 +4,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablesync.functions.json import parse_strict
 from tablesync.operators import payloads
@@ -20,7 +19,21 @@ RESULT = {"ok": True, "note": None}
 def test_json_is_sound_only_if_the_whole_text_is_one_value(spark):
     sound = ["{}", ' [1, {"a": null}]\n', "null", '"x"', "-0.5e3"]
     # Damaged on purpose.
-    broken = ["", " ", "{} x", "{}{}", "1,2", "{}]", "{},0]", "{'a': 1}", "[1,]", "01", "NaN", '"\t"', "/**/1"]
+    broken = [
+        "",
+        " ",
+        "{} x",
+        "{}{}",
+        "1,2",
+        "{}]",
+        "{},0]",
+        "{'a': 1}",
+        "[1,]",
+        "01",
+        "NaN",
+        '"\t"',
+        "/**/1",
+    ]
     df = frame(spark, [(text,) for text in sound + broken], "text string")
     assert {text for (text,) in rows(df.where(parse_strict("text").isNotNull()))} == set(sound)
 
@@ -40,7 +53,11 @@ def test_json_is_sound_only_if_the_whole_text_is_one_value(spark):
     ],
 )
 def test_result_placement(spark, path, expected):
-    df = frame(spark, [(json.dumps(DOCUMENT), RESULT)], "doc string, result struct<ok: boolean, note: string>")
+    df = frame(
+        spark,
+        [(json.dumps(DOCUMENT), RESULT)],
+        "doc string, result struct<ok: boolean, note: string>",
+    )
     [(document, placed)] = rows(payloads.attach_result(df, "doc", "result", path), "doc", "placed")
     assert (document and json.loads(document), placed) == (expected, expected is not None)
 
@@ -70,12 +87,24 @@ def test_replaying_writes_in_other_batches_changes_nothing(spark, awkward_dir, o
 
 
 def test_a_dump_is_imported_without_loss(spark, any_dir):
-    dumped = by_key(jobs.export_typed_items(spark, any_dir), "put_id", "item", "attributes", "run_id", "payload", "ttl")
+    dumped = by_key(
+        jobs.export_typed_items(spark, any_dir),
+        "put_id",
+        "item",
+        "attributes",
+        "run_id",
+        "payload",
+        "ttl",
+    )
     puts = read_rows(any_dir, "payload_puts")
     assert len(dumped) == len(puts)
     for put in puts:
         item, attributes, *values = dumped[put["put_id"]]
-        tagged = {name: {"S" if isinstance(value, str) else "N": str(value)} for name, value in put.items() if value is not None}
+        tagged = {
+            name: {"S" if isinstance(value, str) else "N": str(value)}
+            for name, value in put.items()
+            if value is not None
+        }
         assert (json.loads(item), attributes) == (tagged, len(tagged))
         assert values == [put["run_id"], put["payload"], put["ttl"]]
 

@@ -20,7 +20,14 @@ def plan_of(spark, data_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["column_diff_counts", "marks_at_request_time", "overlapping_runs", "flag_revoked_requests", "recent_logs", "decode_typed_items"],
+    [
+        "column_diff_counts",
+        "marks_at_request_time",
+        "overlapping_runs",
+        "flag_revoked_requests",
+        "recent_logs",
+        "decode_typed_items",
+    ],
 )
 def test_jobs_that_invite_a_cross_join_or_a_udf_have_neither(plan_of, name):
     plan = plan_of(name)
@@ -29,7 +36,14 @@ def test_jobs_that_invite_a_cross_join_or_a_udf_have_neither(plan_of, name):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("fingerprint_rows", 0), ("token_authorities", 0), ("extract_payload_fields", 0), ("reconcile_without_keys", 1), ("stalled_runs", 1), ("reconcile_repeated_keys", 2)],
+    [
+        ("fingerprint_rows", 0),
+        ("token_authorities", 0),
+        ("extract_payload_fields", 0),
+        ("reconcile_without_keys", 1),
+        ("stalled_runs", 1),
+        ("reconcile_repeated_keys", 2),
+    ],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(name))) == shuffles
@@ -38,7 +52,9 @@ def test_number_of_shuffles(plan_of, name, shuffles):
 def test_the_mark_reads_four_columns_of_completed_rows(plan_of):
     plan = plan_of("last_success_marks")
     assert "EqualTo(status,COMPLETED)" in plan
-    assert "ReadSchema: struct<job_id:string,job_type:string,status:string,start_time:string>" in plan
+    assert (
+        "ReadSchema: struct<job_id:string,job_type:string,status:string,start_time:string>" in plan
+    )
 
 
 def test_the_hash_summary_shuffles_no_value_column(plan_of):

@@ -15,15 +15,35 @@ from tests.support import by_key, frame, rows, settings
 
 STAFF = "emp_id string, dept string, salary int, location string"
 KEYS, VALUES = ["emp_id", "dept"], ["salary", "location"]
-STATUSES = {"E001": MATCH, "E002": MISMATCH, "E003": MATCH, "E004": MISMATCH, "E005": MATCH, "E006": MISSING, "E007": ROGUE}
+STATUSES = {
+    "E001": MATCH,
+    "E002": MISMATCH,
+    "E003": MATCH,
+    "E004": MISMATCH,
+    "E005": MATCH,
+    "E006": MISSING,
+    "E007": ROGUE,
+}
 
 
 @pytest.fixture(scope="module")
 def staff(spark):
     """A made-up staff table and a copy with two changed rows, a lost one and an extra one."""
-    same = [("E001", "HR", 50000, "LONDON"), ("E003", "IT", 55000, None), ("E005", None, 48000, "ROME")]
-    a = [("E002", "IT", 60000, "PARIS"), ("E004", "HR", 52000, "BERLIN"), ("E006", "FIN", 70000, "MADRID")]
-    b = [("E002", "IT", 65000, "PARIS"), ("E004", "HR", 52000, "AMSTERDAM"), ("E007", "OPS", 45000, "OSLO")]
+    same = [
+        ("E001", "HR", 50000, "LONDON"),
+        ("E003", "IT", 55000, None),
+        ("E005", None, 48000, "ROME"),
+    ]
+    a = [
+        ("E002", "IT", 60000, "PARIS"),
+        ("E004", "HR", 52000, "BERLIN"),
+        ("E006", "FIN", 70000, "MADRID"),
+    ]
+    b = [
+        ("E002", "IT", 65000, "PARIS"),
+        ("E004", "HR", 52000, "AMSTERDAM"),
+        ("E007", "OPS", 45000, "OSLO"),
+    ]
     return frame(spark, same + a, STAFF), frame(spark, same + b, STAFF)
 
 
@@ -50,32 +70,58 @@ def test_swapping_the_sides_swaps_missing_and_rogue(staff):
 
 @pytest.mark.parametrize("duplicates", ["join", "pair"])
 def test_plain_key_equality_splits_a_row_with_a_null_key(staff, duplicates):
-    compared = reconcile.hash_compare(*staff, KEYS, VALUES, null_safe_keys=False, duplicates=duplicates)
+    compared = reconcile.hash_compare(
+        *staff, KEYS, VALUES, null_safe_keys=False, duplicates=duplicates
+    )
     assert set(Counter(rows(compared, "status")).values()) == {2}
 
 
 def test_pairing_uses_each_row_once_and_identical_rows_first(spark):
     a = frame(spark, [(1, v) for v in "aabcd"], "k int, v string")
     b = frame(spark, [(1, v) for v in "daz"], "k int, v string")
-    assert rows(reconcile.column_compare(a, b, ["k"], ["v"], duplicates="pair"), "v_a", "v_b", "v_status") == [
-        ("a", "a", MATCH),
-        ("a", "z", MISMATCH),
-        ("b", None, MISSING),
-        ("c", None, MISSING),
-        ("d", "d", MATCH),
-    ]
+    assert (
+        rows(
+            reconcile.column_compare(a, b, ["k"], ["v"], duplicates="pair"),
+            "v_a",
+            "v_b",
+            "v_status",
+        )
+        == [
+            ("a", "a", MATCH),
+            ("a", "z", MISMATCH),
+            ("b", None, MISSING),
+            ("c", None, MISSING),
+            ("d", "d", MATCH),
+        ]
+    )
 
 
 def test_the_cross_check_exposes_what_the_portable_hash_confuses(spark, out, caplog):
     a = frame(spark, [(1, "x|y", "z"), (2, None, "")], "k int, v string, w string")
     b = frame(spark, [(1, "x", "y|z"), (2, "__NULL__", "")], "k int, v string, w string")
 
-    summary = by_key(jobs.run_cross_check(a, b, ["k"], ["v", "w"], out), "status", "hash_count", "column_count", "agree")
-    assert summary == {MATCH: (2, 0, False), MISMATCH: (0, 2, False), MISSING: (0, 0, True), ROGUE: (0, 0, True)}
+    summary = by_key(
+        jobs.run_cross_check(a, b, ["k"], ["v", "w"], out),
+        "status",
+        "hash_count",
+        "column_count",
+        "agree",
+    )
+    assert summary == {
+        MATCH: (2, 0, False),
+        MISMATCH: (0, 2, False),
+        MISSING: (0, 0, True),
+        ROGUE: (0, 0, True),
+    }
     assert "disagree" in caplog.text
     detail = SnapshotTable(out / "column_detail").read()
-    assert rows(detail, "k", "v_status", "w_status") == [(1, MISMATCH, MISMATCH), (2, MISMATCH, MATCH)]
-    assert rows(reconcile.hash_compare(a, b, ["k"], ["v", "w"], encoding="safe"), "status") == [(MISMATCH,)] * 2
+    assert rows(detail, "k", "v_status", "w_status") == [
+        (1, MISMATCH, MISMATCH),
+        (2, MISMATCH, MATCH),
+    ]
+    assert rows(reconcile.hash_compare(a, b, ["k"], ["v", "w"], encoding="safe"), "status") == [
+        (MISMATCH,)
+    ] * 2
 
 
 def test_sides_must_have_comparable_columns(spark):
@@ -95,17 +141,27 @@ def test_nested_and_floating_values_compare_by_content(spark):
             f"double('NaN') AS nan, double('{zero}') AS zero, parse_json('{document}') AS doc"
         )
 
-    a, b = table("'x', 1, 'y', 2", "0.0", '{"p": 1, "q": 2}'), table("'y', 2, 'x', 1", "-0.0", '{"q":2,"p":1}')
+    a, b = table("'x', 1, 'y', 2", "0.0", '{"p": 1, "q": 2}'), table(
+        "'y', 2, 'x', 1", "-0.0", '{"q":2,"p":1}'
+    )
     values = a.columns[1:]
     assert rows(reconcile.control_totals(a, b)) == [(1, 1, 0)]
     assert rows(reconcile.hash_compare(a, b, ["k"], values), "status") == [(MATCH,)]
-    assert rows(reconcile.column_compare(a, b, ["k"], values), *[f"{v}_status" for v in values]) == [(MATCH,) * 5]
+    assert rows(
+        reconcile.column_compare(a, b, ["k"], values), *[f"{v}_status" for v in values]
+    ) == [(MATCH,) * 5]
     changed = table("'x', 1, 'y', 3", "0.0", '{"p": 1}')
-    assert rows(reconcile.column_diffs(a, changed, ["k"], values), "column_name") == [("deep",), ("doc",), ("m",)]
+    assert rows(reconcile.column_diffs(a, changed, ["k"], values), "column_name") == [
+        ("deep",),
+        ("doc",),
+        ("m",),
+    ]
 
 
 def test_fingerprints_ignore_the_session_time_zone(spark):
-    df = frame(spark, [(datetime(2024, 3, 10, 2, 30),) * 2], "wall timestamp_ntz, instant timestamp")
+    df = frame(
+        spark, [(datetime(2024, 3, 10, 2, 30),) * 2], "wall timestamp_ntz, instant timestamp"
+    )
     in_utc = rows(reconcile.fingerprint_rows(df, df.columns), "row_hash")
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert rows(reconcile.fingerprint_rows(df, df.columns), "row_hash") == in_utc
@@ -116,7 +172,9 @@ def test_billions_of_pairs_are_counted_without_being_formed(spark):
     a = spark.range(size).select(F.lit(1).alias("k"), F.col("id").cast("string").alias("v"))
     b = a.withColumn("v", F.concat("v", F.lit(" ")))
 
-    assert rows(drift.column_diff_counts(a, a, ["k"], ["v"]), "matched", "mismatched") == [(size, size**2 - size)]
+    assert rows(drift.column_diff_counts(a, a, ["k"], ["v"]), "matched", "mismatched") == [
+        (size, size**2 - size)
+    ]
     causes = by_key(drift.mismatch_causes(a, b, ["k"], ["v"]), "cause", "differences")
     assert causes == {"padding": size, "different_value": size**2 - size}
 
@@ -127,10 +185,25 @@ def test_a_failing_pair_stops_no_other_and_only_it_is_retried(staff, out):
     def unreadable():
         raise OSError("no such table")
 
-    first = jobs.recon_report([jobs.TablePair("x/1", unreadable, lambda: b, KEYS), jobs.TablePair("y", lambda: a, lambda: b, KEYS)], out)
-    assert rows(first, "table_name", "mismatched_keys", "clean", "error") == [("x/1", None, False, "no such table"), ("y", 2, False, None)]
+    first = jobs.recon_report(
+        [
+            jobs.TablePair("x/1", unreadable, lambda: b, KEYS),
+            jobs.TablePair("y", lambda: a, lambda: b, KEYS),
+        ],
+        out,
+    )
+    assert rows(first, "table_name", "mismatched_keys", "clean", "error") == [
+        ("x/1", None, False, "no such table"),
+        ("y", 2, False, None),
+    ]
 
-    second = jobs.recon_report([jobs.TablePair("x/1", lambda: a, lambda: a, KEYS), jobs.TablePair("y", unreadable, unreadable, KEYS)], out)
+    second = jobs.recon_report(
+        [
+            jobs.TablePair("x/1", lambda: a, lambda: a, KEYS),
+            jobs.TablePair("y", unreadable, unreadable, KEYS),
+        ],
+        out,
+    )
     assert rows(second, "table_name", "clean", "error") == [("x/1", True, None), ("y", False, None)]
     assert rows(AppendTable(out / "failures").read(), "table_name") == [("x/1",)]
 

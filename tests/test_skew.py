@@ -22,13 +22,23 @@ def skewed_range(spark, size):
 def random_events(seed, count=300):
     generator = random.Random(seed)
     keys = ["hot", "hot", None, *"abc"]
-    return [(generator.choice(keys), generator.randrange(20), number, generator.choice([None, -3, 1, 8])) for number in range(count)]
+    return [
+        (
+            generator.choice(keys),
+            generator.randrange(20),
+            number,
+            generator.choice([None, -3, 1, 8]),
+        )
+        for number in range(count)
+    ]
 
 
 def test_a_hot_key_is_cut_into_small_consecutive_slices(spark):
     df = skewed_range(spark, 1_200_000)
     sliced = skew.with_slices(df, ["key"], ["id"], skew.cut_points(df, ["key"], ["id"]))
-    slices = rows(sliced.where(skew.HOT).groupBy(skew.SLICE).agg(F.min("id"), F.max("id"), F.count("*")))
+    slices = rows(
+        sliced.where(skew.HOT).groupBy(skew.SLICE).agg(F.min("id"), F.max("id"), F.count("*"))
+    )
 
     assert sum(size for *_, size in slices) == 400_000
     assert max(size for *_, size in slices) < 1_200_000 / 8
@@ -51,7 +61,9 @@ def test_preceding_aggregates_match_a_loop(spark, slicing):
             seen += [] if value is None else [value]
 
     df = frame(spark, events, "key string, at int, id int, value int")
-    found = ordered.with_preceding(df, ["key"], ["at", "id"], sums={"total": F.col("value")}, maxima={"most": F.col("value")})
+    found = ordered.with_preceding(
+        df, ["key"], ["at", "id"], sums={"total": F.col("value")}, maxima={"most": F.col("value")}
+    )
     assert by_key(found, "id", "total", "most") == expected
 
 
@@ -73,12 +85,25 @@ def test_as_of_lookup_matches_a_loop(spark, slicing):
 
 
 def test_salted_full_join_matches_a_plain_one(spark, slicing):
-    sizes = {"both": (25, 20), "left": (30, 0), "right": (0, 30), None: (30, 1), "few": (1, 25), "one": (1, 1)}
+    sizes = {
+        "both": (25, 20),
+        "left": (30, 0),
+        "right": (0, 30),
+        None: (30, 1),
+        "few": (1, 25),
+        "one": (1, 1),
+    }
     a, b = (
-        frame(spark, [(key, n) for key in sizes for n in range(sizes[key][side])], f"key string, {name} int")
+        frame(
+            spark,
+            [(key, n) for key in sizes for n in range(sizes[key][side])],
+            f"key string, {name} int",
+        )
         for side, name in enumerate("xy")
     )
-    assert rows(skew.salted_full_join(a, b, ["key"])) == rows(joins.join_null_safe(a, b, ["key"], "full"))
+    assert rows(skew.salted_full_join(a, b, ["key"])) == rows(
+        joins.join_null_safe(a, b, ["key"], "full")
+    )
 
 
 def test_salted_full_join_spreads_a_hot_key(spark):
@@ -92,9 +117,13 @@ def test_salted_full_join_spreads_a_hot_key(spark):
 
 def test_many_copies_of_one_row_come_from_many_tasks(spark):
     with settings(spark, NO_COALESCING):
-        copies = skew.repeat_rows(frame(spark, [("x", 250_001)], "v string, n long"), "n", copy_no="no")
+        copies = skew.repeat_rows(
+            frame(spark, [("x", 250_001)], "v string, n long"), "n", copy_no="no"
+        )
         placed = copies.withColumn("task", F.spark_partition_id())
-        [(numbers, last, tasks)] = rows(placed.agg(F.count_distinct("no"), F.max("no"), F.count_distinct("task")))
+        [(numbers, last, tasks)] = rows(
+            placed.agg(F.count_distinct("no"), F.max("no"), F.count_distinct("task"))
+        )
     assert (numbers, last) == (250_001, 250_000)
     assert tasks > 4
 
@@ -102,7 +131,9 @@ def test_many_copies_of_one_row_come_from_many_tasks(spark):
 @pytest.mark.parametrize("join", [joins.lookup_exact, joins.with_keys, joins.without_keys])
 def test_spark_splits_a_hot_key_in_a_join_with_an_aggregate(spark, join):
     facts = skewed_range(spark, 30_000).fillna({"key": 1})
-    table = latest_version(skewed_range(spark, 3000).withColumnRenamed("id", "version"), ["key"], ["version"])
+    table = latest_version(
+        skewed_range(spark, 3000).withColumnRenamed("id", "version"), ["key"], ["version"]
+    )
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",

@@ -34,7 +34,9 @@ def results(request, datasets):
     def run(name, dataset):
         return STATED_JOBS[name](*datasets[dataset]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -1,4 +1,4 @@
-"""Streams give the same result after a crash and with other batch boundaries, and forget old state."""
+"""Streams are not changed by crashes or batch boundaries, and forget old state."""
 
 from itertools import count
 
@@ -17,7 +17,11 @@ from tests.support import assert_matches_sql, by_key, frame, minute, read_rows,
 
 
 def late_ids(data_dir, table, column):
-    return {row[column] for row in read_rows(data_dir, table) if row["received_at"] - row["ts"] > ALLOWED_DELAY}
+    return {
+        row[column]
+        for row in read_rows(data_dir, table)
+        if row["received_at"] - row["ts"] > ALLOWED_DELAY
+    }
 
 
 def run_with_a_crash(job, spark, data_dir, out, monkeypatch, table):
@@ -54,19 +58,27 @@ def test_a_crash_loses_and_repeats_nothing(spark, awkward_dir, out, monkeypatch,
 
 
 def test_late_requests_are_set_aside_once(spark, awkward_dir, out, monkeypatch):
-    run_with_a_crash(access.stream_revoked_requests, spark, awkward_dir, out, monkeypatch, "results")
+    run_with_a_crash(
+        access.stream_revoked_requests, spark, awkward_dir, out, monkeypatch, "results"
+    )
     late = AppendTable(out / "late_events").read()
     assert "token" not in late.columns
-    assert by_key(late, "request_id", "ts").keys() == late_ids(awkward_dir, "access_log", "request_id")
+    assert by_key(late, "request_id", "ts").keys() == late_ids(
+        awkward_dir, "access_log", "request_id"
+    )
 
 
 def test_late_log_lines_are_counted_once(spark, awkward_dir, out, monkeypatch):
     run_with_a_crash(logs.stream_error_rates, spark, awkward_dir, out, monkeypatch, "line_counts")
-    assert rows(logs.error_rates(out), F.sum("late_lines")) == [(len(late_ids(awkward_dir, "log_events", "event_id")),)]
+    assert rows(logs.error_rates(out), F.sum("late_lines")) == [
+        (len(late_ids(awkward_dir, "log_events", "event_id")),)
+    ]
 
 
 def test_each_dispatched_request_is_audited_once(spark, awkward_dir, out, monkeypatch):
-    result = run_with_a_crash(runs.stream_dispatch_requests, spark, awkward_dir, out, monkeypatch, "queues")
+    result = run_with_a_crash(
+        runs.stream_dispatch_requests, spark, awkward_dir, out, monkeypatch, "queues"
+    )
     assert rows(audit_log(out).read(), "execution_id") == rows(result, "execution_id")
     assert AppendTable(out / "queues").read().where("job_config is null").isEmpty()
 
@@ -74,8 +86,14 @@ def test_each_dispatched_request_is_audited_once(spark, awkward_dir, out, monkey
 def test_a_restarted_tail_recognises_copies_and_keeps_old_records(spark, out):
     def deliver(*records):
         frame(spark, records, "log_events").write.mode("append").parquet(f"{out.path}/in")
-        matches = logs.tail_logs(spark.readStream.schema(SCHEMAS["log_events"]).parquet(f"{out.path}/in"), "disk")
-        replay.drain(replay.checkpointed(matches, out).format("parquet").option("path", f"{out.path}/matches"))
+        matches = logs.tail_logs(
+            spark.readStream.schema(SCHEMAS["log_events"]).parquet(f"{out.path}/in"), "disk"
+        )
+        replay.drain(
+            replay.checkpointed(matches, out)
+            .format("parquet")
+            .option("path", f"{out.path}/matches")
+        )
         return rows((out / "matches").read(), "event_id")
 
     first = (1, minute(0), minute(1), "g", "s", "disk full")
@@ -85,14 +103,21 @@ def test_a_restarted_tail_recognises_copies_and_keeps_old_records(spark, out):
 
 def test_alerts_wait_for_stragglers_and_keys_are_forgotten(spark, out):
     def deliver(*events):
-        logged = [(n, minute(at), minute(arrival), key, "s", True, True, 0) for n, at, arrival, key in events]
+        logged = [
+            (n, minute(at), minute(arrival), key, "s", True, True, 0)
+            for n, at, arrival, key in events
+        ]
         frame(spark, logged, "alert_events").write.mode("append").parquet(f"{out.path}/in")
         job = EventTimeJob(alerts.throttle_rule(), out)
-        replay.drain(job.follow(spark.readStream.schema(SCHEMAS["alert_events"]).parquet(f"{out.path}/in")))
+        replay.drain(
+            job.follow(spark.readStream.schema(SCHEMAS["alert_events"]).parquet(f"{out.path}/in"))
+        )
         return job
 
     assert deliver((1, 5, 5, "a")).results.read().isEmpty()
-    assert by_key(deliver((2, 0, 10, "a"), (3, 60, 60, "b")).results.read(), "alert_id", "decision") == {1: "THROTTLED", 2: "SENT"}
+    assert by_key(
+        deliver((2, 0, 10, "a"), (3, 60, 60, "b")).results.read(), "alert_id", "decision"
+    ) == {1: "THROTTLED", 2: "SENT"}
     state = out / "state"
     assert rows((state / state.names()[-1]).read().where("carry"), "throttle_key") == [("b",)]
 

@@ -13,7 +13,9 @@ from tests.support import frame, rows
 
 def failing(spark):
     """Rows of which the last cannot be computed, so that a write stops midway."""
-    return spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(100).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
 
 
 def local_path(df):
@@ -81,7 +83,9 @@ def test_steps_go_to_the_shared_folder_and_leave_with_their_scope(spark):
         step = local_path(folders.materialize(spark.range(3)))
         assert step.exists()
     assert not step.exists()
-    shared = spark.conf.get(folders.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = (
+        spark.conf.get(folders.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    )
     assert step.is_relative_to(shared.removeprefix("file:"))
 
 
