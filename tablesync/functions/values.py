@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,10 +132,11 @@ def row_hash(schema: T.StructType, columns: Sequence[str], encoding: str = "sent
     return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))
 
 
-def fast_hash(schema: T.StructType, columns: Sequence[str]) -> Column:
-    """A 64-bit hash of the listed columns, for sampling, salting and sketches.
+def fast_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A 64-bit hash of the listed columns or else all, for sampling, salting and sketches.
 
     ``xxhash64`` skips nulls, so each column also contributes whether it is null.
     """
-    values = [comparable(F.col(name), schema[name].dataType) for name in columns]
+    columns = columns or df.columns
+    values = [comparable(F.col(name), df.schema[name].dataType) for name in columns]
     return F.xxhash64(*values, *[F.isnull(name) for name in columns])

@@ -124,7 +124,6 @@ def audit_access(
         return first_match(refusals, "allowed")
 
     cases = [(any_of(map(_path_matches, rule.paths)), decision(rule)) for rule in rules]
-    checked = flag_revoked(requests, revocations).withColumn(
-        "token_state", first_match(states, "valid")
-    )
+    flagged = flag_revoked(requests, revocations)
+    checked = flagged.withColumn("token_state", first_match(states, "valid"))
     return checked.withColumn("decision", first_match(cases, decision(PathRule(()))))

@@ -26,9 +26,8 @@ def _decide(alerts: DataFrame, key: Column | str, ttl: timedelta, send_micros: C
         "alert_id",
     )
     switched_off = is_true(~F.col("mail_enabled"))
-    keyed = alerts.where(~switched_off).withColumn(
-        "_key", F.col(key) if isinstance(key, str) else key
-    )
+    key = F.col(key) if isinstance(key, str) else key
+    keyed = alerts.where(~switched_off).withColumn("_key", key)
     passed = F.col("passed")
     decisions = [
         (passed & sent, SENT),

@@ -21,9 +21,8 @@ def job_links(configs: DataFrame) -> DataFrame:
 
 def downstream_jobs(configs: DataFrame) -> DataFrame:
     """Everything that each job sets off, directly or not, with the fewest ``hops``."""
-    return graphs.reachable(job_links(configs)).select(
-        "source.*", *[F.col("target")[key].alias(f"downstream_{key}") for key in JOB], "hops"
-    )
+    downstream = [F.col("target")[key].alias(f"downstream_{key}") for key in JOB]
+    return graphs.reachable(job_links(configs)).select("source.*", *downstream, "hops")
 
 
 def execution_waves(configs: DataFrame) -> DataFrame:
@@ -45,9 +44,8 @@ def execution_waves(configs: DataFrame) -> DataFrame:
 
 def failing_jobs(ledger: DataFrame) -> DataFrame:
     """The jobs whose last finished run failed."""
-    finished = current_runs(ledger, *JOB, "status").where(
-        F.col("status").isin(*SUCCESSES, *FAILURES)
-    )
+    runs = current_runs(ledger, *JOB, "status")
+    finished = runs.where(F.col("status").isin(*SUCCESSES, *FAILURES))
     last = latest_version(finished, JOB, ["last_updated_time", "run_id"])
     return last.where(F.col("status").isin(FAILURES)).select(*JOB)
 

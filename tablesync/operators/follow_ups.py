@@ -83,9 +83,8 @@ def gate_waiting_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
         (place > F.col("_first"), "queued"),
     ]
     candidates = lookup_exact(runs.where(waiting), enrich_with_config(per_job, configs), JOB)
-    return candidates.withColumn("decision", first_match(decisions, "start")).drop(
-        "_busy", "_first"
-    )
+    decided = candidates.withColumn("decision", first_match(decisions, "start"))
+    return decided.drop("_busy", "_first")
 
 
 def running_versions(started: DataFrame, now: datetime) -> DataFrame:
@@ -129,21 +128,17 @@ def restart_points(ledger: DataFrame, configs: DataFrame) -> DataFrame:
 def config_problems(configs: DataFrame) -> DataFrame:
     """One row per job and ``problem`` that would stop its runs at routing, launch or follow-up."""
     runner, steps = F.col("job_runner.type"), F.col("_steps")
+    no_store = is_blank("job_runner.config.param_store_table")
+    param_is_object = json.as_object(json.parse_strict("job_param")).isNotNull()
+    steps_are_usable = json.as_array(steps).isNotNull() | F.is_variant_null(steps)
     checks = {
         "unknown_runner": ~is_true(runner.isin(CONTAINER_RUNNER, CLUSTER_RUNNER)),
-        "no_param_store": (runner == CONTAINER_RUNNER) & is_blank(
-            "job_runner.config.param_store_table"
-        ),
-        "bad_job_param": F.isnotnull("job_param") & F.isnull(
-            json.as_object(json.parse_strict("job_param"))
-        ),
-        "bad_pre_steps": F.isnotnull("pre_steps") & F.isnull(
-            json.as_array(steps)
-        ) & ~F.is_variant_null(steps),
+        "no_param_store": (runner == CONTAINER_RUNNER) & no_store,
+        "bad_job_param": F.isnotnull("job_param") & ~param_is_object,
+        "bad_pre_steps": F.isnotnull("pre_steps") & ~steps_are_usable,
     }
     found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in checks.items()]))
     parsed = configs.withColumn("_steps", json.parse_strict("pre_steps"))
     dangling = next_job_links(configs).where("not configured").select(*JOB).distinct()
-    return parsed.select(*JOB, F.explode(found).alias("problem")).unionByName(
-        dangling.withColumn("problem", F.lit("unknown_next_job"))
-    )
+    problems = parsed.select(*JOB, F.explode(found).alias("problem"))
+    return problems.unionByName(dangling.withColumn("problem", F.lit("unknown_next_job")))

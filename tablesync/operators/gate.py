@@ -53,10 +53,9 @@ def pass_gate(
         sliced = join_null_safe(sliced.drop(HOT), F.broadcast(inherited), [*keys, SLICE], "left")
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order_by)
-    marked = sliced.withColumn("_begins", F.row_number().over(in_slice) == 1)
-    in_order = marked.sortWithinPartitions(*keys, SLICE, *order_by).withColumn(
-        "passed", F.lit(True)
-    )
+    begins_slice = F.row_number().over(in_slice) == 1
+    marked = sliced.withColumns({"_begins": begins_slice, "passed": F.lit(False)})
+    in_order = marked.sortWithinPartitions(*keys, SLICE, *order_by)
     return in_order.mapInArrow(_walk, in_order.schema).select(*events.columns, "passed", "holder")
 
 

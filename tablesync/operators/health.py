@@ -79,16 +79,13 @@ def overlapping_runs(ledger: DataFrame, configs: DataFrame, now: datetime) -> Da
     """
     exclusive = configs.where(~is_true("concurrent_runs_enabled"))
     runs = with_keys(current_runs(ledger, *JOB, "status", "start_time", "end_time"), exclusive, JOB)
-    start = parse_utc_seconds("start_time")
-    end = F.when(F.col("status") == RUNNING, epoch_second(now)).otherwise(
-        parse_utc_seconds("end_time")
-    )
+    start, recorded_end = parse_utc_seconds("start_time"), parse_utc_seconds("end_time")
+    end = F.when(F.col("status") == RUNNING, epoch_second(now)).otherwise(recorded_end)
     edges = [
         F.struct(at.alias("at"), F.lit(step).alias("step")) for at, step in ((start, 1), (end, -1))
     ]
-    timeline = runs.where(end > start).select(
-        "run_id", *JOB, "start_time", F.inline(F.array(*edges))
-    )
+    active = runs.where(end > start)
+    timeline = active.select("run_id", *JOB, "start_time", F.inline(F.array(*edges)))
     counted = with_preceding(
         timeline, JOB, ["at", "step", "run_id"], sums={"active_before": F.col("step")}
     )
@@ -142,12 +139,8 @@ def runner_disagreements(
     ledger: DataFrame, executions: DataFrame, status_events: DataFrame
 ) -> DataFrame:
     """Runs whose ledger status contradicts the final report on their latest launch."""
-    launched = executions.where(F.isnotnull("launch")).select(
-        "run_id", "started_at", "execution_id"
-    )
-    finals = normalize_status(status_events).where(
-        F.col("state").isin("TERMINATED", "INTERNAL_ERROR")
-    )
+    launched = executions.where("launch is not null").select("run_id", "started_at", "execution_id")
+    finals = normalize_status(status_events).where("state in ('TERMINATED', 'INTERNAL_ERROR')")
     reports = earliest_version(
         finals.select("execution_id", *POLL_ORDER, "job_status"), ["execution_id"], POLL_ORDER
     )
@@ -156,14 +149,12 @@ def runner_disagreements(
         .join(current_runs(ledger, "status"), "run_id")
         .join(reports, "execution_id")
     )
-    status = F.col("status")
-    agrees = F.when(F.col("job_status") == SUCCESS, status.isin(SUCCESSES)).otherwise(
-        status == FAILED
-    )
+    status, reported = F.col("status"), F.col("job_status")
+    agrees = F.when(reported == SUCCESS, status.isin(SUCCESSES)).otherwise(status == FAILED)
     return compared.where(~is_true(agrees)).select(
         "run_id",
         "execution_id",
         status.alias("ledger_status"),
-        F.col("job_status").alias("runner_status"),
+        reported.alias("runner_status"),
         F.col("ts").alias("reported_at"),
     )

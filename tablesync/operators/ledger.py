@@ -116,9 +116,8 @@ def resolve_runs(requests: DataFrame, ledger: DataFrame, configs: DataFrame) ->
         (is_blank("job_id") | is_blank("job_type"), "missing_job_key"),
         (F.isnull("job_config"), "config_not_found"),
     ]
-    return enrich_with_config(found, usable_configs).withColumn(
-        "resolve_error", first_match(errors)
-    )
+    configured = enrich_with_config(found, usable_configs)
+    return configured.withColumn("resolve_error", first_match(errors))
 
 
 def resolve_status() -> Column:

@@ -21,7 +21,7 @@ def _trimmed(logs: DataFrame) -> DataFrame:
 def parse_runtime_logs(logs: DataFrame) -> DataFrame:
     """Add ``line_type`` (START, END, REPORT, LOG or OTHER) and the parts that this type has."""
     line, runtime = F.col("_line"), F.col("_runtime")
-    levelled = log_lines.levelled_parts(line)
+    levelled, runtime_id = log_lines.levelled_parts(line), log_lines.runtime_request_id(line)
     probed = _trimmed(logs).withColumns(
         {
             "_runtime": log_lines.runtime_type(line),
@@ -34,9 +34,7 @@ def parse_runtime_logs(logs: DataFrame) -> DataFrame:
         "line_type": F.coalesce(runtime, F.when(is_log, "LOG").otherwise("OTHER")),
         "level": F.when(is_log, levelled["level"]),
         "logged_at": F.when(is_log, F.col("_at")),
-        "request_id": F.when(is_log, levelled["request_id"]).otherwise(
-            log_lines.runtime_request_id(line)
-        ),
+        "request_id": F.when(is_log, levelled["request_id"]).otherwise(runtime_id),
         "text": F.when(is_log, F.col("_text")),
         "duration_ms": F.when(is_report, log_lines.duration_ms(line)),
         "billed_ms": F.when(is_report, log_lines.billed_ms(line)),

@@ -101,9 +101,8 @@ def normalize_status(status_events: DataFrame) -> DataFrame:
         (F.col("state").isin("PENDING", "RUNNING"), RUNNING),
         ((F.col("state") == "TERMINATED") & (F.col("result_state") == "SUCCESS"), SUCCESS),
     ]
-    return status_events.where("kind = 'poll'").withColumn(
-        "job_status", first_match(meanings, FAILED)
-    )
+    polls = status_events.where("kind = 'poll'")
+    return polls.withColumn("job_status", first_match(meanings, FAILED))
 
 
 def _distinct_polls(status_events: DataFrame) -> DataFrame:
@@ -143,9 +142,7 @@ def classify_outcomes(executions: DataFrame, polls: DataFrame) -> DataFrame:
     started = launch_error().isNull()
     return lookup_exact(executions, verdicts, ["execution_id"]).withColumns(
         {
-            "outcome": F.when(started, F.coalesce("outcome", F.lit(RUNNING))).otherwise(
-                TRIGGER_FAILED
-            ),
+            "outcome": F.when(started, if_blank("outcome", RUNNING)).otherwise(TRIGGER_FAILED),
             "polls": F.when(started, F.zeroifnull("polls")).otherwise(0),
             "decided_at": F.when(started, F.col("decided_at")),
         }
@@ -160,12 +157,10 @@ def ledger_changes(runs: DataFrame, polls: DataFrame, columns: Sequence[str]) ->
     heartbeat can then hide it.
     """
     outcome = F.col("outcome")
-    polled = runs.where(outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)).select(
-        "execution_id", "run_id"
-    )
-    heartbeats = lookup_exact(
-        polls.where(F.col("job_status") == RUNNING), polled, ["execution_id"], how="inner"
-    )
+    was_polled = outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)
+    polled = runs.where(was_polled).select("execution_id", "run_id")
+    still_running = polls.where(F.col("job_status") == RUNNING)
+    heartbeats = lookup_exact(still_running, polled, ["execution_id"], how="inner")
     heartbeats = heartbeats.select("run_id", F.unix_seconds("ts"), F.lit(False), "execution_id")
     ended_at = F.coalesce("decided_at", "started_at")
     finals = runs.where(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED))

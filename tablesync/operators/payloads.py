@@ -63,9 +63,8 @@ def extract_fields(df: DataFrame, document: str, fields: Mapping[str, Field]) ->
     columns = {name: read(members, field.path.split("."), field) for name, field in fields.items()}
     parsed = df.withColumn("_members", json.as_object(json.parse_strict(document)))
     names = comma_list(F.map_keys(members))
-    return parsed.withColumns(
-        {"readable": members.isNotNull(), **columns, "member_names": names}
-    ).drop("_members")
+    added = {"readable": members.isNotNull(), **columns, "member_names": names}
+    return parsed.withColumns(added).drop("_members")
 
 
 def redeem_payloads(
@@ -77,9 +76,8 @@ def redeem_payloads(
     Each item is parsed once, before the join, however many requests ask for it.
     """
     problems = [(is_expired("ttl", now), "expired"), (~F.col("readable"), "unreadable")]
-    parsed = extract_fields(store, "payload", fields).withColumn(
-        "outcome", first_match(problems, "ok")
-    )
+    parsed = extract_fields(store, "payload", fields)
+    parsed = parsed.withColumn("outcome", first_match(problems, "ok"))
     if_ok = [
         F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in ("payload", *fields)
     ]

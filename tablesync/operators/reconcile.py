@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.values import any_of, canonical_text, comparable, row_hash
+from tablesync.functions.values import any_of, canonical_text, comparable, fast_hash, row_hash
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
 from tablesync.operators.ordered import with_row_number
-from tablesync.operators.skew import repeat_rows, salted_full_join
+from tablesync.operators.skew import COPY_NO, repeat_rows, salted_full_join
 from tablesync.sources.folders import materialize
 
 # The four verdicts, and how urgently each needs attention.
@@ -54,9 +54,9 @@ def align_sides(
 def stack_sides(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows of both sides, with 1 in ``count_a`` or ``count_b`` and 0 in the other."""
     a, b = align_sides(a, b, columns)
-    return a.withColumns({"count_a": F.lit(1), "count_b": F.lit(0)}).unionByName(
-        b.withColumns({"count_a": F.lit(0), "count_b": F.lit(1)})
-    )
+    from_a = a.withColumns({"count_a": F.lit(1), "count_b": F.lit(0)})
+    from_b = b.withColumns({"count_a": F.lit(0), "count_b": F.lit(1)})
+    return from_a.unionByName(from_b)
 
 
 def _fold_copies(df: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
@@ -115,14 +115,13 @@ def _join_every_row(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """The rows of a full outer join, with identical ones folded into ``_copies``."""
-    sides = [
-        _fold_copies(df, df.columns, F.count("*").alias(f"_copies_{side}")).select(
-            *keys, *_of_side(values, side), f"_copies_{side}"
-        )
-        for df, side in ((a, "a"), (b, "b"))
-    ]
+
+    def folded(df: DataFrame, side: str) -> DataFrame:
+        distinct = _fold_copies(df, df.columns, F.count("*").alias(f"_copies_{side}"))
+        return distinct.select(*keys, *_of_side(values, side), f"_copies_{side}")
+
     copies = F.coalesce("_copies_a", F.lit(1)) * F.coalesce("_copies_b", F.lit(1))
-    return salted_full_join(*sides, keys).withColumn("_copies", copies)
+    return salted_full_join(folded(a, "a"), folded(b, "b"), keys).withColumn("_copies", copies)
 
 
 def _join_one_to_one(
@@ -142,13 +141,10 @@ def _join_one_to_one(
     leftovers = counts.where(surplus != 0).select(
         *keys, *values, (surplus > 0).alias("_from_a"), F.abs(surplus).alias("_surplus")
     )
-    leftovers = repeat_rows(leftovers, "_surplus", copy_no="_copy_no")
+    leftovers = repeat_rows(leftovers, "_surplus")
     leftovers = leftovers.withColumn("_content", F.struct(*sortable))
-    numbered = materialize(
-        with_row_number(leftovers, [*keys, "_from_a"], ["_content", "_copy_no"], "_turn").select(
-            *keys, *values, "_from_a", "_turn"
-        )
-    )
+    numbered = with_row_number(leftovers, [*keys, "_from_a"], ["_content", COPY_NO], "_turn")
+    numbered = materialize(numbered.drop("_content", COPY_NO))
     rest = join_null_safe(
         numbered.where("_from_a").select(*keys, "_turn", *_of_side(values, "a")),
         numbered.where("not _from_a").select(*keys, "_turn", *_of_side(values, "b")),
@@ -184,6 +180,12 @@ def _joined_verdict(equal: Column) -> Column:
     return _verdict(F.isnotnull("_has_a"), F.isnotnull("_has_b"), equal)
 
 
+def _unfolded_in_order(compared: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """All ``_copies``, sorted. Ties are broken, so that even one key's rows span many tasks."""
+    unfolded = repeat_rows(compared, "_copies")
+    return unfolded.orderBy(*order_by, fast_hash(unfolded)).drop(COPY_NO)
+
+
 def hash_compare(
     a: DataFrame,
     b: DataFrame,
@@ -204,7 +206,7 @@ def hash_compare(
     )
     status = _joined_verdict(F.col("hash_a") == F.col("hash_b")).alias("status")
     compared = joined.select(*keys, "hash_a", "hash_b", status, "_copies")
-    return repeat_rows(compared, "_copies", ["status", *keys])
+    return _unfolded_in_order(compared, ["status", *keys])
 
 
 def column_compare(
@@ -227,7 +229,7 @@ def column_compare(
         status = _joined_verdict(_same_value(name, a.schema[name].dataType))
         shown += [f"{name}_a", f"{name}_b", status.alias(f"{name}_status")]
     joined = _join_sides(a, b, keys, null_safe_keys, duplicates)
-    return repeat_rows(joined.select(*shown, "_copies"), "_copies", keys)
+    return _unfolded_in_order(joined.select(*shown, "_copies"), keys)
 
 
 def column_diffs(
@@ -235,24 +237,17 @@ def column_diffs(
 ) -> DataFrame:
     """One row per compared pair and differing column, with both values as text."""
     a, b = align_sides(a, b, [*keys, *values])
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[
-                canonical_text(F.col(f"{name}_{side}"), a.schema[name].dataType).alias(
-                    f"value_{side}"
-                )
-                for side in "ab"
-            ],
-        )
-        for name in values
-    ]
+
+    def cell(name: str) -> Column:
+        texts = [canonical_text(F.col(f"{name}_{side}"), a.schema[name].dataType) for side in "ab"]
+        return F.struct(F.lit(name), *texts)
+
+    cells = F.inline(F.array(*map(cell, values))).alias("column_name", "value_a", "value_b")
     differs = any_of(~_same_value(name, a.schema[name].dataType) for name in values)
-    mismatches = _join_sides(a, b, keys, True, duplicates).where(
-        _joined_verdict(~differs) == MISMATCH
-    )
-    listed = mismatches.select(*keys, F.inline(F.array(*cells)), "_copies")
-    return repeat_rows(listed.where("not value_a <=> value_b"), "_copies")
+    joined = _join_sides(a, b, keys, null_safe_keys=True, duplicates=duplicates)
+    mismatches = joined.where(_joined_verdict(~differs) == MISMATCH)
+    listed = mismatches.select(*keys, cells, "_copies")
+    return repeat_rows(listed.where("not value_a <=> value_b"), "_copies").drop(COPY_NO)
 
 
 def compare_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,14 +27,10 @@ def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
     Both sides' sketches keep the same rows, chosen by hash, so equal tables differ by exactly 0.
     """
     both = stack_sides(a, b)
-    hashed = both.select(fast_hash(both.schema, a.columns).alias("row"), "count_a", "count_b")
+    hashed = both.select(fast_hash(both, a.columns).alias("row"), "count_a", "count_b")
+    rows_of = {side: F.when(F.col(f"count_{side}") == 1, F.col("row")) for side in "ab"}
     sketches = hashed.groupBy(F.shiftrightunsigned("row", 64 - _SHARD_BITS)).agg(
-        *[
-            F.theta_sketch_agg(
-                F.when(F.col(f"count_{side}") == 1, F.col("row")), _THETA_BITS
-            ).alias(side)
-            for side in "ab"
-        ]
+        *[F.theta_sketch_agg(rows, _THETA_BITS).alias(side) for side, rows in rows_of.items()]
     )
     parts = {
         "only_a": F.theta_difference("a", "b"),
@@ -49,8 +45,8 @@ def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def distinct_estimates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """About how many distinct values each column has, and the key, listed as ``(key)``."""
-    hashes = {name: F.when(F.isnotnull(name), fast_hash(df.schema, [name])) for name in df.columns}
-    hashes["(key)"] = fast_hash(df.schema, keys)
+    hashes = {name: F.when(F.isnotnull(name), fast_hash(df, [name])) for name in df.columns}
+    hashes["(key)"] = fast_hash(df, keys)
     lines = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -22,6 +22,7 @@ DEFAULT_SLICE_ROWS = 10_000
 
 SLICE = "_slice"
 HOT = "_hot"
+COPY_NO = "_copy_no"
 
 _MAX_SAMPLE_BITS = 16
 _MERGING_TASKS = 32
@@ -40,7 +41,7 @@ def _sample_bits(spark: SparkSession) -> int:
 def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows with the lowest hashes: uniform, bounded and the same on a retry."""
     spark = df.sparkSession
-    tickets = df.select(*columns, fast_hash(df.schema, df.columns).alias("_ticket"))
+    tickets = df.select(*columns, fast_hash(df).alias("_ticket"))
     drawn = tickets.where(F.col("_ticket") <= _LONG_MIN + (2**64 - 1) // _slice_rows(spark))
     if shuffle_partitions(spark) > _MERGING_TASKS:
         # The lowest hashes of very many tasks are merged in two steps, not all by one task.
@@ -89,7 +90,7 @@ def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFra
         own_salts, other_salts = (F.greatest(f"_hits_{side}", F.lit(1)) for side in (own, other))
         return join_null_safe(df, grid, keys, "left").select(
             *df.columns,
-            F.pmod(fast_hash(df.schema, df.columns), own_salts).alias(f"_salt_{own}"),
+            F.pmod(fast_hash(df), own_salts).alias(f"_salt_{own}"),
             F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(f"_salt_{other}"),
             (other_salts > 1).alias(f"_copied_{own}"),
         )
@@ -102,18 +103,15 @@ def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.drop(*cell, "_copied_a", "_copied_b")
 
 
-def repeat_rows(
-    df: DataFrame, times: str, order_by: Sequence[str] = (), copy_no: str | None = None
-) -> DataFrame:
-    """Each row as often as its positive ``times`` column says, sorted if ``order_by`` is given.
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive ``times`` column says, numbered from 0 in ``_copy_no``.
 
     Rows are shuffled as bundles of copies and unpacked afterwards, so a row with billions of copies
-    is produced by many tasks. ``copy_no`` names a column that numbers the copies from 0.
+    is produced by many tasks. Their number is fixed, or Spark would merge the tiny bundles again.
     """
-    size = F.lit(_slice_rows(df.sparkSession))
-    bundles = df.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col(times) - 1, size)))
-    copies = F.sequence("_first", F.least(F.col("_first") + size, F.col(times)) - 1)
-    bundle = [fast_hash(df.schema, df.columns), "_first"]
-    spread = bundles.orderBy(*order_by, *bundle) if order_by else bundles.repartition(*bundle)
-    unpacked = spread.withColumn(copy_no or "_copy", F.explode(copies))
-    return unpacked.drop(times, "_first", "_copy")
+    spark = df.sparkSession
+    size, count = F.lit(_slice_rows(spark)), F.col(times)
+    bundles = df.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, size)))
+    spread = bundles.repartition(shuffle_partitions(spark), fast_hash(bundles))
+    copies = F.sequence("_first", F.least(F.col("_first") + size, count) - 1)
+    return spread.withColumn(COPY_NO, F.explode(copies)).drop(times, "_first")

@@ -77,11 +77,8 @@ def _generalize(shapes: DataFrame, min_variety: int) -> DataFrame:
     def shown(word: Column, position: Column) -> Column:
         return F.when(F.array_contains("parameters", position), _blanked(word)).otherwise(word)
 
-    return _merge(
-        signed.join(parameters, "signature", "left").withColumn(
-            "words", F.transform("words", shown)
-        )
-    )
+    marked = signed.join(parameters, "signature", "left")
+    return _merge(marked.withColumn("words", F.transform("words", shown)))
 
 
 def mine_templates(

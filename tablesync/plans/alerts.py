@@ -17,9 +17,8 @@ from tablesync.sources.tables import AppendTable, SnapshotTable
 def _record(decided: DataFrame, out: Folder) -> DataFrame:
     """Write all ``decisions``, and put the alerts to be sent into the ``outbox`` once."""
     shown = ["alert_id", "throttle_key", "ts"]
-    stored = SnapshotTable(out / "decisions").replace(
-        decided.select(*shown, "decision", "blocked_by", "subject")
-    )
+    decisions = decided.select(*shown, "decision", "blocked_by", "subject")
+    stored = SnapshotTable(out / "decisions").replace(decisions)
     to_send = stored.where(F.col("decision") == alerts.SENT).select(*shown, "subject")
     AppendTable(out / "outbox").append_new(to_send, ["alert_id"])
     return stored.drop("subject")

@@ -16,13 +16,12 @@ def approx_drift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct values per column and key, to choose keys and columns to split reads by."""
-    source, copy = (
-        sketches.distinct_estimates(side, IDENTIFIER_KEYS).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, side in zip(("alt_ids", "alt_ids_copy"), read_identifier_sides(spark, data_dir))
-    )
-    return source.unionByName(copy)
+
+    def estimates(table: str) -> DataFrame:
+        found = sketches.distinct_estimates(read_table(spark, data_dir, table), IDENTIFIER_KEYS)
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    return estimates("alt_ids").unionByName(estimates("alt_ids_copy"))
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

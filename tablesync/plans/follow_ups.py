@@ -55,9 +55,8 @@ def gate_waiting_runs(
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     stored_ledger = stores.ledger_copy(out, job_runs)
     runs = ledger.current_runs(stored_ledger.read(job_runs.schema))
-    decisions = SnapshotTable(out / "decisions").replace(
-        follow_ups.gate_waiting_runs(runs, configs)
-    )
+    decisions = follow_ups.gate_waiting_runs(runs, configs)
+    decisions = SnapshotTable(out / "decisions").replace(decisions)
 
     started = decisions.where("decision = 'start'").drop("decision")
     AppendTable(out / "start_requests").append_new(started, ledger.VERSION)
@@ -71,9 +70,8 @@ def restart_failed_runs(spark: SparkSession, data_dir: str, output: str | None =
     """Prepare a restart for every failed run from the exact ledger version before its failure."""
     out = output_folder(spark, "restart_failed_runs", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
-    points = SnapshotTable(out / "failed_runs").replace(
-        follow_ups.restart_points(job_runs, configs)
-    )
+    points = follow_ups.restart_points(job_runs, configs)
+    points = SnapshotTable(out / "failed_runs").replace(points)
 
     requests = (
         points.where("outcome = 'ready'").select("run_id", "restart_time").toDF(*ledger.VERSION)

@@ -49,9 +49,8 @@ def predict_run_failure(
     examples = _examples(spark, data_dir, cutoff)
     model_path = _save(forecasts.fit_failure_model(examples), out)
     scores = forecasts.score_failures(PipelineModel.load(model_path), examples.where("is_new"))
-    scores = SnapshotTable(out / "scores").replace(
-        scores.select("run_id", *JOB, "label", "failure_probability")
-    )
+    scores = scores.select("run_id", *JOB, "label", "failure_probability")
+    scores = SnapshotTable(out / "scores").replace(scores)
 
     held_out = scores.dropna(subset=["label"])
     area = BinaryClassificationEvaluator(rawPredictionCol="failure_probability").evaluate(held_out)
@@ -72,9 +71,8 @@ def predict_run_duration(
     examples = _examples(spark, data_dir, cutoff)
     model_path = _save(forecasts.fit_duration_model(examples), out)
     scores = forecasts.score_durations(PipelineModel.load(model_path), examples.where("is_new"))
-    scores = SnapshotTable(out / "scores").replace(
-        scores.select("run_id", "actual_seconds", "predicted_seconds")
-    )
+    scores = scores.select("run_id", "actual_seconds", "predicted_seconds")
+    scores = SnapshotTable(out / "scores").replace(scores)
 
     median = examples.where("is_past").agg(F.percentile_approx("actual_seconds", 0.5)).first()[0]
     actual = F.col("actual_seconds")

@@ -32,9 +32,8 @@ def identifier_records(files: DataFrame) -> DataFrame:
 
 def loaded(records: DataFrame, *keep: str) -> DataFrame:
     """The good records, with their place in their file."""
-    return records.where(F.col("outcome") == feeds.LOADED).select(
-        *IDENTIFIER_COLUMNS, *RECORD, *keep
-    )
+    good = records.where(F.col("outcome") == feeds.LOADED)
+    return good.select(*IDENTIFIER_COLUMNS, *RECORD, *keep)
 
 
 def rejected(records: DataFrame) -> DataFrame:

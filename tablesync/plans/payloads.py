@@ -100,9 +100,8 @@ def export_typed_items(spark: SparkSession, data_dir: str, output: str | None =
     """Export payload rows as lines of tagged JSON, and import them again without loss."""
     out = output_folder(spark, "export_typed_items", output)
     puts = read_table(spark, data_dir, "payload_puts").select("put_id", "run_id", "payload", "ttl")
-    dump = SnapshotTable(out / "dump").write(
-        puts.select(typed_items.encode_item(puts.schema)), file_format="text"
-    )
+    lines = puts.select(typed_items.encode_item(puts.schema))
+    dump = SnapshotTable(out / "dump").write(lines, file_format="text")
     imported = typed_items.decode_items(
         spark.read.text(dump.path).toDF("item"), "item", puts.schema
     )

@@ -55,9 +55,7 @@ def feed_targets(configs: DataFrame) -> DataFrame:
     """The jobs whose config describes an XML source, with their ``output_folders``."""
     params = configs.select(*JOB, json.parse_strict("job_param").alias("param"))
     named = json.names(json.member("param", "output"))
-    folders = F.when(F.size(named) > 0, named).otherwise(
-        F.array(F.concat_ws("/", "job_type", "job_id"))
-    )
+    folders = F.when(F.size(named) > 0, named).otherwise(F.array("job_type"))
     xml = params.where(json.string_at("param", "source.file_type") == FILE_TYPE)
     return xml.select(*JOB, folders.alias("output_folders"))
 

@@ -34,13 +34,12 @@ def _tag(field: T.StructField) -> str:
 
 def encode_item(schema: T.StructType) -> Column:
     """A row as one line of tagged JSON. Null columns are left out."""
-    tagged = [
-        F.when(F.isnotnull(f.name), F.struct(F.col(f.name).cast("string").alias(_tag(f)))).alias(
-            f.name
-        )
-        for f in schema
-    ]
-    return F.to_json(F.struct(*tagged), {"ignoreNullFields": "true"})
+
+    def tagged(field: T.StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        return F.when(text.isNotNull(), F.struct(text.alias(_tag(field)))).alias(field.name)
+
+    return F.to_json(F.struct(*map(tagged, schema)), {"ignoreNullFields": "true"})
 
 
 def decode_items(df: DataFrame, item: str, schema: T.StructType) -> DataFrame:

@@ -37,9 +37,8 @@ def tail_logs(
     logs: DataFrame, pattern: str | None = None, since: datetime | None = None
 ) -> DataFrame:
     """The stream of distinct records that match a regular expression and are new enough."""
-    matches = filter_logs(logs, pattern, since).withWatermark(
-        "received_at", _spelled(ARRIVAL_SLACK)
-    )
+    watched = logs.withWatermark("received_at", _spelled(ARRIVAL_SLACK))
+    matches = filter_logs(watched, pattern, since)
     return matches.dropDuplicates(["event_id", "received_at"]).drop("received_at")
 
 

@@ -31,9 +31,8 @@ def marker_rule(timeout: timedelta = markers.MARKER_TIMEOUT) -> EventRule:
     """Report every STARTED marker with its end, once the timeout has shown whether it has one."""
 
     def decide(events: DataFrame) -> DataFrame:
-        return markers.with_next_end(events, timeout).withColumn(
-            "matters_until", F.lit(None).cast("long")
-        )
+        ended = markers.with_next_end(events, timeout)
+        return ended.withColumn("matters_until", F.lit(None).cast("long"))
 
     def report(settled: DataFrame) -> DataFrame:
         starts = settled.where(~F.col("late") & (F.col("state") == markers.STARTED))

@@ -15,10 +15,12 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=6g pyspark-shell")
-    return build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.log.level": "ERROR"}
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", conf)
 
 
 @pytest.fixture(scope="session")

@@ -103,18 +103,18 @@ def connect(data_dir):
     return connection
 
 
+def _compared_form(field):
+    name = f'"{field.name}"'
+    return f"round({name}, 6)" if pa.types.is_floating(field.type) else f"{name}::VARCHAR"
+
+
 def assert_matches_sql(result, sql, data_dir):
     """An Arrow table holds exactly the columns and rows, repeats included, that the SQL returns."""
     with connect(data_dir) as connection:
         connection.register("actual", result)
         connection.execute(f"CREATE TABLE expected AS {sql}")
         assert connection.table("expected").columns == result.column_names
-        shown = ", ".join(
-            f'round("{field.name}", 6)' if pa.types.is_floating(
-                field.type
-            ) else f'"{field.name}"::VARCHAR'
-            for field in result.schema
-        )
+        shown = ", ".join(map(_compared_form, result.schema))
         actual, expected = (
             Counter(connection.execute(f"SELECT {shown} FROM {name}").fetchall())
             for name in ("actual", "expected")

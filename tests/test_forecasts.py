@@ -28,9 +28,8 @@ def test_failed_runs_score_higher_than_completed_ones(spark, data_root, out):
     area = statistics.mean(bisect_left(completed, score) / len(completed) for score in failed)
 
     assert area >= 0.65
-    assert SnapshotTable(out / "quality").read().first().area_under_roc == pytest.approx(
-        area, abs=0.01
-    )
+    reported = SnapshotTable(out / "quality").read().first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 def test_predicted_times_beat_the_median_of_past_runs(spark, data_root, out):

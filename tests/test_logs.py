@@ -38,9 +38,8 @@ def test_a_flood_of_copies_does_not_crowd_out_the_newest_records(spark):
     records = spark.range(30_000).select(
         event.alias("event_id"), F.timestamp_seconds(F.floor(event / 3)).alias("ts")
     )
-    assert rows(logs.recent_logs(records), "row_no", "event_id") == [
-        (n + 1, 20_000 - n) for n in range(50)
-    ]
+    newest = rows(logs.recent_logs(records), "row_no", "event_id")
+    assert newest == [(n + 1, 20_000 - n) for n in range(50)]
 
 
 def test_templates_merge_parameters_and_keep_kinds_of_failure_apart(spark):

@@ -101,9 +101,8 @@ def test_orchestration_resumes_after_a_stop_without_losing_or_repeating_rows(
     }
     assert_outcomes_are_recorded(out)
     children = AppendTable(out / "ledger").read().where("trigger_type = 'PARENT_JOB'")
-    assert rows(children, "job_id", "status", ledger.parent_run_id()) == [
-        ("child", "WAITING", "good")
-    ]
+    [child] = rows(children, "job_id", "status", ledger.parent_run_id())
+    assert child == ("child", "WAITING", "good")
     assert rows(stores.payload_store(out).read()) == [
         ("good", PARAM, IN_A_WEEK),
         ("slow", PARAM, IN_A_WEEK),
@@ -125,9 +124,8 @@ def test_monitoring_appends_heartbeats_and_final_statuses_once(spark, small_dir,
     for _ in range(2):
         requests.monitor_runs(spark, small_dir, out.path)
     assert_outcomes_are_recorded(out)
-    assert rows(SnapshotTable(out / "poll_limit_errors").read(), "execution_id", "polls") == [
-        (4, 121)
-    ]
+    set_aside = SnapshotTable(out / "poll_limit_errors").read()
+    assert rows(set_aside, "execution_id", "polls") == [(4, 121)]
 
 
 def test_launch_records_carry_only_the_key_of_a_stored_payload(spark, small_dir, out):
@@ -179,17 +177,15 @@ def test_a_second_pass_starts_nothing(spark, small_dir, out):
     }
     second = follow_ups.gate_waiting_runs(spark, small_dir, out.path)
     assert rows(second, "decision") == [("already_running",)] * 2
-    assert rows(AppendTable(out / "start_requests").read(), "run_id", "job_config.job_param") == [
-        ("good", PARAM)
-    ]
+    requested = AppendTable(out / "start_requests").read()
+    assert rows(requested, "run_id", "job_config.job_param") == [("good", PARAM)]
 
 
 def test_a_restart_resolves_to_the_version_before_the_failure(spark, small_dir, out):
     follow_ups.restart_failed_runs(spark, small_dir, out.path)
     assert rows(SnapshotTable(out / "requests").read()) == [("broken", stamp(-9))]
-    assert rows(SnapshotTable(out / "resolved").read(), "status", "job_config.job_id") == [
-        ("RUNNING", "child")
-    ]
+    resolved = SnapshotTable(out / "resolved").read()
+    assert rows(resolved, "status", "job_config.job_id") == [("RUNNING", "child")]
 
 
 def test_only_known_steps_with_a_result_appear(spark):
@@ -217,9 +213,8 @@ def test_only_known_steps_with_a_result_appear(spark):
 
     enriched = pre_steps.apply_pre_steps(configs.select(*ledger.JOB), configs, handlers)
     results = by_key(enriched, "job_id", F.to_json("pre_steps_result"))
-    assert [set(json.loads(results[str(n)])) for n in range(len(cases))] == [
-        {"job_param", *steps} for _, steps in cases
-    ]
+    for number, (_, steps) in enumerate(cases):
+        assert set(json.loads(results[str(number)])) == {"job_param", *steps}
 
 
 def test_a_missing_side_table_warns_but_an_unreadable_one_fails(spark, tmp_path, caplog):

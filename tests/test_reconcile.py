@@ -119,9 +119,8 @@ def test_the_cross_check_exposes_what_the_portable_hash_confuses(spark, out, cap
         (1, MISMATCH, MISMATCH),
         (2, MISMATCH, MATCH),
     ]
-    assert rows(reconcile.hash_compare(a, b, ["k"], ["v", "w"], encoding="safe"), "status") == [
-        (MISMATCH,)
-    ] * 2
+    unambiguous = reconcile.hash_compare(a, b, ["k"], ["v", "w"], encoding="safe")
+    assert rows(unambiguous, "status") == [(MISMATCH,)] * 2
 
 
 def test_sides_must_have_comparable_columns(spark):
@@ -141,15 +140,13 @@ def test_nested_and_floating_values_compare_by_content(spark):
             f"double('NaN') AS nan, double('{zero}') AS zero, parse_json('{document}') AS doc"
         )
 
-    a, b = table("'x', 1, 'y', 2", "0.0", '{"p": 1, "q": 2}'), table(
-        "'y', 2, 'x', 1", "-0.0", '{"q":2,"p":1}'
-    )
+    a = table("'x', 1, 'y', 2", "0.0", '{"p": 1, "q": 2}')
+    b = table("'y', 2, 'x', 1", "-0.0", '{"q":2,"p":1}')
     values = a.columns[1:]
     assert rows(reconcile.control_totals(a, b)) == [(1, 1, 0)]
     assert rows(reconcile.hash_compare(a, b, ["k"], values), "status") == [(MATCH,)]
-    assert rows(
-        reconcile.column_compare(a, b, ["k"], values), *[f"{v}_status" for v in values]
-    ) == [(MATCH,) * 5]
+    by_column = reconcile.column_compare(a, b, ["k"], values)
+    assert rows(by_column, *[f"{name}_status" for name in values]) == [(MATCH,) * 5]
     changed = table("'x', 1, 'y', 3", "0.0", '{"p": 1}')
     assert rows(reconcile.column_diffs(a, changed, ["k"], values), "column_name") == [
         ("deep",),
@@ -172,9 +169,8 @@ def test_billions_of_pairs_are_counted_without_being_formed(spark):
     a = spark.range(size).select(F.lit(1).alias("k"), F.col("id").cast("string").alias("v"))
     b = a.withColumn("v", F.concat("v", F.lit(" ")))
 
-    assert rows(drift.column_diff_counts(a, a, ["k"], ["v"]), "matched", "mismatched") == [
-        (size, size**2 - size)
-    ]
+    counts = drift.column_diff_counts(a, a, ["k"], ["v"])
+    assert rows(counts, "matched", "mismatched") == [(size, size**2 - size)]
     causes = by_key(drift.mismatch_causes(a, b, ["k"], ["v"]), "cause", "differences")
     assert causes == {"padding": size, "different_value": size**2 - size}
 

@@ -101,9 +101,8 @@ def test_salted_full_join_matches_a_plain_one(spark, slicing):
         )
         for side, name in enumerate("xy")
     )
-    assert rows(skew.salted_full_join(a, b, ["key"])) == rows(
-        joins.join_null_safe(a, b, ["key"], "full")
-    )
+    plain = joins.join_null_safe(a, b, ["key"], "full")
+    assert rows(skew.salted_full_join(a, b, ["key"])) == rows(plain)
 
 
 def test_salted_full_join_spreads_a_hot_key(spark):
@@ -116,14 +115,10 @@ def test_salted_full_join_spreads_a_hot_key(spark):
 
 
 def test_many_copies_of_one_row_come_from_many_tasks(spark):
-    with settings(spark, NO_COALESCING):
-        copies = skew.repeat_rows(
-            frame(spark, [("x", 250_001)], "v string, n long"), "n", copy_no="no"
-        )
-        placed = copies.withColumn("task", F.spark_partition_id())
-        [(numbers, last, tasks)] = rows(
-            placed.agg(F.count_distinct("no"), F.max("no"), F.count_distinct("task"))
-        )
+    copies = skew.repeat_rows(frame(spark, [("x", 250_001)], "v string, n long"), "n")
+    placed = copies.withColumn("task", F.spark_partition_id())
+    figures = [F.count_distinct(skew.COPY_NO), F.max(skew.COPY_NO), F.count_distinct("task")]
+    [(numbers, last, tasks)] = rows(placed.agg(*figures))
     assert (numbers, last) == (250_001, 250_000)
     assert tasks > 4
 

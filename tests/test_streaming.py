@@ -63,16 +63,14 @@ def test_late_requests_are_set_aside_once(spark, awkward_dir, out, monkeypatch):
     )
     late = AppendTable(out / "late_events").read()
     assert "token" not in late.columns
-    assert by_key(late, "request_id", "ts").keys() == late_ids(
-        awkward_dir, "access_log", "request_id"
-    )
+    expected = late_ids(awkward_dir, "access_log", "request_id")
+    assert by_key(late, "request_id", "ts").keys() == expected
 
 
 def test_late_log_lines_are_counted_once(spark, awkward_dir, out, monkeypatch):
     run_with_a_crash(logs.stream_error_rates, spark, awkward_dir, out, monkeypatch, "line_counts")
-    assert rows(logs.error_rates(out), F.sum("late_lines")) == [
-        (len(late_ids(awkward_dir, "log_events", "event_id")),)
-    ]
+    [(counted,)] = rows(logs.error_rates(out), F.sum("late_lines"))
+    assert counted == len(late_ids(awkward_dir, "log_events", "event_id"))
 
 
 def test_each_dispatched_request_is_audited_once(spark, awkward_dir, out, monkeypatch):
@@ -115,9 +113,8 @@ def test_alerts_wait_for_stragglers_and_keys_are_forgotten(spark, out):
         return job
 
     assert deliver((1, 5, 5, "a")).results.read().isEmpty()
-    assert by_key(
-        deliver((2, 0, 10, "a"), (3, 60, 60, "b")).results.read(), "alert_id", "decision"
-    ) == {1: "THROTTLED", 2: "SENT"}
+    job = deliver((2, 0, 10, "a"), (3, 60, 60, "b"))
+    assert by_key(job.results.read(), "alert_id", "decision") == {1: "THROTTLED", 2: "SENT"}
     state = out / "state"
     assert rows((state / state.names()[-1]).read().where("carry"), "throttle_key") == [("b",)]
 
