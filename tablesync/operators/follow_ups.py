@@ -17,6 +17,7 @@ from tablesync.operators.ledger import (
     RUNNING,
     WAITING,
     enrich_with_config,
+    nested_configs,
     parent_run_id,
 )
 from tablesync.operators.outcomes import CLUSTER_RUNNER, CONTAINER_RUNNER
@@ -82,7 +83,8 @@ def gate_waiting_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
         (F.col("_busy"), "already_running"),
         (place > F.col("_first"), "queued"),
     ]
-    candidates = lookup_exact(runs.where(waiting), enrich_with_config(per_job, configs), JOB)
+    per_job = per_job.join(nested_configs(configs), JOB, "left")
+    candidates = lookup_exact(runs.where(waiting), per_job, JOB)
     decided = candidates.withColumn("decision", first_match(decisions, "start"))
     return decided.drop("_busy", "_first")
 

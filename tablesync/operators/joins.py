@@ -2,6 +2,7 @@
 
 All of them compare keys null-safely. Spark then shuffles both sides afresh, even straight after an
 aggregation on the same keys, which is the plan shape in which adaptive execution splits a hot key.
+The exception is a side that was itself just joined this way on the same keys; materialize that.
 Nothing here forces a broadcast: Spark broadcasts a side only when it measures as small.
 """
 

@@ -76,9 +76,14 @@ def requested_history(requests: DataFrame, ledger: DataFrame, *columns: str) ->
     return lookup_exact(numbered, pinned, VERSION, found="requested")
 
 
+def nested_configs(configs: DataFrame) -> DataFrame:
+    """Each job with its whole config row under ``job_config``."""
+    return configs.select(*JOB, F.struct("*").alias("job_config"))
+
+
 def enrich_with_config(runs: DataFrame, configs: DataFrame, how: str = "left") -> DataFrame:
     """Nest each run's whole config row under ``job_config``, null if its job has none."""
-    return lookup_exact(runs, configs.select(*JOB, F.struct("*").alias("job_config")), JOB, how=how)
+    return lookup_exact(runs, nested_configs(configs), JOB, how=how)
 
 
 def pinned_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:

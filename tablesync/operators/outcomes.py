@@ -189,26 +189,34 @@ def poll_progress(
     stall_after: timedelta = STALL_AFTER,
     timeout: timedelta = RUN_TIMEOUT,
 ) -> DataFrame:
-    """Number every poll, carry the last heartbeat forward, and flag stalls and overruns."""
+    """Number every poll, carry the last heartbeat forward, and flag stalls and overruns.
+
+    An execution's start enters its timeline as a row without a time, which sorts first. It is
+    carried forward like the heartbeat, so the polls need no further shuffle for a join.
+    """
     heartbeat = F.when(F.col("job_status") == RUNNING, F.col("ts"))
-    polls = with_preceding(
-        _distinct_polls(status_events),
+    starts = executions.select("execution_id", "started_at")
+    timeline = with_preceding(
+        _distinct_polls(status_events).unionByName(starts, allowMissingColumns=True),
         ["execution_id"],
         POLL_ORDER,
-        sums={"poll_count": F.lit(1)},
-        maxima={"previous_poll": F.col("ts"), "previous_heartbeat": heartbeat},
+        sums={"poll_count": F.isnotnull("ts").cast("int")},
+        maxima={
+            "start": F.col("started_at"),
+            "previous_poll": F.col("ts"),
+            "previous_heartbeat": heartbeat,
+        },
     )
 
     def more_than(limit: timedelta, since: str) -> Column:
         return is_true(F.unix_micros("ts") - F.unix_micros(since) > micros(limit))
 
-    starts = executions.select("execution_id", "started_at")
-    return lookup_exact(polls, starts, ["execution_id"]).select(
+    return timeline.where(F.isnotnull("ts")).select(
         "event_id",
         "execution_id",
         F.col("poll_count").cast("int"),
         "job_status",
         F.greatest("previous_heartbeat", heartbeat).alias("last_heartbeat"),
         more_than(stall_after, since="previous_poll").alias("stalled"),
-        more_than(timeout, since="started_at").alias("overdue"),
+        more_than(timeout, since="start").alias("overdue"),
     )

@@ -15,6 +15,7 @@ from tablesync.functions.values import first_match, if_blank
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ledger import JOB, last_success_mark
 from tablesync.operators.versions import latest_version
+from tablesync.sources.folders import materialize
 
 # The member that names a step, and the two built-in steps.
 STEP_TAG = "pre_step_type"
@@ -73,10 +74,8 @@ def standard_handlers(ledger: DataFrame, side_configs: DataFrame) -> dict[str, S
     return {MARK_STEP: mark, PULL_STEP: pull}
 
 
-def apply_pre_steps(
-    runs: DataFrame, configs: DataFrame, handlers: Mapping[str, StepHandler]
-) -> DataFrame:
-    """Add ``pre_steps_result``, null for runs without a config.
+def step_results(configs: DataFrame, handlers: Mapping[str, StepHandler]) -> DataFrame:
+    """Each job's ``pre_steps_result``.
 
     It holds ``job_param`` and one field per handler, named for its step type. The field is null,
     and so left out of the JSON form, unless the config lists that step and it gave a result.
@@ -84,12 +83,17 @@ def apply_pre_steps(
     """
     steps = explode_steps(configs)
     results = configs.select(*JOB, "job_param")
-    fields = []
-    for number, (step_type, handler) in enumerate(handlers.items()):
-        answer = handler(steps.where(F.col("step_type") == step_type))
-        results = lookup_exact(
-            results, answer.withColumnRenamed("result", f"_result_{number}"), JOB
-        )
-        fields.append(F.col(f"_result_{number}").alias(step_type))
-    per_job = results.select(*JOB, F.struct("job_param", *fields).alias("pre_steps_result"))
-    return lookup_exact(runs, per_job, JOB)
+    for step_type, handler in handlers.items():
+        answers = handler(steps.where(F.col("step_type") == step_type))
+        results = results.join(answers.withColumnRenamed("result", step_type), JOB, "left")
+    return results.select(*JOB, F.struct("job_param", *handlers).alias("pre_steps_result"))
+
+
+def apply_pre_steps(
+    runs: DataFrame, configs: DataFrame, handlers: Mapping[str, StepHandler]
+) -> DataFrame:
+    """Add the :func:`step_results` of each run's job; null for runs without a config.
+
+    They are stored first, so that Spark knows their size and need not shuffle the runs.
+    """
+    return lookup_exact(runs, materialize(step_results(configs, handlers)), JOB)

@@ -180,12 +180,6 @@ def _joined_verdict(equal: Column) -> Column:
     return _verdict(F.isnotnull("_has_a"), F.isnotnull("_has_b"), equal)
 
 
-def _unfolded_in_order(compared: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """All ``_copies``, sorted. Ties are broken, so that even one key's rows span many tasks."""
-    unfolded = repeat_rows(compared, "_copies")
-    return unfolded.orderBy(*order_by, fast_hash(unfolded)).drop(COPY_NO)
-
-
 def hash_compare(
     a: DataFrame,
     b: DataFrame,
@@ -195,7 +189,7 @@ def hash_compare(
     duplicates: str = "join",
     encoding: str = "sentinel",
 ) -> DataFrame:
-    """Compare rows by hash: the keys, ``hash_a``, ``hash_b`` and ``status``, sorted by status.
+    """Compare rows by hash: the keys, ``hash_a``, ``hash_b`` and ``status``.
 
     With ``duplicates="join"`` a repeated key gives a row for each of its A rows with each of its
     B rows, as SQL does. ``"pair"`` uses every row once, which keeps the result no larger than the
@@ -206,7 +200,7 @@ def hash_compare(
     )
     status = _joined_verdict(F.col("hash_a") == F.col("hash_b")).alias("status")
     compared = joined.select(*keys, "hash_a", "hash_b", status, "_copies")
-    return _unfolded_in_order(compared, ["status", *keys])
+    return repeat_rows(compared, "_copies").drop(COPY_NO)
 
 
 def column_compare(
@@ -229,7 +223,9 @@ def column_compare(
         status = _joined_verdict(_same_value(name, a.schema[name].dataType))
         shown += [f"{name}_a", f"{name}_b", status.alias(f"{name}_status")]
     joined = _join_sides(a, b, keys, null_safe_keys, duplicates)
-    return _unfolded_in_order(joined.select(*shown, "_copies"), keys)
+    compared = repeat_rows(joined.select(*shown, "_copies"), "_copies")
+    # Breaking ties lets the sort spread even one key's rows over many tasks.
+    return compared.orderBy(*keys, fast_hash(compared)).drop(COPY_NO)
 
 
 def column_diffs(

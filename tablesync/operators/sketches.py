@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import utc_date
 from tablesync.functions.values import fast_hash
 from tablesync.operators.reconcile import stack_sides, total
 
-# Rows are spread over 2**6 theta sketches of 2**12 entries, so no single task merges them all.
+# Sketches are merged in 2**6 shards, so that no single task receives those of all the others.
 _SHARD_BITS = 6
+# Each shard's theta sketch keeps 2**12 entries.
 _THETA_BITS = 12
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -21,6 +23,10 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
+def _task_shard() -> Column:
+    return F.spark_partition_id().bitwiseAND(2**_SHARD_BITS - 1).alias("_shard")
+
+
 def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
     """About how many distinct rows are only in A, only in B and in both.
 
@@ -47,15 +53,15 @@ def distinct_estimates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """About how many distinct values each column has, and the key, listed as ``(key)``."""
     hashes = {name: F.when(F.isnotnull(name), fast_hash(df, [name])) for name in df.columns}
     hashes["(key)"] = fast_hash(df, keys)
-    lines = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_BITS)).alias("distinct_estimate"),
-        )
-        for name, hashed in hashes.items()
-    ]
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    sketches = F.array(*[F.hll_sketch_agg(hashed, _HLL_BITS) for hashed in hashes.values()])
+    shards = df.groupBy(_task_shard()).agg(sketches.alias("sketches"), F.count("*").alias("rows"))
+
+    def line(position: int, name: str) -> Column:
+        merged = F.hll_union_agg(F.col("sketches")[position])
+        return F.struct(F.lit(name), total("rows"), F.hll_sketch_estimate(merged))
+
+    lines = shards.agg(F.array(*starmap(line, enumerate(hashes))).alias("lines"))
+    return lines.select(F.inline("lines").alias("column_name", "total_rows", "distinct_estimate"))
 
 
 def duration_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
@@ -76,7 +82,12 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.002) -> DataFra
     error below a quarter of ``share``, and the cut lies midway between the two.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(listed), F.lit(tracked))
-    sketched = df.where(F.isnotnull(column)).agg(top.alias("top"), F.count("*").alias("total"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    shards = df.where(F.isnotnull(column)).groupBy(_task_shard())
+    shards = shards.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
+    # Grouping by a constant gives no row for no input, where there is no sketch to combine.
+    sketched = shards.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("rows").alias("total"))
     values = sketched.select(F.inline("top").alias(column, "estimate"), "total")
     return values.where(F.col("estimate") >= 0.75 * share * F.col("total"))

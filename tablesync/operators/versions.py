@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
+from tablesync.sources.folders import materialize
 
 
 def _one_row_per_key(
@@ -58,5 +59,6 @@ def merge_newer(
     winners = latest_version(updates, keys, [changed_at, *tie_break])
     offered = winners.select(*keys, F.struct(changed_at).alias("_offered"))
     met = join_null_safe(current.select(*keys, changed_at), offered, keys, "inner")
-    accepted = without_keys(winners, met.where(F.struct(changed_at) > F.col("_offered")), keys)
+    outdone = met.where(F.struct(changed_at) > F.col("_offered"))
+    accepted = materialize(without_keys(winners, outdone, keys))
     return without_keys(current, accepted, keys).unionByName(accepted, allowMissingColumns=True)

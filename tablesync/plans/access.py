@@ -22,7 +22,11 @@ def _requests_with_claims(spark: SparkSession, data_dir: str, *claims: str) -> D
 
 
 def token_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the claims of logged tokens and combine their scopes and roles into authorities."""
+    """Show who made each request and what their token entitled them to.
+
+    One row per request. ``authorities`` lists the token's scopes and roles under the prefixes
+    SCOPE_ and ROLE_. The token is only decoded, so an expired or revoked one reads like any other.
+    """
     requests = access.token_authorities(read_table(spark, data_dir, "access_log"))
     return requests.select(
         "request_id", "readable", "subject", "issuer", "jti", "expires", "authorities"
@@ -32,7 +36,12 @@ def token_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_revoked_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Flag requests made with a token that a logout had revoked and that had not yet expired."""
+    """Look for stolen or leaked tokens: those still in use after their owner logged out.
+
+    A logout revokes its token id from that moment until the token expires; the list is written to
+    ``revocations``. Every other request with a token id gets a row that says whether it was
+    covered.
+    """
     out = output_folder(spark, "flag_revoked_requests", output)
     requests = _requests_with_claims(spark, data_dir)
     revocations = SnapshotTable(out / "revocations").replace(access.revocation_list(requests))
@@ -51,7 +60,11 @@ def audit_access(
     rules: Sequence[access.PathRule] = access.PATH_RULES,
     issuer: str = access.ISSUER,
 ) -> DataFrame:
-    """Label every logged request allowed, unauthenticated or forbidden under the given rules."""
+    """Work out what the access policy should have answered to every logged request.
+
+    A token must be readable, from ``issuer``, unexpired and not revoked. The first of ``rules``
+    that matches the path then says who may use it. The answers are written to ``decisions``.
+    """
     out = output_folder(spark, "audit_access", output)
     requests = _requests_with_claims(spark, data_dir, "readable", "issuer", "roles")
     audited = access.audit_access(requests, access.revocation_list(requests), rules, issuer)

@@ -35,7 +35,12 @@ def throttle_alerts(
     key: Column | str = "throttle_key",
     ttl: timedelta = alerts.THROTTLE_TIME,
 ) -> DataFrame:
-    """Decide which alerts are mailed when each key may be sent only once per ten minutes."""
+    """Keep a burst of alerts from becoming a burst of mail.
+
+    After a successful send, the alerts of the same ``key`` are held back for ``ttl`` and name that
+    send in ``blocked_by``. Every distinct alert goes to ``decisions``, and those to be mailed to
+    ``outbox``.
+    """
     decided = alerts.throttle_alerts(_distinct_alerts(spark, data_dir), key, ttl)
     return _record(decided, output_folder(spark, "throttle_alerts", output))
 
@@ -47,13 +52,21 @@ def suppress_in_flight_alerts(
     key: Column | str = "throttle_key",
     ttl: timedelta = alerts.THROTTLE_TIME,
 ) -> DataFrame:
-    """Throttle alerts, and also drop those that arrive while a send for their key is under way."""
+    """Hold back repeated alerts, allowing for the time that a send takes.
+
+    As :func:`throttle_alerts`, except that a key is also busy while its mail is on its way, and
+    ``ttl`` only begins when the send has ended.
+    """
     decided = alerts.suppress_in_flight(_distinct_alerts(spark, data_dir), key, ttl)
     return _record(decided, output_folder(spark, "suppress_in_flight_alerts", output))
 
 
 def notify_failed_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn failures in the ledger into at most one notice per job and hour."""
+    """Tell a job's owners about its failures, but no more often than hourly.
+
+    One row per notice, with the failure that caused it and how many more it covered. ``notices`` is
+    recomputed on each run, while ``outbox`` receives every notice just once.
+    """
     out = output_folder(spark, "notify_failed_runs", output)
     notices = alerts.failure_notices(read_table(spark, data_dir, "job_runs"))
     stored = SnapshotTable(out / "notices").replace(notices)
@@ -64,7 +77,11 @@ def notify_failed_runs(spark: SparkSession, data_dir: str, output: str | None =
 def track_markers(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Pair each execution's start marker with its end marker, and time out the rest."""
+    """Find out from its markers how each asynchronous piece of work ended.
+
+    ``status`` gets a row per execution: COMPLETED or FAILED if an end came within 15 minutes of the
+    first start, TIMED_OUT if none did, STARTED while there is still time, or NO_START.
+    """
     out = output_folder(spark, "track_markers", output)
     events = markers.only_markers(read_table(spark, data_dir, "status_events"))
     return SnapshotTable(out / "status").replace(markers.track_status(events, now))

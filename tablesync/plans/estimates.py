@@ -10,12 +10,20 @@ from tablesync.sources.dataset import IDENTIFIER_KEYS, read_identifier_sides, re
 
 
 def approx_drift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far the copy has drifted, to decide whether a full reconciliation is due."""
+    """Size up the drift in a single scan, before paying for an exact reconciliation.
+
+    Three rows estimate the distinct rows that are only in the source, only in the copy, and in
+    both.
+    """
     return sketches.drift_estimate(*read_identifier_sides(spark, data_dir))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct values per column and key, to choose keys and columns to split reads by."""
+    """Show which columns are selective enough to serve as keys or to split reads by.
+
+    For the identifier table and its copy: the exact row count, and the estimated number of distinct
+    values of each column and of the whole key.
+    """
 
     def estimates(table: str) -> DataFrame:
         found = sketches.distinct_estimates(read_table(spark, data_dir, table), IDENTIFIER_KEYS)
@@ -25,12 +33,18 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail invocation times per function and day."""
+    """Follow each function's typical and worst latencies from day to day.
+
+    Counts and maxima are exact; the 50th, 95th and 99th percentiles come from a sketch.
+    """
     reports = logs.invocation_reports(read_table(spark, data_dir, "log_events"))
     return sketches.duration_percentiles(reports)
 
 
 def approx_noisy_alert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the throttle keys that cause the most alert traffic."""
+    """Name the alerts most worth fixing: the keys behind 0.2% or more of the traffic.
+
+    Redelivered alerts count, since they load the system too. The counts per key are estimates.
+    """
     noisy = sketches.frequent_values(read_table(spark, data_dir, "alert_events"), "throttle_key")
     return noisy.toDF("throttle_key", "estimated_alerts", "total_alerts")

@@ -21,9 +21,11 @@ from tablesync.sources.tables import AppendTable, SnapshotTable
 def schedule_next_jobs(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Append a waiting run for each follow-up job of every successful run, exactly once.
+    """Keep chains of jobs moving: each success queues the jobs in its ``next_jobs``.
 
-    Children that have no config are reported in ``children``, under ``outcome=no_config``.
+    One row per successful run and child job. New children are appended to ``ledger`` as WAITING and
+    name their parent, which is how a second pass knows them. Children that have no config are
+    reported in ``children``, under ``outcome=no_config``.
     """
     out = output_folder(spark, "schedule_next_jobs", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
@@ -47,9 +49,10 @@ def schedule_next_jobs(
 def gate_waiting_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Decide which waiting runs may start: disabled jobs stay off, exclusive ones never overlap.
+    """Admit waiting runs, honouring their job's ``enabled`` and concurrency switches.
 
-    Start requests are written before the ledger says RUNNING, so a stop in between loses none.
+    Each waiting run gets a decision: start, queued, already_running, disabled or no_config.
+    ``start_requests`` is written before ``ledger`` says RUNNING, so a stop in between loses none.
     """
     out = output_folder(spark, "gate_waiting_runs", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
@@ -67,7 +70,12 @@ def gate_waiting_runs(
 
 
 def restart_failed_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prepare a restart for every failed run from the exact ledger version before its failure."""
+    """Get failed runs going again from their last healthy state.
+
+    The restart point is a run's newest WAITING or RUNNING version. Runs that have one, and a
+    config, get a row in ``requests`` that pins it; ``resolved`` holds that version with the config.
+    The ledger is only read.
+    """
     out = output_folder(spark, "restart_failed_runs", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     points = follow_ups.restart_points(job_runs, configs)
@@ -86,7 +94,11 @@ def restart_failed_runs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def validate_job_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find configs that would fail at routing, launch or follow-up, and count the runs affected."""
+    """Catch broken configs before their runs do.
+
+    One row per job and problem: an unknown runner, no payload store, unreadable parameters or
+    steps, or a follow-up job that does not exist. ``runs`` shows how much is at stake.
+    """
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     runs = job_runs.groupBy(*JOB).agg(F.count_distinct("run_id").alias("runs"))
     return lookup_exact(follow_ups.config_problems(configs), runs, JOB).fillna({"runs": 0})

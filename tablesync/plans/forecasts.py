@@ -44,7 +44,12 @@ def _report(quality: DataFrame, model_path: str, out: Folder) -> None:
 def predict_run_failure(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Learn how likely a new run is to fail, so that risky ones get attention first."""
+    """Rank new runs by their risk of failing.
+
+    The model learns from runs that were FAILED or COMPLETED before ``cutoff``, and scores those
+    that began after it from their first version alone. ``label`` is what really happened, for
+    checking.
+    """
     out = output_folder(spark, "predict_run_failure", output)
     examples = _examples(spark, data_dir, cutoff)
     model_path = _save(forecasts.fit_failure_model(examples), out)
@@ -66,7 +71,11 @@ def predict_run_failure(
 def predict_run_duration(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Learn how long runs take, to set timeouts and expected finish times per run."""
+    """Say when new runs should be done, as a basis for their timeouts.
+
+    The model learns from runs that completed before ``cutoff``, and scores those that began after
+    it from their first version alone. ``actual_seconds`` is what really happened, for checking.
+    """
     out = output_folder(spark, "predict_run_duration", output)
     examples = _examples(spark, data_dir, cutoff)
     model_path = _save(forecasts.fit_duration_model(examples), out)

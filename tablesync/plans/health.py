@@ -11,51 +11,89 @@ from tablesync.sources.dataset import AS_OF, read_table, read_tables
 
 
 def job_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report runs, failures and run times for every job and day."""
+    """The daily scoreboard: how many runs of each job succeeded or failed, and how fast.
+
+    A run counts on the UTC day of its newest version. Run times are those of successes with valid
+    times.
+    """
     return health.daily_health(read_table(spark, data_dir, "job_runs"))
 
 
 def stalled_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Find running runs whose heartbeat has stopped or that have passed the one-day limit."""
+    """List the runs that claim to be RUNNING but probably are not.
+
+    A run is ``stalled`` after five minutes without a sign of life, and ``overdue`` a day after its
+    start.
+    """
     return health.stalled_runs(read_table(spark, data_dir, "job_runs"), now)
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Find runs that started while another of their job was active, though the job forbids it."""
+    """Audit the rule that a job without concurrency has one run at a time.
+
+    One row per run that broke it, with the number of its job's runs that were already active. A run
+    that is still RUNNING counts as active until ``now``.
+    """
     return health.overlapping_runs(*read_tables(spark, data_dir, "job_runs", "job_configs"), now)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count moves between run states, showing queue waits, restarts and illegal moves."""
+    """Show how runs really move through their statuses, per job type.
+
+    Heartbeats extend a stay in a status. Each kind of move is counted with the total and longest
+    stay before it, so WAITING to RUNNING measures the queue, and COMPLETED to FAILED should not
+    occur.
+    """
     return health.status_transitions(read_table(spark, data_dir, "job_runs"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches in which a job failed repeatedly, and when it recovered."""
+    """Separate outages from one-off failures.
+
+    One row per stretch of two or more consecutive failed runs of a job, with the time of the
+    success that ended it, or null if it goes on.
+    """
     return health.failure_streaks(read_table(spark, data_dir, "job_runs"))
 
 
 def ledger_runner_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the ledger against what runners reported, finding lost or wrong final statuses."""
+    """List the runs whose final status never reached the ledger, or arrived wrong.
+
+    A run's newest status is held against the first final poll of its latest launch.
+    """
     tables = read_tables(spark, data_dir, "job_runs", "executions", "status_events")
     return health.runner_disagreements(*tables)
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every run back through its chain of follow-ups to the run that set it off."""
+    """Answer "why did this run happen?" with its root run and its depth below that.
+
+    ``lineage`` is complete, parent_gone if the chain leaves the ledger, or cycle if it never ends.
+    """
     return dependencies.run_lineage(read_table(spark, data_dir, "job_runs"))
 
 
 def job_dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything that each job sets off, directly or through other jobs."""
+    """Show the reach of a change: all jobs downstream of each job, and how far.
+
+    A job on a cycle appears as its own downstream job.
+    """
     return dependencies.downstream_jobs(read_table(spark, data_dir, "job_configs"))
 
 
 def job_execution_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all jobs into waves for a full reload, and expose cycles that would never end."""
+    """Plan a reload of everything, in waves whose jobs may run side by side.
+
+    A job's wave is later than those of all jobs that lead to it. Jobs on a cycle, or downstream of
+    one, have no wave and are marked.
+    """
     return dependencies.execution_waves(read_table(spark, data_dir, "job_configs"))
 
 
 def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the jobs held up by currently failing jobs, and the nearest cause of each."""
+    """Show which jobs are starved of input because something upstream is failing.
+
+    A job is failing if its last finished run failed. Each job downstream of others that are gets
+    their number and the closest one, which is where to look first.
+    """
     return dependencies.failure_impact(*read_tables(spark, data_dir, "job_runs", "job_configs"))

@@ -83,9 +83,11 @@ def merge_feeds(files: DataFrame, table: SnapshotTable, quarantine: AppendTable)
 
 
 def ingest_xml_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the XML files that job configs describe into typed tables, and quarantine the rest.
+    """Turn raw feed responses into typed rows, accounting for every file and record.
 
-    Bodies are first landed in ``landing``, many to a file, as the raw record of this delivery.
+    Bodies are first landed in ``landing``, many to a file, as the raw record of this delivery. The
+    result has a row per record, loaded or bad_record, and a row numbered 0 for each file that is
+    bad_file or not_configured. See :func:`ingest_source` for what is written.
     """
     out = output_folder(spark, "ingest_xml_feeds", output)
     files, configs = read_tables(spark, data_dir, "feed_files", "job_configs")
@@ -96,7 +98,11 @@ def ingest_xml_feeds(spark: SparkSession, data_dir: str, output: str | None = No
 def merge_feeds_into_silver(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge sourced feed records into ``silver``, the curated identifier table."""
+    """Bring ``silver``, the curated identifier table, up to date with the feeds.
+
+    It starts as ``alt_ids``. A key's newest record takes the place of its rows unless one of them
+    is newer still, and ``file_id`` tells where a row came from. Bad input goes to ``quarantine``.
+    """
     out = output_folder(spark, "merge_feeds_into_silver", output)
     files, identifiers = read_tables(spark, data_dir, "feed_files", "alt_ids")
     silver = SnapshotTable(out / "silver").starting_with(identifiers)
@@ -104,8 +110,12 @@ def merge_feeds_into_silver(
 
 
 def changed_since_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep, for all feeds at once, the records changed since each feed's last successful start."""
+    """Drop the feed records that an earlier successful run has already covered.
+
+    Each record is held against the mark of the job that fetched it. A job without a mark keeps all.
+    """
     files, job_runs = read_tables(spark, data_dir, "feed_files", "job_runs")
     records = loaded(identifier_records(files), *JOB)
-    changed = ledger.changed_since(records, ledger.last_success_mark(job_runs), "changed_at")
+    marks = materialize(ledger.last_success_mark(job_runs))
+    changed = ledger.changed_since(records, marks, "changed_at")
     return changed.select(*RECORD, "item_id", "alt_id", "changed_at", "mark")

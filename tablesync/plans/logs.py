@@ -18,7 +18,11 @@ def _read_logs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def parse_runtime_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse raw lines into a typed ``parsed_log``. Lines of no known form keep their raw text."""
+    """Make the raw logs queryable, as the typed table ``parsed_log``.
+
+    One row per distinct record. Lines of no known form have the type OTHER, and the table keeps
+    their raw text in ``unparsed_text``.
+    """
     out = output_folder(spark, "parse_runtime_logs", output)
     parsed = logs.parse_runtime_logs(_read_logs(spark, data_dir).distinct())
     unparsed = F.when(F.col("line_type") == "OTHER", F.col("message"))
@@ -27,7 +31,11 @@ def parse_runtime_logs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def parse_tagged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split tagged lines into component, step and name-value fields."""
+    """Make the ``name=value`` details of ``[component] [step]`` lines queryable.
+
+    One row per message and field. Values are not escaped, so one runs on until the next ``,
+    name=``.
+    """
     fields = logs.parse_tagged_logs(_read_logs(spark, data_dir))
     return fields.select("event_id", "field_name", "component", "step", "field_value")
 
@@ -39,7 +47,11 @@ def search_error_logs(
     since: datetime | None = None,
     limit: int = 100,
 ) -> DataFrame:
-    """Show the newest messages that match a pattern, across all streams."""
+    """Search all logs for a regular expression, by default for errors.
+
+    Returns the ``limit`` newest distinct matches, none older than ``since``, numbered from the
+    newest.
+    """
     records = _read_logs(spark, data_dir, "log_group", "log_stream")
     return logs.search_logs(records, pattern, since, limit)
 
@@ -47,33 +59,54 @@ def search_error_logs(
 def slow_invocations(
     spark: SparkSession, data_dir: str, threshold_ms: float = logs.SLOW_MS
 ) -> DataFrame:
-    """List every invocation that took over a second, slowest first."""
+    """Point at latency problems: all invocations that took more than ``threshold_ms``.
+
+    The duration is the one on the REPORT line, not the billed one. The worst come first.
+    """
     return logs.slow_invocations(_read_logs(spark, data_dir, "log_group"), threshold_ms)
 
 
 def recent_logs(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """Show the newest log records."""
+    """See what is happening: the last ``limit`` distinct records of all logs.
+
+    They are ordered by when they were logged, not by when they arrived.
+    """
     return logs.recent_logs(_read_logs(spark, data_dir), limit)
 
 
 def recent_log_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List log streams by the time of their last event."""
+    """See which containers are alive, the most recently heard first.
+
+    One row per log stream, with its first and last event and its number of distinct events.
+    """
     return logs.recent_streams(_read_logs(spark, data_dir, "log_group", "log_stream"))
 
 
 def invocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each invocation's lines, exposing errors, retries and invocations that never ended."""
+    """Tell the story of each function call in one row.
+
+    More than one start means that it was retried, and ``complete`` is false unless every start has
+    an end. Error lines and reported durations are added up.
+    """
     return logs.invocation_summary(_read_logs(spark, data_dir, "log_group"))
 
 
 def trace_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each failed run the log lines that mention it and its latest logged error."""
+    """Give whoever looks into a failed run its last logged error to start from.
+
+    A log line belongs to the run in its first ``run_id=``. Runs that no line mentions are listed
+    too.
+    """
     job_runs, records = read_tables(spark, data_dir, "job_runs", "log_events")
     runs = ledger.current_runs(job_runs, "job_id", "status").drop("last_updated_time")
     return logs.trace_runs(runs.where(F.col("status").isin(ledger.FAILURES)), records)
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Group messages into recurring patterns, with new and rare kinds of failure first."""
+    """Boil the logs down to a list of message patterns that a person can read.
+
+    One row per pattern, with its count, its first and last sighting and an example. Failures come
+    first, and among them those that are new within a week of ``now``, then the rare ones.
+    """
     found = templates.mine_templates(_read_logs(spark, data_dir), now)
     return found.orderBy(F.desc("is_failure"), F.desc("is_new"), "events", "template_id")

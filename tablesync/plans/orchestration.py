@@ -35,18 +35,25 @@ class RunTables:
     status_events: DataFrame
 
 
-def request_documents(requests: DataFrame, tables: RunTables, polls: DataFrame) -> DataFrame:
-    """One row per request with all that its stages added, its ``outcome`` and ``children``."""
-    configs = tables.job_configs
+def job_facts(tables: RunTables) -> DataFrame:
+    """What all requests of a job share: its ``pre_steps_result`` and its number of ``children``."""
     handlers = pre_steps.standard_handlers(tables.job_runs, tables.side_configs)
-    links = follow_ups.next_job_links(configs).where("configured")
+    links = follow_ups.next_job_links(tables.job_configs).where("configured")
+    children = links.groupBy(*JOB).agg(F.count("*").alias("children"))
+    return pre_steps.step_results(tables.job_configs, handlers).join(children, JOB, "left")
+
+
+def request_documents(
+    requests: DataFrame, tables: RunTables, facts: DataFrame, polls: DataFrame
+) -> DataFrame:
+    """One row per request with all that its stages add, and its ``outcome``."""
+    # Polls are joined first, while the rows are still narrow.
+    polled = outcomes.classify_outcomes(requests, polls)
+    resolved = ledger.resolve_runs(polled, tables.job_runs, tables.job_configs)
     documents = (
-        ledger.resolve_runs(requests, tables.job_runs, configs)
-        .transform(pre_steps.apply_pre_steps, configs, handlers)
+        lookup_exact(resolved, facts, JOB)
         .transform(outcomes.route_runs)
         .transform(outcomes.classify_launches)
-        .transform(outcomes.classify_outcomes, polls)
-        .transform(lookup_exact, links.groupBy(*JOB).agg(F.count("*").alias("children")), JOB)
     )
     early_ends = [
         (F.isnotnull("resolve_error"), CONFIG_ERROR),
@@ -93,12 +100,14 @@ def process_requests(
     ``documents`` is written first. ``payload_store``, ``ledger``, ``audit_log`` and ``rejected``
     are derived from it and add only what they lack, so a second call completes a stopped one.
     """
-    polls, stored_ledger = concurrently(
+    facts, polls, stored_ledger = concurrently(
         out.spark,
+        lambda: materialize(job_facts(tables)),
         lambda: materialize(outcomes.heeded_polls(tables.status_events)),
         lambda: stores.ledger_copy(out, tables.job_runs),
     )
-    documents = SnapshotTable(out / "documents").replace(request_documents(requests, tables, polls))
+    documents = request_documents(requests, tables, facts, polls)
+    documents = SnapshotTable(out / "documents").replace(documents)
 
     parents = documents.where(F.col("outcome") == SUCCESS).select("run_id", *JOB).distinct()
     history = stored_ledger.read(tables.job_runs.schema)
@@ -124,7 +133,12 @@ def process_requests(
 def orchestrate_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Take every request through config, pre-steps, routing, launch, polling and follow-ups."""
+    """Settle all run requests in one go, and say how each ended.
+
+    ``outcome`` is CONFIG_ERROR, ROUTE_ERROR, TRIGGER_FAILED or NOT_LAUNCHED for those that never
+    ran, and otherwise what the polls say: SUCCESS, FAILED, RUNNING or POLL_LIMIT. ``children``
+    counts the jobs that follow a success. See :func:`process_requests` for what is written.
+    """
     out = output_folder(spark, "orchestrate_runs", output)
     names = ("job_runs", "job_configs", "side_configs", "status_events")
     tables = RunTables(*read_tables(spark, data_dir, *names))

@@ -36,7 +36,11 @@ def offload_payloads(
     now: datetime = AS_OF,
     store_name: str = "payload_store",
 ) -> DataFrame:
-    """Put the parameters of waiting runs into the store, so that ``launches`` carry only a key."""
+    """Keep large parameters out of launch calls, which have little room for them.
+
+    The store starts from the logged writes. Each waiting run's ``job_param`` is put there for a
+    week, and only then is ``launches`` written, with the key alone. Returns the store.
+    """
     out = output_folder(spark, "offload_payloads", output)
     store = stores.payload_store(out, store_name)
     job_runs, configs, puts = read_tables(
@@ -53,9 +57,10 @@ def offload_payloads(
 def upsert_payloads(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Apply the log of writes to the store in successive batches; a write replaces the whole item.
+    """Rebuild the payload store from its log of writes, batch by batch.
 
-    The greatest ``put_id`` wins, so batches may be cut anywhere and replayed at will.
+    A write replaces the whole item, and the greatest ``put_id`` wins, so batches may be cut
+    anywhere and replayed at will.
     """
     out = output_folder(spark, "upsert_payloads", output)
     puts = read_table(spark, data_dir, "payload_puts")
@@ -68,7 +73,10 @@ def upsert_payloads(
 
 
 def redeem_payloads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Fetch the payload of every started task, flagging missing, expired and unreadable ones."""
+    """Check that every started task can get at its parameters.
+
+    Only a key's last write counts. ``outcome`` is ok, missing, expired or unreadable.
+    """
     executions, puts = read_tables(spark, data_dir, "executions", "payload_puts")
     tasks = executions.where(F.size("launch.tasks") > 0).select("execution_id", "run_id")
     fields = {"source_name": Field("source.name", "string")}
@@ -76,13 +84,21 @@ def redeem_payloads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 
 
 def payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure payloads against the 8 KB inline limit and the 400 KB item limit."""
+    """Warn of payloads that are outgrowing the store.
+
+    Each write is sized in UTF-8 bytes: small enough to go inline (8 KB), stored, near_limit, or
+    over_limit (400 KB).
+    """
     sized = payloads.payload_sizes(read_table(spark, data_dir, "payload_puts"))
     return sized.select("put_id", "run_id", "payload_bytes", "size_class")
 
 
 def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn nested JSON payloads into typed columns, with defaults for absent members only."""
+    """Show the settings that a loader would read from each payload.
+
+    The defaults of ``LOADER_FIELDS`` fill in what is absent. A null or mistyped value shows as
+    null, so that it is not mistaken for the default.
+    """
     puts = read_table(spark, data_dir, "payload_puts")
     typed = payloads.extract_fields(puts, "payload", LOADER_FIELDS)
     return typed.select(
@@ -91,13 +107,21 @@ def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the dump of side tables into typed values, reporting what cannot be read."""
+    """Make the dump of side tables readable: one row per item and attribute.
+
+    Text and numbers get typed columns. Other attributes are marked invalid and unparsable items
+    broken.
+    """
     dump = read_table(spark, data_dir, "side_configs").select("table_name", *JOB, "item")
     return typed_items.explode_attributes(dump, "item")
 
 
 def export_typed_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export payload rows as lines of tagged JSON, and import them again without loss."""
+    """Write the payload log to ``dump`` in the tagged form that a key-value store imports.
+
+    Returns the dump as read back, each line beside its typed columns, to show that nothing was
+    lost.
+    """
     out = output_folder(spark, "export_typed_items", output)
     puts = read_table(spark, data_dir, "payload_puts").select("put_id", "run_id", "payload", "ttl")
     lines = puts.select(typed_items.encode_item(puts.schema))

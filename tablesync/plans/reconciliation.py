@@ -57,9 +57,12 @@ def verify_copy(source: DataFrame, copy: DataFrame, name: str) -> tuple[int, int
 def run_hash_comparison(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str], out: Folder, **options
 ) -> DataFrame:
-    """Write ``by_hash``, ordered by status. ``options`` go to ``hash_compare``."""
+    """Write ``by_hash``, ordered by status. ``options`` go to ``hash_compare``.
+
+    With only four statuses, a subfolder for each gives that order without a global sort.
+    """
     compared = reconcile.hash_compare(a, b, keys, values, **options)
-    return SnapshotTable(out / "by_hash").replace(compared)
+    return SnapshotTable(out / "by_hash").replace(compared, partition_by=["status"])
 
 
 def run_column_comparison(
@@ -135,19 +138,29 @@ def run_repair(a: DataFrame, copy: SnapshotTable, keys: Sequence[str], out: Fold
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far has the copy drifted? Rows per status by row hash, with each status's priority."""
+    """Say in four rows how far the copy has drifted.
+
+    Rows are compared by hash and counted per status, with the priority of each. Nothing is written.
+    """
     hashed = reconcile.hashed_sides(*read_identifier_sides(spark, data_dir), KEYS, VALUES)
     return reconcile.recon_summary(reconcile.compare_keys(*hashed, KEYS))
 
 
 def reconcile_by_hash(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Label every row as matching, different, missing or rogue by comparing row hashes."""
+    """The quick check: tell for each row whether the copy has it, and has it right.
+
+    Only keys and hashes are compared, so the result says that a row differs but not where. Rows
+    that the copy lacks are MISSING IN B, and those that only it has are ROGUE IN B.
+    """
     out = output_folder(spark, "reconcile_by_hash", output)
     return run_hash_comparison(*read_identifier_sides(spark, data_dir), KEYS, VALUES, out)
 
 
 def reconcile_by_column(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Show both sides' values and a status for every column of every row."""
+    """The detailed check: lay each row beside its copy, with a verdict per column.
+
+    Null equals only null. The result is written to ``by_column`` in key order.
+    """
     out = output_folder(spark, "reconcile_by_column", output)
     return run_column_comparison(*read_identifier_sides(spark, data_dir), KEYS, VALUES, out)
 
@@ -155,7 +168,11 @@ def reconcile_by_column(spark: SparkSession, data_dir: str, output: str | None =
 def reconcile_one_to_one(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Label rows by unambiguous hash, using each row once even where its key repeats."""
+    """The quick check for tables whose keys repeat a lot.
+
+    Identical rows pair off first and each row is used once, so the result is never larger than the
+    input. The hash is the unambiguous one.
+    """
     out = output_folder(spark, "reconcile_one_to_one", output)
     a, b = read_identifier_sides(spark, data_dir)
     return run_hash_comparison(a, b, KEYS, VALUES, out, duplicates="pair", encoding="safe")
@@ -164,62 +181,100 @@ def reconcile_one_to_one(
 def reconcile_and_cross_check(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the hash and column comparisons independently and check that their counts agree."""
+    """Reconcile twice, by hash and by column, to be able to trust the figures.
+
+    Four rows give both counts per status. They disagree where the portable hash confuses values
+    that hold a pipe or its text for null. See :func:`run_cross_check` for what is written.
+    """
     out = output_folder(spark, "reconcile_and_cross_check", output)
     return run_cross_check(*read_identifier_sides(spark, data_dir), KEYS, VALUES, out)
 
 
 def reconcile_without_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the whole rows that one side holds more often than the other, ignoring keys."""
+    """Compare the tables as bags of rows, for when no key can be trusted.
+
+    Returns each row that the sides hold a different number of times, so nothing if they are equal.
+    """
     return reconcile.compare_without_keys(*read_identifier_sides(spark, data_dir))
 
 
 def reconcile_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that should be unique but repeat, and count how their rows pair off."""
+    """Examine the keys that occur more than once on either side.
+
+    For each, count the rows that pair off identically, those that pair off otherwise, and the
+    leftovers.
+    """
     compared = reconcile.compare_keys(*read_identifier_sides(spark, data_dir), KEYS)
     return reconcile.repeated_keys(compared, KEYS)
 
 
 def unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the whole rows whose key the other side lacks."""
+    """Fetch the rows to insert into the copy, and those to delete from it.
+
+    These are the whole rows, repeats included, whose key the other side does not have at all.
+    """
     return reconcile.unmatched_rows(*read_identifier_sides(spark, data_dir), KEYS)
 
 
 def fingerprint_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every source row a portable hash and an unambiguous one."""
+    """Hash the source rows, so that a remote copy can be checked without moving data.
+
+    ``row_hash`` can be reproduced in any SQL database; ``safe_hash`` cannot confuse different rows.
+    """
     portable = reconcile.fingerprint_rows(read_table(spark, data_dir, "alt_ids"), COLUMNS)
     both = reconcile.fingerprint_rows(portable, COLUMNS, "safe", "safe_hash")
     return both.select(*KEYS, "row_hash", "safe_hash")
 
 
 def column_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which column differs in which row, with both values."""
+    """Produce the worklist of wrong values in the copy.
+
+    One row per compared pair and column that differs, with both values as text.
+    """
     return reconcile.column_diffs(*read_identifier_sides(spark, data_dir), KEYS, VALUES)
 
 
 def column_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count matches and mismatches per column, to show which columns a load damages."""
+    """Find out which columns suffer in a load.
+
+    One row per value column, with its equal and unequal pairs and the nulls that only one side has.
+    """
     return drift.column_diff_counts(*read_identifier_sides(spark, data_dir), KEYS, VALUES)
 
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell typical migration damage, such as padding or shifted times, from real changes."""
+    """Find out how columns suffer in a load, which points at the setting to fix.
+
+    Differences are counted as lost nulls, padding, letter case, cut or shifted times, or real
+    changes.
+    """
     return drift.mismatch_causes(*read_identifier_sides(spark, data_dir), KEYS, VALUES)
 
 
 def drift_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the drift: keys per status for every venue and identifier type."""
+    """Find out whether the drift is everywhere or confined to some venues and schemes.
+
+    Keys are counted per status for each venue and identifier type, with the share that is not a
+    match.
+    """
     a, b = read_identifier_sides(spark, data_dir)
     return drift.drift_by(a, b, KEYS, ["venue_key", "alt_id_type"])
 
 
 def compare_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a migration by control totals: rows, nulls, distinct values and longest text."""
+    """Sign off a migration on totals alone, without matching any rows.
+
+    Per column, both sides must have as many rows, nulls and distinct values, and equally long
+    texts.
+    """
     return drift.compare_profiles(*read_identifier_sides(spark, data_dir))
 
 
 def repair_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring a working copy of the drifted table back in line, touching only keys that differ."""
+    """Mend a stored ``copy`` of the drifted table instead of reloading it.
+
+    Returns a row per key that was inserted, deleted or replaced. See :func:`run_repair`.
+    """
     out = output_folder(spark, "repair_copy", output)
     a, b = read_identifier_sides(spark, data_dir)
     return run_repair(a, SnapshotTable(out / "copy").starting_with(b), KEYS, out)

@@ -29,9 +29,10 @@ log = logging.getLogger(__name__)
 def resolve_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Resolve each request to its ledger version and job config, or to a named error.
+    """The first stage: find the ledger version and the config that each request means.
 
-    ``requests`` is written with the failed ones set aside in ``audit_status=FAILED``.
+    ``resolve_error`` names what was missing, if anything. ``requests`` is written with the failed
+    ones set aside in ``audit_status=FAILED``, and each request is noted in ``audit_log``.
     """
     out = output_folder(spark, "resolve_runs", output)
     resolved = ledger.resolve_runs(
@@ -60,7 +61,11 @@ def resolve_runs(
 def apply_pre_steps(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Give every run the enrichments its config asks for: the mark and rows from side tables."""
+    """Gather what each run needs before launch, as its config's steps prescribe.
+
+    ``runs`` gets every configured run with its ``pre_steps_result``. The result sums that up: the
+    last-success mark, and the side tables that were asked for and found.
+    """
     out = output_folder(spark, "apply_pre_steps", output)
     job_runs, configs, side = read_tables(
         spark, data_dir, "job_runs", "job_configs", "side_configs"
@@ -85,14 +90,21 @@ def apply_pre_steps(
 
 
 def explode_pre_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every item of each run's mixed-type step list as known, unknown or invalid."""
+    """Reveal the steps that are silently skipped because of a typo or a wrong type.
+
+    One row per run and item of its config's step list, labelled known, unknown or invalid.
+    """
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     steps = ledger.current_runs(job_runs, *JOB).join(pre_steps.explode_steps(configs), JOB)
     return steps.select("run_id", "step_no", "step_type", "label")
 
 
 def pull_side_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up each run's row in the side tables that its steps name. A missing table only warns."""
+    """Fetch each run's settings from the side tables that its config names.
+
+    One row per run and table: found, no_row or no_table. A table may not exist yet, so that only
+    warns.
+    """
     job_runs, configs, side = read_tables(
         spark, data_dir, "job_runs", "job_configs", "side_configs"
     )
@@ -112,7 +124,11 @@ def route_runs(
     rules: Sequence[tuple[str, str]] = outcomes.ROUTES,
     default: str = outcomes.ERROR_ROUTE,
 ) -> DataFrame:
-    """Write each run into the folder of the runner that its config names, or of the error route."""
+    """Sort the runs into one folder per runner.
+
+    The first of ``rules``, pairs of runner type and route, that matches a run's config applies. All
+    other runs, also those without a config, take the ``default`` route.
+    """
     out = output_folder(spark, "route_runs", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     runs = ledger.enrich_with_config(ledger.current_runs(job_runs), configs)
@@ -124,7 +140,11 @@ def route_runs(
 def launch_container_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
-    """Store each container run's payload, then record its launch response as a trigger result."""
+    """Book the recorded launches of container runs as TRIGGERED or TRIGGER_FAILED.
+
+    Parameters go to ``payload_store`` first, unless the store was what failed. ``launches`` then
+    gets the task or the error with the payload's key, and each launch is noted in ``audit_log``.
+    """
     out = output_folder(spark, "launch_container_runs", output)
     executions, job_runs, configs = read_tables(
         spark, data_dir, "executions", "job_runs", "job_configs"
@@ -162,9 +182,10 @@ def monitor_runs(
     now: datetime = AS_OF,
     max_polls: int = outcomes.MAX_POLLS,
 ) -> DataFrame:
-    """Decide each launched execution from its polls, and record heartbeats and final statuses.
+    """Follow each launched execution through its polls to an outcome.
 
-    Executions that reach the poll cap are set aside in ``poll_limit_errors``.
+    ``ledger`` gets a heartbeat for each poll that found it running, and then its final status.
+    Executions that are polled more than ``max_polls`` times are set aside in ``poll_limit_errors``.
     """
     out = output_folder(spark, "monitor_runs", output)
     executions, events, job_runs = read_tables(
@@ -191,5 +212,9 @@ def monitor_runs(
 
 
 def poll_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number every status poll, carry the last heartbeat forward, and flag stalls and overruns."""
+    """Lay out the timeline of every execution, poll by poll.
+
+    A poll is ``stalled`` if it came over five minutes after the one before, and ``overdue`` if over
+    a day after the execution started.
+    """
     return outcomes.poll_progress(*read_tables(spark, data_dir, "status_events", "executions"))

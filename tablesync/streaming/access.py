@@ -37,7 +37,11 @@ def revocation_rule() -> EventRule:
 def stream_revoked_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Detect requests made with a revoked token, even if they arrive before the logout does."""
+    """Report tokens that are used after their logout, while it is happening.
+
+    A request waits until a logout just before it would have arrived, and is then reported once.
+    Requests that are more than ten minutes late are counted and set aside.
+    """
     out = output_folder(spark, "stream_revoked_requests", output)
     uses = token_uses(replay(data_dir, "access_log", out))
     return EventTimeJob(revocation_rule(), out).run_to_end(uses)

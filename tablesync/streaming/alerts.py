@@ -34,7 +34,11 @@ def throttle_rule(
 def stream_throttle_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Throttle a stream of alerts per key, in event-time order and across restarts."""
+    """Throttle alerts as they arrive, with the decisions of the batch job.
+
+    An alert waits until all earlier ones can have arrived. One that is more than ten minutes late
+    is marked LATE and blocks nothing.
+    """
     out = output_folder(spark, "stream_throttle_alerts", output)
     return EventTimeJob(throttle_rule(), out).run_to_end(replay(data_dir, "alert_events", out))
 
@@ -42,7 +46,10 @@ def stream_throttle_alerts(
 def stream_in_flight_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Throttle a stream of alerts and drop those that arrive during a send for their key."""
+    """Throttle alerts as they arrive, allowing for the time that a send takes.
+
+    As :func:`stream_throttle_alerts`, with IN_FLIGHT for alerts that meet a send under way.
+    """
     out = output_folder(spark, "stream_in_flight_alerts", output)
     job = EventTimeJob(throttle_rule(in_flight=True), out)
     return job.run_to_end(replay(data_dir, "alert_events", out))

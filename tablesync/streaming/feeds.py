@@ -34,7 +34,11 @@ def follow_feeds(files: DataFrame, out: Folder) -> DataStreamWriter:
 
 
 def stream_merge_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick up feed files as they land and keep a table of each key's newest record."""
+    """Maintain ``identifiers`` from feed files as they land.
+
+    The table starts empty and holds each key's newest record, in whatever order files come. Bad
+    files and records go to ``quarantine``.
+    """
     out = output_folder(spark, "stream_merge_feeds", output)
     drain(follow_feeds(replay(data_dir, "feed_files", out), out))
     return identifier_table(out).read().drop("record_no")

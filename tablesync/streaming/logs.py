@@ -99,7 +99,10 @@ def stream_tail_logs(
     start: datetime = TAIL_START,
     look_back: timedelta = TAIL_LOOK_BACK,
 ) -> DataFrame:
-    """Follow new log records, filtered by text and age, into the folder ``matches``."""
+    """Tail the logs for a pattern, beginning ``look_back`` before ``start``.
+
+    Each matching record is appended to ``matches`` once, however late it arrives.
+    """
     out = output_folder(spark, "stream_tail_logs", output)
     matches = tail_logs(replay(data_dir, "log_events", out), pattern, start - look_back)
     drain(checkpointed(matches, out).format("parquet").option("path", (out / "matches").path))
@@ -107,7 +110,10 @@ def stream_tail_logs(
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count log lines and errors per function in five-minute intervals as the logs arrive."""
+    """Chart each function's share of error lines, five minutes at a time.
+
+    Lines that are more than ten minutes late are left out of the rates and counted separately.
+    """
     out = output_folder(spark, "stream_error_rates", output)
     drain(follow_error_rates(replay(data_dir, "log_events", out), out))
     rates = error_rates(out)

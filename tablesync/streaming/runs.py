@@ -69,7 +69,10 @@ def follow_requests(
 def stream_latest_run_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a current-state table of all runs up to date from the ledger's stream of versions."""
+    """Maintain ``current_state`` from ledger versions as they are appended.
+
+    Each run's newest version wins, in whatever order versions come.
+    """
     out = output_folder(spark, "stream_latest_run_state", output)
     drain(follow_ledger(replay(data_dir, "job_runs", out), out))
     return (
@@ -82,7 +85,11 @@ def stream_latest_run_state(
 def stream_dispatch_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Resolve run requests as they arrive and hand each to its runner's queue or a dead letter."""
+    """Put incoming run requests on their runners' queues.
+
+    Requests without a version, a config or a known runner go to ``dead_letters`` with the reason.
+    Every request is noted in ``audit_log``.
+    """
     out = output_folder(spark, "stream_dispatch_requests", output)
     job_runs, configs = read_tables(spark, data_dir, "job_runs", "job_configs")
     drain(follow_requests(replay(data_dir, "executions", out), job_runs, configs, out))

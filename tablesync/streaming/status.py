@@ -115,7 +115,11 @@ def follow_polls(
 def stream_track_markers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report each started piece of work as completed, failed or timed out, as markers arrive."""
+    """Tell how each piece of work ended, as its markers come in.
+
+    Every STARTED marker is reported once: with the first end in the next 15 minutes, or as
+    TIMED_OUT. Markers that are more than ten minutes late are set aside.
+    """
     out = output_folder(spark, "stream_track_markers", output)
     events = markers.only_markers(replay(data_dir, "status_events", out))
     return EventTimeJob(marker_rule(), out).run_to_end(events)
@@ -124,7 +128,10 @@ def stream_track_markers(
 def stream_poll_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each execution's outcome up to date as its status polls arrive."""
+    """Maintain ``outcomes``, what the polls so far say about each execution.
+
+    No poll is too late: one that belongs earlier in the sequence revises the outcome.
+    """
     out = output_folder(spark, "stream_poll_outcomes", output)
     drain(follow_polls(replay(data_dir, "status_events", out), out))
     return outcome_table(out).read()

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,14 +49,16 @@ def staff(spark):
 
 
 def test_hash_comparison_labels_rows_and_is_stored_in_status_order(staff, out):
-    result = jobs.run_hash_comparison(*staff, KEYS, VALUES, out).collect()
-    assert {row.emp_id: row.status for row in result} == STATUSES
-    assert [row.status for row in result] == sorted(STATUSES.values())
-    assert result[0].hash_a == "db8ce5d8d5d53085d1ebbdab9cda1418"
+    result = jobs.run_hash_comparison(*staff, KEYS, VALUES, out)
+    assert by_key(result, "emp_id", "status") == STATUSES
+    assert by_key(result, "emp_id", "hash_a")["E001"] == "db8ce5d8d5d53085d1ebbdab9cda1418"
+    in_file_order = pq.read_table(SnapshotTable(out / "by_hash").current().path)
+    assert in_file_order["status"].to_pylist() == sorted(STATUSES.values())
 
 
 def test_column_comparison_names_the_column(staff):
     compared = reconcile.column_compare(*staff, KEYS, VALUES)
+    assert [row.emp_id for row in compared.collect()] == sorted(STATUSES)
     statuses = by_key(compared, "emp_id", "dept_status", "salary_status", "location_status")
     assert statuses["E002"] == (MATCH, MISMATCH, MATCH)
     assert statuses["E004"] == (MATCH, MATCH, MISMATCH)
