@@ -99,7 +99,12 @@ def _parser() -> argparse.ArgumentParser:
             f"--{side}-db", type=Path, required=True, help="JSON file: url, properties"
         )
     migrate.add_argument("--mapping", choices=sorted(MAPPINGS), default="name")
-    migrate.add_argument("--split-by", help="whole-number source column to read in parallel by")
+    migrate.add_argument(
+        "--split-by",
+        nargs="+",
+        default=(),
+        help="whole-number source columns to read in parallel by",
+    )
     migrate.set_defaults(command=_migrate)
     return parser
 

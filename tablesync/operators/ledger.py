@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import parse_utc, parse_utc_seconds, utc_text, utc_wall_clock
 from tablesync.functions.values import first_match, if_blank, is_blank
-from tablesync.operators.joins import lookup_exact
+from tablesync.operators.joins import join_null_safe, lookup_exact
 from tablesync.operators.ordered import greatest_as_of, with_row_number
 from tablesync.operators.records import expiry_after
 from tablesync.operators.versions import key_history, latest_version
+from tablesync.sources.folders import materialize
 
 JOB = ["job_id", "job_type"]
 VERSION = ["run_id", "last_updated_time"]
@@ -68,9 +69,13 @@ def run_states(ledger: DataFrame) -> DataFrame:
     return current_runs(ledger).join(counts, "run_id")
 
 
+def _pinned_keys(requests: DataFrame) -> DataFrame:
+    return requests.where("last_updated_time != ''").select(*VERSION).distinct()
+
+
 def requested_history(requests: DataFrame, ledger: DataFrame, *columns: str) -> DataFrame:
     """The numbered versions of every run that a request pins to a version, marking those pinned."""
-    pinned = requests.where(~is_blank("last_updated_time")).select(*VERSION).distinct()
+    pinned = materialize(_pinned_keys(requests))
     history = versions(key_history(ledger, pinned, ["run_id"]), *columns)
     numbered = with_row_number(history, ["run_id"], ["last_updated_time"], "version_no")
     return lookup_exact(numbered, pinned, VERSION, found="requested")
@@ -87,8 +92,12 @@ def enrich_with_config(runs: DataFrame, configs: DataFrame, how: str = "left") -
 
 
 def pinned_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The versions that requests name by ``run_id`` and ``last_updated_time``, each once."""
-    return versions(key_history(ledger, requests.where("last_updated_time != ''"), VERSION))
+    """The versions that requests name by ``run_id`` and ``last_updated_time``, each once.
+
+    Few requests do. Storing their keys shows Spark how few, which can spare the ledger a shuffle.
+    """
+    wanted = materialize(_pinned_keys(requests))
+    return versions(join_null_safe(ledger, wanted, VERSION, "left_semi"))
 
 
 def find_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators import access
-from tablesync.sources.dataset import read_table
+from tablesync.sources.dataset import read_for_parsing
 from tablesync.sources.folders import materialize, output_folder
 from tablesync.sources.tables import SnapshotTable
 
 
 def _requests_with_claims(spark: SparkSession, data_dir: str, *claims: str) -> DataFrame:
     """The requests with their tokens decoded, stored because they are read several times."""
-    requests = access.token_authorities(read_table(spark, data_dir, "access_log"))
+    requests = access.token_authorities(read_for_parsing(spark, data_dir, "access_log"))
     return materialize(
         requests.select("request_id", "ts", "http_method", "url_path", "jti", "expires", *claims)
     )
@@ -27,7 +27,7 @@ def token_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per request. ``authorities`` lists the token's scopes and roles under the prefixes
     SCOPE_ and ROLE_. The token is only decoded, so an expired or revoked one reads like any other.
     """
-    requests = access.token_authorities(read_table(spark, data_dir, "access_log"))
+    requests = access.token_authorities(read_for_parsing(spark, data_dir, "access_log"))
     return requests.select(
         "request_id", "readable", "subject", "issuer", "jti", "expires", "authorities"
     )

@@ -15,7 +15,8 @@ from tablesync.sources.dataset import (
     IDENTIFIER_COLUMNS,
     IDENTIFIER_KEYS,
     IDENTIFIER_SCHEMA,
-    read_tables,
+    read_for_parsing,
+    read_table,
 )
 from tablesync.sources.folders import Folder, materialize, output_folder
 from tablesync.sources.tables import AppendTable, SnapshotTable
@@ -90,7 +91,8 @@ def ingest_xml_feeds(spark: SparkSession, data_dir: str, output: str | None = No
     bad_file or not_configured. See :func:`ingest_source` for what is written.
     """
     out = output_folder(spark, "ingest_xml_feeds", output)
-    files, configs = read_tables(spark, data_dir, "feed_files", "job_configs")
+    files = read_for_parsing(spark, data_dir, "feed_files")
+    configs = read_table(spark, data_dir, "job_configs")
     landed = SnapshotTable(out / "landing").replace(files)
     return ingest_source(landed, configs, out).select(*RECORD, "outcome", *IDENTIFIER_COLUMNS)
 
@@ -104,8 +106,8 @@ def merge_feeds_into_silver(
     is newer still, and ``file_id`` tells where a row came from. Bad input goes to ``quarantine``.
     """
     out = output_folder(spark, "merge_feeds_into_silver", output)
-    files, identifiers = read_tables(spark, data_dir, "feed_files", "alt_ids")
-    silver = SnapshotTable(out / "silver").starting_with(identifiers)
+    files = read_for_parsing(spark, data_dir, "feed_files")
+    silver = SnapshotTable(out / "silver").starting_with(read_table(spark, data_dir, "alt_ids"))
     return merge_feeds(files, silver, AppendTable(out / "quarantine"))
 
 
@@ -114,8 +116,8 @@ def changed_since_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each record is held against the mark of the job that fetched it. A job without a mark keeps all.
     """
-    files, job_runs = read_tables(spark, data_dir, "feed_files", "job_runs")
+    files = read_for_parsing(spark, data_dir, "feed_files")
     records = loaded(identifier_records(files), *JOB)
-    marks = materialize(ledger.last_success_mark(job_runs))
+    marks = materialize(ledger.last_success_mark(read_table(spark, data_dir, "job_runs")))
     changed = ledger.changed_since(records, marks, "changed_at")
     return changed.select(*RECORD, "item_id", "alt_id", "changed_at", "mark")

@@ -23,6 +23,7 @@ from tablesync.sources.tables import AppendTable, SnapshotTable
 CONFIG_ERROR = "CONFIG_ERROR"
 ROUTE_ERROR = "ROUTE_ERROR"
 NOT_LAUNCHED = "NOT_LAUNCHED"
+REJECTIONS = [CONFIG_ERROR, ROUTE_ERROR, outcomes.POLL_LIMIT]
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,13 @@ def request_documents(
 
 def stage_audit(documents: DataFrame, now: datetime) -> DataFrame:
     """An audit row for every stage that a request reached."""
-    outcome = F.col("outcome")
+    outcome, triggered = F.col("outcome"), F.col("trigger_status")
     routed = ~outcome.isin(CONFIG_ERROR, ROUTE_ERROR)
-    polled = routed & (F.col("trigger_status") == outcomes.TRIGGERED) & (F.col("polls") > 0)
+    polled = routed & (triggered == outcomes.TRIGGERED) & (F.col("polls") > 0)
     statuses = [
         (ledger.RESOLVE_STAGE, ledger.resolve_status()),
         (ledger.PRE_STEPS_STAGE, F.when(outcome != CONFIG_ERROR, SUCCESS)),
-        (
-            F.col("route"),
-            F.when(routed, F.col("trigger_status")).when(outcome == ROUTE_ERROR, FAILED),
-        ),
+        (F.col("route"), F.when(routed, triggered).when(outcome == ROUTE_ERROR, FAILED)),
         (ledger.POLL_STAGE, F.when(polled, outcome)),
         (ledger.FINISH_STAGE, F.when(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED), outcome)),
         (ledger.FOLLOW_UP_STAGE, F.when(outcome == SUCCESS, SUCCESS)),
@@ -115,16 +113,12 @@ def process_requests(
     changes = outcomes.ledger_changes(documents, polls, tables.job_runs.columns)
     changes = changes.unionByName(follow_ups.waiting_versions(children), allowMissingColumns=True)
     payloads = payload_items(documents.where(outcomes.needs_payload()), now)
-    rejected = documents.where(
-        F.col("outcome").isin(CONFIG_ERROR, ROUTE_ERROR, outcomes.POLL_LIMIT)
-    )
+    rejected = documents.where(F.col("outcome").isin(REJECTIONS))
     concurrently(
         out.spark,
         lambda: stores.payload_store(out).upsert(payloads),
         lambda: stores.append_versions(stored_ledger, changes, now),
-        lambda: stores.append_audit_log(
-            out, stage_audit(documents, now), ["execution_id", "stage", "status"]
-        ),
+        lambda: stores.append_audit_log(out, stage_audit(documents, now), stores.REQUEST_AUDIT_KEY),
         lambda: AppendTable(out / "rejected").append_new(rejected, ["execution_id"]),
     )
     return documents

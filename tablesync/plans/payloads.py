@@ -12,7 +12,7 @@ from tablesync.operators.ledger import JOB, WAITING
 from tablesync.operators.payloads import Field
 from tablesync.operators.versions import latest_version
 from tablesync.sources import stores, typed_items
-from tablesync.sources.dataset import AS_OF, read_table, read_tables
+from tablesync.sources.dataset import AS_OF, read_for_parsing, read_table, read_tables
 from tablesync.sources.folders import materialize, output_folder
 from tablesync.sources.tables import KeyedTable, SnapshotTable
 
@@ -99,7 +99,7 @@ def extract_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     The defaults of ``LOADER_FIELDS`` fill in what is absent. A null or mistyped value shows as
     null, so that it is not mistaken for the default.
     """
-    puts = read_table(spark, data_dir, "payload_puts")
+    puts = read_for_parsing(spark, data_dir, "payload_puts")
     typed = payloads.extract_fields(puts, "payload", LOADER_FIELDS)
     return typed.select(
         "put_id", "readable", *LOADER_FIELDS, F.col("member_names").alias("param_keys")

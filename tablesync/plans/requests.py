@@ -43,7 +43,7 @@ def resolve_runs(
 
     status = F.col("audit_status")
     audit = ledger.audit_rows(stored, ledger.RESOLVE_STAGE, status, instant(now), ["execution_id"])
-    stores.append_audit_log(out, audit, ["execution_id", "stage", "status"])
+    stores.append_audit_log(out, audit, stores.REQUEST_AUDIT_KEY)
     return stored.select(
         "execution_id",
         ledger.shown_run_id(),
@@ -171,7 +171,7 @@ def launch_container_runs(
     audit = ledger.audit_rows(
         launches, F.col("route"), F.col("trigger_status"), instant(now), ["execution_id"]
     )
-    stores.append_audit_log(out, audit, ["execution_id", "stage", "status"])
+    stores.append_audit_log(out, audit, stores.REQUEST_AUDIT_KEY)
     return stored.drop("payload_key")
 
 
@@ -197,10 +197,9 @@ def monitor_runs(
         lambda: stores.ledger_copy(out, job_runs),
     )
     decided = outcomes.classify_outcomes(executions.where(F.isnotnull("launch")), polls)
-    decided = SnapshotTable(out / "outcomes").replace(decided)
+    decided = SnapshotTable(out / "outcomes").replace(ledger.find_versions(decided, job_runs))
 
-    runs = ledger.find_versions(decided.where("run_id != ''"), job_runs)
-    changes = outcomes.ledger_changes(runs, polls, job_runs.columns)
+    changes = outcomes.ledger_changes(decided.where("run_id != ''"), polls, job_runs.columns)
     capped = decided.where(F.col("outcome") == outcomes.POLL_LIMIT)
     concurrently(
         spark,

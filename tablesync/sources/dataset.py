@@ -6,9 +6,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.sources.folders import Folder
+
 # Jobs never read the clock, so that a rerun repeats. This is their default ``now``.
 AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
+# The least input that is worth a task, and the usual size of what Spark cannot split.
+MIN_TASK_BYTES = 128 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 # The identifier table: the alternate identifiers of traded items at their venues.
 IDENTIFIER_SCHEMA = (
     "item_id bigint, alt_id_type string, venue_key bigint, alt_id string, venue_id bigint, "
@@ -64,6 +70,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to parse, dealt out if it is too small to occupy all cores."""
+    rows = read_table(spark, data_dir, name)
+    size = Folder(spark, table_path(data_dir, name)).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 + size // ROW_GROUP_BYTES else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

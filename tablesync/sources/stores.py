@@ -19,6 +19,9 @@ from tablesync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
+# A request is audited once for each result of a stage, however often it is processed.
+REQUEST_AUDIT_KEY = ["execution_id", "stage", "status"]
+
 
 def ledger_copy(out: Folder, ledger: DataFrame) -> AppendTable:
     """A job's own stored ledger, which starts as a copy of the read-only input."""

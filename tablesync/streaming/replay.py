@@ -7,12 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablesync.sources.dataset import read_table, table_path
+from tablesync.sources.dataset import MIN_TASK_BYTES, ROW_GROUP_BYTES, read_table, table_path
 from tablesync.sources.folders import Folder, temporary_steps
 
 MIN_BATCHES = 3
-MIN_FILE_BYTES = 128 * 1024
-MAX_FILE_BYTES = 128 * 1024 * 1024
 FILES_PER_CORE = 8
 
 # The order in which each table's rows arrived.
@@ -37,7 +35,7 @@ def replay(data_dir: str, table: str, out: Folder) -> DataFrame:
     cores = out.spark.sparkContext.defaultParallelism
     if not inbox.exists():
         share = Folder(out.spark, table_path(data_dir, table)).size() // MIN_BATCHES
-        files = max(share // MAX_FILE_BYTES, min(share // MIN_FILE_BYTES, cores), 1) * MIN_BATCHES
+        files = max(share // ROW_GROUP_BYTES, min(share // MIN_TASK_BYTES, cores), 1) * MIN_BATCHES
         inbox.publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
     inbox.date_files_by_name()
     per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, FILES_PER_CORE * cores))

@@ -17,6 +17,8 @@ from tests.support import settings, write_tables
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        # Any job that plans a cartesian product fails its tests.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }

@@ -167,6 +167,26 @@ def test_fingerprints_ignore_the_session_time_zone(spark):
         assert rows(reconcile.fingerprint_rows(df, df.columns), "row_hash") == in_utc
 
 
+def test_known_damage_to_the_orders_table_is_found_both_ways(spark, data_dir, out):
+    def every(step):
+        return F.col("o_orderkey") % step == 0
+
+    def blanked(column, step):
+        return {column: F.when(~every(step), F.col(column))}
+
+    price = F.col("o_totalprice").cast("decimal(18,2)")
+    orders = read_table(spark, data_dir, "orders").withColumn("o_totalprice", price)
+    a = orders.withColumns(blanked("o_orderpriority", 23) | blanked("o_orderstatus", 19))
+    damage = {"o_totalprice": price + every(17).cast("int")} | blanked("o_orderstatus", 29)
+    extra = a.where(every(97)).withColumn("o_orderkey", F.col("o_orderkey") + 10_000_000)
+    b = a.where(~every(50)).withColumns(damage).union(extra)
+
+    keys, values = ["o_orderkey", "o_orderpriority"], ["o_custkey", "o_orderstatus", "o_totalprice"]
+    summary = jobs.run_cross_check(a, b, keys, values, out).where("agree")
+    counts = by_key(summary, "status", "hash_count")
+    assert counts == {MATCH: 13_384, MISMATCH: 1316, MISSING: 300, ROGUE: 155}
+
+
 def test_billions_of_pairs_are_counted_without_being_formed(spark):
     size = 100_000
     a = spark.range(size).select(F.lit(1).alias("k"), F.col("id").cast("string").alias("v"))
