@@ -18,7 +18,9 @@ from tablesync.functions.values import all_of, canonical_text, comparable, is_tr
 from tablesync.operators import reconcile
 from tablesync.operators.joins import join_null_safe
 from tablesync.operators.reconcile import MATCH, MISMATCH, MISSING, ROGUE, total
+from tablesync.operators.skew import salted
 from tablesync.session import literal_rows
+from tablesync.sources.folders import materialize
 
 # Time zones lie at most this many hours from UTC.
 MAX_SHIFT_HOURS = 14
@@ -50,20 +52,19 @@ def _disputed_cells(
 
     Only these can differ, and in a mostly faithful copy they are few.
     """
-    counts = reconcile.row_counts(a, b)
+    both = reconcile.stack_sides(a, b)
 
     def if_varies(name: str) -> Column:
         value = comparable(F.col(name), a.schema[name].dataType)
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when((F.min(value) != F.max(value)) | partly_null, name)
 
-    per_key = counts.groupBy(*keys).agg(
+    per_key = both.groupBy(*keys).agg(
         F.array_compact(F.array(*map(if_varies, values))).alias("_varying"),
         F.least(F.sum("count_a"), F.sum("count_b")).alias("_pairs"),
     )
-    disputed = join_null_safe(
-        counts, per_key.where("_pairs > 0 and size(_varying) > 0"), keys, "inner"
-    )
+    disputed_keys = materialize(per_key.where("_pairs > 0 and size(_varying) > 0"))
+    disputed = salted(join_null_safe, both, disputed_keys, keys, how="inner")
     cells = disputed.select(
         F.struct(*keys).alias("key"), "_varying", "count_a", "count_b", _cells(a.schema, values)
     )
@@ -91,7 +92,7 @@ def column_diff_counts(
         )
     )
     rows = reconcile.joined_row_totals()
-    shared = reconcile.compare_keys(a, b, keys).agg(
+    shared = reconcile.compare_keys(a.select(*keys), b, keys).agg(
         (rows[MATCH] + rows[MISMATCH]).alias("pairs"),
         rows[MISSING].alias("missing"),
         rows[ROGUE].alias("rogue"),

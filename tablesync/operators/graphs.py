@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.joins import lookup_exact
+from tablesync.operators.skew import salted
 from tablesync.session import concurrently
 from tablesync.sources.folders import materialize, materialize_measured
 
@@ -116,7 +117,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     names, if any. All three are null for a node that is on a cycle or leads into one.
     """
     nodes = materialize(nodes.select("node", "parent"))
-    known = lookup_exact(nodes, nodes.select("node").toDF("parent"), ["parent"], found="open")
+    parents = nodes.select(F.col("node").alias("parent"))
+    known = salted(lookup_exact, nodes, parents, ["parent"], found="open")
     # While a row is open, ``root`` is only the furthest ancestor found so far.
     state = known.select(
         "node",
@@ -132,7 +134,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     while open_rows and open_rows != open_before:
         ancestors = state.select(F.col("node").alias("root"), F.struct("*").alias("up"))
         depth = (F.col("depth") + F.col("up.depth")).alias("depth")
-        jumped = state.where("open").join(ancestors, "root")
+        jumped = salted(lookup_exact, state.where("open"), ancestors, ["root"], how="inner")
         jumped = jumped.select("node", "parent", "up.open", "up.root", depth, "up.root_parent")
         open_before = open_rows
         state, open_rows = materialize_measured(

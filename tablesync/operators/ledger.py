@@ -17,6 +17,7 @@ from tablesync.functions.values import first_match, if_blank, is_blank
 from tablesync.operators.joins import join_null_safe, lookup_exact
 from tablesync.operators.ordered import greatest_as_of, with_row_number
 from tablesync.operators.records import expiry_after
+from tablesync.operators.skew import salted
 from tablesync.operators.versions import key_history, latest_version
 from tablesync.sources.folders import materialize
 
@@ -110,9 +111,8 @@ def find_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     pinned = pinned_versions(requests, ledger)
     offered = current_runs(ledger).withColumn("requested_time", F.lit(""))
     offered = offered.unionByName(pinned.withColumn("requested_time", F.col("last_updated_time")))
-    return lookup_exact(
-        asked.drop("last_updated_time"), offered.where("run_id != ''"), ["run_id", "requested_time"]
-    )
+    asked, offered = asked.drop("last_updated_time"), offered.where("run_id != ''")
+    return salted(lookup_exact, asked, offered, ["run_id", "requested_time"])
 
 
 def resolve_runs(requests: DataFrame, ledger: DataFrame, configs: DataFrame) -> DataFrame:
@@ -178,8 +178,8 @@ def last_success_mark(ledger: DataFrame, success: Sequence[str] = (COMPLETED,))
 
 def marks_at_request_time(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The mark that each request's job had when the request started, and how far back it lay."""
-    jobs = current_runs(ledger, *JOB).dropna(subset=JOB)
-    probes = lookup_exact(requests.drop("last_updated_time"), jobs, ["run_id"], how="inner")
+    jobs = current_runs(ledger, *JOB).dropna(subset=JOB).drop("last_updated_time")
+    probes = salted(lookup_exact, requests, jobs, ["run_id"], how="inner")
     probes = probes.select("execution_id", *JOB, F.unix_seconds("started_at").alias("at"))
     recorded = _successes(ledger, [COMPLETED]).select(
         *JOB, parse_utc_seconds("last_updated_time").alias("at"), F.col("start_time").alias("mark")

@@ -11,6 +11,7 @@ from tablesync.functions.times import instant, micros
 from tablesync.functions.values import first_match
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ordered import with_preceding
+from tablesync.operators.skew import salted
 from tablesync.operators.versions import earliest_version
 
 STARTED = "STARTED"
@@ -36,7 +37,8 @@ def track_status(
     key = ["execution_id"]
     started_at = F.min(F.when(F.col("state") == STARTED, F.col("ts"))).alias("started_at")
     starts = markers.groupBy(*key).agg(started_at)
-    ends = lookup_exact(markers.where(F.col("state").isin(END_STATES)), starts, key, how="inner")
+    ends = markers.where(F.col("state").isin(END_STATES))
+    ends = salted(lookup_exact, ends, starts, key, how="inner")
     in_time = ends.where(_micros_since("started_at", "ts").between(0, micros(timeout)))
     first_end = earliest_version(
         in_time.select(*key, "ts", "event_id", "state"), key, ["ts", "event_id"]

@@ -15,6 +15,7 @@ from tablesync.functions.times import instant
 from tablesync.functions.values import all_of, comma_list, first_match, map_with
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.records import expiry_after, is_expired
+from tablesync.operators.skew import salted
 
 PAYLOAD_TTL = timedelta(days=7)
 DEFAULT_RESULT_PATH = "$"
@@ -81,7 +82,8 @@ def redeem_payloads(
     if_ok = [
         F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in ("payload", *fields)
     ]
-    redeemed = lookup_exact(requests, parsed.select("run_id", "outcome", *if_ok), ["run_id"])
+    items = parsed.select("run_id", "outcome", *if_ok)
+    redeemed = salted(lookup_exact, requests, items, ["run_id"])
     return redeemed.fillna({"outcome": "missing"})
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablesync.functions.values import any_of, canonical_text, comparable, fast_hash, row_hash
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
 from tablesync.operators.ordered import with_row_number
-from tablesync.operators.skew import COPY_NO, repeat_rows, salted_full_join
+from tablesync.operators.skew import COPY_NO, repeat_rows, salted, salted_full_join
 from tablesync.sources.folders import materialize
 
 # The four verdicts, and how urgently each needs attention.
@@ -376,7 +376,8 @@ def unmatched_rows(
     both = stack_sides(a, b)
     sides = both.groupBy(*keys).agg((F.max("count_a") + F.max("count_b")).alias("_sides"))
     status = F.when(F.col("count_a") == 1, MISSING).otherwise(ROGUE).alias(status_column)
-    return join_null_safe(both, sides.where("_sides = 1"), keys, "inner").select(*a.columns, status)
+    alone = salted(join_null_safe, both, sides.where("_sides = 1"), keys, how="inner")
+    return alone.select(*a.columns, status)
 
 
 def repair_plan(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -396,7 +397,7 @@ def repair_plan(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def change_set(a: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a repair writes: A's whole rows for the planned keys, and a marker per deleted key."""
-    writes = with_keys(a, plan, keys).withColumn("delete_key", F.lit(False))
+    writes = salted(with_keys, a, plan, keys).withColumn("delete_key", F.lit(False))
     deletes = plan.where("action = 'delete'").select(*keys, F.lit(True).alias("delete_key"))
     return writes.unionByName(deletes, allowMissingColumns=True)
 
@@ -404,4 +405,4 @@ def change_set(a: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
 def apply_change_set(b: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """B with the changed keys' rows swapped for the change set's. Doing it twice does no harm."""
     written = changes.where("not delete_key").drop("delete_key")
-    return without_keys(b, changes, keys).unionByName(written)
+    return salted(without_keys, b, changes.select(*keys).distinct(), keys).unionByName(written)

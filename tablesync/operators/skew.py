@@ -1,20 +1,22 @@
 """Finding hot keys and spreading their rows over many tasks.
 
-Adaptive execution splits a hot key in most joins, but not in a window or a full outer join. For
-those, a small sample shows which keys are hot and where to cut them. The sample only steers rows
-to tasks: every row is processed, and results are the same whatever it holds.
+Adaptive execution never splits a hot key in a window or a full outer join, and in other joins only
+once its rows weigh enough after compression. So a small sample shows which keys are hot and where
+to cut them. The sample only steers rows to tasks: every row is processed, and results are the same
+whatever it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import fast_hash
 from tablesync.operators.joins import join_null_safe
 from tablesync.session import shuffle_partitions
+from tablesync.sources.folders import materialize_measured
 
 # A key is not cut finer than about this many rows per slice.
 SLICE_ROWS_SETTING = "spark.tablesync.sliceRows"
@@ -24,7 +26,7 @@ SLICE = "_slice"
 HOT = "_hot"
 COPY_NO = "_copy_no"
 
-_MAX_SAMPLE_BITS = 16
+_MAX_SAMPLE_ROWS = 65_535
 _MERGING_TASKS = 32
 _LONG_MIN = -(2**63)
 
@@ -33,9 +35,9 @@ def _slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _sample_bits(spark: SparkSession) -> int:
-    """A sample has under 2**bits rows: at least four per shuffle partition, at most 65,535."""
-    return min((4 * shuffle_partitions(spark)).bit_length(), _MAX_SAMPLE_BITS)
+def _sample_limit(spark: SparkSession) -> int:
+    """The bound on every sample: about eight rows per shuffle partition, up to a fixed most."""
+    return min(8 * shuffle_partitions(spark) - 1, _MAX_SAMPLE_ROWS)
 
 
 def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,7 +48,7 @@ def _sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if shuffle_partitions(spark) > _MERGING_TASKS:
         # The lowest hashes of very many tasks are merged in two steps, not all by one task.
         drawn = drawn.repartition(_MERGING_TASKS, "_ticket")
-    return drawn.orderBy("_ticket", *columns).limit(2 ** _sample_bits(spark) - 1).drop("_ticket")
+    return drawn.orderBy("_ticket", *columns).limit(_sample_limit(spark)).drop("_ticket")
 
 
 def cut_points(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -66,13 +68,42 @@ def with_slices(
     """
     sliced = join_null_safe(df, F.broadcast(cuts), keys, "left").withColumn(SLICE, F.lit(0))
     position = F.struct(*order_by)
-    for bit in reversed(range(_sample_bits(df.sparkSession))):
+    for bit in reversed(range(_sample_limit(df.sparkSession).bit_length())):
         further = F.col(SLICE) + 2**bit
         passed = F.try_element_at("_cuts", further) <= position
         sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return sliced.withColumn(HOT, F.isnotnull("_cuts")).drop("_cuts")
 
 
+def salted(
+    join: Callable[..., DataFrame], df: DataFrame, table: DataFrame, keys: Sequence[str], **options
+) -> DataFrame:
+    """Apply a join from ``operators.joins`` with the hot keys of ``df`` spread over many tasks.
+
+    ``table`` has one row per key. The key columns of ``df`` are scanned once, right away; without
+    a hot key the join is left as it is. Otherwise rows are salted by the partition they come
+    from, which also separates identical rows and is the same on a retry.
+    """
+    spark = df.sparkSession
+    hits = df.select(*keys).sample(1 / _slice_rows(spark), seed=0).groupBy(*keys)
+    hot = hits.agg(F.count("*").alias("_hits")).where("_hits > 1")
+    hot = hot.orderBy(F.desc("_hits")).limit(_sample_limit(spark))
+    if hot.isEmpty():
+        return join(df, table, keys, **options)
+
+    hot, all_hits = materialize_measured(hot, F.sum("_hits"))
+    salts_per_hit = min(1, _sample_limit(spark) / (all_hits or 1))
+    salts = F.coalesce(F.ceil(F.col("_hits") * salts_per_hit), F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = join_null_safe(side, F.broadcast(hot), keys, "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    left = with_salt(df, F.pmod(F.spark_partition_id(), salts))
+    right = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(left, right, [*keys, "_salt"], **options).drop("_salt")
+
+
 def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A null-safe full outer join of two tables of distinct rows that spreads hot keys.
 
@@ -112,6 +143,8 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     spark = df.sparkSession
     size, count = F.lit(_slice_rows(spark)), F.col(times)
     bundles = df.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, size)))
-    spread = bundles.repartition(shuffle_partitions(spark), fast_hash(bundles))
+    spread = bundles.repartition(
+        shuffle_partitions(spark), fast_hash(bundles), F.spark_partition_id()
+    )
     copies = F.sequence("_first", F.least(F.col("_first") + size, count) - 1)
     return spread.withColumn(COPY_NO, F.explode(copies)).drop(times, "_first")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
+from tablesync.operators.skew import salted
 from tablesync.sources.folders import materialize
 
 
@@ -37,7 +38,8 @@ def key_history(
     df: DataFrame, wanted: DataFrame, keys: Sequence[str], where: Column | None = None
 ) -> DataFrame:
     """All versions of the keys in ``wanted``, optionally only those that meet a condition."""
-    return with_keys(df if where is None else df.where(where), wanted, keys)
+    rows = df if where is None else df.where(where)
+    return salted(with_keys, rows, wanted.select(*keys).distinct(), keys)
 
 
 def upsert_items(
@@ -45,7 +47,8 @@ def upsert_items(
 ) -> DataFrame:
     """Put each key's latest update in place of all its current rows. Fields are not merged."""
     winners = latest_version(updates, keys, order_by)
-    return without_keys(current, updates, keys).unionByName(winners, allowMissingColumns=True)
+    kept = salted(without_keys, current, winners.select(*keys), keys)
+    return kept.unionByName(winners, allowMissingColumns=True)
 
 
 def merge_newer(
@@ -58,7 +61,8 @@ def merge_newer(
     """Like :func:`upsert_items`, but a key with a strictly newer current row stays as it is."""
     winners = latest_version(updates, keys, [changed_at, *tie_break])
     offered = winners.select(*keys, F.struct(changed_at).alias("_offered"))
-    met = join_null_safe(current.select(*keys, changed_at), offered, keys, "inner")
+    met = salted(join_null_safe, current.select(*keys, changed_at), offered, keys, how="inner")
     outdone = met.where(F.struct(changed_at) > F.col("_offered"))
     accepted = materialize(without_keys(winners, outdone, keys))
-    return without_keys(current, accepted, keys).unionByName(accepted, allowMissingColumns=True)
+    kept = salted(without_keys, current, accepted.select(*keys), keys)
+    return kept.unionByName(accepted, allowMissingColumns=True)

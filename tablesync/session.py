@@ -42,6 +42,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_fewer_partitions(spark: SparkSession, most: int) -> SparkSession:
+    """This session, or a twin of it if that is needed to stay within so many shuffle partitions."""
+    if shuffle_partitions(spark) <= most:
+        return spark
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    twin.conf.set("spark.sql.shuffle.partitions", most)
+    return twin
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

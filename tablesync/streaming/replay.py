@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablesync.session import with_fewer_partitions
 from tablesync.sources.dataset import MIN_TASK_BYTES, ROW_GROUP_BYTES, read_table, table_path
 from tablesync.sources.folders import Folder, temporary_steps
 
 MIN_BATCHES = 3
 FILES_PER_CORE = 8
+PARTITIONS_PER_FILE = 4
 
 # The order in which each table's rows arrived.
 ARRIVAL_ORDER = {
@@ -39,11 +41,10 @@ def replay(data_dir: str, table: str, out: Folder) -> DataFrame:
         inbox.publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
     inbox.date_files_by_name()
     per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, FILES_PER_CORE * cores))
-    return (
-        out.spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", per_trigger)
-        .parquet(inbox.path)
-    )
+    # Streaming state is never coalesced, so each idle partition would cost files in every batch.
+    session = with_fewer_partitions(out.spark, max(cores, PARTITIONS_PER_FILE * per_trigger))
+    reader = session.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger)
+    return reader.parquet(inbox.path)
 
 
 def checkpointed(stream: DataFrame, out: Folder) -> DataStreamWriter:

@@ -139,8 +139,9 @@ def test_sides_must_have_comparable_columns(spark):
 def test_nested_and_floating_values_compare_by_content(spark):
     def table(entries, zero, document):
         return spark.sql(
-            f"SELECT 1 AS k, map({entries}) AS m, array(struct(map({entries}) AS m)) AS deep, "
-            f"double('NaN') AS nan, double('{zero}') AS zero, parse_json('{document}') AS doc"
+            f"SELECT id AS k, map({entries}) AS m, array(struct(map({entries}) AS m)) AS deep, "
+            f"double('NaN') AS nan, double('{zero}') AS zero, parse_json('{document}') AS doc "
+            "FROM range(1)"
         )
 
     a = table("'x', 1, 'y', 2", "0.0", '{"p": 1, "q": 2}')

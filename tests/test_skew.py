@@ -16,7 +16,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def skewed_range(spark, size):
     """Rows with an ``id`` and a ``key`` that is null for every third."""
-    return spark.range(size).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    return spark.range(size, numPartitions=32).withColumn("key", key)
 
 
 def random_events(seed, count=300):
@@ -114,6 +115,22 @@ def test_salted_full_join_spreads_a_hot_key(spark):
     assert max(count for _, count in per_task) < 150_000
 
 
+@pytest.mark.parametrize("join", [joins.lookup_exact, joins.with_keys, joins.without_keys])
+def test_salting_changes_no_join_result(spark, slicing, join):
+    df = frame(spark, random_events(seed=4) * 2, "key string, at int")
+    table = frame(spark, [("hot", 1), (None, 2), ("a", 3), ("z", 4)], "key string, value int")
+    assert rows(skew.salted(join, df, table, ["key"])) == rows(join(df, table, ["key"]))
+
+
+def test_salting_spreads_a_group_of_identical_rows(spark):
+    df, table = skewed_range(spark, 900_000).drop("id"), spark.range(5).toDF("key")
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.salted(joins.without_keys, df, table, ["key"])
+        per_task = rows(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("key"))))
+    assert sum(count for _, count in per_task) == 300_000
+    assert max(count for _, count in per_task) < 150_000
+
+
 def test_many_copies_of_one_row_come_from_many_tasks(spark):
     copies = skew.repeat_rows(frame(spark, [("x", 250_001)], "v string, n long"), "n")
     placed = copies.withColumn("task", F.spark_partition_id())

@@ -13,7 +13,7 @@ from tablesync.sources.tables import AppendTable
 from tablesync.sql_forms import sql_form
 from tablesync.streaming import access, alerts, logs, replay, runs, status
 from tablesync.streaming.event_time import ALLOWED_DELAY, EventTimeJob
-from tests.support import assert_matches_sql, by_key, frame, minute, read_rows, rows
+from tests.support import assert_matches_sql, by_key, frame, minute, read_rows, rows, settings
 
 
 def late_ids(data_dir, table, column):
@@ -81,6 +81,14 @@ def test_each_dispatched_request_is_audited_once(spark, awkward_dir, out, monkey
     assert AppendTable(out / "queues").read().where("job_config is null").isEmpty()
 
 
+def test_a_small_replay_keeps_the_settings_but_not_idle_partitions(spark, awkward_dir, out):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000", "spark.custom.setting": "kept"}):
+        conf = replay.replay(awkward_dir, "log_events", out).sparkSession.conf
+        assert int(conf.get("spark.sql.shuffle.partitions")) < 5000
+        assert conf.get("spark.custom.setting") == "kept"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_restarted_tail_recognises_copies_and_keeps_old_records(spark, out):
     def deliver(*records):
         frame(spark, records, "log_events").write.mode("append").parquet(f"{out.path}/in")
