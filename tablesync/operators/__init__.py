@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that look for hot keys, iterate, or use an intermediate result several times
+run Spark jobs when called, and keep such results under ``spark.checkpoint.dir``.
+"""
