@@ -38,6 +38,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers other than Spark's."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes stored here."""
         return self._files.getContentSummary(self._location).getLength()
@@ -136,11 +140,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return folder.read(df.schema)
 
 
-def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, also returning an aggregate that is taken during the write."""
+def materialize_measured(df: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """Like :func:`materialize`, followed by aggregates that are taken during the write."""
     observation = Observation()
-    stored = materialize(df.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    named = [measure.alias(f"measure_{number}") for number, measure in enumerate(measures)]
+    stored = materialize(df.observe(observation, *named))
+    return stored, *(observation.get[f"measure_{number}"] for number in range(len(measures)))
 
 
 @contextmanager
