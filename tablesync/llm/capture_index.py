@@ -120,6 +120,6 @@ def look_up(keys: DataFrame, folder: Folder) -> DataFrame:
         return pa.array(numbers, pa.list_(pa.int32()))
 
     routed = keys.select("key").distinct().select(F.explode(shards_of("key")).alias("shard"), "key")
-    ordered = routed.repartitionById(max(1, len(listed)), "shard").sortWithinPartitions("shard", "key")
+    per_shard = routed.repartitionById(max(1, len(listed)), "shard")
     search = partial(_search, folder_uri=(folder / "blocks").uri(), shards=shards)
-    return ordered.mapInArrow(search, "value string")
+    return per_shard.sortWithinPartitions("shard", "key").mapInArrow(search, "value string")

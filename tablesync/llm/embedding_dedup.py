@@ -87,7 +87,7 @@ def _describe(
 
 
 def _tiles(indexed: DataFrame, settings: PivotSettings) -> DataFrame:
-    """Each vector in each tile of its lists: a ``pivot`` and two of its blocks, ``low`` and ``high``.
+    """Each vector in each tile of its lists: a ``pivot`` and its blocks ``low`` and ``high``.
 
     A core has blocks of its own, which do not meet each other.
     """
@@ -117,7 +117,7 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
-    """Each linked ``node`` of a tile, with the ``centre`` of its star and its number of ``links``."""
+    """Each linked ``node`` of a tile, with the ``centre`` of its star and its ``links``."""
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -125,7 +125,8 @@ def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.
     lists = pivots[:, : settings.listed_under]
     earlier_lists = np.where(lists < pivot, lists, -1)
 
-    candidate = _shared_counts(pivots[left], pivots[right]) >= min(settings.min_shared, pivots.shape[1])
+    min_shared = min(settings.min_shared, pivots.shape[1])
+    candidate = _shared_counts(pivots[left], pivots[right]) >= min_shared
     candidate &= _shared_counts(earlier_lists[left], earlier_lists[right]) == 0
     if low == high:
         candidate = np.triu(candidate, 1)
@@ -141,17 +142,23 @@ def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.
     return pa.table({"node": nodes[linked], "centre": nodes[centre], "links": counts})
 
 
-def _links(nodes: DataFrame, pivots: np.ndarray, threshold: float, settings: PivotSettings) -> DataFrame:
-    """Rows of ``node``, ``centre`` and ``links`` that add up to all links between distinct vectors."""
+def _links(
+    nodes: DataFrame, pivots: np.ndarray, threshold: float, settings: PivotSettings
+) -> DataFrame:
+    """Rows of ``node``, ``centre`` and ``links`` that add up to the distinct vectors' links."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
-    describe = partial(_describe, pivots=shared, described_by=settings.described_by, threshold=threshold)
+    describe = partial(
+        _describe, pivots=shared, described_by=settings.described_by, threshold=threshold
+    )
     vectors = nodes.drop("first_id")
     columns = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
     indexed = materialize(vectors.mapInArrow(describe, f"{columns}, pivots array<int>, core int"))
 
     # At most one row per pivot. Small cores are compared like any other vectors.
     cores = indexed.where(F.col("core") != _NO_CORE).groupBy("core")
-    cores = cores.agg(F.count("*").alias("n"), F.sum("copies").alias("all"), F.min("node").alias("centre"))
+    cores = cores.agg(
+        F.count("*").alias("n"), F.sum("copies").alias("all"), F.min("node").alias("centre")
+    )
     cores = F.broadcast(materialize(cores.where(F.col("n") > settings.block_rows)))
     in_cores = indexed.join(cores, "core").select("node", "centre", F.col("all") - F.col("copies"))
     crowded = F.when(F.isnotnull("centre"), F.col("core")).otherwise(_NO_CORE)
@@ -194,9 +201,9 @@ def embedding_groups(
 
     links = _links(nodes, pivots, threshold, settings)
     labelled = smallest_reachable(nodes.drop("vector"), links.select("node", "centre"))
-    counted = labelled.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    groups = counted.select("digest", n_links, "component_id")
+    groups = labelled.join(counts, "node", "left").select("digest", n_links, "component_id")
     return (
         rows.select("id", F.when(usable, digest).alias("digest"))
         .join(groups, "digest", "left")

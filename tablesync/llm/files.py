@@ -41,7 +41,9 @@ class MemberWriter:
         self.size += len(member)
         return self.size - len(member), len(member)
 
-    def __exit__(self, kind: type | None, error: BaseException | None, _: TracebackType | None) -> None:
+    def __exit__(
+        self, kind: type | None, error: BaseException | None, _: TracebackType | None
+    ) -> None:
         self._stream.close()
         if kind is None:
             self._files.move(self._hidden, self._path)

@@ -5,9 +5,9 @@ the corpus and stays on the cluster. Deeper nodes are the frequent contexts whos
 from what their suffix predicts (:mod:`tablesync.llm.suffix_tree`). To them, all rare words are one
 symbol, whose probability the root shares out. Each level takes one pass over all training texts.
 
-Frequency is a share of all tokens, so at most 1 / share contexts or followers qualify at each depth,
-and the tree can be broadcast. So can the counts of common words, which are the hot keys. Only the
-other words are joined with the root's table.
+Frequency is a share of all tokens, so at most 1 / share contexts or followers qualify at each
+depth, and the tree can be broadcast. So can the counts of common words, which are the hot keys.
+Only the other words are joined with the root's table.
 """
 
 from __future__ import annotations
@@ -58,6 +58,13 @@ class TreeSettings:
         if not 0 < self.discount < self.follower_count or self.follower_share <= 0:
             raise ValueError("follower_share must be positive, and discount below follower_count")
 
+    def least_counts(self, tokens: int) -> tuple[float, float]:
+        """How often a context and a follower must occur among so many tokens."""
+        return (
+            max(self.context_count, self.context_share * tokens),
+            max(self.follower_count, self.follower_share * tokens),
+        )
+
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words with A-Z lower-cased, and the empty word that a final space leaves."""
@@ -107,14 +114,14 @@ def _grow_tree(
     training: DataFrame, root: suffix_tree.Level, tokens: int, settings: TreeSettings
 ) -> list[tuple[np.ndarray, ...]]:
     levels, size = [root], len(root.transitions)
-    min_context = max(settings.context_count, settings.context_share * tokens)
-    min_follower = max(settings.follower_count, settings.follower_share * tokens)
+    min_context, min_follower = settings.least_counts(tokens)
+    context = training.sparkSession.sparkContext
     for _ in range(settings.max_depth):
         contexts, suffixes = suffix_tree.candidate_contexts(levels, min_context, size)
         if not len(contexts):
             break
         paths = [*(level.contexts for level in levels[1:]), contexts]
-        shared = training.sparkSession.sparkContext.broadcast((paths, suffixes, levels[-1].transitions))
+        shared = context.broadcast((paths, suffixes, levels[-1].transitions))
         count = partial(_count_followers, candidates=shared, size=size)
         followers = training.mapInArrow(count, "transition long, count long").groupBy("transition")
         listed = followers.agg(F.sum("count").alias("count")).where(F.col("count") >= min_follower)
@@ -125,7 +132,9 @@ def _grow_tree(
     return suffix_tree.pruned(levels, size)
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, size: int) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterable[pa.RecordBatch], model: Broadcast, size: int
+) -> Iterator[pa.RecordBatch]:
     """Each text's tokens, its common ones and their summed log counts, and the tree's log ratio."""
     tree, log_counts = model.value
     for batch in sliced_by_bytes(batches, "codes"):
@@ -142,6 +151,29 @@ def _score(batches: Iterable[pa.RecordBatch], model: Broadcast, size: int) -> It
         yield scored
 
 
+def _common_words(vocabulary: DataFrame, min_count: float) -> pa.Table:
+    """The end and the common words with their counts, the most frequent first."""
+    is_end = F.col("word") == _END_TOKEN
+    is_common = (F.col("count") >= min_count) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+    common = vocabulary.where(is_end | is_common).withColumn("is_end", is_end).toArrow()
+    return common.sort_by([(name, "descending") for name in ("is_end", "count", "word")])
+
+
+def _root(counts: np.ndarray, min_count: float, tokens: int, mass: float) -> suffix_tree.Level:
+    """The root over the tree's symbols: the end, the words that can be a context, and the rest."""
+    own = counts[: 1 + np.count_nonzero(counts[1:] >= min_count)]
+    shares = (own + PSEUDO_COUNT) / mass
+    rare_count, rare_share = tokens - own.sum(), 1 - shares.sum()
+    return suffix_tree.root_level(np.append(own, rare_count), np.append(shares, rare_share))
+
+
+def _known_others(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How many of each text's uncommon words the root knows, and their summed log counts."""
+    known = encoded.select("serial", F.explode("others").alias("word")).join(vocabulary, "word")
+    log_counts = F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("log_others")
+    return known.groupBy("serial").agg(F.count("*").alias("n_others"), log_counts)
+
+
 def score_texts(
     docs: DataFrame,
     held_out: Column,
@@ -164,42 +196,35 @@ def score_texts(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_col).alias("text"),
     )
-    counted = texts.where("not held_out").select("text").mapInArrow(_count_words, "word string, count long")
+    training = texts.where("not held_out").select("text")
+    counted = training.mapInArrow(_count_words, "word string, count long")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     mass = tokens + PSEUDO_COUNT * (distinct + 1)
 
-    is_end = F.col("word") == _END_TOKEN
-    frequent = F.col("count") >= max(settings.follower_count, settings.follower_share * tokens)
-    common = vocabulary.where(is_end | (frequent & (F.octet_length("word") <= _COMMON_WORD_BYTES)))
-    common = common.withColumn("is_end", is_end).toArrow()
-    common = common.sort_by([(name, "descending") for name in ("is_end", "count", "word")])
+    min_context, min_follower = settings.least_counts(tokens)
+    common = _common_words(vocabulary, min_follower)
     counts = common["count"].to_numpy()
     key_columns = f"id {texts.dtypes[0][1]}, held_out boolean, serial long"
     encode = partial(_encode, common=context.broadcast(common["word"].combine_chunks()))
     numbered = texts.withColumn("serial", F.monotonically_increasing_id())
-    encoded = materialize(numbered.mapInArrow(encode, f"{key_columns}, codes binary, others array<string>"))
+    encoded = materialize(
+        numbered.mapInArrow(encode, f"{key_columns}, codes binary, others array<string>")
+    )
 
-    # The tree's symbols are the end, the words that can be a context, and last all rare words.
-    own = counts[: 1 + (counts[1:] >= max(settings.context_count, settings.context_share * tokens)).sum()]
-    shares = (own + PSEUDO_COUNT) / mass
-    root = suffix_tree.root_level(np.append(own, tokens - own.sum()), np.append(shares, 1 - shares.sum()))
+    root = _root(counts, min_context, tokens, mass)
     tree = _grow_tree(encoded.where("not held_out").select("codes"), root, tokens, settings)
 
     model = context.broadcast((tree, np.append(np.log10(counts + PSEUDO_COUNT), 0.0)))
     scored = encoded.drop("others").mapInArrow(
-        partial(_score, model=model, size=len(own) + 1),
+        partial(_score, model=model, size=len(root.transitions)),
         f"{key_columns}, n_tokens long, n_common long, log_common double, log_ratio double",
     )
-    others = encoded.select("serial", F.explode("others").alias("word")).join(vocabulary, "word")
-    others = others.groupBy("serial").agg(
-        F.count("*").alias("n_others"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("log_others")
-    )
     known = F.col("n_common") + F.zeroifnull("n_others")
     log_counts = F.col("log_common") + F.zeroifnull("log_others")
     unknown = (F.col("n_tokens") - known) * np.log10(PSEUDO_COUNT)
     base = log_counts + unknown - F.col("n_tokens") * np.log10(mass)
-    return scored.join(others, "serial", "left").select(
+    return scored.join(_known_others(encoded, vocabulary), "serial", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",

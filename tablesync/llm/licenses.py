@@ -101,7 +101,8 @@ def _places(text_words: Column, phrase: Sequence[str]) -> Column:
     """The positions from 0 at which a phrase's words stand one after another."""
 
     def start(_: Column, at: Column) -> Column:
-        return F.when(all_of(F.get(text_words, at + n) == word for n, word in enumerate(phrase)), at)
+        in_place = [F.get(text_words, at + n) == word for n, word in enumerate(phrase)]
+        return F.when(all_of(in_place), at)
 
     possible = all_of(F.array_contains(text_words, word) for word in phrase)
     return F.when(possible, F.array_compact(F.transform(text_words, start))).otherwise(F.array())
@@ -163,10 +164,19 @@ def _matching_blocks(scanned: DataFrame, order: list[str], entries: list[dict])
         .where((F.size("block") >= required) & (remaining >= required))
         # A pair may meet at several words, and counts at the rarest.
         .where((F.size(shared) >= required) & (F.array_min(shared) == F.col("token")))
-        .select("serial", "label", "family", (F.size(shared) / F.size("template")).alias("containment"))
+        .withColumn("containment", F.size(shared) / F.size("template"))
     )
 
 
+def _best_of_each_family(matches: DataFrame) -> DataFrame:
+    """Each document's list of ``notices``, which has no more entries than there are templates."""
+    per_label = matches.groupBy("serial", "family", "label")
+    per_label = per_label.agg(F.max("containment").alias("containment"))
+    place = F.rank().over(Window.partitionBy("serial", "family").orderBy(F.desc("containment")))
+    notices = F.sort_array(F.collect_set(F.struct("label", "containment"))).alias("notices")
+    return per_label.withColumn("place", place).where("place = 1").groupBy("serial").agg(notices)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -188,7 +198,9 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     wordings = [split_words(template.text) for template in templates]
     vocabulary = sorted({word for wording in wordings for word in wording})
-    split = docs.select(F.col(id_col).alias("id"), words(ascii_lower(text_col), WORD).alias("words"))
+    split = docs.select(
+        F.col(id_col).alias("id"), words(ascii_lower(text_col), WORD).alias("words")
+    )
 
     def occurrences(phrase: str, label: str) -> Column:
         places = _places(F.col("words"), split_words(phrase))
@@ -206,10 +218,6 @@ def scan_licenses(
     )
     order = _by_frequency(scanned, vocabulary)
     matches = _matching_blocks(scanned, order, _prefix_index(templates, order, threshold))
-    best = matches.groupBy("serial", "family", "label").agg(F.max("containment").alias("containment"))
-    place = F.rank().over(Window.partitionBy("serial", "family").orderBy(F.desc("containment")))
-    notices = best.withColumn("place", place).where("place = 1").groupBy("serial")
-    notices = notices.agg(F.sort_array(F.collect_set(F.struct("label", "containment"))).alias("all"))
-    return scanned.join(notices, "serial", "left").select(
-        F.col("id").alias(id_col), "n_words", "phrases", F.coalesce("all", F.array()).alias("notices")
-    )
+    labelled = scanned.join(_best_of_each_family(matches), "serial", "left")
+    notices = F.coalesce("notices", F.array()).alias("notices")
+    return labelled.select(F.col("id").alias(id_col), "n_words", "phrases", notices)

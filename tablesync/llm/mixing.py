@@ -81,7 +81,9 @@ def _source_targets(keyed: DataFrame, weight: Column, share: float, max_epochs:
     Sources fill up in the order of their limit per unit of weight. Supposing that all before one
     are full gives a lower bound on the words per unit of weight, and the greatest bound is exact.
     """
-    sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = keyed.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     size, limit = F.col("source_size"), F.col("source_size") * max_epochs
     filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source")
@@ -113,13 +115,16 @@ def _where_budget_ends(parts: DataFrame, order: str) -> DataFrame:
 
 
 def _cutoffs(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each source's ``cutoff`` key, how many rows are ``tied`` at it and how many are ``picked``."""
-    ranged = join_null_safe(keyed, targets.select("source", "remainder", "ranges"), ["source"], "inner")
-    ranged = ranged.withColumn("range", F.floor(F.col("ranges") * F.col("key") / (F.col("key") + 1)))
+    """Each source's ``cutoff`` key, with the rows ``tied`` at it and those ``picked``."""
+    budgets = targets.select("source", "remainder", "ranges")
+    key_range = F.floor(F.col("ranges") * F.col("key") / (F.col("key") + 1))
+    ranged = join_null_safe(keyed, budgets, ["source"], "inner").withColumn("range", key_range)
     totals = [F.sum("size").alias("size"), F.count("*").alias("tied")]
     ranges = ranged.groupBy("source", "remainder", "range").agg(*totals)
     last_range = _where_budget_ends(ranges, "range").select("source", "range", "remainder")
-    inside = join_null_safe(ranged.drop("remainder"), materialize(last_range), ["source", "range"], "inner")
+    inside = join_null_safe(
+        ranged.drop("remainder"), materialize(last_range), ["source", "range"], "inner"
+    )
     last_key = _where_budget_ends(inside.groupBy("source", "remainder", "key").agg(*totals), "key")
     picked = F.round(F.col("tied") * F.col("remainder") / F.col("size")).cast("long")
     return last_key.select("source", F.col("key").alias("cutoff"), "tied", picked.alias("picked"))
@@ -144,7 +149,9 @@ def _with_copies(
     return planned.withColumn("copies", F.col("epochs") + F.when(drawn, 1).otherwise(0))
 
 
-def plan_mix(keyed: DataFrame, weight: Column, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
+def plan_mix(
+    keyed: DataFrame, weight: Column, share: float = 1.0, max_epochs: int = 3
+) -> DataFrame:
     """How often the mix takes each document of :func:`draw_keys`.
 
     The mix holds ``share`` of all words, divided by ``weight``, an expression over ``source`` and

@@ -41,7 +41,7 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     salts = shuffle_partitions(pieces.sparkSession)
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(salts)))
     earlier = F.zeroifnull(F.sum("count").over(rows_before(["length"], ["salt"])))
-    firsts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("base"))
+    firsts = salted.groupBy("length", "salt").count().withColumn("base", earlier)
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial"))
     return salted.join(firsts, ["length", "salt"]).withColumn("rank", F.col("base") + within - 1)
 
@@ -80,4 +80,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets")
+    )

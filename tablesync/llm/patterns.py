@@ -81,7 +81,7 @@ def _take_patterns(
 
 
 def fitted_patterns(left: np.ndarray, depth: int) -> list[tuple[Pattern, int]]:
-    """Patterns of up to ``depth`` pieces with their repeats; their pieces are taken from ``left``."""
+    """Patterns of up to ``depth`` pieces, taken from ``left``, with their repeats."""
     capacity = len(left) - 1
     classes = min(LENGTH_CLASSES, capacity)
     class_of = (np.arange(capacity + 1) * classes + capacity // 2) // capacity

@@ -22,7 +22,7 @@ from tablesync.llm.search import top_inner_products
 from tablesync.llm.simhash import simhash_groups
 from tablesync.llm.tokens import cut_into_pieces
 from tablesync.operators.joins import lookup_exact
-from tablesync.sources.dataset import AS_OF, read_table
+from tablesync.sources.dataset import AS_OF, read_table, read_tables
 from tablesync.sources.folders import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -140,9 +140,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A page's path ends in the number of its document. The page is a bad example if that document
     is labelled toxic or of low quality, or if its host has a spam word.
     """
-    pages = read_table(spark, data_dir, "pages")
+    pages, labels = read_tables(spark, data_dir, "pages", "labels")
     unfit = F.greatest(F.col("toxic") == 1, F.col("quality") == 0)
-    reviews = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(unfit).alias("unfit"))
+    reviews = labels.groupBy("doc_id").agg(F.max(unfit).alias("unfit"))
     number = F.regexp_extract(urls.url_path("url"), r"/([0-9]++)[^/]*+/?$", 1).try_cast("long")
     reviewed = lookup_exact(pages.select("url", number.alias("doc_id")), reviews, ["doc_id"])
     spam = urls.url_host("url").rlike(rf"\b({'|'.join(SPAM_WORDS)})\b")

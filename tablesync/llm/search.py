@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.vectors import as_matrix, is_finite, longest
@@ -117,7 +117,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, scale: float)
         serials = queries["serial"].to_numpy()
         # A bound that overflows rules nothing out.
         with np.errstate(over="ignore", invalid="ignore"):
-            asking, offered = _block(queries, width, scale), _block(candidates.sort_by("id"), width, scale)
+            asking = _block(queries, width, scale)
+            offered = _block(candidates.sort_by("id"), width, scale)
             for start in range(0, len(queries), _QUERIES_AT_ONCE):
                 at, ids, scores = _best_matches(asking.part(start, _QUERIES_AT_ONCE), offered, k).T
                 columns = [serials[start + at], asking.ids[start + at], ids, scores]
@@ -149,20 +150,21 @@ def top_inner_products(
         scaled = F.transform("vector", lambda component: component.cast("double") * scale)
         return rows.where(F.isnotnull("id") & is_finite(scaled))
 
-    def on_grid(df: DataFrame, own: str, ticket: Column, other: str) -> DataFrame:
-        placed = df.withColumn(own, F.pmod(ticket, F.lit(blocks[own])).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-
-    components = F.sum(F.size("vector") + 1)
-    numbered, offered = usable(queries).withColumn("serial", F.monotonically_increasing_id()), usable(candidates)
+    components, offered = F.sum(F.size("vector") + 1), usable(candidates)
+    numbered = usable(queries).withColumn("serial", F.monotonically_increasing_id())
     (asking, asked_size), (offered_size,) = concurrently(
         spark, lambda: materialize_measured(numbered, components), offered.agg(components).first
     )
-    rows, columns = (math.ceil(8 * (size or 1) / block_bytes) for size in (asked_size, offered_size))
+    rows, columns = (math.ceil(8 * (n or 1) / block_bytes) for n in (asked_size, offered_size))
     blocks = {"row": rows, "column": max(columns, spark.sparkContext.defaultParallelism // rows)}
 
-    tiles = on_grid(asking, "row", F.xxhash64("serial"), "column").groupBy("row", "column")
-    tiles = tiles.cogroup(on_grid(offered, "column", F.xxhash64("id", "vector"), "row").groupBy("row", "column"))
+    def on_grid(df: DataFrame, own: str, ticket: Column, other: str) -> GroupedData:
+        placed = df.withColumn(own, F.pmod(ticket, F.lit(blocks[own])).cast("int"))
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return placed.withColumn(other, everywhere).groupBy("row", "column")
+
+    tiles = on_grid(asking, "row", F.xxhash64("serial"), "column")
+    tiles = tiles.cogroup(on_grid(offered, "column", F.xxhash64("id", "vector"), "row"))
     found = tiles.applyInArrow(
         lambda left, right: _search_tile(left, right, k, scale),
         ", ".join(f"{name} long" for name in _MATCH.names),

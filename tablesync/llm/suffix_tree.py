@@ -58,7 +58,9 @@ def walk(
         yield at, nodes
 
 
-def candidate_contexts(levels: Sequence[Level], min_count: float, size: int) -> tuple[np.ndarray, ...]:
+def candidate_contexts(
+    levels: Sequence[Level], min_count: float, size: int
+) -> tuple[np.ndarray, ...]:
     """The codes of the frequent contexts one deeper than the levels, and their suffixes."""
     above = levels[-1]
     codes = above.transitions[above.counts >= min_count]
@@ -98,7 +100,9 @@ def fit_level(
     log_ratios, log_backoffs = np.log10(probabilities / expected), np.log10(backoffs)
     divergence = (per_node(counts * log_ratios) + unlisted * log_backoffs) * np.log(10)
     diverges = 2 * divergence > 2 * per_node(None) + _SIGNIFICANT
-    return Level(contexts, suffixes, diverges, log_backoffs, transitions, counts, probabilities, log_ratios)
+    return Level(
+        contexts, suffixes, diverges, log_backoffs, transitions, counts, probabilities, log_ratios
+    )
 
 
 def pruned(levels: Sequence[Level], size: int) -> list[tuple[np.ndarray, ...]]:
@@ -118,8 +122,10 @@ def pruned(levels: Sequence[Level], size: int) -> list[tuple[np.ndarray, ...]]:
     return kept[::-1]
 
 
-def log_ratios(symbols: np.ndarray, tree: Sequence[tuple[np.ndarray, ...]], size: int) -> np.ndarray:
-    """For each symbol, log10 of its probability in the longest suffix state over that at the root."""
+def log_ratios(
+    symbols: np.ndarray, tree: Sequence[tuple[np.ndarray, ...]], size: int
+) -> np.ndarray:
+    """Log10 of each symbol's probability in its longest suffix state over that at the root."""
     total = np.zeros(len(symbols))
     states = walk(symbols, [contexts for contexts, *_ in tree], size)
     for (at, nodes), (_, log_backoffs, transitions, ratios) in zip(states, tree):

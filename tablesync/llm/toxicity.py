@@ -110,12 +110,16 @@ def fit_toxicity(
     Null ids and null labels teach nothing. An id with conflicting labels counts as toxic.
     Repeated rows are one example for the machine. Without any example, every text scores 0.5.
     """
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
+    marks = labels.select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")
+    )
     marks = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(marks.orderBy(F.xxhash64("id"), "id").limit(max_examples))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     hashed = texts.select(
-        F.xxhash64("text", "id").alias("ticket"), "toxic", hashed_terms(F.col("text")).alias("terms")
+        F.xxhash64("text", "id").alias("ticket"),
+        "toxic",
+        hashed_terms(F.col("text")).alias("terms"),
     )
     with temporary_steps():
         examples, rows, toxic_rows = materialize_measured(hashed, F.count("*"), F.count_if("toxic"))

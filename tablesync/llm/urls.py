@@ -89,12 +89,14 @@ def _grow_level(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFr
 
     midway = (rate + F.col("typical")) / 2
     error = F.sqrt(F.try_divide(midway * (1 - midway), "labelled"))
-    similar = F.abs(rate - F.col("typical")) <= F.greatest(F.lit(settings.tolerance), settings.z * error)
+    allowed = F.greatest(F.lit(settings.tolerance), settings.z * error)
+    similar = F.abs(rate - F.col("typical")) <= allowed
     apart = compared.where(~F.coalesce(similar, F.lit(False)))
     apart = apart.select(*node, "segment", F.col("segment").alias("literal"))
     step = F.when(F.isnotnull("segment"), F.coalesce("literal", F.lit(WILDCARD)))
     grown = join_null_safe(shapes, apart, [*node, "segment"], "left")
-    return grown.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "literal")
+    template = F.concat_ws("/", "template", step)
+    return grown.withColumn("template", template).drop("segment", "literal")
 
 
 def learn_templates(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -120,16 +122,20 @@ def learn_templates(examples: DataFrame, settings: TreeSettings = TreeSettings()
     hosts = _summed(shapes, "host").select("host", (F.col("bad") / evidence).alias("prior"))
     purity = ((F.col("bad") + settings.smoothing * F.col("prior")) / evidence).alias("purity")
     templates = join_null_safe(_summed(shapes, "host", "template"), hosts, ["host"], "inner")
-    judged = join_null_safe(shapes, templates.select("host", "template", purity), ["host", "template"], "inner")
+    judged = join_null_safe(
+        shapes, templates.select("host", "template", purity), ["host", "template"], "inner"
+    )
     return materialize(judged.select("host", "shape", "template", "purity"))
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits; of equal ones, the first listed."""
+    """The ``name`` and ``verdict`` of the longest rule that fits; of equals, the first."""
     choices = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -144,7 +150,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
-    """One row per page: its id, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+    """Each page's id, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     The longest fitting rule decides, and else the ``templates`` from :func:`learn_templates`. A
     shape that they lack is allowed. A URL that is null or has no ``://`` has an empty host and

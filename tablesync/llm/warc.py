@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 from string import punctuation
 from urllib.parse import quote
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.times import as_utc
 from tablesync.llm.batches import SLICE_BYTES, sliced_by_bytes
 from tablesync.llm.capture_index import look_up, url_key, write_index
 from tablesync.llm.files import MemberReader, MemberWriter
@@ -31,7 +32,9 @@ from tablesync.sources.folders import Folder, materialize, temporary_steps
 RESPONSE, REVISIT = "response", "revisit"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
@@ -126,7 +129,7 @@ def write_archive(
     write = partial(
         _write_records,
         folder_uri=(archive / "records").uri(),
-        date=captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
+        date=as_utc(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ"),
         file_bytes=file_bytes,
     )
     with temporary_steps():
