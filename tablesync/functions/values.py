@@ -26,6 +26,11 @@ _EXACT_JSON = {
 }
 
 
+def named(name: str) -> Column:
+    """The top-level column of exactly this name, whatever characters it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, or there is none."""
     return reduce(and_, conditions, F.lit(True))
@@ -121,7 +126,7 @@ def row_hash(schema: T.StructType, columns: Sequence[str], encoding: str = "sent
     ``sentinel`` can be reproduced in any SQL database, but confuses values that hold the separator
     or the sentinel. ``safe`` puts each value's byte length before it and is unambiguous.
     """
-    texts = [canonical_text(F.col(name), schema[name].dataType) for name in columns]
+    texts = [canonical_text(named(name), schema[name].dataType) for name in columns]
     if encoding == "sentinel":
         parts = [F.coalesce(text, F.lit(NULL_SENTINEL)) for text in texts]
     elif encoding == "safe":
@@ -138,5 +143,5 @@ def fast_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     ``xxhash64`` skips nulls, so each column also contributes whether it is null.
     """
     columns = columns or df.columns
-    values = [comparable(F.col(name), df.schema[name].dataType) for name in columns]
-    return F.xxhash64(*values, *[F.isnull(name) for name in columns])
+    values = [comparable(named(name), df.schema[name].dataType) for name in columns]
+    return F.xxhash64(*values, *[named(name).isNull() for name in columns])

@@ -13,16 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import all_of, is_true
+from tablesync.functions.values import all_of, is_true, named
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null equalling null, and keep one copy of the key columns."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    twins = {key: f"_right_{number}" for number, key in enumerate(keys)}
+    same_key = all_of(named(key).eqNullSafe(named(twin)) for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+        either = {key: F.coalesce(named(key), twin) for key, twin in twins.items()}
+        joined = joined.withColumns(either)
     return joined.drop(*twins.values())
 
 
@@ -37,7 +38,7 @@ def lookup_exact(
 
     ``found`` names a boolean column to add. With ``how="inner"`` misses are left out.
     """
-    table = table.where(all_of(F.isnotnull(key) for key in keys))
+    table = table.where(all_of(named(key).isNotNull() for key in keys))
     if found is None:
         return join_null_safe(requests, table, keys, how)
     joined = join_null_safe(requests, table.withColumn(found, F.lit(True)), keys, how)
@@ -46,9 +47,9 @@ def lookup_exact(
 
 def with_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``."""
-    return join_null_safe(df, wanted.select(*keys).distinct(), keys, "left_semi")
+    return join_null_safe(df, wanted.select(*map(named, keys)).distinct(), keys, "left_semi")
 
 
 def without_keys(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
-    return join_null_safe(df, unwanted.select(*keys).distinct(), keys, "left_anti")
+    return join_null_safe(df, unwanted.select(*map(named, keys)).distinct(), keys, "left_anti")

@@ -1,6 +1,6 @@
 """Batch jobs: each reads its inputs, applies operators and writes its tables.
 
 A job takes ``(spark, data_dir)`` and returns its result. Jobs that write also take ``output``,
-the folder for their tables. Passing the same folder again resumes or extends the earlier run;
-without one, a new folder is made under ``spark.checkpoint.dir``.
+the folder for their tables. Passing the same folder again resumes the earlier run and takes in new
+input; without one, a new folder is made under ``spark.checkpoint.dir``.
 """

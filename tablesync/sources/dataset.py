@@ -25,7 +25,7 @@ IDENTIFIER_VALUES = ["alt_id", "venue_id", "view_flag", "changed_at", "deleted_f
 IDENTIFIER_COLUMNS = [*IDENTIFIER_KEYS, *IDENTIFIER_VALUES]
 
 # Tables with a fixed layout. The others, such as ``job_runs`` and ``job_configs``, are read with
-# whatever columns they have, so that new fields pass through the jobs.
+# all the columns that any of their files has, so that new fields pass through the jobs.
 SCHEMAS = {
     "alt_ids": IDENTIFIER_SCHEMA,
     "alt_ids_copy": IDENTIFIER_SCHEMA,
@@ -67,7 +67,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name), mergeSchema=True)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,18 +6,31 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from tablesync.functions.values import named
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NOTE = "_note"
+
 _steps_in_scope: ContextVar[list[Folder] | None] = ContextVar("steps_in_scope", default=None)
 
+# The addresses of the folders that this run has published. No other folder is ever removed.
+_published: set[str] = set()
+
+
+def folder_name(text: str) -> str:
+    """Any text as the name of one visible folder, percent-encoded."""
+    return re.sub(r"\A[._]", lambda found: f"%{ord(found[0]):02X}", quote(text, safe=""))
+
 
 class Folder:
     """A folder on any file system that Spark can reach and that renames folders atomically."""
@@ -27,7 +40,6 @@ class Folder:
         self.path = os.fspath(path).rstrip("/")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -58,9 +70,10 @@ class Folder:
         df: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        note: str | None = None,
         **options: Any,
     ) -> None:
-        """Create this folder holding ``df``, all at once.
+        """Create this folder holding ``df``, and a :meth:`note` if one is given, all at once.
 
         The rows are written to a hidden sibling that is renamed when complete, so the folder
         exists only if the write succeeded. An existing folder is never overwritten.
@@ -68,33 +81,51 @@ class Folder:
         staging = f"{self._location.getParent().toString()}/_staging-{uuid.uuid4().hex}"
         try:
             df.write.format(file_format).options(**options).partitionBy(*partition_by).save(staging)
+            if note is not None:
+                with closing(self._files.create(self._hadoop_path(f"{staging}/{_NOTE}"))) as file:
+                    file.write(bytearray(note.encode()))
             if self.exists() or not self._files.rename(self._hadoop_path(staging), self._location):
                 raise FileExistsError(f"{self.path} exists already or cannot be created")
         except BaseException:
             self._files.delete(self._hadoop_path(staging), True)
             raise
-        self._published_here = True
+        _published.add(self.uri())
+
+    def note(self) -> str:
+        """The text that was published with the rows."""
+        with closing(self._files.open(self._hadoop_path(f"{self.path}/{_NOTE}"))) as file:
+            return bytes(file.readAllBytes()).decode()
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The Parquet rows stored here, in the given schema or else that of all files merged."""
+    def read(self, schema: StructType | None = None, parts: Sequence[str] = ()) -> DataFrame:
+        """The Parquet rows stored here, in the given schema or else that of all files merged.
+
+        ``parts`` limits the read to some partition folders.
+        """
+        reader = self.spark.read.option("basePath", self.path) if parts else self.spark.read
+        paths = [f"{self.path}/{name}" for name in parts] or [self.path]
         if schema is None:
-            return self.spark.read.option("mergeSchema", True).parquet(self.path)
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored if stored.columns == schema.names else stored.select(*schema.names)
+            return reader.option("mergeSchema", True).parquet(*paths)
+        stored = reader.schema(schema).parquet(*paths)
+        in_order = stored.columns == schema.names
+        return stored if in_order else stored.select(*map(named, schema.names))
+
+    def is_own(self) -> bool:
+        """Whether this run published the folder, through whichever object."""
+        return self.uri() in _published
 
     def withdraw(self, at_exit: bool = False) -> None:
-        """Remove a folder that this object published, now or when the application ends."""
-        if not self._published_here:
+        """Remove a folder that this run published, now or when the application ends."""
+        if not self.is_own():
             raise PermissionError(f"{self.path} was not written by this run")
         if at_exit:
             self._files.deleteOnExit(self._location)
         else:
             self._files.delete(self._location, True)
-        self._published_here = False
+        _published.discard(self.uri())
 
-    def date_files_by_name(self) -> None:
-        """Make the files' modification times rise with their names, a second apart."""
-        paths = [self._hadoop_path(f"{self.path}/{name}") for name in self.names()]
+    def date_in_order(self, files: Sequence[str]) -> None:
+        """Make the modification times of files under this folder rise, a second apart."""
+        paths = [self._hadoop_path(f"{self.path}/{name}") for name in files]
         if paths:
             first = self._files.getFileStatus(paths[0]).getModificationTime()
             for position, path in enumerate(paths):
@@ -104,6 +135,17 @@ class Folder:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
+def withdraw_own(folders: Iterable[Folder]) -> list[str]:
+    """Remove those of the folders that this run published, and return the paths of the others."""
+    others = []
+    for folder in folders:
+        if folder.is_own():
+            folder.withdraw()
+        else:
+            others.append(folder.path)
+    return others
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -143,8 +185,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_measured(df: DataFrame, *measures: Column) -> tuple[Any, ...]:
     """Like :func:`materialize`, followed by aggregates that are taken during the write."""
     observation = Observation()
-    named = [measure.alias(f"measure_{number}") for number, measure in enumerate(measures)]
-    stored = materialize(df.observe(observation, *named))
+    numbered = [measure.alias(f"measure_{number}") for number, measure in enumerate(measures)]
+    stored = materialize(df.observe(observation, *numbered))
     return stored, *(observation.get[f"measure_{number}"] for number in range(len(measures)))
 
 

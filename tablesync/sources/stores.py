@@ -6,13 +6,13 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.values import is_blank
-from tablesync.operators.ledger import VERSION
+from tablesync.operators.ledger import VERSION, versions
 from tablesync.operators.payloads import payload_items
-from tablesync.operators.records import expire_rows, stamp_rows
+from tablesync.operators.records import is_expired, stamp_rows
 from tablesync.operators.versions import earliest_version
 from tablesync.sources.folders import Folder
 from tablesync.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -24,8 +24,10 @@ REQUEST_AUDIT_KEY = ["execution_id", "stage", "status"]
 
 
 def ledger_copy(out: Folder, ledger: DataFrame) -> AppendTable:
-    """A job's own stored ledger, which starts as a copy of the read-only input."""
-    return AppendTable(out / "ledger").starting_with(ledger)
+    """A job's own stored ledger: a copy of the read-only input, which takes in its new versions."""
+    copy = AppendTable(out / "ledger")
+    copy.append_new(versions(ledger) if copy.exists() else ledger, VERSION)
+    return copy
 
 
 def append_versions(ledger: AppendTable, changes: DataFrame, now: datetime) -> None:
@@ -54,7 +56,7 @@ def append_audit_log(
     try:
         dated = rows.withColumn("log_date", F.substring_index("log_time", "T", 1))
         if keys:
-            audit_log(out).append_new(dated, keys)
+            audit_log(out).append_new(dated, [*keys, "log_date"] if "log_time" in keys else keys)
         else:
             audit_log(out).append(dated, batch)
     except Exception:
@@ -80,17 +82,16 @@ def offload_payloads(runs: DataFrame, store: KeyedTable, now: datetime) -> DataF
     return runs.withColumns({"job_config": config, "payload_key": F.col("run_id")})
 
 
-def sweep_expired(table: SnapshotTable, expiry_column: str, now: datetime) -> int:
+def sweep_expired(
+    table: SnapshotTable | AppendTable | KeyedTable, expiry_column: str, now: datetime
+) -> int:
     """Remove expired rows from a stored table and return how many there were.
 
-    The old files go only after the surviving rows are safely published.
+    The old files go only after the surviving rows are safely published. Those that an earlier run
+    wrote are no longer part of the table either, but are only named in a warning.
     """
-    before, after = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    kept = expire_rows(table.read().observe(before, rows), expiry_column, now)
-    table.write(kept.observe(after, rows))
-    removed = before.get["rows"] - after.get["rows"]
+    removed = table.remove_rows(is_expired(expiry_column, now))
     log.info("Removed %d expired rows from %s", removed, table.folder.path)
     if outdated := table.drop_superseded():
-        log.warning("Earlier runs left outdated versions that can now be deleted: %s", outdated)
+        log.warning("Earlier runs left outdated folders that can now be deleted: %s", outdated)
     return removed

@@ -2,21 +2,35 @@
 
 Every write publishes one new subfolder and leaves the others alone, so a reader sees the table
 either before the write or after it. Each table expects one writer at a time.
+
+Subfolders that a write has superseded are never read again. ``drop_superseded`` removes those that
+this run wrote, and lists those of earlier runs for whoever manages the storage.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any, Self
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablesync.functions.values import all_of
 from tablesync.operators.versions import latest_version
 from tablesync.session import shuffle_partitions
-from tablesync.sources.folders import Folder
+from tablesync.sources.folders import Folder, materialize_measured, withdraw_own
+
+
+def _write_without(df: DataFrame, unwanted: Column, write: Callable[[DataFrame], Any]) -> int:
+    """Write the rows that do not meet a condition, and return how many did."""
+    before, after = Observation(), Observation()
+    rows = F.count("*").alias("rows")
+    write(df.observe(before, rows).where(~unwanted).observe(after, rows))
+    return before.get["rows"] - after.get["rows"]
 
 
 class SnapshotTable:
@@ -24,7 +38,6 @@ class SnapshotTable:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._written: list[Folder] = []
 
     def exists(self) -> bool:
         return bool(self.folder.names())
@@ -44,7 +57,6 @@ class SnapshotTable:
         number = max(map(int, self.folder.names()), default=0) + 1
         version = self.folder / f"{number:08d}"
         version.publish(df, **layout)
-        self._written.append(version)
         return version
 
     def replace(self, df: DataFrame, **layout: Any) -> DataFrame:
@@ -57,24 +69,24 @@ class SnapshotTable:
             self.write(df)
         return self
 
-    def drop_superseded(self) -> list[str]:
-        """Remove the outdated versions that this object wrote.
+    def remove_rows(self, unwanted: Column) -> int:
+        """Publish a version without the rows that meet a condition, and return their number."""
+        return _write_without(self.read(), unwanted, self.write)
 
-        Versions from earlier runs are not its to remove; their paths are returned.
-        """
-        while len(self._written) > 1:
-            self._written.pop(0).withdraw()
-        return [f"{self.folder.path}/{name}" for name in self.folder.names()[:-1]]
+    def drop_superseded(self) -> list[str]:
+        """Remove the outdated versions that this run wrote; return the paths of the others."""
+        return withdraw_own(self.folder / name for name in self.folder.names()[:-1])
 
 
 class AppendTable:
-    """A table that only grows, by batches. Batches may bring columns that older ones lack.
+    """A table that grows by batches. Batches may bring columns that older ones lack.
 
     With many partitions, give ``cluster_by``: the partition columns and then a finer one. Each task
     then writes a few whole partitions, or a share of a large one.
     """
 
     _BATCH = "append_batch"
+    _REWRITE = f"{_BATCH}=rewrite-"
 
     def __init__(
         self, folder: Folder, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -87,26 +99,59 @@ class AppendTable:
         return bool(self.folder.names())
 
     def has_batch(self, batch: str | int) -> bool:
-        return self._batch_folder(batch).exists()
+        name = self._batch_name(batch)
+        return (self.folder / name).exists() or name in self._superseded(self.folder.names())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        return self.folder.read(schema).drop(self._BATCH)
+        return self._read_batches(schema).drop(self._BATCH)
+
+    def read_batch(self, batch: str | int, schema: StructType) -> DataFrame:
+        """The rows of one named batch."""
+        return (self.folder / self._batch_name(batch)).read(schema)
 
     def append(self, df: DataFrame, batch: str | int | None = None) -> None:
         """Add the rows. A named batch is added only once, however often it is retried."""
-        target = self._batch_folder(uuid.uuid4().hex if batch is None else batch)
-        if target.exists():
-            return
-        if self.cluster_by:
-            df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *self.cluster_by)
-        target.publish(df, self.partition_by)
+        if batch is None or not self.has_batch(batch):
+            self._publish(df, self._batch_name(uuid.uuid4().hex if batch is None else batch))
+
+    def append_new(
+        self, df: DataFrame, keys: Sequence[str], batch: str | int | None = None
+    ) -> None:
+        """Add the rows that are not stored yet. ``keys`` identify a row and are never null.
 
-    def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows that are not stored yet. ``keys`` identify a row and are never null."""
+        If partition columns are among the keys, only the partitions of the new rows are searched.
+        """
         if self.exists():
-            stored = self.read(df.select(*keys).schema).distinct()
-            df = df.join(stored, list(keys), "left_anti").select(*df.columns)
-        self.append(df)
+            stored = self.read(df.select(*keys).schema)
+            if shelves := [name for name in self.partition_by if name in keys]:
+                df, *values = materialize_measured(df, *map(F.collect_set, shelves))
+                stored = stored.where(all_of(F.col(n).isin(v) for n, v in zip(shelves, values)))
+            df = df.join(stored.distinct(), list(keys), "left_anti").select(*df.columns)
+        self.append(df, batch)
+
+    def remove_rows(self, unwanted: Column) -> int:
+        """Take out the rows that meet a condition, and return their number.
+
+        Only batches with such rows are rewritten. Their other rows become one new batch that names
+        all batches superseded so far, so the change takes effect in one step.
+        """
+        if not self._read_batches(StructType.fromDDL(f"{self._BATCH} string")).inputFiles():
+            return 0
+        names = self.folder.names()
+        rows = self._read_batches(None)
+        affected = dict(rows.where(unwanted).groupBy(self._BATCH).count().collect())
+        if affected:
+            replaced = {name for name in names if unquote(name.partition("=")[2]) in affected}
+            kept = rows.where(F.col(self._BATCH).isin(*affected) & ~unwanted).drop(self._BATCH)
+            superseded = sorted(self._superseded(names) | replaced)
+            self._publish(kept, f"{self._REWRITE}{len(superseded):012d}", "\n".join(superseded))
+        return sum(affected.values())
+
+    def drop_superseded(self) -> list[str]:
+        """Remove the superseded batches that this run wrote; return the paths of the others."""
+        names = self.folder.names()
+        outdated = sorted(self._superseded(names).intersection(names))
+        return withdraw_own(self.folder / name for name in outdated)
 
     def starting_with(self, df: DataFrame) -> Self:
         """This table, first filled with ``df`` if it does not exist yet."""
@@ -114,8 +159,22 @@ class AppendTable:
             self.append(df)
         return self
 
-    def _batch_folder(self, batch: str | int) -> Folder:
-        return self.folder / f"{self._BATCH}=b-{quote(str(batch), safe='')}"
+    def _batch_name(self, batch: str | int) -> str:
+        return f"{self._BATCH}=b-{quote(str(batch), safe='')}"
+
+    def _superseded(self, names: Sequence[str]) -> set[str]:
+        rewrites = [name for name in names if name.startswith(self._REWRITE)]
+        return set((self.folder / rewrites[-1]).note().split("\n")) if rewrites else set()
+
+    def _read_batches(self, schema: StructType | None) -> DataFrame:
+        names = self.folder.names()
+        superseded = self._superseded(names)
+        return self.folder.read(schema, sorted(set(names) - superseded) if superseded else ())
+
+    def _publish(self, df: DataFrame, name: str, note: str | None = None) -> None:
+        if self.cluster_by:
+            df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *self.cluster_by)
+        (self.folder / name).publish(df, self.partition_by, note=note)
 
 
 class KeyedTable:
@@ -124,7 +183,7 @@ class KeyedTable:
     The row that is greatest by ``order_by`` wins, and among equals the later write. An upsert
     stores only its own rows, so its cost does not grow with the table; reading picks the winners.
     After ``max_writes`` upserts they are merged into the first write of a new generation. The last
-    generation stays for readers still at work; what this object wrote before that is removed.
+    generation stays for readers still at work; what this run wrote before that is removed.
     """
 
     _WRITE = "write_no"
@@ -140,7 +199,6 @@ class KeyedTable:
         self.keys = list(keys)
         self.order_by = list(order_by)
         self.max_writes = max_writes
-        self._written: dict[int, list[Folder]] = {}
 
     def exists(self) -> bool:
         return self._generation() > 0
@@ -157,8 +215,19 @@ class KeyedTable:
         self._publish(rows, generation, writes)
         if writes >= self.max_writes:
             self._publish(self.read(), generation + 1, 0)
-            for outdated in self._written.pop(generation - 1, []):
-                outdated.withdraw()
+            withdraw_own(self._writes_before(generation))
+
+    def remove_rows(self, unwanted: Column) -> int:
+        """Take out the keys whose current row meets a condition, and return their number.
+
+        The other current rows become a new generation, so no overwritten row can come back.
+        """
+        write = partial(self._publish, generation=self._generation() + 1, write=0)
+        return _write_without(self.read(), unwanted, write)
+
+    def drop_superseded(self) -> list[str]:
+        """Remove what this run wrote in earlier generations; return the paths of other writes."""
+        return withdraw_own(self._writes_before(self._generation()))
 
     def starting_with(self, df: DataFrame) -> Self:
         """This table, first filled with ``df`` if it does not exist yet."""
@@ -171,7 +240,9 @@ class KeyedTable:
         newest_first = reversed(self.folder.names())
         return next((int(name) for name in newest_first if (self.folder / name).names()), 0)
 
+    def _writes_before(self, generation: int) -> list[Folder]:
+        earlier = [self.folder / name for name in self.folder.names() if int(name) < generation]
+        return [folder / name for folder in earlier for name in folder.names()]
+
     def _publish(self, df: DataFrame, generation: int, write: int) -> None:
-        folder = self.folder / f"{generation:08d}/{self._WRITE}={write}"
-        folder.publish(df)
-        self._written.setdefault(generation, []).append(folder)
+        (self.folder / f"{generation:08d}/{self._WRITE}={write}").publish(df)

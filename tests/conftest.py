@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,3 +71,16 @@ def slicing(request, spark):
     """Runs a test twice: as usual, and with so small a slice size that its keys count as hot."""
     with settings(spark, {SLICE_ROWS_SETTING: "2"} if request.param == "sliced keys" else {}):
         yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Fills with the physical plan of every table that is written during the test."""
+    plans, publish = [], Folder.publish
+
+    def recording(folder, df, *args, **layout):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish(folder, df, *args, **layout)
+
+    monkeypatch.setattr(Folder, "publish", recording)
+    return plans

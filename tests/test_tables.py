@@ -46,6 +46,17 @@ def test_appends_skip_stored_keys_and_may_bring_new_columns(spark, out):
     assert rows(table.read(), "id", "note") == [(0, None), (1, None), (2, "new")]
 
 
+def test_an_append_searches_only_the_partitions_of_its_rows(spark, out):
+    table, days = AppendTable(out, partition_by=["day"]), "id int, day string"
+    table.append(frame(spark, [(1, "a"), (2, "b")], days))
+    # Damaged on purpose, so that reading this partition would fail.
+    [unread] = Path(out.path).glob("*/day=a/*.parquet")
+    unread.write_text("not Parquet")
+    table.append_new(frame(spark, [(2, "b"), (3, "b")], days), ["day", "id"])
+    stored = table.read(frame(spark, [], days).schema)
+    assert rows(stored.where("day = 'b'"), "id") == [(2,), (3,)]
+
+
 def test_an_upsert_replaces_the_whole_row_also_across_generations(spark, out):
     table = KeyedTable(out, ["key"], max_writes=2)
     writes = [[("a", 1), (None, 1)], [("a", None)], [("b", 3)], [(None, 4)], []]
@@ -63,7 +74,7 @@ def test_a_stale_upsert_loses_to_a_newer_row(spark, out):
 
 
 def test_existing_folders_are_neither_overwritten_nor_removed(spark, out):
-    SnapshotTable(out).write(spark.range(1))
+    spark.range(1).write.parquet(f"{out.path}/00000001")
     table = SnapshotTable(out)
     foreign = table.current()
     with pytest.raises(FileExistsError):
