@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesync.operators.joins import join_null_safe
 from tablesync.operators.skew import HOT, SLICE, cut_points, with_slices
+from tablesync.sources.folders import materialize
 
 
 def rows_before(keys: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
@@ -26,15 +27,22 @@ def with_preceding(
     order_by: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    has_hot_keys: bool = True,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly before each row.
 
     ``sums`` and ``maxima`` map new column names to what they aggregate. A key's first row gets 0
-    for a sum and null for a maximum. ``order_by`` must tell a key's rows apart.
+    for a sum and null for a maximum. ``order_by`` must tell a key's rows apart. A caller that has
+    found no hot key can say so, and gets a plain window.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     inputs = {**sums, **maxima}
+    if not has_hot_keys:
+        earlier = rows_before(keys, order_by)
+        folded = df.withColumns({n: fold(inputs[n]).over(earlier) for n, fold in folds.items()})
+        return folded.withColumns({name: F.zeroifnull(name) for name in sums})
+
     sliced = with_slices(df, keys, order_by, cut_points(df, keys, order_by))
     slice_key = [*keys, SLICE]
 
@@ -87,3 +95,32 @@ def greatest_as_of(
     )
     seen = with_preceding(timeline, keys, [at, "_probe", *probe_id], maxima={value: F.col("_fact")})
     return seen.where("_probe").drop("_probe", "_fact")
+
+
+def take_free_slots(
+    wanted: DataFrame, taken: DataFrame, key: str, slot: str, tie_break: Sequence[str]
+) -> DataFrame:
+    """Move each wanted row to the first free whole-number ``slot`` of its key, from its own on.
+
+    ``taken`` lists the occupied slots. Rows keep their order, which is by slot and ``tie_break``.
+    The free slots are numbered consecutively; on that scale each row takes its own number or the
+    one after its predecessor's, which is a running maximum, and then the gaps are put back.
+    """
+    occupied = taken.select(key, slot).distinct().withColumn("_old", F.lit(True))
+    both = wanted.withColumn("_old", F.lit(False)).unionByName(occupied, allowMissingColumns=True)
+    timeline = materialize(both).withColumn("_new", ~F.col("_old"))
+    order = [slot, "_old", *tie_break]
+    hot = not cut_points(timeline, [key], order).isEmpty()
+
+    def running(df: DataFrame, order_by: Sequence[str], **folds: Mapping[str, Column]) -> DataFrame:
+        folded = with_preceding(df, [key], order_by, has_hot_keys=hot, **folds)
+        return materialize(folded) if hot else folded
+
+    new, old = F.col("_new").cast("int"), F.col("_old").cast("int")
+    counted = running(timeline, order, sums={"_turn": new, "_gaps": old})
+    free = F.col(slot) - F.col("_gaps")
+    lead = F.when(F.col("_new"), free - F.col("_turn"))
+    pushed = F.when(F.col("_new"), F.col("_turn") + F.greatest(lead, "_lead")).otherwise(free)
+    placed = running(counted, order, maxima={"_lead": lead}).withColumn("_free", pushed)
+    spread = running(placed, ["_free", "_new", slot], sums={"_passed": old})
+    return spread.where("_new").withColumn(slot, F.expr("_free + _passed")).select(*wanted.columns)

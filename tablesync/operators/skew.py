@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import fast_hash
+from tablesync.functions.values import fast_hash, named
 from tablesync.operators.joins import join_null_safe
 from tablesync.session import shuffle_partitions
 from tablesync.sources.folders import materialize_measured
@@ -81,12 +81,12 @@ def salted(
     """Apply a join from ``operators.joins`` with the hot keys of ``df`` spread over many tasks.
 
     ``table`` has one row per key. The key columns of ``df`` are scanned once, right away; without
-    a hot key the join is left as it is. Otherwise rows are salted by the partition they come
-    from, which also separates identical rows and is the same on a retry.
+    a hot key the join is left as it is. Otherwise rows are salted by their content and by the
+    partition they come from, which also separates identical rows and is the same on a retry.
     """
     spark = df.sparkSession
-    hits = df.select(*keys).sample(1 / _slice_rows(spark), seed=0).groupBy(*keys)
-    hot = hits.agg(F.count("*").alias("_hits")).where("_hits > 1")
+    hits = df.select(*map(named, keys)).sample(1 / _slice_rows(spark), seed=0)
+    hot = hits.groupBy(*map(named, keys)).agg(F.count("*").alias("_hits")).where("_hits > 1")
     hot = hot.orderBy(F.desc("_hits")).limit(_sample_limit(spark))
     if hot.isEmpty():
         return join(df, table, keys, **options)
@@ -97,9 +97,10 @@ def salted(
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_null_safe(side, F.broadcast(hot), keys, "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*map(named, side.columns), salt.alias("_salt"))
 
-    left = with_salt(df, F.pmod(F.spark_partition_id(), salts))
+    ticket = F.xxhash64(fast_hash(df), F.spark_partition_id())
+    left = with_salt(df, F.when(salts > 1, F.pmod(ticket, salts)).otherwise(0))
     right = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(left, right, [*keys, "_salt"], **options).drop("_salt")
 
@@ -137,14 +138,22 @@ def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFra
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive ``times`` column says, numbered from 0 in ``_copy_no``.
 
-    Rows are shuffled as bundles of copies and unpacked afterwards, so a row with billions of copies
-    is produced by many tasks. Their number is fixed, or Spark would merge the tiny bundles again.
+    Rows with few copies are repeated where they are. Only the others are shuffled, as a few shares
+    per task, so a row with billions of copies is produced by many. A share is unpacked in nested
+    steps of bounded length. The number of tasks is fixed, or Spark would merge the tiny shares.
     """
-    spark = df.sparkSession
-    size, count = F.lit(_slice_rows(spark)), F.col(times)
-    bundles = df.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, size)))
-    spread = bundles.repartition(
-        shuffle_partitions(spark), fast_hash(bundles), F.spark_partition_id()
-    )
-    copies = F.sequence("_first", F.least(F.col("_first") + size, count) - 1)
-    return spread.withColumn(COPY_NO, F.explode(copies)).drop(times, "_first")
+    size, tasks = _slice_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
+    count = F.col(times).cast("long")
+
+    def split(rows: DataFrame, stride: Column) -> DataFrame:
+        parts = rows.withColumn(COPY_NO, F.explode(F.sequence(COPY_NO, "_last", stride)))
+        return parts.withColumn("_last", F.least(F.col(COPY_NO) + stride - 1, "_last"))
+
+    spans = df.withColumns({COPY_NO: F.lit(0).cast("long"), "_last": count - 1})
+    shares = split(spans.where(count > size), F.greatest(F.lit(size), F.ceil(count / (8 * tasks))))
+    many = shares.repartition(tasks, fast_hash(shares), F.spark_partition_id())
+    for bits in (48, 32, 16, 0):
+        # Generated code buffers all that one input row becomes, so each step must end its own span.
+        many = split(many, F.lit(2**bits).cast("long")).coalesce(tasks)
+    few = split(spans.where(count <= size), F.lit(1).cast("long"))
+    return few.union(many).drop(times, "_last")

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,40 @@ def test_salting_spreads_a_group_of_identical_rows(spark):
     assert max(count for _, count in per_task) < 150_000
 
 
+def test_salting_spreads_a_hot_key_that_lies_in_one_input_partition(spark):
+    key = F.when(F.col("id") >= 300_000, F.col("id"))
+    df = spark.range(900_000, numPartitions=3).withColumn("key", key)
+    table = spark.range(5).toDF("key")
+    with settings(spark, {**NO_COALESCING, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.salted(joins.without_keys, df, table, ["key"])
+        per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 900_000
+    assert max(per_task) < 2 * median(per_task)
+
+
+def test_rows_with_few_copies_stay_in_their_task(spark):
+    df = spark.range(1, 100, numPartitions=4).withColumn("task", F.spark_partition_id())
+    copies = skew.repeat_rows(df, "id").withColumn("moved", F.col("task") != F.spark_partition_id())
+    assert Counter(rows(copies, "moved")) == {(False,): 4950}
+
+
+def test_trillions_of_copies_need_no_long_array(spark):
+    copies = skew.repeat_rows(frame(spark, [("x", 25 * 10**12)], "v string, n long"), "n")
+    assert len(copies.take(5)) == 5
+
+
+def test_free_slots_match_a_loop(spark, slicing):
+    wanted, taken = random_events(seed=5, count=60), random_events(seed=6, count=50)
+    occupied, expected = {(key, slot) for key, slot, *_ in taken}, {}
+    for key, slot, number, _ in in_order(wanted):
+        while (key, slot) in occupied:
+            slot += 1
+        occupied.add((key, slot))
+        expected[number] = slot
+    sides = (frame(spark, side, "key string, slot int, id int") for side in (wanted, taken))
+    assert by_key(ordered.take_free_slots(*sides, "key", "slot", ["id"]), "id", "slot") == expected
+
+
 def test_many_copies_of_one_row_come_from_many_tasks(spark):
     copies = skew.repeat_rows(frame(spark, [("x", 250_001)], "v string, n long"), "n")
     placed = copies.withColumn("task", F.spark_partition_id())
