@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, reconcile two tables, or migrate a database table."""
+"""The command line: list jobs, run one, reconcile tables, or migrate a database table."""
 
 from __future__ import annotations
 
@@ -6,16 +6,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tablesync.catalog import jobs
-from tablesync.operators.reconcile import MATCH
+from tablesync.catalog import Job, jobs
 from tablesync.plans.migration import MAPPINGS, migrate_table
-from tablesync.plans.reconciliation import run_cross_check
+from tablesync.plans.reconciliation import cross_check_report, database_pair, run_cross_check
 from tablesync.session import build_session
 from tablesync.sources.folders import Folder, output_folder
 from tablesync.sources.jdbc import Database
@@ -26,17 +25,20 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
-def _list(_: argparse.Namespace) -> int:
-    for name, job in sorted(jobs().items()):
+def _list(args: argparse.Namespace) -> int:
+    for name, job in sorted(args.jobs.items()):
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
 def _run(args: argparse.Namespace) -> int:
-    job = jobs()[args.job]
+    job = args.jobs[args.job]
     options = {name: value for name in ("output", "now") if (value := getattr(args, name))}
-    if unused := options.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters
+    if unused := options.keys() - accepted.keys():
         raise SystemExit(f"{args.job} does not take --{unused.pop()}")
+    if "now" in accepted:
+        options.setdefault("now", datetime.now(timezone.utc))
     spark = _session(args)
     result = job(spark, args.data, **options)
     if args.result:
@@ -49,35 +51,61 @@ def _run(args: argparse.Namespace) -> int:
 def _reconcile(args: argparse.Namespace) -> int:
     spark = _session(args)
     a, b = spark.read.parquet(args.source), spark.read.parquet(args.copy)
-    values = args.values or [name for name in a.columns if name not in args.keys]
+    keys = {key.lower() for key in args.keys}
+    values = args.values or [name for name in a.columns if name.lower() not in keys]
     out = output_folder(spark, "reconcile", args.output)
     run_cross_check(a, b, args.keys, values, out).show()
     print(f"The details are in {out.path}")
     detail = SnapshotTable(out / "column_detail").read()
-    return 0 if detail.where(detail["status"] != MATCH).isEmpty() else 1
+    return 0 if detail.where("count_a != count_b").isEmpty() else 1
+
+
+def _database(spark: SparkSession, settings: Path) -> Database:
+    return Database(spark, **json.loads(settings.read_text()))
+
+
+def _reconcile_databases(args: argparse.Namespace) -> int:
+    spark = _session(args)
+    source, copy = _database(spark, args.source_db), _database(spark, args.copy_db)
+    pairs = [
+        database_pair(source.table(p["source"]), copy.table(p.get("copy", p["source"])), p["keys"])
+        for p in json.loads(args.pairs.read_text())
+    ]
+    out = output_folder(spark, "reconcile_databases", args.output)
+    report = cross_check_report(pairs, out)
+    report.orderBy("table_name", "compared").show(report.count())
+    print(f"The details are in {out.path}")
+    faults = report.where("error is not null or mismatched + missing + rogue > 0")
+    return 0 if faults.isEmpty() else 1
 
 
 def _migrate(args: argparse.Namespace) -> int:
     spark = _session(args)
-    source, target = (
-        Database(spark, **json.loads(settings.read_text())).table(name)
-        for settings, name in ((args.source_db, args.source), (args.target_db, args.target))
-    )
+    source = _database(spark, args.source_db).table(args.source)
+    target = _database(spark, args.target_db).table(args.target)
     print(migrate_table(source, target, args.mapping, split_by=args.split_by))
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _add_databases(parser: argparse.ArgumentParser, *sides: str) -> None:
+    for side in sides:
+        parser.add_argument(
+            f"--{side}-db", type=Path, required=True, help="JSON file: url, properties"
+        )
+
+
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablesync", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.set_defaults(jobs=offered)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a job on a dataset")
-    run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
+    run.add_argument("job", choices=sorted(offered), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the job's tables; reuse it to resume")
-    run.add_argument("--now", type=datetime.fromisoformat, help="the current time, in ISO-8601")
+    run.add_argument("--now", type=datetime.fromisoformat, help="ISO-8601; default: the clock")
     run.add_argument("--result", help="new folder to write the result to, instead of showing it")
     run.set_defaults(command=_run)
 
@@ -91,27 +119,29 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--output", help="folder for the details and the summary")
     reconcile.set_defaults(command=_reconcile)
 
+    databases = commands.add_parser(
+        "reconcile-databases", help="compare pairs of database tables; exit 1 if any differ"
+    )
+    databases.add_argument("pairs", type=Path, help="JSON file: a list of source, copy, keys")
+    _add_databases(databases, "source", "copy")
+    databases.add_argument("--output", help="folder for the details and the report")
+    databases.set_defaults(command=_reconcile_databases)
+
     migrate = commands.add_parser("migrate", help="reload a database table from another")
     migrate.add_argument("source")
     migrate.add_argument("target")
-    for side in ("source", "target"):
-        migrate.add_argument(
-            f"--{side}-db", type=Path, required=True, help="JSON file: url, properties"
-        )
+    _add_databases(migrate, "source", "target")
     migrate.add_argument("--mapping", choices=sorted(MAPPINGS), default="name")
     migrate.add_argument(
-        "--split-by",
-        nargs="+",
-        default=(),
-        help="whole-number source columns to read in parallel by",
+        "--split-by", nargs="+", help="whole-number columns to read by; default: the first ones"
     )
     migrate.set_defaults(command=_migrate)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
+    """Run a command and return its exit status. ``offered`` replaces the usual list of jobs."""
+    args = _parser(offered or jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablesync").setLevel(logging.INFO)
     return args.command(args)

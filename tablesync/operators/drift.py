@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.functions.times import SECOND_MICROS
-from tablesync.functions.values import all_of, canonical_text, comparable, is_true
+from tablesync.functions.values import all_of, canonical_text, comparable, is_true, named
 from tablesync.operators import reconcile
 from tablesync.operators.joins import join_null_safe
 from tablesync.operators.reconcile import MATCH, MISMATCH, MISSING, ROGUE, total
+from tablesync.operators.sides import Sides
 from tablesync.operators.skew import salted
 from tablesync.session import literal_rows
 from tablesync.sources.folders import materialize
@@ -31,7 +32,10 @@ _TIMES = (T.TimestampType, T.TimestampNTZType)
 def drift_by(a: DataFrame, b: DataFrame, keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
     """Keys per status for each value of some key columns, and the share that has drifted."""
     share = F.avg((F.col("status") != MATCH).cast("int")).alias("drift_share")
-    return reconcile.compare_keys(a, b, keys).groupBy(*groups).agg(*reconcile.key_totals(), share)
+    compared = reconcile.compare_keys(a, b, keys)
+    shown = dict(zip(keys, compared.columns))
+    grouped = compared.groupBy(*[named(shown[key]) for key in groups])
+    return grouped.agg(*reconcile.key_totals(), share)
 
 
 def _cells(schema: T.StructType, columns: Sequence[str]) -> Column:
@@ -76,7 +80,8 @@ def column_diff_counts(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Per value column: matched and mismatched pairs, lost nulls, missing and rogue rows."""
-    a, b = reconcile.align_sides(a, b, [*keys, *values])
+    sides = Sides.of(a, b, keys, values)
+    a, b, keys, values = sides.a, sides.b, sides.keys, sides.values
     count_a, count_b, is_null = F.col("count_a"), F.col("count_b"), F.isnull("value")
 
     def null_against_value(own: Column, other: Column) -> Column:
@@ -101,7 +106,7 @@ def column_diff_counts(
     summed = ("mismatched", "null_only_in_a", "null_only_in_b", "missing", "rogue")
     return (
         per_column.unionByName(differences, allowMissingColumns=True)
-        .groupBy("column_name")
+        .groupBy(sides.label("column_name").alias("column_name"))
         .agg(
             (total("pairs") - total("mismatched")).alias("matched"),
             *[total(name).alias(name) for name in summed],
@@ -170,7 +175,8 @@ def mismatch_causes(
     ``letter_case``, ``time_precision`` (the same second), ``time_shift`` (whole hours apart, as
     from a wrong time zone) and, for everything else, ``different_value``.
     """
-    a, b = reconcile.align_sides(a, b, [*keys, *values])
+    sides = Sides.of(a, b, keys, values)
+    a, b, keys, values = sides.a, sides.b, sides.keys, sides.values
     likenesses = ["null_vs_blank", "null_vs_value", "time_shift"]
     likenesses += ["filled", "equal", "trimmed", "folded", "second"]
     pairs_alike = (
@@ -193,13 +199,14 @@ def mismatch_causes(
         "time_shift",
         (F.col("filled") - explained).alias("different_value"),
     ]
-    by_cause = pairs_alike.select("column_name", *causes)
+    by_cause = pairs_alike.select(sides.label("column_name").alias("column_name"), *causes)
     return by_cause.unpivot("column_name", None, "cause", "differences").where("differences > 0")
 
 
 def compare_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
     """Per column and side: rows, nulls, exact distinct values and the longest text in bytes."""
-    a, b = reconcile.align_sides(a, b)
+    sides = Sides.of(a, b)
+    a, b = sides.a, sides.b
     per_value = (
         reconcile.stack_sides(a, b)
         .select("count_a", "count_b", _cells(a.schema, a.columns))
@@ -225,4 +232,4 @@ def compare_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
         ]
     )
     same = all_of(F.col(f"{name}_a").eqNullSafe(F.col(f"{name}_b")) for name in figures)
-    return profiles.withColumn("same", same)
+    return profiles.withColumns({"column_name": sides.label("column_name"), "same": same})

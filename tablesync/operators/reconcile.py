@@ -2,6 +2,7 @@
 
 Nothing is assumed about keys: they may be null, repeated or hot. Identical rows are folded into a
 count before anything is joined, and summaries multiply those counts instead of listing pairs.
+Columns may have any names; see :class:`~tablesync.operators.sides.Sides`.
 """
 
 from __future__ import annotations
@@ -12,9 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.functions.values import any_of, canonical_text, comparable, fast_hash, row_hash
+from tablesync.functions.values import (
+    any_of,
+    canonical_text,
+    comparable,
+    fast_hash,
+    named,
+    row_hash,
+)
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
 from tablesync.operators.ordered import with_row_number
+from tablesync.operators.sides import Sides
 from tablesync.operators.skew import COPY_NO, repeat_rows, salted, salted_full_join
 from tablesync.sources.folders import materialize
 
@@ -24,36 +33,11 @@ MISMATCH = "MISMATCH"
 MISSING = "MISSING IN B"
 ROGUE = "ROGUE IN B"
 PRIORITIES = {MATCH: None, MISMATCH: "investigate", MISSING: "Priority 1", ROGUE: "Priority 2"}
+COUNTED = {MATCH: "matched", MISMATCH: "mismatched", MISSING: "missing", ROGUE: "rogue"}
 
 
-def _type_family(data_type: T.DataType) -> str:
-    return "number" if isinstance(data_type, T.NumericType) else data_type.simpleString()
-
-
-def align_sides(
-    a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides cut down to the columns, by default A's, with numbers widened to a common type.
-
-    Raises ``ValueError`` if a side lacks a column or the two types cannot be compared.
-    """
-    columns = list(a.columns if columns is None else columns)
-    for label, side in (("A", a), ("B", b)):
-        if absent := [name for name in columns if name not in side.columns]:
-            raise ValueError(f"side {label} lacks the columns {absent}")
-    a, b = a.select(*columns), b.select(*columns)
-    for left, right in zip(a.schema, b.schema):
-        if _type_family(left.dataType) != _type_family(right.dataType):
-            raise ValueError(f"cannot compare {left.simpleString()} with {right.simpleString()}")
-    if a.dtypes == b.dtypes:
-        return a, b
-    widened = [F.col(field.name).cast(field.dataType) for field in a.union(b).schema]
-    return a.select(*widened), b.select(*widened)
-
-
-def stack_sides(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows of both sides, with 1 in ``count_a`` or ``count_b`` and 0 in the other."""
-    a, b = align_sides(a, b, columns)
+def stack_sides(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The rows of two aligned sides, with 1 in ``count_a`` or ``count_b`` and 0 in the other."""
     from_a = a.withColumns({"count_a": F.lit(1), "count_b": F.lit(0)})
     from_b = b.withColumns({"count_a": F.lit(0), "count_b": F.lit(1)})
     return from_a.unionByName(from_b)
@@ -74,9 +58,9 @@ def side_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("count_a", "count_b")]
 
 
-def row_counts(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every distinct row with how often each side holds it, in ``count_a`` and ``count_b``."""
-    return _fold_copies(stack_sides(a, b, columns), columns or a.columns, *side_counts())
+def row_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Every distinct row of two aligned sides, with its ``count_a`` and ``count_b``."""
+    return _fold_copies(stack_sides(a, b), a.columns, *side_counts())
 
 
 def _verdict(in_a: Column, in_b: Column, equal: Column) -> Column:
@@ -90,21 +74,22 @@ def fingerprint_rows(
     return df.withColumn(name, row_hash(df.schema, columns, encoding))
 
 
-def hashed_sides(
-    a: DataFrame,
-    b: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    encoding: str = "sentinel",
-) -> list[DataFrame]:
+def _hashed(sides: Sides, encoding: str = "sentinel") -> list[DataFrame]:
     """Both sides as their keys and a ``hash`` of keys and values, so that no value is shuffled."""
-    columns = [*keys, *values]
     return [
-        fingerprint_rows(side, columns, encoding, "hash").select(*keys, "hash")
-        for side in align_sides(a, b, columns)
+        fingerprint_rows(side, side.columns, encoding, "hash").select(*sides.keys, "hash")
+        for side in (sides.a, sides.b)
     ]
 
 
+def hashed_sides(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> list[DataFrame]:
+    """Both tables as their keys and the portable ``hash`` of keys and values."""
+    sides = Sides.of(a, b, keys, values)
+    return [sides.restored(side) for side in _hashed(sides)]
+
+
 def _of_side(values: Sequence[str], side: str) -> list[Column]:
     """The value columns under a side's suffix, and a marker that the side has a row."""
     renamed = [F.col(name).alias(f"{name}_{side}") for name in values]
@@ -195,12 +180,11 @@ def hash_compare(
     B rows, as SQL does. ``"pair"`` uses every row once, which keeps the result no larger than the
     input. With ``null_safe_keys=False`` a key that holds a null matches nothing.
     """
-    joined = _join_sides(
-        *hashed_sides(a, b, keys, values, encoding), keys, null_safe_keys, duplicates
-    )
+    sides = Sides.of(a, b, keys, values)
+    joined = _join_sides(*_hashed(sides, encoding), sides.keys, null_safe_keys, duplicates)
     status = _joined_verdict(F.col("hash_a") == F.col("hash_b")).alias("status")
-    compared = joined.select(*keys, "hash_a", "hash_b", status, "_copies")
-    return repeat_rows(compared, "_copies").drop(COPY_NO)
+    compared = joined.select(*sides.keys, "hash_a", "hash_b", status, "_copies")
+    return sides.restored(repeat_rows(compared, "_copies").drop(COPY_NO))
 
 
 def column_compare(
@@ -215,7 +199,8 @@ def column_compare(
 
     Each key gives ``k`` and ``k_status``; each value gives ``v_a``, ``v_b`` and ``v_status``.
     """
-    a, b = align_sides(a, b, [*keys, *values])
+    sides = Sides.of(a, b, keys, values)
+    a, b, keys, values = sides.a, sides.b, sides.keys, sides.values
     shown: list[Column | str] = []
     for key in keys:
         shown += [key, _joined_verdict(F.lit(True)).alias(f"{key}_status")]
@@ -225,66 +210,115 @@ def column_compare(
     joined = _join_sides(a, b, keys, null_safe_keys, duplicates)
     compared = repeat_rows(joined.select(*shown, "_copies"), "_copies")
     # Breaking ties lets the sort spread even one key's rows over many tasks.
-    return compared.orderBy(*keys, fast_hash(compared)).drop(COPY_NO)
+    return sides.restored(compared.orderBy(*keys, fast_hash(compared)).drop(COPY_NO))
 
 
 def column_diffs(
     a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str], duplicates: str = "join"
 ) -> DataFrame:
     """One row per compared pair and differing column, with both values as text."""
-    a, b = align_sides(a, b, [*keys, *values])
+    sides = Sides.of(a, b, keys, values)
+    a, b, keys, values = sides.a, sides.b, sides.keys, sides.values
 
     def cell(name: str) -> Column:
         texts = [canonical_text(F.col(f"{name}_{side}"), a.schema[name].dataType) for side in "ab"]
-        return F.struct(F.lit(name), *texts)
+        return F.struct(F.lit(sides.true_name(name)), *texts)
 
     cells = F.inline(F.array(*map(cell, values))).alias("column_name", "value_a", "value_b")
     differs = any_of(~_same_value(name, a.schema[name].dataType) for name in values)
     joined = _join_sides(a, b, keys, null_safe_keys=True, duplicates=duplicates)
     mismatches = joined.where(_joined_verdict(~differs) == MISMATCH)
-    listed = mismatches.select(*keys, cells, "_copies")
-    return repeat_rows(listed.where("not value_a <=> value_b"), "_copies").drop(COPY_NO)
+    listed = mismatches.select(*keys, cells, "_copies").where("not value_a <=> value_b")
+    return sides.restored(repeat_rows(listed, "_copies").drop(COPY_NO))
 
 
-def compare_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in two aggregations and without a join.
-
-    ``rows_a`` and ``rows_b`` count the key's rows. ``identical_rows`` counts those that pair off
-    one to one with an identical row, and ``equal_pairs`` the identical pairs that a join would
-    form. ``status`` is MATCH only if both sides hold the same rows equally often. ``row_a`` and
-    ``row_b`` show a row of each side, for a repeated key the one most in surplus.
-    """
-    a, b = align_sides(a, b)
+def _key_totals(sides: Sides) -> DataFrame:
     count_a, count_b = F.col("count_a"), F.col("count_b")
-    shown = [field for field in a.schema if field.name not in keys] or a.schema.fields
-    row = F.struct(*[comparable(F.col(f.name), f.dataType).alias(f.name) for f in shown])
-
-    def most_in_surplus(own: Column, other: Column) -> Column:
-        return F.max(F.when(own > 0, F.struct(own - other, row.alias("row"))))["row"]
-
-    totals = row_counts(a, b).groupBy(*keys)
+    totals = row_counts(sides.a, sides.b).groupBy(*sides.keys)
     totals = totals.agg(
         F.sum(count_a).alias("rows_a"),
         F.sum(count_b).alias("rows_b"),
         F.sum(F.least(count_a, count_b)).alias("identical_rows"),
         F.sum(count_a * count_b).alias("equal_pairs"),
-        most_in_surplus(count_a, count_b).alias("row_a"),
-        most_in_surplus(count_b, count_a).alias("row_b"),
     )
     same_rows = F.col("identical_rows") == F.greatest("rows_a", "rows_b")
-    return totals.withColumn(
-        "status", _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, same_rows)
+    return totals.withColumn("status", _key_verdict(same_rows))
+
+
+def _key_verdict(equal: Column) -> Column:
+    return _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, equal)
+
+
+def compare_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in two aggregations and without a join.
+
+    ``rows_a`` and ``rows_b`` count the key's rows. ``identical_rows`` counts those that pair off
+    one to one with an identical row, and ``equal_pairs`` the identical pairs that a join would
+    form. ``status`` is MATCH only if both sides hold the same rows equally often.
+    """
+    sides = Sides.of(a, b, keys)
+    return sides.restored(_key_totals(sides))
+
+
+def _against_the_rest(alike_a: Column | str, alike_b: Column | str) -> tuple[Column, Column]:
+    """A distinct row's status and mismatched pairs, given how many rows of its key are like it."""
+    as_a = F.col("count_a") * (F.col("rows_b") - F.coalesce(alike_b, "rows_b"))
+    as_b = F.col("count_b") * (F.col("rows_a") - F.coalesce(alike_a, "rows_a"))
+    return _key_verdict(as_a + as_b == 0), as_a
+
+
+def _pair_counts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = materialize(row_counts(a, b).withColumn("_row", F.monotonically_increasing_id()))
+    totals = counts.groupBy(*keys).agg(*[F.sum(f"count_{s}").alias(f"rows_{s}") for s in "ab"])
+    status, mismatched = _against_the_rest("count_a", "count_b")
+    return salted(join_null_safe, counts, totals, keys, how="inner").withColumns(
+        {
+            "status": status,
+            "matched": F.col("count_a") * F.col("count_b"),
+            "mismatched": mismatched,
+            "missing": F.when(F.col("rows_b") == 0, F.col("count_a")).otherwise(0),
+            "rogue": F.when(F.col("rows_a") == 0, F.col("count_b")).otherwise(0),
+        }
     )
 
 
-def with_column_statuses(compared: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Add to :func:`compare_keys` a ``v_status`` per value column, for the two rows it shows."""
+def hash_detail(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Every distinct key and row ``hash`` of either side, with the pairs that a join would form.
+
+    ``count_a`` and ``count_b`` tell how often each side holds the row, ``rows_a`` and ``rows_b``
+    its key. ``matched``, ``mismatched``, ``missing`` and ``rogue`` add up to the summary, with each
+    pair counted at its A row. ``status`` is MISMATCH for both rows of a mismatched pair.
+    """
+    sides = Sides.of(a, b, keys, values)
+    return sides.restored(_pair_counts(*_hashed(sides), sides.keys).drop("_row"))
+
 
-    def status(name: str) -> Column:
-        equal = F.col("row_a")[name].eqNullSafe(F.col("row_b")[name])
-        return _verdict(F.col("rows_a") > 0, F.col("rows_b") > 0, equal)
+def column_detail(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Like :func:`hash_detail` for the values themselves, and with the findings in ``columns``.
 
-    return compared.withColumns({f"{name}_status": status(name) for name in values})
+    That maps each value column in which the row differs from a row of the other side to the
+    mismatched pairs counted at this row.
+    """
+    sides = Sides.of(a, b, keys, values)
+    rows = _pair_counts(sides.a, sides.b, sides.keys)
+    texts = [canonical_text(F.col(name), sides.a.schema[name].dataType) for name in sides.values]
+    by_name = F.map_from_arrays(F.lit(list(values)).cast("array<string>"), F.array(*texts))
+    sizes, cell = ["count_a", "count_b", "rows_a", "rows_b"], [*sides.keys, "column", "value"]
+    exploded = F.explode(by_name.cast("map<string,string>")).alias("column", "value")
+    disputed = rows.where(F.col("status") == MISMATCH)
+    cells = materialize(disputed.select("_row", *sides.keys, *sizes, exploded))
+
+    alike = cells.groupBy(*cell).agg(*[F.sum(f"count_{s}").alias(f"alike_{s}") for s in "ab"])
+    status, mismatched = _against_the_rest("alike_a", "alike_b")
+    differing = salted(join_null_safe, cells, alike, cell, how="inner").where(status == MISMATCH)
+    findings = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column", mismatched))))
+    detail = rows.join(differing.groupBy("_row").agg(findings.alias("columns")), "_row", "left")
+    none = F.create_map().cast("map<string,bigint>")
+    return sides.restored(detail.withColumn("columns", F.coalesce("columns", none)).drop("_row"))
 
 
 def total(amount: Column | str) -> Column:
@@ -304,28 +338,50 @@ def joined_row_totals() -> dict[str, Column]:
 
 def key_totals() -> list[Column]:
     """Aggregates over :func:`compare_keys`: how many keys have each status."""
-    names = {MATCH: "matched", MISMATCH: "mismatched", MISSING: "missing", ROGUE: "rogue"}
-    return [F.count_if(F.col("status") == s).alias(f"{name}_keys") for s, name in names.items()]
+    return [F.count_if(F.col("status") == s).alias(f"{name}_keys") for s, name in COUNTED.items()]
 
 
-def recon_summary(compared: DataFrame) -> DataFrame:
-    """Reduce :func:`compare_keys` to four rows of ``status``, ``priority`` and ``row_count``."""
+def _summary(compared: DataFrame, totals: dict[str, Column], name: str) -> DataFrame:
     lines = [
         F.struct(
             F.lit(status).alias("status"),
             F.lit(PRIORITIES[status]).cast("string").alias("priority"),
-            rows.alias("row_count"),
+            rows.alias(name),
         )
-        for status, rows in joined_row_totals().items()
+        for status, rows in totals.items()
     ]
     return compared.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def recon_summary(compared: DataFrame) -> DataFrame:
+    """Reduce :func:`compare_keys` to four rows of ``status``, ``priority`` and ``row_count``."""
+    return _summary(compared, joined_row_totals(), "row_count")
+
+
 def recon_cross_check(by_hash: DataFrame, by_column: DataFrame) -> DataFrame:
-    """Set the summaries of two independent comparisons side by side and say where they agree."""
-    hashes = recon_summary(by_hash).withColumnRenamed("row_count", "hash_count")
-    columns = recon_summary(by_column).select("status", F.col("row_count").alias("column_count"))
-    return hashes.join(columns, "status").withColumn("agree", F.expr("hash_count = column_count"))
+    """Sum up :func:`hash_detail` and :func:`column_detail` side by side; say where they agree."""
+    totals = {status: total(name) for status, name in COUNTED.items()}
+    columns = _summary(by_column, totals, "column_count").drop("priority")
+    both = _summary(by_hash, totals, "hash_count").join(columns, "status")
+    return both.withColumn("agree", F.expr("hash_count = column_count"))
+
+
+def column_report(by_hash: DataFrame, by_column: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Sum up the two details for each thing ``compared``: a column, ``<row>`` and ``<hash>``."""
+    counts = list(COUNTED.values())
+    sums = [total(name).alias(name) for name in counts]
+    by_row = by_column.agg(*sums)
+    as_if_equal = by_row.select(
+        F.explode(F.lit(list(values)).cast("array<string>")),
+        F.col("matched") + F.col("mismatched"),
+        F.lit(0),
+        "missing",
+        "rogue",
+    )
+    unequal = by_column.select(F.explode("columns")).selectExpr("key", "-value", "value", "0", "0")
+    per_column = as_if_equal.union(unequal).toDF("compared", *counts).groupBy("compared").agg(*sums)
+    whole = [by_row.select(F.lit("<row>"), "*"), by_hash.agg(*sums).select(F.lit("<hash>"), "*")]
+    return per_column.union(whole[0]).union(whole[1])
 
 
 def table_report(compared: DataFrame) -> DataFrame:
@@ -344,7 +400,7 @@ def repeated_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each repeated key of :func:`compare_keys`, how its rows pair off one to one."""
     pairs = F.least("rows_a", "rows_b")
     return compared.where(F.greatest("rows_a", "rows_b") > 1).select(
-        *keys,
+        *map(named, compared.columns[: len(keys)]),
         "rows_a",
         "rows_b",
         F.col("identical_rows").alias("matched"),
@@ -357,12 +413,15 @@ def repeated_keys(compared: DataFrame, keys: Sequence[str]) -> DataFrame:
 def compare_without_keys(a: DataFrame, b: DataFrame, status_column: str = "status") -> DataFrame:
     """The distinct whole rows that the sides hold a different number of times."""
     status = F.when(F.col("count_a") > F.col("count_b"), MISSING).otherwise(ROGUE)
-    return row_counts(a, b).where("count_a != count_b").withColumn(status_column, status)
+    sides = Sides.of(a, b)
+    differing = row_counts(sides.a, sides.b).where("count_a != count_b")
+    return sides.restored(differing.withColumn(status_column, status))
 
 
 def control_totals(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: ``rows_a``, ``rows_b`` and the ``differing_rows`` that a side holds in surplus."""
-    return row_counts(a, b).agg(
+    sides = Sides.of(a, b)
+    return row_counts(sides.a, sides.b).agg(
         total("count_a").alias("rows_a"),
         total("count_b").alias("rows_b"),
         total(F.abs(F.col("count_a") - F.col("count_b"))).alias("differing_rows"),
@@ -373,11 +432,12 @@ def unmatched_rows(
     a: DataFrame, b: DataFrame, keys: Sequence[str], status_column: str = "status"
 ) -> DataFrame:
     """The whole rows whose key is on one side only, each marked as missing or rogue."""
-    both = stack_sides(a, b)
-    sides = both.groupBy(*keys).agg((F.max("count_a") + F.max("count_b")).alias("_sides"))
+    sides = Sides.of(a, b, keys)
+    both = stack_sides(sides.a, sides.b)
+    held = both.groupBy(*sides.keys).agg((F.max("count_a") + F.max("count_b")).alias("_sides"))
     status = F.when(F.col("count_a") == 1, MISSING).otherwise(ROGUE).alias(status_column)
-    alone = salted(join_null_safe, both, sides.where("_sides = 1"), keys, how="inner")
-    return alone.select(*a.columns, status)
+    alone = salted(join_null_safe, both, held.where("_sides = 1"), sides.keys, how="inner")
+    return sides.restored(alone.select(*sides.a.columns, status))
 
 
 def repair_plan(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -386,23 +446,29 @@ def repair_plan(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
     action = (
         F.when(status == MISSING, "insert").when(status == ROGUE, "delete").otherwise("replace")
     )
-    differing = compare_keys(a, b, keys).where(status != MATCH)
-    return differing.select(
-        *keys,
+    sides = Sides.of(a, b, keys)
+    plan = _key_totals(sides).where(status != MATCH)
+    plan = plan.select(
+        *sides.keys,
         action.alias("action"),
         F.col("rows_b").alias("rows_removed"),
         F.col("rows_a").alias("rows_written"),
     )
+    return sides.restored(plan)
 
 
 def change_set(a: DataFrame, plan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a repair writes: A's whole rows for the planned keys, and a marker per deleted key."""
-    writes = salted(with_keys, a, plan, keys).withColumn("delete_key", F.lit(False))
-    deletes = plan.where("action = 'delete'").select(*keys, F.lit(True).alias("delete_key"))
-    return writes.unionByName(deletes, allowMissingColumns=True)
+    planned = [named(column).alias(key) for column, key in zip(plan.columns, keys)]
+    writes = salted(with_keys, a, plan.select(*planned), keys)
+    deletes = plan.where("action = 'delete'").select(*planned, F.lit(True).alias("delete_key"))
+    return writes.withColumn("delete_key", F.lit(False)).unionByName(
+        deletes, allowMissingColumns=True
+    )
 
 
 def apply_change_set(b: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """B with the changed keys' rows swapped for the change set's. Doing it twice does no harm."""
     written = changes.where("not delete_key").drop("delete_key")
-    return salted(without_keys, b, changes.select(*keys).distinct(), keys).unionByName(written)
+    changed = changes.select(*map(named, keys)).distinct()
+    return salted(without_keys, b, changed, keys).unionByName(written)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.times import utc_date
 from tablesync.functions.values import fast_hash
 from tablesync.operators.reconcile import stack_sides, total
+from tablesync.operators.sides import Sides
 
 # Sketches are merged in 2**6 shards, so that no single task receives those of all the others.
 _SHARD_BITS = 6
@@ -32,8 +33,9 @@ def drift_estimate(a: DataFrame, b: DataFrame) -> DataFrame:
 
     Both sides' sketches keep the same rows, chosen by hash, so equal tables differ by exactly 0.
     """
-    both = stack_sides(a, b)
-    hashed = both.select(fast_hash(both, a.columns).alias("row"), "count_a", "count_b")
+    sides = Sides.of(a, b)
+    both = stack_sides(sides.a, sides.b)
+    hashed = both.select(fast_hash(both, sides.values).alias("row"), "count_a", "count_b")
     rows_of = {side: F.when(F.col(f"count_{side}") == 1, F.col("row")) for side in "ab"}
     sketches = hashed.groupBy(F.shiftrightunsigned("row", 64 - _SHARD_BITS)).agg(
         *[F.theta_sketch_agg(rows, _THETA_BITS).alias(side) for side, rows in rows_of.items()]

@@ -9,18 +9,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.operators import drift, reconcile
+from tablesync.operators.sides import Sides
 from tablesync.session import concurrently, literal_rows
 from tablesync.sources.dataset import IDENTIFIER_COLUMNS as COLUMNS
 from tablesync.sources.dataset import IDENTIFIER_KEYS as KEYS
 from tablesync.sources.dataset import IDENTIFIER_VALUES as VALUES
 from tablesync.sources.dataset import read_identifier_sides, read_table
-from tablesync.sources.folders import Folder, output_folder
+from tablesync.sources.folders import (
+    Folder,
+    folder_name,
+    materialize,
+    output_folder,
+    temporary_steps,
+)
+from tablesync.sources.jdbc import JdbcTable, jdbc_scan
 from tablesync.sources.tables import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -30,6 +39,10 @@ REPORT_SCHEMA = (
     "mismatched_keys bigint, missing_keys bigint, rogue_keys bigint, "
     "repeated_keys_a bigint, repeated_keys_b bigint, clean boolean, error string"
 )
+CROSS_CHECK_SCHEMA = (
+    "table_name string, compared string, matched bigint, mismatched bigint, missing bigint, "
+    "rogue bigint, error string"
+)
 
 
 class CopyDiffers(RuntimeError):
@@ -78,15 +91,14 @@ def run_cross_check(
 ) -> DataFrame:
     """Compare by hash and by column independently; write both details and the ``summary``.
 
-    The details have one row per key, so they stay linear in size however often a key repeats.
+    The details have every distinct row once, with counts of its pairs that add up to the summary.
+    So they stay linear in size however often a key repeats.
     """
-    by_hash = reconcile.compare_keys(*reconcile.hashed_sides(a, b, keys, values), keys)
-    by_column = reconcile.compare_keys(*reconcile.align_sides(a, b, [*keys, *values]), keys)
-    by_column = reconcile.with_column_statuses(by_column, values)
+    sides = (a, b, keys, values)
     details = concurrently(
         out.spark,
-        lambda: SnapshotTable(out / "hash_detail").replace(by_hash),
-        lambda: SnapshotTable(out / "column_detail").replace(by_column),
+        lambda: SnapshotTable(out / "hash_detail").replace(reconcile.hash_detail(*sides)),
+        lambda: SnapshotTable(out / "column_detail").replace(reconcile.column_detail(*sides)),
     )
     summary = SnapshotTable(out / "summary").replace(reconcile.recon_cross_check(*details))
     if not summary.where("not agree").isEmpty():
@@ -94,35 +106,77 @@ def run_cross_check(
     return summary
 
 
-def recon_report(pairs: Sequence[TablePair], out: Folder) -> DataFrame:
-    """Reconcile the pairs one at a time into a ``report`` with a row for each.
+def _report_each(
+    pairs: Sequence[TablePair],
+    out: Folder,
+    schema: str,
+    describe: Callable[[TablePair], DataFrame],
+) -> DataFrame:
+    """Append each pair's lines to ``report`` as it finishes, and return them all.
 
     A pair that is already in the report is skipped. One that fails is recorded in ``failures``,
     appears in the result with its ``error``, and is tried again by the next call.
     """
     report, failures = AppendTable(out / "report"), AppendTable(out / "failures")
-    result = literal_rows(out.spark, [], REPORT_SCHEMA)
+    result = literal_rows(out.spark, [], schema)
     for pair in pairs:
         if report.has_batch(pair.name):
             continue
         try:
-            compared = reconcile.compare_keys(pair.read_a(), pair.read_b(), pair.keys)
-            line = reconcile.table_report(compared).withColumn("table_name", F.lit(pair.name))
-            report.append(line, batch=pair.name)
+            with temporary_steps():
+                report.append(describe(pair).withColumn("table_name", F.lit(pair.name)), pair.name)
         except Exception as error:
             log.exception("Could not reconcile %s", pair.name)
-            failure = literal_rows(
-                out.spark,
-                [(pair.name, False, str(error))],
-                "table_name string, clean boolean, error string",
-            )
+            reason = [(pair.name, str(error))]
+            failure = literal_rows(out.spark, reason, "table_name string, error string")
             failures.append(failure)
             result = result.unionByName(failure, allowMissingColumns=True)
     if report.exists():
-        result = result.unionByName(report.read(StructType.fromDDL(REPORT_SCHEMA)))
+        result = result.unionByName(report.read(StructType.fromDDL(schema)))
     return result
 
 
+def recon_report(pairs: Sequence[TablePair], out: Folder) -> DataFrame:
+    """Reconcile the pairs one at a time into a ``report`` with a row for each.
+
+    A failing pair gets its ``error`` and stops no other. The next call tries only those again.
+    """
+
+    def describe(pair: TablePair) -> DataFrame:
+        compared = reconcile.compare_keys(pair.read_a(), pair.read_b(), pair.keys)
+        return reconcile.table_report(compared)
+
+    return _report_each(pairs, out, REPORT_SCHEMA, describe).fillna({"clean": False})
+
+
+def database_pair(a: JdbcTable, b: JdbcTable, keys: Sequence[str], name: str = "") -> TablePair:
+    """Two database tables to reconcile, each read by several connections."""
+    return TablePair(name or a.name.lower(), partial(jdbc_scan, a), partial(jdbc_scan, b), keys)
+
+
+def cross_check_report(pairs: Sequence[TablePair], out: Folder) -> DataFrame:
+    """Reconcile each pair by hash and by column into a ``report`` with a row per thing compared.
+
+    Those are each value column, in lower case, ``<row>`` and ``<hash>``. Each table is read once.
+    What :func:`run_cross_check` writes goes to ``tables/<name>``. A failing pair gives one row,
+    ``<error>``, with the reason, and stops no other. The next call tries only those again.
+    """
+
+    def describe(pair: TablePair) -> DataFrame:
+        a, b = pair.read_a(), pair.read_b()
+        sides = Sides.of(a, b, pair.keys)
+        values = [sides.true_name(name) for name in sides.values]
+        extracts = concurrently(
+            out.spark, *[partial(materialize, side) for side in (sides.a, sides.b)]
+        )
+        folder = out / "tables" / folder_name(pair.name)
+        run_cross_check(*map(sides.restored, extracts), pair.keys, values, folder)
+        details = [SnapshotTable(folder / f"{kind}_detail").read() for kind in ("hash", "column")]
+        return reconcile.column_report(*details, values).withColumn("compared", F.lower("compared"))
+
+    return _report_each(pairs, out, CROSS_CHECK_SCHEMA, describe).fillna({"compared": "<error>"})
+
+
 def run_repair(a: DataFrame, copy: SnapshotTable, keys: Sequence[str], out: Folder) -> DataFrame:
     """Mend the differing keys of a stored copy, prove it equal to A and return what was changed.
 

@@ -33,6 +33,27 @@ def test_a_job_runs_at_a_given_time(spark, data_dir, out):
         main(["run", "stalled_runs", "--data", data_dir, "--output", out.path])
 
 
+def test_a_job_runs_at_the_time_of_the_clock_by_default(spark, data_dir, out):
+    assert main(["run", "stalled_runs", "--data", data_dir, "--result", out.path]) == 0
+    assert set(rows(out.read(), "stalled")) == {(True,)}
+
+
+def test_a_list_of_database_tables_is_reconciled(spark, database, tmp_path, out, capsys):
+    insert_batches(spark.range(9).selectExpr("id", "id % 2 AS v"), database.table("cli_a"))
+    insert_batches(spark.range(9).selectExpr("id % 2 AS V", "id AS ID"), database.table("cli_b"))
+    connection, listed = tmp_path / "db.json", tmp_path / "pairs.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    sides = ["--source-db", str(connection), "--copy-db", str(connection)]
+    pairs = [
+        {"source": "cli_a", "copy": "cli_b", "keys": ["id"]},
+        {"source": "cli_gone", "keys": ["id"]},
+    ]
+    for count, status in ((1, 0), (2, 1)):
+        listed.write_text(json.dumps(pairs[:count]))
+        assert main(["reconcile-databases", str(listed), *sides, "--output", out.path]) == status
+    assert "<error>" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("copy", "status"), [("orders", 0), ("../sf0.001/orders", 1)])
 def test_reconcile_reports_differences_in_its_exit_status(spark, data_dir, copy, status):
     tables = [f"{data_dir}/{name}.parquet" for name in ("orders", copy)]

@@ -118,9 +118,11 @@ def test_the_cross_check_exposes_what_the_portable_hash_confuses(spark, out, cap
     }
     assert "disagree" in caplog.text
     detail = SnapshotTable(out / "column_detail").read()
-    assert rows(detail, "k", "v_status", "w_status") == [
-        (1, MISMATCH, MISMATCH),
-        (2, MISMATCH, MATCH),
+    assert rows(detail, "k", "count_a", "columns") == [
+        (1, 0, [("v", 0), ("w", 0)]),
+        (1, 1, [("v", 1), ("w", 1)]),
+        (2, 0, [("v", 0)]),
+        (2, 1, [("v", 1)]),
     ]
     unambiguous = reconcile.hash_compare(a, b, ["k"], ["v", "w"], encoding="safe")
     assert rows(unambiguous, "status") == [(MISMATCH,)] * 2
@@ -136,6 +138,44 @@ def test_sides_must_have_comparable_columns(spark):
     assert rows(reconcile.hash_compare(a, wider, ["k"], ["v"]), "status") == [(MATCH,)]
 
 
+def test_the_details_hold_every_distinct_row_and_add_up_to_the_summary(spark, out):
+    a = frame(spark, [(1, "x"), (1, "x"), (2, "x"), (2, "y"), (3, "x")], "k int, v string")
+    b = frame(spark, [(1, "x"), (2, "x"), (2, "y"), (4, None), (4, None)], "k int, v string")
+    summary = jobs.run_cross_check(a, b, ["k"], ["v"], out).where("agree")
+    assert by_key(summary, "status", "hash_count") == {MATCH: 4, MISMATCH: 2, MISSING: 1, ROGUE: 2}
+    shown = ["k", "count_a", "count_b", "status", "matched", "mismatched", "missing", "rogue"]
+    for name in ("hash_detail", "column_detail"):
+        assert rows(SnapshotTable(out / name).read(), *shown) == [
+            (1, 2, 1, MATCH, 2, 0, 0, 0),
+            (2, 1, 1, MISMATCH, 1, 1, 0, 0),
+            (2, 1, 1, MISMATCH, 1, 1, 0, 0),
+            (3, 1, 0, MISSING, 0, 0, 1, 0),
+            (4, 0, 2, ROGUE, 0, 0, 0, 2),
+        ]
+
+
+def test_columns_may_have_any_name_in_any_case(spark, out):
+    keys, values = ["status", "hash"], ["v.1", "count_a", "a `b`", "_c0"]
+    a = spark.createDataFrame([(1, 2, 3, 4, 5, 6)], keys + values)
+    b = spark.createDataFrame([(1, 2, 0, 4, 5, 6)], [name.upper() for name in a.columns])
+    assert rows(reconcile.hash_compare(a, b, keys, values), "status_", "status") == [(1, MISMATCH)]
+    assert rows(
+        jobs.run_column_comparison(a, b, keys, values, out), "`v.1_status`"
+    ) == [(MISMATCH,)]
+    assert rows(reconcile.column_diffs(a, b, keys, values)) == [(1, 2, "v.1", "3", "0")]
+    report = jobs.cross_check_report([jobs.TablePair("t", lambda: a, lambda: b, keys)], out)
+    assert rows(report.where("mismatched = 1"), "compared") == [("<hash>",), ("<row>",), ("v.1",)]
+    plan = jobs.run_repair(a, SnapshotTable(out / "copy").starting_with(b), keys, out)
+    assert rows(plan) == [(1, 2, "replace", 1, 1)]
+
+
+@pytest.mark.parametrize("other", ["double", "float", "decimal(38, 30)"])
+def test_types_that_would_lose_digits_are_refused(spark, other):
+    source = frame(spark, [(2**53 + 1,)], "v long")
+    with pytest.raises(ValueError, match="cannot compare"):
+        jobs.verify_copy(source, source.select(F.col("v").try_cast(other).alias("v")), "copy")
+
+
 def test_nested_and_floating_values_compare_by_content(spark):
     def table(entries, zero, document):
         return spark.sql(
