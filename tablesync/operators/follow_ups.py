@@ -90,11 +90,22 @@ def gate_waiting_runs(runs: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def running_versions(started: DataFrame, now: datetime) -> DataFrame:
-    """The versions that mark runs as started: at ``now``, or just after a version that is later."""
-    second = F.greatest(F.lit(epoch_second(now)), parse_utc_seconds("last_updated_time") + 1)
+    """The versions that mark runs as started: at ``now``, or just after a version that is later.
+
+    Versions are ordered by their text. Where that is no valid time and sorts later, the new
+    version's is the same text with a ``+``.
+    """
+    waited = F.col("last_updated_time")
+    second = F.greatest(F.lit(epoch_second(now)), parse_utc_seconds(waited) + 1)
     at = utc_text(F.timestamp_seconds(second))
-    times = dict.fromkeys(["last_updated_time", "start_time", "last_heartbeat_time"], at)
-    return started.withColumns({"status": F.lit(RUNNING), **times})
+    return started.withColumns(
+        {
+            "status": F.lit(RUNNING),
+            "last_updated_time": F.when(at > waited, at).otherwise(F.concat(waited, F.lit("+"))),
+            "start_time": at,
+            "last_heartbeat_time": at,
+        }
+    )
 
 
 def restart_points(ledger: DataFrame, configs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import parse_utc, parse_utc_seconds, utc_text, utc_wall_clock
-from tablesync.functions.values import first_match, if_blank, is_blank
+from tablesync.functions.values import first_match, if_blank, is_blank, named
 from tablesync.operators.joins import join_null_safe, lookup_exact
 from tablesync.operators.ordered import greatest_as_of, with_row_number
 from tablesync.operators.records import expiry_after
@@ -23,6 +23,7 @@ from tablesync.sources.folders import materialize
 
 JOB = ["job_id", "job_type"]
 VERSION = ["run_id", "last_updated_time"]
+REQUESTED_VERSION = ["run_id", "requested_time"]
 
 # Ledger statuses. Older writers recorded a success as SUCCESS, newer ones as COMPLETED.
 WAITING = "WAITING"
@@ -66,8 +67,12 @@ def parent_run_id() -> Column:
 
 def run_states(ledger: DataFrame) -> DataFrame:
     """Each run's newest version, whole, and its number of ``versions``."""
-    counts = ledger.groupBy("run_id").agg(F.count_distinct("last_updated_time").alias("versions"))
-    return current_runs(ledger).join(counts, "run_id")
+    fields = F.struct(*[named(name) for name in ledger.columns if name != "run_id"])
+    states = ledger.groupBy("run_id").agg(
+        F.max_by(fields, "last_updated_time").alias("newest"),
+        F.count_distinct("last_updated_time").alias("versions"),
+    )
+    return states.select("run_id", "newest.*", "versions")
 
 
 def _pinned_keys(requests: DataFrame) -> DataFrame:
@@ -93,26 +98,44 @@ def enrich_with_config(runs: DataFrame, configs: DataFrame, how: str = "left") -
 
 
 def pinned_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The versions that requests name by ``run_id`` and ``last_updated_time``, each once.
-
-    Few requests do. Storing their keys shows Spark how few, which can spare the ledger a shuffle.
-    """
+    """The versions that requests name by ``run_id`` and ``last_updated_time``, each once."""
     wanted = materialize(_pinned_keys(requests))
     return versions(join_null_safe(ledger, wanted, VERSION, "left_semi"))
 
 
+def _offered(ledger: DataFrame, by_time: Column) -> DataFrame:
+    """Each run's newest version under the ``requested_time`` '', and some under their own time."""
+    times = F.array_compact(F.array(F.lit(""), F.when(by_time, F.col("last_updated_time"))))
+    offers = ledger.where("run_id != ''").withColumn("requested_time", F.explode(times))
+    return latest_version(offers, REQUESTED_VERSION, ["last_updated_time"])
+
+
+def version_offers(ledger: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """The one version that answers each ``run_id`` and ``requested_time``, in one scan.
+
+    With ``requests``, older versions are offered only if one of them asks. Few do. Storing their
+    keys shows Spark how few, which can spare the ledger a shuffle.
+    """
+    if requests is None:
+        return _offered(ledger, F.lit(True))
+    marked = lookup_exact(ledger, materialize(_pinned_keys(requests)), VERSION, found="_pinned")
+    return _offered(marked, F.col("_pinned")).drop("_pinned")
+
+
+def with_requested_time(requests: DataFrame) -> DataFrame:
+    """Requests with ``last_updated_time`` as ``requested_time``, where '' means the newest."""
+    asked = requests.withColumn("requested_time", F.coalesce("last_updated_time", F.lit("")))
+    return asked.drop("last_updated_time")
+
+
 def find_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Give each request the ledger version it means, with null ledger columns if there is none.
 
     A request has a ``run_id`` and a ``last_updated_time``, which is kept as ``requested_time``.
     If that is blank it means the newest version, otherwise exactly the one with that time.
     """
-    asked = requests.withColumn("requested_time", F.coalesce("last_updated_time", F.lit("")))
-    pinned = pinned_versions(requests, ledger)
-    offered = current_runs(ledger).withColumn("requested_time", F.lit(""))
-    offered = offered.unionByName(pinned.withColumn("requested_time", F.col("last_updated_time")))
-    asked, offered = asked.drop("last_updated_time"), offered.where("run_id != ''")
-    return salted(lookup_exact, asked, offered, ["run_id", "requested_time"])
+    offers = version_offers(ledger, requests)
+    return salted(lookup_exact, with_requested_time(requests), offers, REQUESTED_VERSION)
 
 
 def resolve_runs(requests: DataFrame, ledger: DataFrame, configs: DataFrame) -> DataFrame:
@@ -120,7 +143,11 @@ def resolve_runs(requests: DataFrame, ledger: DataFrame, configs: DataFrame) ->
 
     All request, ledger and config columns pass through, known or not.
     """
-    found = find_versions(requests, ledger)
+    return resolve_configs(find_versions(requests, ledger), configs)
+
+
+def resolve_configs(found: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add ``job_config`` and ``resolve_error`` to requests that were given their versions."""
     usable_configs = configs.where("job_id != '' and job_type != ''")
     no_version = F.isnull("last_updated_time")
     errors = [

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.times import micros, utc_text
+from tablesync.functions.times import micros, parse_utc_seconds, utc_text
 from tablesync.functions.values import first_match, if_blank, is_blank, is_true
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ledger import (
@@ -19,9 +19,8 @@ from tablesync.operators.ledger import (
     SUCCESS,
     TRIGGER_FAILED,
 )
-from tablesync.operators.ordered import with_preceding
+from tablesync.operators.ordered import take_free_slots, with_preceding
 from tablesync.operators.records import route_rows
-from tablesync.operators.versions import latest_version
 
 # Runner types as configs spell them, and the stage that launches each.
 CONTAINER_RUNNER = "ECS_Fargate"
@@ -41,6 +40,9 @@ POLL_ORDER = ["ts", "event_id"]
 STALL_AFTER = timedelta(minutes=5)
 RUN_TIMEOUT = timedelta(days=1)
 
+# The ledger column that names the poll or the outcome that a version records.
+CHANGE_ID = "change_id"
+
 
 def route_runs(
     runs: DataFrame, rules: Sequence[tuple[str, str]] = ROUTES, default: str = ERROR_ROUTE
@@ -149,26 +151,38 @@ def classify_outcomes(executions: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def ledger_changes(runs: DataFrame, polls: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ledger versions that record outcomes: a heartbeat per RUNNING poll and a final status.
+def ledger_changes(runs: DataFrame, polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The versions that the ledger still lacks: a heartbeat per RUNNING poll and a final status.
 
-    ``runs`` has one row per execution: its outcome and the version it ran, in ``columns``.
-    Version times have whole seconds, so a final status takes the second after its poll; no
-    heartbeat can then hide it.
+    ``runs`` has one row per execution: its outcome and the version it ran. Version times have
+    whole seconds. A final status asks for the second after its poll, and a change whose second is
+    in use takes the run's next free one. ``change_id`` tells which changes are stored already.
     """
     outcome = F.col("outcome")
     was_polled = outcome.isin(RUNNING, SUCCESS, FAILED, POLL_LIMIT)
     polled = runs.where(was_polled).select("execution_id", "run_id")
     still_running = polls.where(F.col("job_status") == RUNNING)
     heartbeats = lookup_exact(still_running, polled, ["execution_id"], how="inner")
-    heartbeats = heartbeats.select("run_id", F.unix_seconds("ts"), F.lit(False), "execution_id")
+    heartbeats = heartbeats.select("run_id", "execution_id", "ts", "event_id", F.lit(False))
     ended_at = F.coalesce("decided_at", "started_at")
     finals = runs.where(outcome.isin(SUCCESS, FAILED, TRIGGER_FAILED))
-    finals = finals.select("run_id", F.unix_seconds(ended_at) + 1, F.lit(True), "execution_id")
+    finals = finals.select("run_id", "execution_id", ended_at, F.lit(None), F.lit(True))
 
-    # Clashes within a second are settled on these narrow rows, before the other fields are added.
-    events = heartbeats.union(finals).toDF("run_id", "_second", "_final", "execution_id")
-    events = latest_version(events, ["run_id", "_second"], ["_final", "execution_id"])
+    # Times are settled on these narrow rows, before the other fields are added.
+    events = heartbeats.union(finals).toDF("run_id", "execution_id", *POLL_ORDER, "_final")
+    cause = F.coalesce(F.col("event_id").cast("string"), F.lit("final"))
+    events = events.withColumns(
+        {
+            CHANGE_ID: F.concat_ws("/", "execution_id", cause),
+            "_second": F.unix_seconds("ts") + F.col("_final").cast("int"),
+        }
+    )
+    if CHANGE_ID in ledger.columns:
+        events = events.join(ledger.select(CHANGE_ID), CHANGE_ID, "left_anti")
+    taken = ledger.select("run_id", parse_utc_seconds("last_updated_time").alias("_second"))
+    taken = taken.dropna().join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    events = take_free_slots(events, taken, "run_id", "_second", ["ts", "_final", CHANGE_ID])
+    events = events.select("execution_id", CHANGE_ID, "_second", "_final")
     final, at = F.col("_final"), utc_text(F.timestamp_seconds("_second"))
     status = first_match([(~final, RUNNING), (outcome == SUCCESS, COMPLETED)], outcome)
     recorded = {
@@ -179,8 +193,9 @@ def ledger_changes(runs: DataFrame, polls: DataFrame, columns: Sequence[str]) ->
         "last_heartbeat_time": F.when(final, F.col("last_heartbeat_time")).otherwise(at),
         "error": F.when(status.isin(FAILURES), F.col("error")).otherwise(""),
     }
-    changes = lookup_exact(events.drop("run_id"), runs, ["execution_id"], how="inner")
-    return changes.withColumns(recorded).select(*columns)
+    changes = lookup_exact(events, runs.drop(CHANGE_ID), ["execution_id"], how="inner")
+    fields = [name for name in ledger.columns if name in runs.columns and name != CHANGE_ID]
+    return changes.withColumns(recorded).select(*fields, CHANGE_ID)
 
 
 def poll_progress(

@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.functions.values import all_of, named
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
+from tablesync.operators.ordered import with_preceding, with_previous
 from tablesync.operators.skew import salted
 from tablesync.sources.folders import materialize
 
@@ -15,9 +17,9 @@ from tablesync.sources.folders import materialize
 def _one_row_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    others = [name for name in df.columns if name not in keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_row"))
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in df.columns])
+    others = F.struct(*[named(name) for name in df.columns if name not in keys])
+    picked = df.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*map(named, df.columns))
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -66,3 +68,24 @@ def merge_newer(
     accepted = materialize(without_keys(winners, outdone, keys))
     kept = salted(without_keys, current, accepted.select(*keys), keys)
     return kept.unionByName(accepted, allowMissingColumns=True)
+
+
+def validity_periods(
+    changes: DataFrame, keys: Sequence[str], changed_at: str, values: Sequence[str]
+) -> DataFrame:
+    """Turn changes, at most one per key and time, into versions with ``valid_from``, ``valid_to``.
+
+    A change that repeats the values before it opens no version, and the last version has no end.
+    """
+    previous = F.struct(changed_at, *values)
+    ordered = with_preceding(
+        changes, keys, [changed_at], sums={"_countdown": F.lit(-1)}, maxima={"previous": previous}
+    )
+    same = all_of(F.col(name).eqNullSafe(F.col("previous")[name]) for name in values)
+    opening = materialize(ordered.where(F.isnull("previous") | ~same).drop("previous"))
+    backwards = with_previous(opening, keys, ["_countdown"], [changed_at])
+    period = [
+        F.col(changed_at).alias("valid_from"),
+        F.col("previous")[changed_at].alias("valid_to"),
+    ]
+    return backwards.select(*keys, *period, *values)

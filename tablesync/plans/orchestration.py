@@ -14,6 +14,7 @@ from tablesync.operators import follow_ups, ledger, outcomes, pre_steps
 from tablesync.operators.joins import lookup_exact
 from tablesync.operators.ledger import FAILED, JOB, SUCCESS, TRIGGER_FAILED
 from tablesync.operators.payloads import payload_items
+from tablesync.operators.records import stamp_rows
 from tablesync.session import concurrently
 from tablesync.sources import stores
 from tablesync.sources.dataset import AS_OF, read_table, read_tables
@@ -90,6 +91,20 @@ def stage_audit(documents: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def _extend_ledger(
+    stored: AppendTable, documents: DataFrame, polls: DataFrame, configs: DataFrame, now: datetime
+) -> None:
+    """Append the heartbeats, final statuses and waiting children that the ledger lacks."""
+    history = stored.read()
+    parents = documents.where(F.col("outcome") == SUCCESS).select("run_id", *JOB).distinct()
+    children = follow_ups.waiting_versions(follow_ups.expand_next_jobs(parents, configs, history))
+    concurrently(
+        documents.sparkSession,
+        lambda: stored.append(outcomes.ledger_changes(documents, polls, history)),
+        lambda: stored.append(stamp_rows(children, "last_updated_time", now)),
+    )
+
+
 def process_requests(
     requests: DataFrame, tables: RunTables, now: datetime, out: Folder
 ) -> DataFrame:
@@ -107,17 +122,12 @@ def process_requests(
     documents = request_documents(requests, tables, facts, polls)
     documents = SnapshotTable(out / "documents").replace(documents)
 
-    parents = documents.where(F.col("outcome") == SUCCESS).select("run_id", *JOB).distinct()
-    history = stored_ledger.read(tables.job_runs.schema)
-    children = follow_ups.expand_next_jobs(parents, tables.job_configs, history)
-    changes = outcomes.ledger_changes(documents, polls, tables.job_runs.columns)
-    changes = changes.unionByName(follow_ups.waiting_versions(children), allowMissingColumns=True)
     payloads = payload_items(documents.where(outcomes.needs_payload()), now)
     rejected = documents.where(F.col("outcome").isin(REJECTIONS))
     concurrently(
         out.spark,
         lambda: stores.payload_store(out).upsert(payloads),
-        lambda: stores.append_versions(stored_ledger, changes, now),
+        lambda: _extend_ledger(stored_ledger, documents, polls, tables.job_configs, now),
         lambda: stores.append_audit_log(out, stage_audit(documents, now), stores.REQUEST_AUDIT_KEY),
         lambda: AppendTable(out / "rejected").append_new(rejected, ["execution_id"]),
     )

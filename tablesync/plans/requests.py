@@ -179,7 +179,6 @@ def monitor_runs(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    now: datetime = AS_OF,
     max_polls: int = outcomes.MAX_POLLS,
 ) -> DataFrame:
     """Follow each launched execution through its polls to an outcome.
@@ -199,11 +198,11 @@ def monitor_runs(
     decided = outcomes.classify_outcomes(executions.where(F.isnotnull("launch")), polls)
     decided = SnapshotTable(out / "outcomes").replace(ledger.find_versions(decided, job_runs))
 
-    changes = outcomes.ledger_changes(decided.where("run_id != ''"), polls, job_runs.columns)
+    known = decided.where("run_id != ''")
     capped = decided.where(F.col("outcome") == outcomes.POLL_LIMIT)
     concurrently(
         spark,
-        lambda: stores.append_versions(stored_ledger, changes, now),
+        lambda: stored_ledger.append(outcomes.ledger_changes(known, polls, stored_ledger.read())),
         lambda: SnapshotTable(out / "poll_limit_errors").write(capped),
     )
     follow_up = (F.col("outcome") == SUCCESS).alias("follow_up")

@@ -5,14 +5,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.operators import ledger, pre_steps
+from tablesync.operators import ledger, outcomes, pre_steps
 from tablesync.plans import follow_ups, orchestration, requests
 from tablesync.sources import stores
 from tablesync.sources.dataset import AS_OF
 from tablesync.sources.folders import Folder
 from tablesync.sources.tables import AppendTable, SnapshotTable
 from tablesync.sources.typed_items import read_side_tables
-from tests.support import by_key, frame, minute, rows, stamp, write_tables
+from tests.support import by_key, frame, minute, rows, settings, stamp, write_tables
 
 MARK = {"pre_step_type": pre_steps.MARK_STEP}
 PULL = {"pre_step_type": pre_steps.PULL_STEP, "tables": ["service", "absent"]}
@@ -88,7 +88,7 @@ def test_orchestration_resumes_after_a_stop_without_losing_or_repeating_rows(
         raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(stores, "append_versions", stop)
+        patched.setattr(outcomes, "ledger_changes", stop)
         orchestration.orchestrate_runs(spark, small_dir, out.path)
     for _ in range(2):
         result = orchestration.orchestrate_runs(spark, small_dir, out.path)
@@ -128,6 +128,36 @@ def test_monitoring_appends_heartbeats_and_final_statuses_once(spark, small_dir,
     assert rows(set_aside, "execution_id", "polls") == [(4, 121)]
 
 
+@pytest.mark.parametrize("job", [requests.monitor_runs, orchestration.orchestrate_runs])
+def test_changes_that_clash_take_the_next_free_seconds_once(spark, tmp_path, out, job):
+    states = ["RUNNING", "RUNNING", "TERMINATED"]
+    data = write_tables(
+        tmp_path / "data",
+        job_configs=[config("parent")],
+        job_runs=[version("r", 0, "WAITING"), version("r", 1 + 1 / 60, "RUNNING")],
+        executions=[(1, minute(0), "r", None, {"tasks": [{"task_arn": "task/1"}]})],
+        status_events=[
+            (n, minute(1), minute(1), 1, "poll", state, "SUCCESS") for n, state in enumerate(states)
+        ],
+    )
+    for _ in range(2):
+        job(spark, data, out.path)
+    statuses = ["RUNNING", "RUNNING", "RUNNING", "COMPLETED"]
+    assert history(out, "r")[1:] == [
+        (stamp(1 + n / 60), status) for n, status in enumerate(statuses)
+    ]
+
+
+def test_orchestration_reads_whole_ledger_rows_only_to_copy_and_to_resolve(
+    spark, small_dir, out, stored_plans
+):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        orchestration.orchestrate_runs(spark, small_dir, out.path)
+    lines = "".join(stored_plans).splitlines()
+    scans = [line for line in lines if "job_runs.parquet" in line or f"{out.path}/ledger" in line]
+    assert (len(scans), sum("last_heartbeat_time" in scan for scan in scans)) == (5, 2)
+
+
 def test_launch_records_carry_only_the_key_of_a_stored_payload(spark, small_dir, out):
     requests.launch_container_runs(spark, small_dir, out.path)
     launches = SnapshotTable(out / "launches").read()
@@ -181,6 +211,16 @@ def test_a_second_pass_starts_nothing(spark, small_dir, out):
     assert rows(requested, "run_id", "job_config.job_param") == [("good", PARAM)]
 
 
+def test_a_later_pass_sees_new_runs_but_none_that_waited_at_an_invalid_time(spark, tmp_path, out):
+    times = ["2024-02-30T00:00:00Z", "soon", "9999-12-31T23:59:59Z", stamp(0)]
+    waiting = [(f"r{n}", time, "parent", "t", "MANUAL", "WAITING") for n, time in enumerate(times)]
+    configs = [config("parent", concurrent_runs_enabled=True)]
+    for known, started in ((3, ["r0", "r1", "r2"]), (4, ["r3"])):
+        data = write_tables(tmp_path / str(known), job_runs=waiting[:known], job_configs=configs)
+        decisions = follow_ups.gate_waiting_runs(spark, data, out.path)
+        assert by_key(decisions, "run_id", "decision") == dict.fromkeys(started, "start")
+
+
 def test_a_restart_resolves_to_the_version_before_the_failure(spark, small_dir, out):
     follow_ups.restart_failed_runs(spark, small_dir, out.path)
     assert rows(SnapshotTable(out / "requests").read()) == [("broken", stamp(-9))]
