@@ -1,50 +1,56 @@
 """Following the logs: a filtered tail, and error rates per interval.
 
-Copies of a record share its arrival time. Watermarks follow arrivals, so they bound the state that
-recognises copies without ever dropping a record for having happened long ago.
+Copies are recognised among the stored ids of the same event day. There is no watermark, so no
+record is lost however far out of order it arrives.
 """
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablesync.functions.times import micros
+from tablesync.functions.times import micros, utc_date
 from tablesync.operators.logs import filter_logs
 from tablesync.sources.folders import Folder, output_folder
-from tablesync.sources.tables import KeyedTable
+from tablesync.sources.tables import AppendTable
 from tablesync.streaming.event_time import ALLOWED_DELAY, is_late
-from tablesync.streaming.replay import checkpointed, drain, for_each_batch, replay
+from tablesync.streaming.replay import drain, for_each_batch, replay
 
 log = logging.getLogger(__name__)
 
 TAIL_START = datetime(2024, 1, 1, 0, 10, tzinfo=timezone.utc)
 TAIL_LOOK_BACK = timedelta(minutes=10)
 RATE_INTERVAL = timedelta(minutes=5)
-# How far files may be out of arrival order.
-ARRIVAL_SLACK = timedelta(hours=1)
 
+_DAY = "event_date"
 
-def _spelled(duration: timedelta) -> str:
-    return f"{micros(duration)} microseconds"
+
+def _append_unseen(table: AppendTable, events: DataFrame, batch_id: int) -> None:
+    dated = events.withColumn(_DAY, utc_date("ts").cast("string")).dropDuplicates(["event_id"])
+    table.append_new(dated, [_DAY, "event_id"], batch_id)
+
+
+def match_table(out: Folder) -> AppendTable:
+    """The records that the tail has found, by the day on which they were logged."""
+    return AppendTable(out / "matches", partition_by=[_DAY])
 
 
 def tail_logs(
-    logs: DataFrame, pattern: str | None = None, since: datetime | None = None
-) -> DataFrame:
-    """The stream of distinct records that match a regular expression and are new enough."""
-    watched = logs.withWatermark("received_at", _spelled(ARRIVAL_SLACK))
-    matches = filter_logs(watched, pattern, since)
-    return matches.dropDuplicates(["event_id", "received_at"]).drop("received_at")
+    logs: DataFrame, out: Folder, pattern: str | None = None, since: datetime | None = None
+) -> DataStreamWriter:
+    """A writer that appends to :func:`match_table` each record that matches and is new enough."""
+    matches = filter_logs(logs, pattern, since)
+    return for_each_batch(matches, out, partial(_append_unseen, match_table(out)))
 
 
-def rate_table(out: Folder) -> KeyedTable:
-    """Line counts per function and interval, in parts by when they were counted."""
-    return KeyedTable(out / "line_counts", ["log_group", "interval_start", "counted_from"])
+def rate_table(out: Folder) -> AppendTable:
+    """Line counts per function and interval, in parts by the batch that brought the lines."""
+    return AppendTable(out / "line_counts")
 
 
 def follow_error_rates(
@@ -55,33 +61,28 @@ def follow_error_rates(
 ) -> DataStreamWriter:
     """A writer that keeps :func:`rate_table` up to date, intervals that are still open included.
 
-    The watermark's clock is ``ts``, except that late and future-dated lines count at their
-    arrival. So late lines can be tallied, and a wrong clock somewhere closes no interval early.
+    Every distinct line is counted once, in its interval's rate or as late. ``lines`` keeps what
+    was counted, without the messages.
     """
     late = F.col("late")
     start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(micros(interval)))
-    lines = logs.withColumn("late", is_late(allowed_delay)).select(
-        "event_id",
-        "log_group",
-        "late",
-        F.timestamp_micros(start).alias("interval_start"),
-        F.when(late, F.col("received_at")).otherwise(F.least("ts", "received_at")).alias("clock"),
-        F.col("message").contains("ERROR").alias("is_error"),
+    is_error = F.col("message").contains("ERROR").alias("is_error")
+    lines = logs.select(
+        "event_id", "ts", "log_group", is_late(allowed_delay).alias("late"), is_error
     )
-    counts = (
-        lines.withWatermark("clock", _spelled(allowed_delay + ARRIVAL_SLACK))
-        .dropDuplicates(["event_id", "clock"])
-        .groupBy("log_group", "interval_start", F.window("clock", _spelled(interval)))
-        .agg(
+    counted = AppendTable(out / "lines", partition_by=[_DAY])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_unseen(counted, batch, batch_id)
+        unseen = counted.read_batch(batch_id, batch.schema)
+        counts = unseen.groupBy("log_group", F.timestamp_micros(start).alias("interval_start")).agg(
             F.count_if(~late).alias("log_lines"),
             F.count_if(~late & F.col("is_error")).alias("error_lines"),
             F.count_if(late).alias("late_lines"),
         )
-        .withColumn("counted_from", F.col("window.start"))
-        .drop("window")
-    )
-    table = rate_table(out)
-    return for_each_batch(counts, out, lambda batch, _: table.upsert(batch)).outputMode("update")
+        rate_table(out).append(counts, batch_id)
+
+    return for_each_batch(lines, out, handle)
 
 
 def error_rates(out: Folder) -> DataFrame:
@@ -104,9 +105,9 @@ def stream_tail_logs(
     Each matching record is appended to ``matches`` once, however late it arrives.
     """
     out = output_folder(spark, "stream_tail_logs", output)
-    matches = tail_logs(replay(data_dir, "log_events", out), pattern, start - look_back)
-    drain(checkpointed(matches, out).format("parquet").option("path", (out / "matches").path))
-    return (out / "matches").read(matches.schema)
+    records = replay(data_dir, "log_events", out).drop("received_at")
+    drain(tail_logs(records, out, pattern, start - look_back))
+    return match_table(out).read(records.schema)
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

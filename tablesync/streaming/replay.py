@@ -7,15 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablesync.operators.joins import without_keys
 from tablesync.session import with_fewer_partitions
 from tablesync.sources.dataset import MIN_TASK_BYTES, ROW_GROUP_BYTES, read_table, table_path
-from tablesync.sources.folders import Folder, temporary_steps
+from tablesync.sources.folders import Folder, materialize, temporary_steps
 
 MIN_BATCHES = 3
 FILES_PER_CORE = 8
 PARTITIONS_PER_FILE = 4
 
-# The order in which each table's rows arrived.
+_DELIVERIES = "[0-9]*"
+
+# The order in which each table's rows arrived. Rows that agree in these columns are copies.
 ARRIVAL_ORDER = {
     "access_log": ["received_at", "request_id"],
     "alert_events": ["received_at", "alert_id"],
@@ -27,24 +30,36 @@ ARRIVAL_ORDER = {
 }
 
 
+def _deliver(data_dir: str, table: str, inbox: Folder) -> DataFrame:
+    """Lay out the rows that the inbox lacks as a new subfolder of files with consecutive ranges."""
+    spark, deliveries = inbox.spark, len(inbox.names())
+    rows = read_table(spark, data_dir, table)
+    if deliveries:
+        seen = spark.read.schema(rows.schema).parquet(f"{inbox.path}/{_DELIVERIES}")
+        rows = materialize(without_keys(rows, seen, ARRIVAL_ORDER[table]))
+    if not (deliveries and rows.isEmpty()):
+        share = Folder(spark, table_path(data_dir, table)).size() // MIN_BATCHES
+        tasks = min(share // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+        files = max(share // ROW_GROUP_BYTES, tasks, 1) * MIN_BATCHES
+        (inbox / f"{deliveries:08d}").publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
+    return rows
+
+
 def replay(data_dir: str, table: str, out: Folder) -> DataFrame:
     """A stream of a table's rows in arrival order, in several batches that each fit the cluster.
 
-    The rows are laid out once in ``inbox`` as files that cover consecutive ranges. Spark takes
-    files in order of age, so their times are set to match.
+    The rows go through ``inbox``, and a later call adds those that the table has gained since.
+    Spark takes files in order of age, so their times are set to match.
     """
-    rows, inbox = read_table(out.spark, data_dir, table), out / "inbox"
-    cores = out.spark.sparkContext.defaultParallelism
-    if not inbox.exists():
-        share = Folder(out.spark, table_path(data_dir, table)).size() // MIN_BATCHES
-        files = max(share // ROW_GROUP_BYTES, min(share // MIN_TASK_BYTES, cores), 1) * MIN_BATCHES
-        inbox.publish(rows.repartitionByRange(files, *ARRIVAL_ORDER[table]))
-    inbox.date_files_by_name()
-    per_trigger = max(1, min(len(inbox.names()) // MIN_BATCHES, FILES_PER_CORE * cores))
+    inbox, cores = out / "inbox", out.spark.sparkContext.defaultParallelism
+    rows = _deliver(data_dir, table, inbox)
+    files = [f"{part}/{name}" for part in inbox.names() for name in (inbox / part).names()]
+    inbox.date_in_order(files)
+    per_trigger = max(1, min(len(files) // MIN_BATCHES, FILES_PER_CORE * cores))
     # Streaming state is never coalesced, so each idle partition would cost files in every batch.
     session = with_fewer_partitions(out.spark, max(cores, PARTITIONS_PER_FILE * per_trigger))
     reader = session.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger)
-    return reader.parquet(inbox.path)
+    return reader.parquet(f"{inbox.path}/{_DELIVERIES}")
 
 
 def checkpointed(stream: DataFrame, out: Folder) -> DataStreamWriter:

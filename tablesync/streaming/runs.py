@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 
 from tablesync.functions.values import first_match
 from tablesync.operators import ledger, outcomes
-from tablesync.operators.ledger import FAILED, JOB, SUCCESS, VERSION
-from tablesync.operators.versions import key_history
-from tablesync.session import concurrently
+from tablesync.operators.joins import lookup_exact, with_keys
+from tablesync.operators.ledger import FAILED, JOB, REQUESTED_VERSION, SUCCESS, VERSION
+from tablesync.operators.skew import salted
+from tablesync.session import concurrently, shuffle_partitions
 from tablesync.sources import stores
 from tablesync.sources.dataset import read_tables
-from tablesync.sources.folders import Folder, materialize, output_folder
-from tablesync.sources.tables import AppendTable, KeyedTable
+from tablesync.sources.folders import Folder, materialize, materialize_measured, output_folder
+from tablesync.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tablesync.streaming.replay import drain, for_each_batch, replay
 
+MAX_SHELVES = 4096
+
 
 def state_table(out: Folder) -> KeyedTable:
     """The newest version of every run. An older version that arrives later changes nothing."""
@@ -30,12 +33,33 @@ def follow_ledger(versions: DataFrame, out: Folder) -> DataStreamWriter:
     return for_each_batch(versions, out, lambda batch, _: table.upsert(batch))
 
 
-def dispatch(requests: DataFrame, job_runs: DataFrame, configs: DataFrame) -> DataFrame:
-    """Resolve and route a batch of requests; those that cannot run get a ``reason``.
+class ShelvedLedger:
+    """A static ledger, prepared once so that a small batch of requests reads little of it.
 
-    A batch is small beside the ledger, so the ledger is first cut down to the requested runs.
+    The answer to every possible request is stored on a shelf, a folder chosen by a hash of the run.
+    Newest versions, which most requests ask for, have shelves of their own.
     """
-    resolved = ledger.resolve_runs(requests, key_history(job_runs, requests, ["run_id"]), configs)
+
+    def __init__(self, job_runs: DataFrame, table: SnapshotTable):
+        shelves = min(shuffle_partitions(job_runs.sparkSession), MAX_SHELVES)
+        pinned = (F.col("requested_time") != "").cast("int")
+        self._shelf = F.pmod(F.hash("run_id"), F.lit(shelves)) + shelves * pinned
+        offers = ledger.version_offers(job_runs).withColumn("shelf", self._shelf)
+        self._offers = table.replace(offers.hint("rebalance", "shelf"), partition_by=["shelf"])
+        table.drop_superseded()
+
+    def find_versions(self, requests: DataFrame) -> DataFrame:
+        """As :func:`tablesync.operators.ledger.find_versions`, reading only the shelves needed."""
+        asked = ledger.with_requested_time(requests)
+        asked, shelves = materialize_measured(asked, F.collect_set(self._shelf))
+        offers = self._offers.where(F.col("shelf").isin(shelves)).drop("shelf")
+        answers = with_keys(offers, asked, REQUESTED_VERSION)
+        return salted(lookup_exact, asked, answers, REQUESTED_VERSION)
+
+
+def dispatch(requests: DataFrame, versions: ShelvedLedger, configs: DataFrame) -> DataFrame:
+    """Resolve and route a batch of requests; those that cannot run get a ``reason``."""
+    resolved = ledger.resolve_configs(versions.find_versions(requests), configs)
     reasons = [
         (F.isnull("last_updated_time"), "no_version"),
         (F.isnull("job_config"), "no_config"),
@@ -49,9 +73,10 @@ def follow_requests(
 ) -> DataStreamWriter:
     """A writer that appends requests to ``queues``, a folder per route, or to ``dead_letters``."""
     queues, dead_letters = AppendTable(out / "queues", ["route"]), AppendTable(out / "dead_letters")
+    versions = ShelvedLedger(job_runs, SnapshotTable(out / "versions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = materialize(dispatch(materialize(batch), job_runs, configs))
+        routed = materialize(dispatch(batch, versions, configs))
         status = F.when(F.isnull("reason"), SUCCESS).otherwise(FAILED)
         audit = ledger.audit_rows(
             routed, ledger.RESOLVE_STAGE, status, F.col("started_at"), ["execution_id"]

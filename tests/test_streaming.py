@@ -13,7 +13,17 @@ from tablesync.sources.tables import AppendTable
 from tablesync.sql_forms import sql_form
 from tablesync.streaming import access, alerts, logs, replay, runs, status
 from tablesync.streaming.event_time import ALLOWED_DELAY, EventTimeJob
-from tests.support import assert_matches_sql, by_key, frame, minute, read_rows, rows, settings
+from tests.support import (
+    assert_matches_sql,
+    by_key,
+    frame,
+    minute,
+    read_rows,
+    rows,
+    settings,
+    stamp,
+    write_tables,
+)
 
 
 def late_ids(data_dir, table, column):
@@ -89,22 +99,62 @@ def test_a_small_replay_keeps_the_settings_but_not_idle_partitions(spark, awkwar
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def arriving(spark, out, records):
+    """The stream of all log records delivered so far, these included."""
+    frame(spark, records, "log_events").write.mode("append").parquet(f"{out.path}/in")
+    return spark.readStream.schema(SCHEMAS["log_events"]).parquet(f"{out.path}/in")
+
+
 def test_a_restarted_tail_recognises_copies_and_keeps_old_records(spark, out):
     def deliver(*records):
-        frame(spark, records, "log_events").write.mode("append").parquet(f"{out.path}/in")
-        matches = logs.tail_logs(
-            spark.readStream.schema(SCHEMAS["log_events"]).parquet(f"{out.path}/in"), "disk"
-        )
-        replay.drain(
-            replay.checkpointed(matches, out)
-            .format("parquet")
-            .option("path", f"{out.path}/matches")
-        )
-        return rows((out / "matches").read(), "event_id")
+        replay.drain(logs.tail_logs(arriving(spark, out, records), out, "disk"))
+        return rows(logs.match_table(out).read(), "event_id")
 
     first = (1, minute(0), minute(1), "g", "s", "disk full")
     assert deliver(first, (2, minute(0), minute(1), "g", "s", "fine")) == [(1,)]
     assert deliver(first, (3, minute(-9999), minute(2), "g", "s", "disk slow")) == [(1,), (3,)]
+    out_of_order = (4, minute(-180), minute(-180), "g", "s", "disk lost")
+    assert deliver(out_of_order) == deliver(out_of_order) == [(1,), (3,), (4,)]
+
+
+def test_rates_count_lines_that_are_delivered_far_out_of_order(spark, out):
+    ahead = (1, minute(9999), minute(9999), "g", "s", "fine")
+    behind = [
+        (2, minute(0), minute(1), "g", "s", "ERROR"),
+        (3, minute(0), minute(11), "g", "s", ""),
+    ]
+    for records in ([ahead], behind, behind):
+        replay.drain(logs.follow_error_rates(arriving(spark, out, records), out))
+    counts = by_key(
+        logs.error_rates(out), "interval_start", "log_lines", "error_lines", "late_lines"
+    )
+    assert counts == {minute(0): (1, 1, 1), minute(9995): (1, 0, 0)}
+
+
+def test_a_second_replay_takes_in_the_rows_that_the_table_has_gained(spark, tmp_path, out):
+    versions = [("r1", stamp(5)), ("r2", stamp(0)), ("r1", stamp(6))]
+    for known in (1, 3):
+        data = write_tables(tmp_path / str(known), job_runs=versions[:known])
+        states = runs.stream_latest_run_state(spark, data, out.path)
+    assert by_key(states, "run_id", "last_updated_time") == {"r1": stamp(6), "r2": stamp(0)}
+
+
+def test_a_closed_replay_refuses_further_rows(spark, tmp_path, out):
+    events = [(n, minute(n), minute(n), "key", "s", True, True, 0) for n in range(2)]
+    alerts.stream_throttle_alerts(
+        spark, write_tables(tmp_path / "1", alert_events=events[:1]), out.path
+    )
+    with pytest.raises(StreamingQueryException, match="was closed"):
+        alerts.stream_throttle_alerts(
+            spark, write_tables(tmp_path / "2", alert_events=events), out.path
+        )
+
+
+def test_dispatching_scans_the_ledger_once_for_all_batches(spark, awkward_dir, out, stored_plans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        runs.stream_dispatch_requests(spark, awkward_dir, out.path)
+    assert len((out / "queues").names()) >= replay.MIN_BATCHES
+    assert "".join(stored_plans).count("job_runs.parquet") == 1
 
 
 def test_alerts_wait_for_stragglers_and_keys_are_forgotten(spark, out):
