@@ -37,16 +37,20 @@ def explode_steps(configs: DataFrame, tag: str = STEP_TAG) -> DataFrame:
     )
 
 
-def pull_configs(steps: DataFrame, side_configs: DataFrame) -> DataFrame:
-    """Look up each job's row in the side tables named by its last pull step that names any.
-
-    Gives ``table_name``, the row as ``item``, and an ``outcome`` of found, no_row or no_table.
-    """
+def asked_tables(steps: DataFrame) -> DataFrame:
+    """Each job and ``table_name`` of its last pull step that names any."""
     pulls = steps.where(F.col("step_type") == PULL_STEP)
     pulls = pulls.select(*JOB, "step_no", json.names(json.member("step", "tables")).alias("tables"))
     last_pull = latest_version(pulls.where(F.size("tables") > 0), JOB, ["step_no"])
-    asked = last_pull.select(*JOB, F.explode("tables").alias("table_name"))
+    return last_pull.select(*JOB, F.explode("tables").alias("table_name"))
+
 
+def pull_configs(steps: DataFrame, side_configs: DataFrame) -> DataFrame:
+    """Look up each job's row in the side tables that it asks for.
+
+    Gives ``table_name``, the row as ``item``, and an ``outcome`` of found, no_row or no_table.
+    """
+    asked = asked_tables(steps)
     key = ["table_name", *JOB]
     pulled = lookup_exact(asked, side_configs.select(*key, "item"), key, found="_has_row")
     tables = side_configs.select("table_name").distinct()

@@ -15,13 +15,18 @@ from tablesync.sources.dataset import (
     IDENTIFIER_COLUMNS,
     IDENTIFIER_KEYS,
     IDENTIFIER_SCHEMA,
+    IDENTIFIER_VALUES,
     read_for_parsing,
     read_table,
 )
 from tablesync.sources.folders import Folder, materialize, output_folder
+from tablesync.sources.history import HistoryTable
+from tablesync.sources.loads import successive_loads
 from tablesync.sources.tables import AppendTable, SnapshotTable
 
 RECORD = ["file_id", "record_no"]
+HISTORY_VALUES = [name for name in IDENTIFIER_VALUES if name != "changed_at"]
+NO_TIME = "no_time"
 
 
 def identifier_records(files: DataFrame) -> DataFrame:
@@ -43,12 +48,24 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("outcome") != feeds.LOADED).select(*RECORD, *JOB, reason, "raw_text")
 
 
-def ingest_source(files: DataFrame, configs: DataFrame, out: Folder) -> DataFrame:
-    """Load files into ``tables``, one per job and configured output folder, or into ``quarantine``.
+def deliver_records(records: DataFrame, targets: DataFrame, out: Folder) -> None:
+    """Write records to ``tables``, one per job and configured output folder, or to ``quarantine``.
 
     Both add only the records they lack. Folder names from configs become partition values, which
     Spark escapes, so a config cannot direct a write outside ``out``.
     """
+    folders = targets.select(*JOB, F.explode("output_folders").alias("folder"))
+    names = folders.select(*JOB, F.format_string("%s/%s.%s", "folder", *JOB).alias("table"))
+    tables = AppendTable(out / "tables", partition_by=["table"], cluster_by=["table", *RECORD])
+    concurrently(
+        out.spark,
+        lambda: tables.append_new(loaded(records, *JOB).join(names, JOB), [*JOB, *RECORD]),
+        lambda: AppendTable(out / "quarantine").append_new(rejected(records), [*JOB, *RECORD]),
+    )
+
+
+def ingest_source(files: DataFrame, configs: DataFrame, out: Folder) -> DataFrame:
+    """Parse the files of the jobs that have an XML source, and :func:`deliver_records`."""
     targets = materialize(feeds.feed_targets(configs))
     unwanted = without_keys(files, targets, JOB).select(
         "file_id",
@@ -59,15 +76,7 @@ def ingest_source(files: DataFrame, configs: DataFrame, out: Folder) -> DataFram
     )
     parsed = identifier_records(with_keys(files, targets, JOB))
     records = materialize(parsed.unionByName(unwanted, allowMissingColumns=True))
-
-    folders = targets.select(*JOB, F.explode("output_folders").alias("folder"))
-    names = folders.select(*JOB, F.format_string("%s/%s.%s", "folder", *JOB).alias("table"))
-    tables = AppendTable(out / "tables", partition_by=["table"], cluster_by=["table", *RECORD])
-    concurrently(
-        out.spark,
-        lambda: tables.append_new(loaded(records, *JOB).join(names, JOB), RECORD),
-        lambda: AppendTable(out / "quarantine").append_new(rejected(records), RECORD),
-    )
+    deliver_records(records, targets, out)
     return records
 
 
@@ -111,6 +120,56 @@ def merge_feeds_into_silver(
     return merge_feeds(files, silver, AppendTable(out / "quarantine"))
 
 
+def identifier_history(out: Folder) -> HistoryTable:
+    """Every version of each identifier. Of changes at one time, the record landed last counts."""
+    tie_break = [*RECORD, *HISTORY_VALUES]
+    return HistoryTable(out / "history", IDENTIFIER_KEYS, "changed_at", HISTORY_VALUES, tie_break)
+
+
+def extend_history(records: DataFrame, history: HistoryTable, quarantine: AppendTable) -> None:
+    """Add parsed feed records to a history. Bad ones, and those without a time, are set aside."""
+    records = materialize(records)
+    timeless = (F.col("outcome") == feeds.LOADED) & F.isnull("changed_at")
+    judged = records.withColumns(
+        {
+            "outcome": F.when(timeless, NO_TIME).otherwise(F.col("outcome")),
+            "raw_text": F.coalesce("raw_text", F.to_json(F.struct(*IDENTIFIER_COLUMNS))),
+        }
+    )
+    concurrently(
+        records.sparkSession,
+        lambda: history.extend(loaded(judged)),
+        lambda: quarantine.append_new(rejected(judged), RECORD),
+    )
+
+
+def build_identifier_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2
+) -> DataFrame:
+    """Keep every state that an identifier has had, with the period in which it held.
+
+    ``history`` starts from ``alt_ids`` and takes the feed files in several loads. A change that
+    alters no value opens no version, and one that arrives late revises the stored periods.
+    ``valid_to`` is null for the current version. What cannot be placed goes to ``quarantine``.
+    """
+    out = output_folder(spark, "build_identifier_history", output)
+    history, quarantine = identifier_history(out), AppendTable(out / "quarantine")
+    no_file = {"file_id": F.lit(None).cast("long"), "record_no": F.lit(None).cast("int")}
+    start = read_table(spark, data_dir, "alt_ids")
+    timeless = start.where(F.isnull("changed_at"))
+    timeless = timeless.select(F.lit(NO_TIME), F.to_json(F.struct("*"))).toDF("reason", "raw_text")
+    concurrently(
+        spark,
+        lambda: history.extend(start.dropna(subset=["changed_at"]).withColumns(no_file)),
+        lambda: quarantine.append_new(timeless, timeless.columns),
+    )
+    for files in successive_loads(
+        read_for_parsing(spark, data_dir, "feed_files"), "file_id", loads
+    ):
+        extend_history(identifier_records(files), history, quarantine)
+    return history.read()
+
+
 def changed_since_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the feed records that an earlier successful run has already covered.
 

@@ -7,9 +7,10 @@ Typing and validation are Spark expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
-from xml.sax.saxutils import escape
+from itertools import islice
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tablesync.functions import json
 from tablesync.functions.times import parse_wall_clock
 from tablesync.functions.values import WHITE_SPACE, any_of, first_match, if_blank
+from tablesync.operators.joins import without_keys
 from tablesync.operators.ledger import JOB
 from tablesync.sources.folders import Folder
 
@@ -31,24 +33,45 @@ BAD_RECORD = "bad_record"
 BAD_FILE = "bad_file"
 NOT_CONFIGURED = "not_configured"
 
+_RECORDS_PER_BATCH = 10_000
+_LANDED_PATH = r"/job_id=([^/]*)/job_type=([^/]*)/(-?\d+)\.xml\z"
+# A tag, or the entity reference from which an element was expanded.
+_MARKUP = re.compile(rb"""<(?:"[^"]*"|'[^']*'|[^>"'])*>|&[^;]*;""")
+
+
+def _landed_as(uri: Column) -> list[Column]:
+    """The file id and the job in a landed file's address. Any other address is an error."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    stray = F.raise_error(F.concat(F.lit("not a landed feed file: "), uri))
+    file_id = F.when(uri.rlike(_LANDED_PATH), F.regexp_extract(uri, _LANDED_PATH, 3))
+    # The folder's name is percent-encoded, and the address encodes it once more.
+    job = [
+        decoded(decoded(F.regexp_extract(uri, _LANDED_PATH, group))).alias(name)
+        for group, name in enumerate(JOB, start=1)
+    ]
+    return [file_id.otherwise(stray).cast("long").alias("file_id"), *job]
+
 
 def read_loose_files(landing: Folder) -> DataFrame:
-    """Files landed one by one as ``job_id=J/job_type=T/<file id>.xml``, as a table of files."""
-    layout = (
-        "path string, modificationTime timestamp, length long, content binary, "
-        "job_id string, job_type string"
-    )
-    files = (
-        landing.spark.read.format("binaryFile")
-        .schema(layout)
-        .load(landing.path, pathGlobFilter="*.xml")
-    )
-    return files.select(
-        F.regexp_extract("path", r"(\d+)\.xml\z", 1).cast("long").alias("file_id"),
-        *JOB,
+    """Files landed one by one as ``job_id=J/job_type=T/<file id>.xml``, as a table of files.
+
+    Spark lists empty files but does not read them, so they are added from its listing, with an
+    empty body and no time.
+    """
+    reader = landing.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.xml")
+    files = reader.load(landing.path, format="binaryFile")
+    filled = files.select(
+        *_landed_as(F.col("_metadata.file_path")),
         F.col("modificationTime").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
+    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    listed = landing.spark.createDataFrame(listing).select(*_landed_as(F.col("uri")))
+    empty = without_keys(listed, filled, listed.columns).withColumn("body", F.lit(""))
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def feed_targets(configs: DataFrame) -> DataFrame:
@@ -60,19 +83,64 @@ def feed_targets(configs: DataFrame) -> DataFrame:
     return xml.select(*JOB, folders.alias("output_folders"))
 
 
-def _records(body: str, columns: Sequence[str]) -> Iterator[tuple]:
-    """Each record's number, text and column texts; an ill-formed file gives 0 and its body."""
+class _RecordReader:
+    """Gathers the records under a document's root: their source text, and their children's texts.
+
+    A child's text is all of its own text nodes; elements inside it are passed over.
+    """
+
+    def __init__(self, body: str, columns: Sequence[str]):
+        self._source = body.encode()
+        self._columns = columns
+        self._records: list[tuple] = []
+        self._open: list[str] = []
+        self._texts: dict[str, str] = {}
+        self._namespace, self._start = "", 0
+        self._parser = expat.ParserCreate("utf-8", "}")
+
+    def read(self) -> list[tuple]:
+        """Each record's number, text and column texts. Raises ``ExpatError`` if ill-formed."""
+        parser = self._parser
+        parser.buffer_text = True
+        parser.StartElementHandler, parser.EndElementHandler = self._enter, self._leave
+        parser.CharacterDataHandler = self._add_text
+        parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = self._refuse
+        parser.Parse(self._source, True)
+        return self._records
+
+    def _enter(self, tag: str, _: dict) -> None:
+        if not self._open:
+            self._namespace = tag[: tag.rfind("}") + 1]
+        elif len(self._open) == 1:
+            self._start, self._texts = self._parser.CurrentByteIndex, {}
+        elif len(self._open) == 2:
+            self._texts[tag] = ""
+        self._open.append(tag)
+
+    def _add_text(self, text: str) -> None:
+        if len(self._open) == 3:
+            self._texts[self._open[2]] += text
+
+    def _leave(self, tag: str) -> None:
+        self._open.pop()
+        if len(self._open) == 1 and tag == self._namespace + RECORD_TAG:
+            last = _MARKUP.match(self._source, self._start)
+            if not last[0].endswith((b"/>", b";")):
+                last = _MARKUP.match(self._source, self._parser.CurrentByteIndex)
+            raw = self._source[self._start : last.end()].decode()
+            texts = [self._texts.get(self._namespace + name) for name in self._columns]
+            self._records.append((len(self._records) + 1, raw, *texts))
+
+    def _refuse(self, *_: object) -> None:
+        raise expat.ExpatError("an entity is not defined in the file")
+
+
+def _records(body: str, columns: Sequence[str]) -> list[tuple]:
+    """A file's records; an ill-formed file gives one row with the number 0 and its body."""
     try:
-        root = ElementTree.fromstring(body)
-    except ElementTree.ParseError:
-        yield 0, body, *[None] * len(columns)
-        return
-    namespace = root.tag[: root.tag.find("}") + 1]
-    tags = [namespace + name for name in columns]
-    for number, record in enumerate(root.findall(namespace + RECORD_TAG), start=1):
-        texts = {child.tag: child.text or "" for child in record}
-        children = "".join([f"<{tag}>{escape(text)}</{tag}>" for tag, text in texts.items()])
-        yield number, f"<{RECORD_TAG}>{children}</{RECORD_TAG}>", *map(texts.get, tags)
+        return _RecordReader(body, columns).read()
+    except expat.ExpatError:
+        return [(0, body, *[None] * len(columns))]
 
 
 def _split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,10 +150,15 @@ def _split_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = [list(_records(body.as_py() or "", columns)) for body in batch["body"]]
-            per_file = pa.array(parsed, pa.list_(record))
-            rows = batch.drop_columns("body").take(per_file.value_parent_indices())
-            yield rows.append_column("record", per_file.flatten())
+            parsed = (
+                (row, found)
+                for row, body in enumerate(batch["body"])
+                for found in _records(body.as_py() or "", columns)
+            )
+            while chunk := list(islice(parsed, _RECORDS_PER_BATCH)):
+                rows, found = zip(*chunk)
+                of_file = batch.drop_columns("body").take(pa.array(rows))
+                yield of_file.append_column("record", pa.array(found, record))
 
     kept = files.drop("body").schema
     layout = T.StructType([*kept, T.StructField("record", from_arrow_type(record))])

@@ -14,7 +14,7 @@ from tablesync.functions import json
 from tablesync.functions.values import first_match
 from tablesync.operators.ledger import JOB
 from tablesync.session import literal_rows
-from tablesync.sources.folders import Folder
+from tablesync.sources.folders import Folder, folder_name
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +102,9 @@ def read_side_tables(folder: Folder, names: Sequence[str]) -> DataFrame:
     layout = "table_name string, job_id string, job_type string, item string"
     tables = [literal_rows(folder.spark, [], layout)]
     for name in names:
-        if (folder / name).exists():
+        if (table := folder / folder_name(name)).exists():
             item = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            tables.append((folder / name).read().select(F.lit(name), *JOB, item))
+            tables.append(table.read().select(F.lit(name), *JOB, item))
         else:
             log.warning("The side table %s does not exist yet", name)
     return reduce(DataFrame.union, tables)

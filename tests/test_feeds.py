@@ -4,16 +4,20 @@ import json
 import re
 from collections import defaultdict
 from datetime import datetime
+from itertools import groupby, pairwise
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from tablesync.plans import ingestion, ledger
+import pytest
+
+from tablesync.operators.pre_steps import MARK_STEP, PULL_STEP
+from tablesync.plans import ingestion, ledger, sourcing
 from tablesync.sources import feeds
-from tablesync.sources.dataset import IDENTIFIER_COLUMNS
-from tablesync.sources.folders import Folder
+from tablesync.sources.dataset import AS_OF, IDENTIFIER_COLUMNS
+from tablesync.sources.folders import Folder, folder_name
 from tablesync.sources.tables import AppendTable
 from tablesync.streaming.feeds import stream_merge_feeds
-from tests.support import frame, in_order, read_rows, rows
+from tests.support import frame, in_order, read_rows, rows, stamp
 
 NUMBERS = ("item_id", "venue_key", "venue_id", "owner_id")
 NO_VALUES = (None,) * 9
@@ -133,18 +137,19 @@ def test_keeping_changed_records(spark, any_dir):
 
 
 def test_loose_files_reach_their_tables_or_the_quarantine_exactly_once(spark, tmp_path, out):
-    # The second record and the second file are damaged on purpose.
+    # Two records and two files are damaged on purpose.
     good = "<record><item_id>1</item_id></record>"
-    bad = "<record><itemid> a&amp;b</itemid></record>"
+    bad = "<record id='9>' ><itemid> é&amp;b</itemid><meta><src>abc</src></meta></record >"
     bodies = {
-        1: f"<feed>{good}{bad}</feed>",
+        1: f"<feed>é{good}{bad}<record/></feed>",
         2: "<feed><record>",
         3: '<feed xmlns="urn:example"><record><item_id>3</item_id></record></feed>',
+        4: "",
     }
     landing = tmp_path / "landing" / "job_id=007" / "job_type=sourcing"
     landing.mkdir(parents=True)
     for number, body in bodies.items():
-        (landing / f"{number}.xml").write_text(body)
+        (landing / f"{number}.xml").write_text(body, encoding="utf-8")
     param = json.dumps({"source": {"file_type": "XML"}, "output": ["lake/a", "../outside"]})
     configs = frame(
         spark, [{"job_id": "007", "job_type": "sourcing", "job_param": param}], "job_configs"
@@ -163,6 +168,83 @@ def test_loose_files_reach_their_tables_or_the_quarantine_exactly_once(spark, tm
     ]
     assert out.names() == ["quarantine", "tables"]
     assert rows(AppendTable(out / "quarantine").read(), "reason", "raw_text") == [
+        ("bad_file", ""),
         ("bad_file", bodies[2]),
         ("bad_record", bad),
+        ("bad_record", "<record/>"),
+    ]
+
+
+def test_a_value_that_other_markup_splits_is_read_whole(spark):
+    values = "<item_id>12<n>9</n>34</item_id><alt_id>A<!-- c -->B<note/><![CDATA[<C>]]></alt_id>"
+    files = frame(spark, [{"body": f"<feed><record>{values}</record></feed>"}], "feed_files")
+    assert rows(ingestion.identifier_records(files), "item_id", "alt_id") == [(1234, "AB<C>")]
+
+
+def test_the_history_in_any_number_of_loads(spark, any_dir, out):
+    changes = [(None, None, *row.values()) for row in read_rows(any_dir, "alt_ids")]
+    changes += [
+        (file["file_id"], number, *values) for file, number, values in good_records(any_dir)
+    ]
+    timelines = defaultdict(dict)
+    for values in (change[2:] for change in in_order(changes) if change[2 + CHANGED_AT]):
+        timelines[values[:3]][age(values)] = values[3:CHANGED_AT] + values[CHANGED_AT + 1 :]
+    expected = []
+    for key, timeline in timelines.items():
+        opening = [next(run) for _, run in groupby(sorted(timeline), timeline.get)]
+        expected += [(*key, at, end, *timeline[at]) for at, end in pairwise([*opening, None])]
+
+    set_aside = []
+    for loads in (2, 1):
+        history = ingestion.build_identifier_history(spark, any_dir, out.path, loads)
+        assert rows(history) == in_order(expected)
+        set_aside.append(AppendTable(out / "quarantine").read().count())
+    assert set_aside[0] == set_aside[1]
+
+
+def test_a_sourcing_run_is_recorded_only_after_its_write_and_once(
+    spark, tmp_path, out, monkeypatch
+):
+    steps = [
+        {"pre_step_type": MARK_STEP},
+        {"pre_step_type": PULL_STEP, "tables": ["quota", "absent"]},
     ]
+    xml = {"job_type": "t", "job_param": json.dumps({"source": {"file_type": "XML"}})}
+    jobs = [
+        {"job_id": "a/é +", "pre_steps": json.dumps(steps)},
+        {"job_id": "idle"},
+        {"job_id": "off", "enabled": False},
+    ]
+    configs = frame(spark, [job | xml for job in jobs], "job_configs")
+    earlier = frame(
+        spark, [("r", stamp(1), "a/é +", "t", "MANUAL", "COMPLETED", stamp(0))], "job_runs"
+    )
+    runs = AppendTable(out / "ledger").starting_with(earlier)
+    side, landing = out / "side", tmp_path / "landing"
+    (side / "quota").publish(
+        frame(spark, [("a/é +", "t", 5)], "job_id string, job_type string, most int")
+    )
+    folder = landing / f"job_id={folder_name('a/é +')}" / "job_type=t"
+    folder.mkdir(parents=True)
+    times = [stamp(0)[:-1], stamp(-1)[:-1], "", "never"]
+    records = "".join(
+        f"<record><item_id>1</item_id><changed_at>{at}</changed_at></record>" for at in times
+    )
+    (folder / "1.xml").write_text(f"<feed>{records}</feed>")
+    (folder / "2.xml").write_text("")
+
+    def stop(*_):
+        raise ConnectionError
+
+    arguments = (configs, runs, side, Folder(spark, landing), AS_OF, out)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(sourcing, "deliver_records", stop)
+        sourcing.run_sourcing(*arguments)
+    assert runs.read().count() == 1
+    for _ in range(2):
+        assert rows(sourcing.run_sourcing(*arguments)) == [
+            ("a/é +", "t", 1, stamp(0), 2, 1, 1, 2, 1),
+            ("idle", "t", 0, None, 0, 0, 0, 0, 0),
+        ]
+    assert rows(runs.read(), "status") == [("COMPLETED",)] * 3
+    assert [AppendTable(out / name).read().count() for name in ("tables", "quarantine")] == [1, 2]
