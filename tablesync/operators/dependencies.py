@@ -30,7 +30,7 @@ def execution_waves(configs: DataFrame) -> DataFrame:
     links = job_links(configs)
     depths = graphs.longest_paths(links)
     endless = depths.where(F.isnull("depth")).select(F.col("target").alias("source"))
-    loops = graphs.reachable(links.join(endless, "source", "left_semi")).where("source = target")
+    loops = graphs.on_cycles(links.join(endless, "source", "left_semi")).toDF("target")
 
     jobs = configs.select(*JOB, F.struct(*JOB).alias("target"))
     jobs = jobs.join(depths.withColumn("linked", F.lit(True)), "target", "left")

@@ -7,7 +7,7 @@ depth, and cycles are allowed. Every pass is stored in the shared working space.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -110,6 +110,66 @@ def longest_paths(links: DataFrame) -> DataFrame:
     return depths.select("target", F.when(F.col("hops") < covered, F.col("hops")).alias("depth"))
 
 
+def _least_upstream(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node, as ``target``, with the node of least hash among itself and all before it.
+
+    Nodes are pairs of a direction and a ``node``, and only the latter is hashed.
+    """
+    single = strides = _Strides(*materialize_measured(links, F.count("*")), length=1)
+    max_rows = max(_FREE_ROWS, _MAX_GROWTH * single.rows)
+    nodes = single.pairs.select(F.explode(F.array("source", "target")).alias("target")).distinct()
+    own = F.struct(F.xxhash64(F.lit(seed), "target.node").alias("hash"), "target.node")
+    labels, changed = nodes.withColumn("label", own), True
+    while changed:
+        offers = _extend(labels, single).union(_extend(labels, strides))
+        merged = labels.withColumn("old", F.col("label")).unionByName(
+            offers, allowMissingColumns=True
+        )
+        least = merged.groupBy("target").agg(
+            F.min("label").alias("label"), F.min("old").alias("old")
+        )
+        (labels, changed), strides = concurrently(
+            links.sparkSession,
+            partial(materialize_measured, least, F.count_if(F.col("label") != F.col("old"))),
+            partial(_doubled, strides, max_rows),
+        )
+        labels = labels.drop("old")
+    return labels
+
+
+def on_cycles(links: DataFrame) -> DataFrame:
+    """The ``node``s that reach themselves, found without listing what reaches what.
+
+    Nodes of one strongly connected component agree on the least node before them and on the least
+    node after them, and where those two are the same, the component is complete. Links between
+    nodes that disagree are dropped, and the rest are searched again in a new order.
+    """
+
+    def node(forward: bool, end: str) -> Column:
+        return F.struct(F.lit(forward).alias("forward"), F.col(end).alias("node"))
+
+    links, open_links = materialize_measured(links, F.count("*"))
+    found = [links.where(F.lit(False))]
+    while open_links:
+        both_ways = links.select(node(True, "source"), node(True, "target")).union(
+            links.select(node(False, "target"), node(False, "source"))
+        )
+        labels = _least_upstream(both_ways.toDF("source", "target"), seed=len(found))
+        before, after = (
+            F.max(F.when(F.col("target.forward") == way, F.col("label"))) for way in (True, False)
+        )
+        bounds = labels.groupBy("target.node").agg(F.array(before, after))
+        ends = links.join(bounds.toDF("source", "bounds"), "source")
+        inside = ends.join(bounds.toDF("target", "bounds"), ["target", "bounds"])
+        complete = (F.col("bounds")[0] == F.col("bounds")[1]).alias("complete")
+        inside, open_links = materialize_measured(
+            inside.select("source", "target", complete), F.count_if(~F.col("complete"))
+        )
+        found.append(inside.where("complete").drop("complete"))
+        links = inside.where("not complete").drop("complete")
+    return reduce(DataFrame.unionByName, found).select(F.col("source").alias("node")).distinct()
+
+
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """For distinct ``node`` rows with at most one ``parent`` each, find where each chain ends.
 

@@ -27,6 +27,19 @@ def test_reachability_in_a_random_graph_with_cycles(spark):
     assert rows(graphs.reachable(frame(spark, links, LINKS))) == sorted(expected)
 
 
+def test_nodes_between_cycles_are_not_on_them(spark):
+    generator = random.Random(4)
+    links = {(generator.randrange(60), generator.randrange(60)) for _ in range(80)}
+    links |= {(-1, -1), (-1, -2), (-2, -3), (-3, -4), (-4, -3), (-4, 0)}
+    expected = [(node,) for node in range(-4, 60) if node in distances(links, node)]
+    assert rows(graphs.on_cycles(frame(spark, links, LINKS))) == expected
+
+
+def test_a_large_cycle_is_found_without_listing_its_pairs(spark):
+    spokes = spark.range(1, 50_001).selectExpr("id AS source", "0L AS target")
+    assert graphs.on_cycles(spokes.union(spokes.select("target", "source"))).count() == 50_001
+
+
 @pytest.mark.parametrize("length", [7, 8, 70])
 def test_longest_paths_ignore_shortcuts_and_end_at_cycles(spark, length):
     links = (
