@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Everything from the end of the last match up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def parse_strict(text: str) -> Column:
     """A text column as variants; null unless the whole text is exactly one JSON value.
@@ -27,6 +30,17 @@ def parse_strict(text: str) -> Column:
     return F.get(F.transform(F.array(F.try_parse_json(listed)), if_sealed), 0)
 
 
+def shield_numbers(text: Column | str, mark: Column) -> Column:
+    """Sound JSON with each number as a marked string, which parsing cannot round or respell."""
+    replacement = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), replacement)
+
+
+def restore_numbers(text: Column, mark: Column) -> Column:
+    """Undo :func:`shield_numbers`. The mark is alphanumeric, and starts no true string."""
+    return F.regexp_replace(text, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+
+
 def member(value: Column | str, path: str) -> Column:
     """The variant at a dotted path. An absent member is SQL null; a JSON null is not."""
     return F.try_variant_get(value, f"$.{path}", "variant")

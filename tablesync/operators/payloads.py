@@ -119,17 +119,23 @@ def attach_result(
 
     ``$.a`` or ``$.a.b`` sets that member, creating absent parents and keeping all other members.
     ``$``, the default, puts the result in the document's place, and ``None`` discards it. If the
-    path leads through something that is no object, the document becomes null.
+    path leads through something that is no object, the document becomes null. The document's
+    numbers stay exactly as they were written.
     """
     root, *names = (path or "$").split(".")
     if root != "$" or not all(names):
         raise ValueError(f"a result path looks like '$' or '$.a.b', not {path!r}")
-    value = F.to_variant_object(result)
+    value, mark = F.to_variant_object(result), F.md5(document)
     if path is None:
         placed = F.col(document)
+    elif names:
+        placed = F.to_json(_with_member(F.col("_members"), names, value))
+        placed = json.restore_numbers(placed, mark)
     else:
-        placed = F.to_json(_with_member(F.col("_members"), names, value) if names else value)
-    parsed = df.withColumn("_members", json.as_object(json.parse_strict(document)))
+        placed = F.to_json(value)
+    shielded = F.try_parse_json(json.shield_numbers(document, mark))
+    sound = json.parse_strict(document).isNotNull()
+    parsed = df.withColumn("_members", F.when(sound, json.as_object(shielded)))
     return (
         parsed.withColumn(document, placed)
         .withColumn("placed", F.isnotnull(document))

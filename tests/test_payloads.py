@@ -62,6 +62,16 @@ def test_result_placement(spark, path, expected):
     assert (document and json.loads(document), placed) == (expected, expected is not None)
 
 
+def test_placing_a_result_leaves_every_number_as_it_was_written(spark):
+    escapes = '\\"1, ' * 20_000
+    text = f'{{"a": {{"n": {"7" * 43}}}, "b": [1e400, 500.0, -0.10], "-1": "{escapes}"}}'
+    df = frame(spark, [(text, {"ref": 1})], "doc string, result struct<ref: int>")
+    [(placed,)] = rows(payloads.attach_result(df, "doc", "result", "$.a.out"), "doc")
+    before, after = (json.loads(t, parse_int=list, parse_float=list) for t in (text, placed))
+    assert after["a"].pop("out") == {"ref": ["1"]}
+    assert after == before
+
+
 def test_offloading_stores_payloads_and_launches_carry_only_the_key(spark, awkward_dir, out):
     first = rows(jobs.offload_payloads(spark, awkward_dir, out.path))
     store = jobs.offload_payloads(spark, awkward_dir, out.path)
