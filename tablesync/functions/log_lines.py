@@ -11,12 +11,11 @@ from tablesync.functions.values import map_with
 _GAP = r"[ \t]+"
 _WORD = r"[^ \t\r\n]+"
 _LEVEL = r"\A\[(DEBUG|INFO|WARNING|ERROR|CRITICAL)\]"
-_MILLIS = r"(\d+(?:\.\d+)?) ms"
+_NUMBER = r"(\d+(?:\.\d+)?)"
 
 # The line formats: the runtime's own lines, levelled lines, and levelled lines with tags.
 RUNTIME_LINE = rf"\A(START|END|REPORT) RequestId: ({_WORD})"
-REPORTED_DURATION = rf"\AREPORT RequestId: {_WORD}{_GAP}Duration: {_MILLIS}"
-BILLED_DURATION = rf"Billed Duration: {_MILLIS}"
+REPORTED_DURATION = rf"\AREPORT RequestId: {_WORD}{_GAP}Duration: {_NUMBER} ms"
 LEVELLED_LINE = rf"(?s){_LEVEL}{_GAP}({ISO_SECONDS}\.\d{{3}}Z){_GAP}({_WORD})(?:{_GAP}(.+))?"
 TAGGED_LINE = rf"(?s){_LEVEL}{_GAP}{_WORD}{_GAP}{_WORD}{_GAP}\[(\w+)\](?: \[(\w+)\])?(?: (.*))?\z"
 RUN_MENTION = " run_id="
@@ -41,9 +40,14 @@ def duration_ms(message: Column) -> Column:
     return _group(message, REPORTED_DURATION, 1).cast("double")
 
 
+def reported(message: Column, figure: str, unit: str) -> Column:
+    """The number in the message's first ``<figure>: <number> <unit>``."""
+    return _group(message, f"{figure}: {_NUMBER} {unit}", 1).cast("double")
+
+
 def billed_ms(message: Column) -> Column:
     """The first billed duration in the message."""
-    return _group(message, BILLED_DURATION, 1).cast("double")
+    return reported(message, "Billed Duration", "ms")
 
 
 def logged_at(message: Column) -> Column:

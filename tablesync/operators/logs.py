@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions import log_lines
-from tablesync.functions.times import instant
+from tablesync.functions.times import instant, utc_date
 from tablesync.functions.values import WHITE_SPACE
 
 SLOW_MS = 1000
@@ -112,6 +112,32 @@ def slow_invocations(logs: DataFrame, threshold_ms: float = SLOW_MS) -> DataFram
     return slow.orderBy(F.desc("duration_ms"), "event_id")
 
 
+def function_usage(logs: DataFrame) -> DataFrame:
+    """What each function used on each UTC day, by its distinct REPORT lines."""
+    message = F.col("message")
+    reports = logs.where(message.startswith("REPORT RequestId: ")).select(
+        "event_id",
+        "log_group",
+        utc_date("ts").alias("day"),
+        log_lines.billed_ms(message).alias("billed"),
+        log_lines.reported(message, "Init Duration", "ms").alias("init"),
+        log_lines.reported(message, "Memory Size", "MB").alias("size"),
+        log_lines.reported(message, "Max Memory Used", "MB").alias("used"),
+    )
+    mb_millis = F.zeroifnull(F.sum(F.col("billed") * F.col("size")))
+    per_day = reports.distinct().groupBy("log_group", "day")
+    return per_day.agg(
+        F.count("*").alias("invocations"),
+        F.count_if(F.isnull("billed")).alias("unbilled"),
+        F.count("init").alias("cold_starts"),
+        F.zeroifnull(F.sum("billed")).alias("billed_ms"),
+        F.zeroifnull(F.sum("init")).alias("init_ms"),
+        (mb_millis / (1024 * 1000)).alias("gb_seconds"),
+        F.max("used").alias("peak_memory_mb"),
+        F.max("size").alias("memory_size_mb"),
+    )
+
+
 def invocation_summary(logs: DataFrame) -> DataFrame:
     """One row per function and request id, gathered from lines that may lie in many streams."""
     message, kind = F.col("message"), F.col("kind")

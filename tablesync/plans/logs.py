@@ -91,6 +91,15 @@ def invocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.invocation_summary(_read_logs(spark, data_dir, "log_group"))
 
 
+def function_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check what each function costs per day, and whether its memory is sized right.
+
+    ``gb_seconds`` is billed time times memory size. A report with an init duration is a cold start,
+    and one that was cut before its billed duration counts as ``unbilled``.
+    """
+    return logs.function_usage(_read_logs(spark, data_dir, "log_group"))
+
+
 def trace_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give whoever looks into a failed run its last logged error to start from.
 

@@ -13,7 +13,8 @@ from tablesync.operators.payloads import Field
 from tablesync.operators.versions import latest_version
 from tablesync.sources import stores, typed_items
 from tablesync.sources.dataset import AS_OF, read_for_parsing, read_table, read_tables
-from tablesync.sources.folders import materialize, output_folder
+from tablesync.sources.folders import Folder, materialize, output_folder
+from tablesync.sources.loads import successive_loads
 from tablesync.sources.tables import KeyedTable, SnapshotTable
 
 # The settings a loader reads from its payload, and what it assumes when they are absent.
@@ -23,6 +24,12 @@ LOADER_FIELDS = {
     "batch_size": Field("batch_size", "bigint", 1000),
     "thread_count": Field("thread_count", "bigint", 10),
 }
+STORED_ITEM = ["run_id", "put_id", "payload", "ttl"]
+
+
+def replayed_store(out: Folder) -> KeyedTable:
+    """The payload store as rebuilt from its log, where the greatest ``put_id`` of a key wins."""
+    return KeyedTable(out / "payload_store", ["run_id"], ["put_id"])
 
 
 def _current_items(puts: DataFrame) -> DataFrame:
@@ -63,13 +70,30 @@ def upsert_payloads(
     anywhere and replayed at will.
     """
     out = output_folder(spark, "upsert_payloads", output)
-    puts = read_table(spark, data_dir, "payload_puts")
-    store = KeyedTable(out / "payload_store", ["run_id"], ["put_id"])
-    first, last = puts.agg(F.zeroifnull(F.min("put_id")), F.zeroifnull(F.max("put_id"))).first()
-    width = (last - first) // batches + 1
-    for start in range(first, last + 1, width):
-        store.upsert(puts.where(F.col("put_id").between(start, min(start + width - 1, last))))
-    return store.read().select("run_id", "put_id", "payload", "ttl")
+    store = replayed_store(out)
+    for puts in successive_loads(read_table(spark, data_dir, "payload_puts"), "put_id", batches):
+        store.upsert(puts)
+    return store.read().select(*STORED_ITEM)
+
+
+def expire_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    now: datetime = AS_OF,
+    batches: int = 2,
+) -> DataFrame:
+    """Keep the payload store small: after each batch of writes, free the items that have expired.
+
+    Only a key's last write counts, so when it expires no earlier one comes back. Overwritten items
+    leave storage as well. Returns the store.
+    """
+    out = output_folder(spark, "expire_payloads", output)
+    store = replayed_store(out)
+    for puts in successive_loads(read_table(spark, data_dir, "payload_puts"), "put_id", batches):
+        store.upsert(puts)
+        stores.sweep_expired(store, "ttl", now)
+    return store.read().select(*STORED_ITEM)
 
 
 def redeem_payloads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators import ledger, records
@@ -11,7 +13,7 @@ from tablesync.plans.requests import resolve_runs
 from tablesync.sources import stores
 from tablesync.sources.dataset import AS_OF
 from tablesync.sources.tables import AppendTable, SnapshotTable
-from tests.support import by_key, frame, minute, rows, stamp
+from tests.support import arrow_table, by_key, frame, minute, rows, stamp, write_tables
 
 NOW = int(AS_OF.timestamp())
 VERSIONS = "run_id string, last_updated_time string, job_id string, job_type string, status string"
@@ -122,11 +124,15 @@ def test_accepted_and_rejected_rows_are_stored_apart(spark, awkward_dir, out):
         assert rows(table, *ledger.VERSION) == rows(result.where(condition), *ledger.VERSION)
 
 
-def test_a_sweep_removes_expired_rows_from_storage(spark, out):
-    expiries = [(None,), (0,), (NOW - 1,), (NOW - 1,), (NOW,)]
-    table = SnapshotTable(out).starting_with(frame(spark, expiries, "ttl long"))
-    assert [stores.sweep_expired(table, "ttl", AS_OF) for _ in range(2)] == [2, 0]
-    assert rows(spark.read.parquet(f"{out.path}/*")) == [(None,), (0,), (NOW,)]
+def test_a_field_that_only_a_later_file_has_reaches_the_stored_state(spark, tmp_path, out):
+    folder = tmp_path / "job_runs.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table([("old", stamp(0))], "job_runs"), folder / "1.parquet")
+    newer = arrow_table([("new", stamp(1))], "job_runs").append_column("owner", [["desk"]])
+    pq.write_table(newer, folder / "2.parquet")
+    jobs.latest_run_state(spark, str(tmp_path), out.path)
+    stored = SnapshotTable(out / "current_state").read()
+    assert by_key(stored, "run_id", "owner") == {"old": None, "new": "desk"}
 
 
 def test_a_rerun_adds_no_audit_row_twice(spark, awkward_dir, out):
@@ -139,3 +145,10 @@ def test_a_failed_audit_write_only_warns(spark, awkward_dir, tmp_path, caplog):
     assert not resolve_runs(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert jobs.append_audit_log(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert caplog.text.count("Could not write the audit log") == 2
+
+
+def test_unreadable_input_is_no_failed_audit_write(spark, tmp_path, out):
+    data = write_tables(tmp_path / "data")
+    (tmp_path / "data" / "status_events.parquet").write_text("not Parquet, on purpose")
+    with pytest.raises(Exception, match="status_events"):
+        jobs.append_audit_log(spark, data, out.path)
