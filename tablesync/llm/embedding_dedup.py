@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import smallest_reachable, stars
+from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.vectors import as_matrix, is_finite, unit_rows
 from tablesync.operators.ordered import rows_before
 from tablesync.sources.folders import materialize, materialize_measured
@@ -54,13 +55,12 @@ class PivotSettings:
     block_rows: int = 512
 
 
-def _choose_pivots(nodes: DataFrame, count: int, threshold: float) -> np.ndarray:
+def _choose_pivots(sample: DataFrame, threshold: float) -> np.ndarray:
     """Unit vectors from a sample, so far apart that no vector could link with two of them.
 
     Pivots that nearly coincide would be ordered by noise, and part the copies around them.
     """
-    sample = nodes.orderBy("digest").limit(count).select("vector").toArrow()
-    units = unit_rows(as_matrix(sample["vector"]))
+    units = unit_rows(as_matrix(sample.toArrow()["vector"]))
     closest, kept = 2 * threshold**2 - 1, 0
     for unit in units:
         if not kept or (units[:kept] @ unit).max() < closest:
@@ -197,7 +197,8 @@ def embedding_groups(
     )
     wanted = math.ceil(settings.listed_under * math.sqrt(count))
     affordable = max(1, settings.max_pivot_bytes // (8 * (width or 1)))
-    pivots = _choose_pivots(nodes, min(wanted, settings.max_pivots, affordable), threshold)
+    drawn = min(wanted, settings.max_pivots, affordable)
+    pivots = _choose_pivots(lowest_by_hash(nodes, F.col("digest")[0], drawn, count), threshold)
 
     links = _links(nodes, pivots, threshold, settings)
     labelled = smallest_reachable(nodes.drop("vector"), links.select("node", "centre"))
