@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.batches import positions_in, spans
 from tablesync.llm.factorization import FeatureSets, Machine, fit_machine
+from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.text import words
 from tablesync.sources.folders import materialize_measured, temporary_steps
 
@@ -81,14 +82,23 @@ def _g_statistic(cells: list[list[Column]]) -> Column:
     return 2 * (entropy(a, b, c, d, a + b + c + d) - entropy(a + b, c + d, a + c, b + d))
 
 
-def _telling_terms(examples: DataFrame, rows: int, toxic_rows: int, max_terms: int) -> pa.Table:
-    """The terms most associated with either label, with the number ``n`` of examples of each."""
+def _telling_terms(
+    examples: DataFrame, rows: int, toxic_rows: int, max_terms: int, max_occurrences: int
+) -> np.ndarray:
+    """The sorted terms that go with either label, as far as the bounds allow.
+
+    Those with the most evidence per occurrence come first, so a common word that is only slightly
+    more frequent under one label never crowds out a rare and decisive one.
+    """
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
     evidence = _g_statistic([[toxic, clean], [toxic_rows - toxic, rows - toxic_rows - clean]])
-    telling = counts.withColumn("evidence", evidence).where(F.col("evidence") >= _SIGNIFICANT)
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    telling = counts.select("term", "n", evidence.alias("g")).where(F.col("g") >= _SIGNIFICANT)
+    strongest = telling.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
+    terms, occurrences, g = (column.to_numpy() for column in strongest.columns)
+    order = np.argsort(-g / occurrences, kind="stable")
+    return np.sort(terms[order][np.cumsum(occurrences[order]) <= max_occurrences])
 
 
 def fit_toxicity(
@@ -104,8 +114,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the texts of at most ``max_examples`` labelled ids, drawn by hash.
 
-    It knows at most ``max_terms`` terms, each with ``rank`` factors. If the examples hold more
-    than ``max_occurrences`` of those, as many whole examples are drawn as hold about that number.
+    It knows at most ``max_terms`` terms, each with ``rank`` factors, which together occur at most
+    ``max_occurrences`` times in the examples.
 
     Null ids and null labels teach nothing. An id with conflicting labels counts as toxic.
     Repeated rows are one example for the machine. Without any example, every text scores 0.5.
@@ -114,7 +124,7 @@ def fit_toxicity(
         F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")
     )
     marks = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    sample = F.broadcast(marks.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    sample = F.broadcast(lowest_by_hash(marks, F.xxhash64("id"), max_examples, marks.count()))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     hashed = texts.select(
         F.xxhash64("text", "id").alias("ticket"),
@@ -123,8 +133,7 @@ def fit_toxicity(
     )
     with temporary_steps():
         examples, rows, toxic_rows = materialize_measured(hashed, F.count("*"), F.count_if("toxic"))
-        telling = _telling_terms(examples, rows, toxic_rows, max_terms)
-        terms = np.sort(telling["term"].to_numpy())
+        terms = _telling_terms(examples, rows, toxic_rows, max_terms, max_occurrences)
 
         @F.arrow_udf("array<int>")
         def known(term_lists: pa.Array) -> pa.Array:
@@ -132,9 +141,8 @@ def fit_toxicity(
             offsets = np.searchsorted(sets.row, np.arange(sets.rows + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, terms[sets.feature])
 
-        share = min(1.0, max_occurrences / max(1, int(telling["n"].to_numpy().sum())))
         narrow = examples.select("ticket", "toxic", known("terms").alias("terms")).distinct()
-        training = narrow.orderBy("ticket").limit(min(max_examples, int(rows * share))).toArrow()
+        training = narrow.orderBy("ticket").limit(max_examples).toArrow()
     sets = _feature_sets(training["terms"], terms)
     return ToxicityModel(terms, fit_machine(sets, training["toxic"].to_numpy(), len(terms), rank))
 

@@ -69,10 +69,10 @@ def test_the_bounds_hold_and_reruns_agree(spark, monkeypatch):
     first, second = (
         fitted(spark, order, max_examples=600, max_terms=3) for order in (examples, examples[::-1])
     )
-    fitted(spark, examples, max_occurrences=300)
+    fitted(spark, examples, max_occurrences=400)
     assert (sizes[0].rows, len(first.terms)) == (600, 3)
     assert np.array_equal(first.machine.weights, second.machine.weights)
-    assert len(sizes[2].feature) < 400
+    assert 0 < len(sizes[2].feature) <= 400
 
 
 @pytest.mark.parametrize("content", [[], ODD_DOCUMENTS])
