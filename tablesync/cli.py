@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tablesync.catalog import Job, jobs
+from tablesync.plans.batched_reload import BatchedReload
 from tablesync.plans.migration import MAPPINGS, migrate_table
 from tablesync.plans.reconciliation import cross_check_report, database_pair, run_cross_check
 from tablesync.session import build_session
@@ -83,7 +84,12 @@ def _migrate(args: argparse.Namespace) -> int:
     spark = _session(args)
     source = _database(spark, args.source_db).table(args.source)
     target = _database(spark, args.target_db).table(args.target)
-    print(migrate_table(source, target, args.mapping, split_by=args.split_by))
+    if args.progress is None:
+        print(migrate_table(source, target, args.mapping, split_by=args.split_by))
+    elif args.mapping != "name" or args.split_by:
+        raise SystemExit("--progress takes neither --mapping nor --split-by")
+    else:
+        print(BatchedReload(source, target, Folder(spark, args.progress)).run())
     return 0
 
 
@@ -135,6 +141,9 @@ def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     migrate.add_argument(
         "--split-by", nargs="+", help="whole-number columns to read by; default: the first ones"
     )
+    migrate.add_argument(
+        "--progress", help="folder that makes the load resumable; the target needs a batch_no"
+    )
     migrate.set_defaults(command=_migrate)
     return parser
 

@@ -26,9 +26,14 @@ _EXACT_JSON = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark SQL must be given it, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def named(name: str) -> Column:
-    """The top-level column of exactly this name, whatever characters it holds."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -66,12 +66,17 @@ def parent_run_id() -> Column:
 
 
 def run_states(ledger: DataFrame) -> DataFrame:
-    """Each run's newest version, whole, and its number of ``versions``."""
+    """Each run's newest version, whole, and its number of ``versions``, in one scan.
+
+    Versions are first folded by the hour, so that no set of times grows with the run.
+    """
+    time = F.col("last_updated_time")
     fields = F.struct(*[named(name) for name in ledger.columns if name != "run_id"])
-    states = ledger.groupBy("run_id").agg(
-        F.max_by(fields, "last_updated_time").alias("newest"),
-        F.count_distinct("last_updated_time").alias("versions"),
+    hours = ledger.groupBy("run_id", F.left(time, F.length(time) - len(":mm:ssZ"))).agg(
+        F.max_by(fields, time).alias("newest"), F.size(F.collect_set(time)).alias("versions")
     )
+    newest = F.max_by("newest", "newest.last_updated_time").alias("newest")
+    states = hours.groupBy("run_id").agg(newest, F.sum("versions").alias("versions"))
     return states.select("run_id", "newest.*", "versions")
 
 
@@ -105,7 +110,7 @@ def pinned_versions(requests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _offered(ledger: DataFrame, by_time: Column) -> DataFrame:
     """Each run's newest version under the ``requested_time`` '', and some under their own time."""
-    times = F.array_compact(F.array(F.lit(""), F.when(by_time, F.col("last_updated_time"))))
+    times = F.when(by_time, F.array(F.lit(""), "last_updated_time")).otherwise(F.array(F.lit("")))
     offers = ledger.where("run_id != ''").withColumn("requested_time", F.explode(times))
     return latest_version(offers, REQUESTED_VERSION, ["last_updated_time"])
 

@@ -7,6 +7,7 @@ Columns may have any names; see :class:`~tablesync.operators.sides.Sides`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from tablesync.operators.joins import join_null_safe, with_keys, without_keys
 from tablesync.operators.ordered import with_row_number
 from tablesync.operators.sides import Sides
 from tablesync.operators.skew import COPY_NO, repeat_rows, salted, salted_full_join
-from tablesync.sources.folders import materialize
+from tablesync.sources.folders import materialize, materialize_measured
 
 # The four verdicts, and how urgently each needs attention.
 MATCH = "MATCH"
@@ -96,24 +97,18 @@ def _of_side(values: Sequence[str], side: str) -> list[Column]:
     return [*renamed, F.lit(True).alias(f"_has_{side}")]
 
 
-def _join_every_row(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The rows of a full outer join, with identical ones folded into ``_copies``."""
-
-    def folded(df: DataFrame, side: str) -> DataFrame:
-        distinct = _fold_copies(df, df.columns, F.count("*").alias(f"_copies_{side}"))
-        return distinct.select(*keys, *_of_side(values, side), f"_copies_{side}")
-
-    copies = F.coalesce("_copies_a", F.lit(1)) * F.coalesce("_copies_b", F.lit(1))
-    return salted_full_join(folded(a, "a"), folded(b, "b"), keys).withColumn("_copies", copies)
+def _join_every_row(counts: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The rows of a full outer join."""
+    folded = [
+        counts.where(f"count_{side} > 0").select(*keys, *_of_side(values, side), f"count_{side}")
+        for side in "ab"
+    ]
+    copies = F.coalesce("count_a", F.lit(1)) * F.coalesce("count_b", F.lit(1))
+    return salted_full_join(*folded, keys).withColumn("_copies", copies)
 
 
-def _join_one_to_one(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def _join_one_to_one(counts: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Pair identical rows first, then each key's remaining rows in order of their values."""
-    counts = materialize(row_counts(a, b))
     identical = counts.select(
         *keys,
         *_of_side(values, "a"),
@@ -122,7 +117,8 @@ def _join_one_to_one(
     ).where("_copies > 0")
 
     surplus = F.col("count_a") - F.col("count_b")
-    sortable = [comparable(F.col(f.name), f.dataType).alias(f.name) for f in a.schema]
+    fields = [counts.schema[name] for name in (*keys, *values)]
+    sortable = [comparable(F.col(f.name), f.dataType).alias(f.name) for f in fields]
     leftovers = counts.where(surplus != 0).select(
         *keys, *values, (surplus > 0).alias("_from_a"), F.abs(surplus).alias("_surplus")
     )
@@ -139,9 +135,21 @@ def _join_one_to_one(
     return identical.unionByName(rest.drop("_turn").withColumn("_copies", F.lit(1)))
 
 
+def _of_disputed_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows whose key has several, which are few in a mostly faithful copy."""
+    disputed = materialize(counts.groupBy(*keys).count().where("count > 1").drop("count"))
+    return materialize(salted(with_keys, counts, disputed, keys))
+
+
 def _join_sides(
-    a: DataFrame, b: DataFrame, keys: Sequence[str], null_safe_keys: bool, duplicates: str
-) -> DataFrame:
+    a: DataFrame,
+    b: DataFrame,
+    keys: Sequence[str],
+    null_safe_keys: bool,
+    duplicates: str,
+    only_disputed: bool = False,
+) -> tuple[DataFrame, int]:
+    """The joined rows with identical ones folded into ``_copies``, and a bound on that number."""
     strategies = {"join": _join_every_row, "pair": _join_one_to_one}
     if duplicates not in strategies:
         raise ValueError(f"duplicates must be one of {sorted(strategies)}, not {duplicates!r}")
@@ -153,7 +161,10 @@ def _join_sides(
         a = a.withColumn("_alone", F.when(has_null, "a"))
         b = b.withColumn("_alone", F.when(has_null, "b"))
         keys = [*keys, "_alone"]
-    return strategies[duplicates](a, b, keys, values)
+    counts, *most = materialize_measured(row_counts(a, b), F.max("count_a"), F.max("count_b"))
+    if only_disputed:
+        counts = _of_disputed_keys(counts, keys)
+    return strategies[duplicates](counts, keys, values), math.prod(count or 1 for count in most)
 
 
 def _same_value(name: str, data_type: T.DataType) -> Column:
@@ -181,10 +192,10 @@ def hash_compare(
     input. With ``null_safe_keys=False`` a key that holds a null matches nothing.
     """
     sides = Sides.of(a, b, keys, values)
-    joined = _join_sides(*_hashed(sides, encoding), sides.keys, null_safe_keys, duplicates)
+    joined, most = _join_sides(*_hashed(sides, encoding), sides.keys, null_safe_keys, duplicates)
     status = _joined_verdict(F.col("hash_a") == F.col("hash_b")).alias("status")
     compared = joined.select(*sides.keys, "hash_a", "hash_b", status, "_copies")
-    return sides.restored(repeat_rows(compared, "_copies").drop(COPY_NO))
+    return sides.restored(repeat_rows(compared, "_copies", most).drop(COPY_NO))
 
 
 def column_compare(
@@ -207,8 +218,8 @@ def column_compare(
     for name in values:
         status = _joined_verdict(_same_value(name, a.schema[name].dataType))
         shown += [f"{name}_a", f"{name}_b", status.alias(f"{name}_status")]
-    joined = _join_sides(a, b, keys, null_safe_keys, duplicates)
-    compared = repeat_rows(joined.select(*shown, "_copies"), "_copies")
+    joined, most = _join_sides(a, b, keys, null_safe_keys, duplicates)
+    compared = repeat_rows(joined.select(*shown, "_copies"), "_copies", most)
     # Breaking ties lets the sort spread even one key's rows over many tasks.
     return sides.restored(compared.orderBy(*keys, fast_hash(compared)).drop(COPY_NO))
 
@@ -226,10 +237,12 @@ def column_diffs(
 
     cells = F.inline(F.array(*map(cell, values))).alias("column_name", "value_a", "value_b")
     differs = any_of(~_same_value(name, a.schema[name].dataType) for name in values)
-    joined = _join_sides(a, b, keys, null_safe_keys=True, duplicates=duplicates)
+    joined, most = _join_sides(
+        a, b, keys, null_safe_keys=True, duplicates=duplicates, only_disputed=True
+    )
     mismatches = joined.where(_joined_verdict(~differs) == MISMATCH)
     listed = mismatches.select(*keys, cells, "_copies").where("not value_a <=> value_b")
-    return sides.restored(repeat_rows(listed, "_copies").drop(COPY_NO))
+    return sides.restored(repeat_rows(listed, "_copies", most).drop(COPY_NO))
 
 
 def _key_totals(sides: Sides) -> DataFrame:

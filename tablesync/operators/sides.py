@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.records import map_by_name
-
 # The decimal digits that each whole-number type needs, and that each floating type keeps exactly.
 _DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 _EXACT_DIGITS = {T.FloatType: 6, T.DoubleType: 15}
@@ -38,11 +36,18 @@ def _can_compare(left: T.DataType, right: T.DataType) -> bool:
     return all(whole <= kept and not fraction for whole, fraction in exact)
 
 
-def _picked(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    types = {field.name.lower(): field.dataType for field in df.schema}
-    if absent := [name for name in columns if name.lower() not in types]:
+def _picked(
+    df: DataFrame, working: Mapping[str, str], keys: Sequence[str], label: str
+) -> DataFrame:
+    """The columns whose lower-case names have working names, under those."""
+    present = [name.lower() for name in df.columns]
+    if absent := sorted({*working, *keys} - set(present)):
         raise ValueError(f"side {label} lacks the columns {absent}")
-    return map_by_name(df, T.StructType([T.StructField(n, types[n.lower()]) for n in columns]))
+    if ambiguous := [name for name in working if present.count(name) > 1]:
+        raise ValueError(f"side {label} has several columns for {ambiguous}")
+    renamed = [working.get(name, "_unused") for name in present]
+    wanted = list(working.values())
+    return df.toDF(*renamed) if renamed == wanted else df.toDF(*renamed).selectExpr(*wanted)
 
 
 @dataclass(frozen=True)
@@ -72,19 +77,17 @@ class Sides:
         types cannot be compared without loss, such as bigint and double.
         """
         names = a.columns if values is None else [*keys, *values]
-        _picked(a, keys, "A")
-        a, b = _picked(a, names, "A"), _picked(b, names, "B")
-        for left, right in zip(a.schema, b.schema):
-            if not _can_compare(left.dataType, right.dataType):
-                raise ValueError(
-                    f"cannot compare {left.simpleString()} with {right.simpleString()}"
-                )
         working = {name.lower(): f"_c{number}" for number, name in enumerate(names)}
-        a, b = a.toDF(*working.values()), b.toDF(*working.values())
+        keys = [key.lower() for key in keys]
+        a, b = _picked(a, working, keys, "A"), _picked(b, working, keys, "B")
+        for name, left, right in zip(working, a.schema, b.schema):
+            if not _can_compare(left.dataType, right.dataType):
+                types = " with ".join(side.dataType.simpleString() for side in (left, right))
+                raise ValueError(f"cannot compare {types} in the column {name!r}")
         if a.dtypes != b.dtypes:
             widened = [F.col(field.name).cast(field.dataType) for field in a.union(b).schema]
             a, b = a.select(*widened), b.select(*widened)
-        keys = [working[key.lower()] for key in keys]
+        keys = [working[key] for key in keys]
         return cls(a, b, keys, [name for name in a.columns if name not in keys], names)
 
     def true_name(self, working_name: str) -> str:

@@ -8,12 +8,13 @@ whatever it holds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import fast_hash, named
+from tablesync.functions.values import fast_hash, named, quoted
 from tablesync.operators.joins import join_null_safe
 from tablesync.session import shuffle_partitions
 from tablesync.sources.folders import materialize_measured
@@ -135,25 +136,28 @@ def salted_full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.drop(*cell, "_copied_a", "_copied_b")
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, most: float = math.inf) -> DataFrame:
     """Each row as often as its positive ``times`` column says, numbered from 0 in ``_copy_no``.
 
     Rows with few copies are repeated where they are. Only the others are shuffled, as a few shares
     per task, so a row with billions of copies is produced by many. A share is unpacked in nested
     steps of bounded length. The number of tasks is fixed, or Spark would merge the tiny shares.
+    A known bound, ``most``, can spare the search for such rows.
     """
     size, tasks = _slice_rows(df.sparkSession), shuffle_partitions(df.sparkSession)
-    count = F.col(times).cast("long")
+    kept = [quoted(name) for name in df.columns if name != times]
 
-    def split(rows: DataFrame, stride: Column) -> DataFrame:
-        parts = rows.withColumn(COPY_NO, F.explode(F.sequence(COPY_NO, "_last", stride)))
-        return parts.withColumn("_last", F.least(F.col(COPY_NO) + stride - 1, "_last"))
+    def split(rows: DataFrame, stride: str) -> DataFrame:
+        starts = f"explode(sequence({COPY_NO}, _last, {stride})) AS {COPY_NO}"
+        ends = f"least({COPY_NO} + {stride} - 1, _last) AS _last"
+        return rows.selectExpr(*kept, "_last", starts).selectExpr(*kept, COPY_NO, ends)
 
-    spans = df.withColumns({COPY_NO: F.lit(0).cast("long"), "_last": count - 1})
-    shares = split(spans.where(count > size), F.greatest(F.lit(size), F.ceil(count / (8 * tasks))))
+    spans = df.selectExpr(*kept, f"0L AS {COPY_NO}", f"{times} - 1L AS _last")
+    if most <= size:
+        return split(spans, "1L").drop("_last")
+    shares = split(spans.where(f"_last >= {size}"), f"greatest({size}, _last div {8 * tasks})")
     many = shares.repartition(tasks, fast_hash(shares), F.spark_partition_id())
     for bits in (48, 32, 16, 0):
         # Generated code buffers all that one input row becomes, so each step must end its own span.
-        many = split(many, F.lit(2**bits).cast("long")).coalesce(tasks)
-    few = split(spans.where(count <= size), F.lit(1).cast("long"))
-    return few.union(many).drop(times, "_last")
+        many = split(many, f"{2**bits}L").coalesce(tasks)
+    return split(spans.where(f"_last < {size}"), "1L").union(many).drop("_last")

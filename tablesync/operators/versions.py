@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.values import all_of, named
+from tablesync.functions.values import all_of, quoted
 from tablesync.operators.joins import join_null_safe, with_keys, without_keys
 from tablesync.operators.ordered import with_preceding, with_previous
 from tablesync.operators.skew import salted
@@ -17,9 +17,11 @@ from tablesync.sources.folders import materialize
 def _one_row_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    others = F.struct(*[named(name) for name in df.columns if name not in keys])
+    others = F.struct(*[quoted(name) for name in df.columns if name not in keys])
     picked = df.groupBy(*keys).agg(pick(others, F.struct(*order_by)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*map(named, df.columns))
+    return picked.selectExpr(
+        *[name if name in keys else f"_row.{quoted(name)}" for name in df.columns]
+    )
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

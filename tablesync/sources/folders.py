@@ -58,11 +58,13 @@ class Folder:
         """The bytes stored here."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def names(self) -> list[str]:
+    def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that Spark would read; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def publish(

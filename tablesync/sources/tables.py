@@ -100,7 +100,7 @@ class AppendTable:
 
     def has_batch(self, batch: str | int) -> bool:
         name = self._batch_name(batch)
-        return (self.folder / name).exists() or name in self._superseded(self.folder.names())
+        return (self.folder / name).exists() or name in self._superseded()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         return self._read_batches(schema).drop(self._BATCH)
@@ -143,14 +143,13 @@ class AppendTable:
         if affected:
             replaced = {name for name in names if unquote(name.partition("=")[2]) in affected}
             kept = rows.where(F.col(self._BATCH).isin(*affected) & ~unwanted).drop(self._BATCH)
-            superseded = sorted(self._superseded(names) | replaced)
+            superseded = sorted(self._superseded() | replaced)
             self._publish(kept, f"{self._REWRITE}{len(superseded):012d}", "\n".join(superseded))
         return sum(affected.values())
 
     def drop_superseded(self) -> list[str]:
         """Remove the superseded batches that this run wrote; return the paths of the others."""
-        names = self.folder.names()
-        outdated = sorted(self._superseded(names).intersection(names))
+        outdated = sorted(self._superseded().intersection(self.folder.names()))
         return withdraw_own(self.folder / name for name in outdated)
 
     def starting_with(self, df: DataFrame) -> Self:
@@ -162,14 +161,14 @@ class AppendTable:
     def _batch_name(self, batch: str | int) -> str:
         return f"{self._BATCH}=b-{quote(str(batch), safe='')}"
 
-    def _superseded(self, names: Sequence[str]) -> set[str]:
-        rewrites = [name for name in names if name.startswith(self._REWRITE)]
+    def _superseded(self) -> set[str]:
+        rewrites = self.folder.names(f"{self._REWRITE}*")
         return set((self.folder / rewrites[-1]).note().split("\n")) if rewrites else set()
 
     def _read_batches(self, schema: StructType | None) -> DataFrame:
-        names = self.folder.names()
-        superseded = self._superseded(names)
-        return self.folder.read(schema, sorted(set(names) - superseded) if superseded else ())
+        if superseded := self._superseded():
+            return self.folder.read(schema, sorted(set(self.folder.names()) - superseded))
+        return self.folder.read(schema)
 
     def _publish(self, df: DataFrame, name: str, note: str | None = None) -> None:
         if self.cluster_by:

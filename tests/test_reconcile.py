@@ -228,6 +228,13 @@ def test_known_damage_to_the_orders_table_is_found_both_ways(spark, data_dir, ou
     assert counts == {MATCH: 13_384, MISMATCH: 1316, MISSING: 300, ROGUE: 155}
 
 
+def test_copies_on_both_sides_give_a_row_per_pair(spark, slicing):
+    a = frame(spark, [(1, "x")] * 7 + [(2, "x")], "k int, v string")
+    b = frame(spark, [(1, "x")] * 5 + [(1, "y")] * 3, "k int, v string")
+    compared = Counter(rows(reconcile.hash_compare(a, b, ["k"], ["v"]), "status"))
+    assert compared == {(MATCH,): 35, (MISMATCH,): 21, (MISSING,): 1}
+
+
 def test_billions_of_pairs_are_counted_without_being_formed(spark):
     size = 100_000
     a = spark.range(size).select(F.lit(1).alias("k"), F.col("id").cast("string").alias("v"))
