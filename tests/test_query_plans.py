@@ -6,7 +6,7 @@ import pytest
 
 from tablesync.catalog import jobs
 from tablesync.operators import outcomes
-from tablesync.sources.dataset import read_table
+from tablesync.sources.dataset import IDENTIFIER_KEYS, read_table
 from tests.support import final_plan, settings
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -58,8 +58,10 @@ def test_the_mark_reads_four_columns_of_completed_rows(plan_of):
 
 
 def test_the_hash_summary_shuffles_no_value_column(plan_of):
-    [first_shuffle] = re.findall(r"Exchange hashpartitioning\(.*hash#.*", plan_of("drift_summary"))
-    assert "owner_id" not in first_shuffle
+    below_first_shuffle = plan_of("drift_summary").rpartition("Exchange hashpartitioning")[2]
+    shuffled = re.search(r"HashAggregate\(keys=\[(.*?)\]", below_first_shuffle)[1].split(", ")
+    assert len(shuffled) == len(IDENTIFIER_KEYS) + 1
+    assert re.search(rf"md5\(.* AS {shuffled[-1]}", below_first_shuffle)
 
 
 def test_polls_beyond_the_cap_are_dropped_before_the_shuffle(spark, data_dir):
