@@ -28,6 +28,7 @@ from tablesync.sources.folders import materialize
 BITS = 64
 HASH_SEED = 42
 
+_EACH_BIT = np.int64(1) << np.arange(BITS)
 _SHINGLES_AT_ONCE = 50_000
 
 
@@ -64,8 +65,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 def _segment_masks(max_distance: int) -> list[tuple[int, list[int]]]:
     """Each segment's mask, with the masks that leave out one of its bits, as signed numbers."""
-    bits = np.int64(1) << np.arange(BITS)
-    segments = np.array_split(bits, max_distance // 2 + 1)
+    segments = np.array_split(_EACH_BIT, max_distance // 2 + 1)
     return [(int(segment.sum()), (segment.sum() ^ segment).tolist()) for segment in segments]
 
 
@@ -94,16 +94,33 @@ def _variant_buckets(nodes: DataFrame, max_distance: int, block_rows: int) -> Da
     return placed.select(bucket.alias("bucket"), "node")
 
 
+def _pairs_within(groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of each two equal values of a sorted array, one distance at a time."""
+    ends = np.searchsorted(groups, groups, side="right")
+    rows, step = np.arange(len(groups)), 1
+    while len(rows := rows[rows + step < ends[rows]]):
+        yield rows, rows + step
+        step += 1
+
+
 def _close_pairs(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[Links]:
+    """The links within sorted buckets, some more than once.
+
+    Buckets grow with the corpus, so not all of their pairs are measured. Deal the bits into k + 1
+    hands: two fingerprints that differ in k bits at most have an equal hand.
+    """
+    hands = [_EACH_BIT[first :: max_distance + 1].sum() for first in range(max_distance + 1)]
     for table in whole_groups(batches, "bucket"):
         buckets, nodes = table["bucket"].to_numpy(), table["node"].to_numpy()
-        bucket_ends = np.searchsorted(buckets, buckets, side="right")
-        rows, step = np.arange(len(nodes)), 1
-        while len(rows := rows[rows + step < bucket_ends[rows]]):
-            a, b = nodes[rows], nodes[rows + step]
-            close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-            yield a[close], b[close]
-            step += 1
+        like_next = np.append(buckets[:-1] == buckets[1:], False)
+        shared = like_next | np.roll(like_next, 1)
+        buckets, nodes = buckets[shared], nodes[shared]
+        for hand in hands:
+            dealt = nodes[np.lexsort((nodes & hand, buckets))]
+            changes = np.diff(buckets, prepend=0) | np.diff(dealt & hand, prepend=0)
+            for a, b in _pairs_within(np.cumsum(changes != 0)):
+                close = np.bitwise_count((dealt[a] ^ dealt[b]).view(np.uint64)) <= max_distance
+                yield dealt[a[close]], dealt[b[close]]
 
 
 def _verified_links(
@@ -114,7 +131,7 @@ def _verified_links(
 
 
 def fingerprint_components(
-    fingerprints: DataFrame, max_distance: int = 4, block_rows: int = 4096
+    fingerprints: DataFrame, max_distance: int = 4, block_rows: int = 32_768
 ) -> DataFrame:
     """Each distinct ``fingerprint`` with ``component_id``, the least ``id`` that it reaches.
 
