@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.llm.components import smallest_reachable, stars
+from tablesync.llm.components import Links, smallest_reachable, stars
 from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.vectors import as_matrix, is_finite, unit_rows
 from tablesync.operators.ordered import rows_before
@@ -35,6 +36,7 @@ _NO_CORE = -1
 # Keeps rounding from putting two vectors into a core although they just fail to link.
 _CORE_MARGIN = 1e-9
 _PRODUCTS_AT_ONCE = 2_000_000
+_STRIP_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ class PivotSettings:
     A vector is described by its ``described_by`` nearest pivots and listed under the first
     ``listed_under``; candidates share ``min_shared``. Pivots are drawn by hash from the distinct
     vectors: ``listed_under`` times the root of their number, within ``max_pivots`` and
-    ``max_pivot_bytes``. ``block_rows`` bounds the vectors that a task compares at once.
+    ``max_pivot_bytes``. A block holds twice the average list, so that only long lists are cut, but
+    at least ``min_block_rows`` vectors and at most ``max_block_bytes``.
     """
 
     described_by: int = 16
@@ -52,7 +55,16 @@ class PivotSettings:
     min_shared: int = 3
     max_pivots: int = 32_768
     max_pivot_bytes: int = 64 * 2**20
-    block_rows: int = 512
+    min_block_rows: int = 512
+    max_block_bytes: int = 32 * 2**20
+
+    def pivot_count(self, vectors: int, vector_bytes: int) -> int:
+        wanted = math.ceil(self.listed_under * math.sqrt(vectors))
+        return max(1, min(wanted, self.max_pivots, self.max_pivot_bytes // vector_bytes))
+
+    def block_rows(self, vectors: int, vector_bytes: int, pivots: int) -> int:
+        wanted = max(self.min_block_rows, 2 * self.listed_under * vectors // pivots)
+        return max(1, min(wanted, self.max_block_bytes // vector_bytes))
 
 
 def _choose_pivots(sample: DataFrame, threshold: float) -> np.ndarray:
@@ -86,13 +98,13 @@ def _describe(
         yield part.append_column("pivots", lists).append_column("core", pa.array(core))
 
 
-def _tiles(indexed: DataFrame, settings: PivotSettings) -> DataFrame:
+def _tiles(indexed: DataFrame, listed_under: int, block_rows: int) -> DataFrame:
     """Each vector in each tile of its lists: a ``pivot`` and its blocks ``low`` and ``high``.
 
     A core has blocks of its own, which do not meet each other.
     """
-    listed = indexed.withColumn("pivot", F.explode(F.slice("pivots", 1, settings.listed_under)))
-    blocks = F.ceil(F.count("*") / settings.block_rows).alias("blocks")
+    listed = indexed.withColumn("pivot", F.explode(F.slice("pivots", 1, listed_under)))
+    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
     layout = listed.groupBy("pivot", "core").agg(blocks).withColumns(
         {
             "first": F.zeroifnull(F.sum("blocks").over(rows_before(["pivot"], ["core"]))),
@@ -116,34 +128,45 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(inverted[column] for column in numbers[: len(left)].T)
 
 
-def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
-    """Each linked ``node`` of a tile, with the ``centre`` of its star and its ``links``."""
+def _linked_rows(tile: pa.Table, threshold: float, settings: PivotSettings) -> Iterator[Links]:
+    """The pairs of a tile's rows that link and count in this list, a bounded square at a time."""
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
     lists = pivots[:, : settings.listed_under]
     earlier_lists = np.where(lists < pivot, lists, -1)
-
     min_shared = min(settings.min_shared, pivots.shape[1])
-    candidate = _shared_counts(pivots[left], pivots[right]) >= min_shared
-    candidate &= _shared_counts(earlier_lists[left], earlier_lists[right]) == 0
-    if low == high:
-        candidate = np.triu(candidate, 1)
-    rows, columns = candidate.any(axis=1), candidate.any(axis=0)
-    left, right, candidate = left[rows], right[columns], candidate[np.ix_(rows, columns)]
-
     units = unit_rows(as_matrix(tile["vector"]))
-    a, b = np.nonzero(candidate & (units[left] @ units[right].T >= threshold))
-    a, b = left[a], right[b]
-    links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-    linked, centre = stars(a, b)
-    counts = links[linked].astype(np.int64)
-    return pa.table({"node": nodes[linked], "centre": nodes[centre], "links": counts})
+
+    def strips(block: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(tile["block"].to_numpy() == block)
+        return [rows[at : at + _STRIP_ROWS] for at in range(0, len(rows), _STRIP_ROWS)]
+
+    within = combinations_with_replacement(strips(low), 2)
+    for left, right in within if low == high else product(strips(low), strips(high)):
+        candidate = _shared_counts(pivots[left], pivots[right]) >= min_shared
+        candidate &= _shared_counts(earlier_lists[left], earlier_lists[right]) == 0
+        if left is right:
+            candidate = np.triu(candidate, 1)
+        rows, columns = candidate.any(axis=1), candidate.any(axis=0)
+        left, right, candidate = left[rows], right[columns], candidate[np.ix_(rows, columns)]
+        a, b = np.nonzero(candidate & (units[left] @ units[right].T >= threshold))
+        yield left[a], right[b]
+
+
+def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
+    """Each linked ``node`` of a tile, with the ``centre`` of its star and its ``links``."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links = np.zeros(len(tile), np.int64)
+    linked = centre = np.zeros(0, np.int64)
+    for a, b in _linked_rows(tile, threshold, settings):
+        if len(a):
+            np.add.at(links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
+            linked, centre = stars(np.concatenate([linked, a]), np.concatenate([centre, b]))
+    return pa.table({"node": nodes[linked], "centre": nodes[centre], "links": links[linked]})
 
 
 def _links(
-    nodes: DataFrame, pivots: np.ndarray, threshold: float, settings: PivotSettings
+    nodes: DataFrame, pivots: np.ndarray, block_rows: int, threshold: float, settings: PivotSettings
 ) -> DataFrame:
     """Rows of ``node``, ``centre`` and ``links`` that add up to the distinct vectors' links."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
@@ -159,10 +182,11 @@ def _links(
     cores = cores.agg(
         F.count("*").alias("n"), F.sum("copies").alias("all"), F.min("node").alias("centre")
     )
-    cores = F.broadcast(materialize(cores.where(F.col("n") > settings.block_rows)))
+    cores = F.broadcast(materialize(cores.where(F.col("n") > block_rows)))
     in_cores = indexed.join(cores, "core").select("node", "centre", F.col("all") - F.col("copies"))
     crowded = F.when(F.isnotnull("centre"), F.col("core")).otherwise(_NO_CORE)
-    tiles = _tiles(indexed.join(cores, "core", "left").withColumn("core", crowded), settings)
+    marked = indexed.join(cores, "core", "left").withColumn("core", crowded)
+    tiles = _tiles(marked, settings.listed_under, block_rows)
     in_tiles = tiles.groupBy("pivot", "low", "high").applyInArrow(
         lambda tile: _link_tile(tile, threshold, settings), "node long, centre long, links long"
     )
@@ -195,12 +219,12 @@ def embedding_groups(
         F.count("*"),
         F.max(F.size(vector)),
     )
-    wanted = math.ceil(settings.listed_under * math.sqrt(count))
-    affordable = max(1, settings.max_pivot_bytes // (8 * (width or 1)))
-    drawn = min(wanted, settings.max_pivots, affordable)
+    vector_bytes = 8 * (width or 1)
+    drawn = settings.pivot_count(count, vector_bytes)
     pivots = _choose_pivots(lowest_by_hash(nodes, F.col("digest")[0], drawn, count), threshold)
+    block_rows = settings.block_rows(count, vector_bytes, drawn)
 
-    links = _links(nodes, pivots, threshold, settings)
+    links = _links(nodes, pivots, block_rows, threshold, settings)
     labelled = smallest_reachable(nodes.drop("vector"), links.select("node", "centre"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")

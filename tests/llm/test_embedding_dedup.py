@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tablesync.llm import embedding_dedup
 from tablesync.llm.embedding_dedup import PivotSettings, embedding_groups
 from tablesync.llm.vectors import unit_rows
 from tests.llm.support import UNUSABLE_VECTORS, groups, vectors
@@ -29,8 +30,9 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not found[8000:, 1].any()
 
 
-@pytest.mark.parametrize("block_rows", [512, 16])
-def test_crowded_groups_are_counted_exactly(spark, block_rows):
+@pytest.mark.parametrize("settings", [PivotSettings(), PivotSettings(max_block_bytes=16 * 32 * 8)])
+def test_crowded_groups_are_counted_exactly(spark, settings, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_STRIP_ROWS", 12)
     generator = np.random.default_rng(2)
     background = unit_rows(generator.normal(size=(400, 32)))
     crowd = np.repeat(background[:1], 200, axis=0)
@@ -40,7 +42,7 @@ def test_crowded_groups_are_counted_exactly(spark, block_rows):
     units = unit_rows(matrix.astype(float))
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     components = map(min, groups(len(units), zip(*np.nonzero(linked))))
-    found = embedding_groups(numbered(spark, matrix), settings=PivotSettings(block_rows=block_rows))
+    found = embedding_groups(numbered(spark, matrix), settings=settings)
     assert rows(found) == list(zip(range(len(units)), linked.sum(axis=1), components))
 
 
