@@ -182,11 +182,10 @@ def drop_near_duplicates(
     Null ids come last. Rows that share an id are told apart by a hash of their texts, and of
     repeated rows one stays. The documents are shuffled once, by id.
     """
-    identity = F.struct(
-        F.isnull(id_col).alias("unnamed"),
-        F.col(id_col).alias("name"),
-        F.xxhash64(text_col).alias("content"),
-    ).alias("id")
+    # Typed as it is when read back from storage, so that the join reuses the window's shuffle.
+    [(_, id_type)] = docs.select(id_col).dtypes
+    identity = F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col))
+    identity = identity.cast(f"struct<unnamed: boolean, name: {id_type}, text: long>").alias("id")
     prints = docs.select(identity, simhash(F.col(text_col), shingle_words).alias("fingerprint"))
     components = fingerprint_components(prints, max_distance)
     keepers = components.select(F.col("component_id").alias("id")).distinct()

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from tablesync.llm import simhash
 from tablesync.llm.components import connected_components
 from tests.llm.support import ODD_DOCUMENTS, documents, groups, least, prose, spaced_words
-from tests.support import by_key, frame, in_order, rows, settings
+from tests.support import by_key, final_plan, frame, in_order, rows, settings
 
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -63,6 +63,12 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     assert rows(kept, "doc_id") == in_order((least(corpus[n][0] for n in g),) for g in distinct)
 
 
+def test_dropping_near_duplicates_shuffles_the_documents_once(spark, corpus):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(simhash.drop_near_duplicates(documents(spark, corpus)))
+    assert plan.partition("Scan")[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize(("max_distance", "block_rows"), [(0, 99), (3, 4096), (4, 4096), (4, 8)])
 def test_no_link_is_missed_wherever_the_bits_differ(spark, max_distance, block_rows):
     generator, prints = random.Random(4), set()
