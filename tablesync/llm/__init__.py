@@ -2,12 +2,6 @@
 
 Each operator reads only the columns that it is told to and returns a fixed set of its own, so other
 columns of the input never clash with them. Those that filter or repeat documents return the input's
-columns unchanged. Nothing else in the library imports this package.
+columns unchanged. Texts are read whole, however long, and an empty table gives an empty result.
+Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

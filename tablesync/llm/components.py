@@ -65,7 +65,7 @@ def buffered_stars(links: Iterable[Links], seed: int = 0) -> Iterator[Links]:
         yield stars(*map(np.concatenate, zip(*held)), seed)
 
 
-def _contract(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     links = ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches)
     for node, centre in buffered_stars(links, seed):
         yield pa.record_batch({"node": node, "centre": centre, "priority": _priority(centre, seed)})
@@ -79,8 +79,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     unmerged = True
     while unmerged:
-        contract = partial(_contract, seed=len(passes))
-        local = links.mapInArrow(contract, "node long, centre long, priority long")
+        merge = partial(_merge_locally, seed=len(passes))
+        local = links.mapInArrow(merge, "node long, centre long, priority long")
         parent = F.min_by("centre", "priority").over(Window.partitionBy("node"))
         merged, unmerged = materialize_measured(
             local.select("node", "centre", parent.alias("parent")),

@@ -205,6 +205,7 @@ def embedding_groups(
     Vectors link at a cosine of ``threshold`` or more, in double precision; a shorter one is padded
     with zeros. Those that are null, empty or zero, or hold a null or non-finite component, link
     with nothing. Repeated rows link with each other. A null id never names a group with another.
+    No rows give no rows, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -188,7 +188,8 @@ def score_texts(
     log10 probability at the root, ``base_score``, and under the tree, ``score``.
 
     A null or empty text is just an end. A null ``held_out`` counts as false. Repeated rows each
-    train and each get a row. Without training texts every token is unknown, and scores are 0.
+    train and each get a row. Without training texts every token is unknown, and scores are 0. No
+    rows give no rows, and other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(

@@ -192,7 +192,8 @@ def scan_licenses(
     ``threshold`` share; within a family only the best are kept, and all of them if they tie.
 
     Texts are read whole, once, and never shuffled. Null and empty texts have no words and empty
-    lists. Repeated rows and null ids each get a row.
+    lists. Repeated rows and null ids each get a row, no rows give no rows, and other columns are
+    ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

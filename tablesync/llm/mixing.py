@@ -87,13 +87,11 @@ def _source_targets(keyed: DataFrame, weight: Column, share: float, max_epochs:
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     size, limit = F.col("source_size"), F.col("source_size") * max_epochs
     filling = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "source")
-    budget = share * F.sum(size).over(Window.partitionBy())
-    full = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    open_weight = F.sum("weight").over(Window.partitionBy()) - F.zeroifnull(
-        F.sum("weight").over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    bound = F.when(F.col("weight") > 0, F.try_divide(budget - F.zeroifnull(full), open_weight))
-    level = F.zeroifnull(F.max("bound").over(Window.partitionBy()))
+    every, earlier = Window.partitionBy(), filling.rowsBetween(Window.unboundedPreceding, -1)
+    open_words = share * F.sum(size).over(every) - F.zeroifnull(F.sum(limit).over(earlier))
+    open_weight = F.sum("weight").over(every) - F.zeroifnull(F.sum("weight").over(earlier))
+    bound = F.when(F.col("weight") > 0, F.try_divide(open_words, open_weight))
+    level = F.zeroifnull(F.max("bound").over(every))
     sources = sources.withColumn("bound", bound)
     sources = sources.withColumn("target", F.least(limit.cast("double"), level * F.col("weight")))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", size)))
@@ -160,7 +158,8 @@ def plan_mix(
 
     Documents stay whole, so a source misses its target by half a document at most. A null source
     is a source, null and blank texts have size 0, and repeated rows count separately. A source
-    without words or without a positive weight gives nothing.
+    without words or without a positive weight gives nothing. Texts count whole, however long. Rows
+    that tie at the cutoff are taken as far as the budget goes, and no rows give no rows.
     """
     stored = materialize(keyed.drop("row"))
     planned = _with_copies(stored, stored, weight, share, max_epochs)
@@ -168,7 +167,7 @@ def plan_mix(
 
 
 def mix(keyed: DataFrame, weight: Column, share: float = 1.0, max_epochs: int = 3) -> DataFrame:
-    """The documents themselves, each as often as :func:`plan_mix` says."""
+    """The documents with all their columns, each as often as :func:`plan_mix` says."""
     planned = _with_copies(keyed, materialize(keyed.drop("row")), weight, share, max_epochs)
     epochs = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return planned.select("row", epochs).select("row.*")

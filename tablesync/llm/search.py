@@ -141,7 +141,8 @@ def top_inner_products(
     within the range of a bigint. Ties go to the smaller id, and rows with the query's own id are
     skipped. A shorter vector is padded with zeros. Repeated rows are separate queries and separate
     candidates. A row takes no part if its id or vector is null, or a component is null or not
-    finite when scaled. ``block_bytes`` bounds each side's vectors in a task.
+    finite when scaled. ``block_bytes`` bounds each side's vectors in a task. An empty side gives no
+    rows, and other columns are ignored.
     """
     spark = queries.sparkSession
 

@@ -160,7 +160,8 @@ def simhash_groups(
     """One row per document: its id, ``fingerprint`` and ``component_id``, the least id it reaches.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Texts are read whole.
-    Repeated rows are each returned. A null id never names a group that has another one.
+    Repeated rows are each returned. A null id never names a group that has another one. No rows
+    give no rows, and other columns are ignored.
     """
     hashed = simhash(F.col(text_col), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col(id_col).alias("id"), hashed))
@@ -180,7 +181,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`simhash_groups`: that with the least id.
 
     Null ids come last. Rows that share an id are told apart by a hash of their texts, and of
-    repeated rows one stays. The documents are shuffled once, by id.
+    repeated rows one stays. The documents keep all their columns and are shuffled once, by id.
     """
     # Typed as it is when read back from storage, so that the join reuses the window's shuffle.
     [(_, id_type)] = docs.select(id_col).dtypes

@@ -150,7 +150,7 @@ def cut_into_pieces(
     Returns the id, ``piece`` from 0, ``start``, ``length`` and ``ids`` as bytes of ``ID_TYPE``. All
     pieces but a document's first are full. A null or empty text gives one piece with the end id.
     Repeated rows and null ids are documents like any other. The tokenizer's file is read where
-    this is called, and sent to the executors.
+    this is called, and sent to the executors. No rows give no rows, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)

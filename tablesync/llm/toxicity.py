@@ -150,5 +150,9 @@ def fit_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM, text_col: str = "text"
 ) -> DataFrame:
-    """The documents that score below the threshold."""
+    """The documents that score below the threshold, with all their columns.
+
+    A score exactly at the threshold goes. Rows are judged by their text alone, so repeated rows
+    share their fate, and nulls in other columns do not matter. No rows give no rows.
+    """
     return docs.where(model.score(F.col(text_col)) < threshold)

@@ -154,7 +154,8 @@ def judge_urls(
 
     The longest fitting rule decides, and else the ``templates`` from :func:`learn_templates`. A
     shape that they lack is allowed. A URL that is null or has no ``://`` has an empty host and
-    path. Repeated rows and null ids each get a row.
+    path. Repeated rows and null ids each get a row, no rows give no rows, and other columns are
+    ignored.
     """
     parsed = pages.select(
         F.col(id_col).alias("id"), url_host(url_col).alias("host"), url_path(url_col).alias("path")

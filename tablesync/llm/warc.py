@@ -115,7 +115,7 @@ def write_archive(
     Among equal payloads of at least ``min_revisit_bytes``, the rows with the least id are responses
     and all others revisit it; a null id is never the least. Null HTML is an empty payload, and a
     null URL is recorded as ``about:blank``. Repeated rows each get a record, and no rows give an
-    empty archive. A task starts a new file after about ``file_bytes``.
+    empty archive. A task starts a new file after about ``file_bytes``. Other columns are ignored.
     """
     if (archive / "index" / "shards").exists():
         raise FileExistsError(f"{archive.path} holds an archive already")
