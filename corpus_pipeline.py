@@ -2,6 +2,11 @@
 
 Toxic documents go, one document of each group of near duplicates stays, the sources are mixed to
 their weights, and the mix is packed. Each stage's result is stored before the next one reads it.
+
+Texts are read whole. Null and blank texts are scored like any other and form one group of near
+duplicates, and a null source is a source. Of repeated rows one stays, and a null id stays only if
+its group has no other. All columns pass through the first three stages, whatever their names. An
+empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
