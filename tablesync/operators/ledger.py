@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.times import parse_utc, parse_utc_seconds, utc_text, utc_wall_clock
-from tablesync.functions.values import first_match, if_blank, is_blank, named
+from tablesync.functions.values import first_match, if_blank, is_blank
 from tablesync.operators.joins import join_null_safe, lookup_exact
 from tablesync.operators.ordered import greatest_as_of, with_row_number
 from tablesync.operators.records import expiry_after
@@ -66,18 +66,13 @@ def parent_run_id() -> Column:
 
 
 def run_states(ledger: DataFrame) -> DataFrame:
-    """Each run's newest version, whole, and its number of ``versions``, in one scan.
+    """Each run's newest version, whole, and its number of ``versions``.
 
-    Versions are first folded by the hour, so that no set of times grows with the run.
+    Counting reads only the two key columns. That is cheaper than carrying whole rows through the
+    stacked aggregations that a single scan would need.
     """
-    time = F.col("last_updated_time")
-    fields = F.struct(*[named(name) for name in ledger.columns if name != "run_id"])
-    hours = ledger.groupBy("run_id", F.left(time, F.length(time) - len(":mm:ssZ"))).agg(
-        F.max_by(fields, time).alias("newest"), F.size(F.collect_set(time)).alias("versions")
-    )
-    newest = F.max_by("newest", "newest.last_updated_time").alias("newest")
-    states = hours.groupBy("run_id").agg(newest, F.sum("versions").alias("versions"))
-    return states.select("run_id", "newest.*", "versions")
+    counts = ledger.groupBy("run_id").agg(F.count_distinct("last_updated_time").alias("versions"))
+    return current_runs(ledger).join(counts, "run_id")
 
 
 def _pinned_keys(requests: DataFrame) -> DataFrame:
