@@ -71,11 +71,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse, dealt out if it is too small to occupy all cores."""
+    """A table whose rows are costly to parse, dealt out if its files cannot occupy all cores."""
     rows = read_table(spark, data_dir, name)
     size = Folder(spark, table_path(data_dir, name)).size()
     tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + size // ROW_GROUP_BYTES else rows
+    too_few_splits = tasks > 1 + size // ROW_GROUP_BYTES and tasks > len(rows.inputFiles())
+    return rows.repartition(tasks) if too_few_splits else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
