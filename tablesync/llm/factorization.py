@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Keeps steps short where the slope has always been slight.
+_DAMPING = 0.3
+
 
 class FeatureSets(NamedTuple):
     """Rows of distinct features, as parallel arrays with an entry per occurrence."""
@@ -47,33 +50,40 @@ class Machine(NamedTuple):
         return Machine(error.sum(keepdims=True), weights, shared - self.factors * weights)
 
 
+class Penalties(NamedTuple):
+    """How strongly each feature's weight and factors are pulled towards zero."""
+
+    weight_l1: np.ndarray
+    weight_l2: np.ndarray
+    factor_l2: np.ndarray
+
+
 def fit_machine(
     sets: FeatureSets,
     labels: np.ndarray,
-    features: int,
+    penalties: Penalties,
     rank: int = 4,
     steps: int = 200,
     rate: float = 0.2,
-    l1: float = 0.3,
-    l2: float = 4.0,
 ) -> Machine:
-    """Fit by full-batch Adam, with an L1 penalty on the weights and an L2 penalty on the factors.
+    """Fit by full-batch Adam, with an elastic net on the weights and an L2 penalty on the factors.
 
     The penalties are fixed while the loss is a sum, so more examples allow a richer model.
     """
-    positives = labels.sum()
+    l1, l2, factor_l2 = penalties
+    features, positives = len(l1), labels.sum()
     prior = np.log((positives + 0.5) / (len(labels) - positives + 0.5))
     noise = np.random.default_rng(0).normal(0, 0.01, (rank, features))
     machine = Machine(np.array([prior]), np.zeros(features), noise)
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, steps + 1):
         bias, weights, factors = machine.gradient(sets, labels)
-        slopes = (bias, weights, factors + l2 * machine.factors)
+        slopes = (bias, weights + l2 * machine.weights, factors + factor_l2 * machine.factors)
         pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for part, slope, mean, square in zip(machine, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.05 * (slope**2 - square)
-            stride = pace / (np.sqrt(square / (1 - 0.95**step)) + l1)
+            stride = pace / (np.sqrt(square / (1 - 0.95**step)) + _DAMPING)
             stride *= 0.25 if part is machine.factors else 1.0
             part -= stride * mean / (1 - 0.9**step)
             if part is machine.weights:

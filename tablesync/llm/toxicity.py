@@ -5,8 +5,8 @@ in a short one. Besides a weight per term, the machine learns what two terms mea
 a slight next to the name of a group.
 
 The machine is fitted on a bounded sample of labelled documents. Spark counts the sample's terms and
-keeps those that tell the labels apart; only their occurrences leave the cluster. Scoring is a
-single pass without a shuffle.
+keeps those that tell the labels apart; only their occurrences leave the cluster. The weaker a term's
+evidence, the more its parameters cost. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.batches import positions_in, spans
-from tablesync.llm.factorization import FeatureSets, Machine, fit_machine
+from tablesync.llm.factorization import FeatureSets, Machine, Penalties, fit_machine
 from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.text import words
 from tablesync.sources.folders import materialize_measured, temporary_steps
@@ -82,10 +82,23 @@ def _g_statistic(cells: list[list[Column]]) -> Column:
     return 2 * (entropy(a, b, c, d, a + b + c + d) - entropy(a + b, c + d, a + c, b + d))
 
 
+def _penalties(occurrences: np.ndarray, evidence: np.ndarray) -> Penalties:
+    """Penalties that adapt to each term, as in the adaptive elastic net (Zou and Zhang, 2009).
+
+    A term is diluted if it occurs often for the evidence that it gives. Such terms are costly, so
+    the everyday words of a long text cannot add up against an insult. Decisive terms pay mostly the
+    squared penalty, so those that occur together share the weight, and each counts when alone.
+    """
+    dilution = occurrences / evidence
+    return Penalties(
+        weight_l1=0.03 * dilution, weight_l2=3 * dilution / evidence, factor_l2=4 + dilution
+    )
+
+
 def _telling_terms(
     examples: DataFrame, rows: int, toxic_rows: int, max_terms: int, max_occurrences: int
-) -> np.ndarray:
-    """The sorted terms that go with either label, as far as the bounds allow.
+) -> tuple[np.ndarray, Penalties]:
+    """The sorted terms that go with either label, as far as the bounds allow, and their penalties.
 
     Those with the most evidence per occurrence come first, so a common word that is only slightly
     more frequent under one label never crowds out a rare and decisive one.
@@ -98,7 +111,9 @@ def _telling_terms(
     strongest = telling.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
     terms, occurrences, g = (column.to_numpy() for column in strongest.columns)
     order = np.argsort(-g / occurrences, kind="stable")
-    return np.sort(terms[order][np.cumsum(occurrences[order]) <= max_occurrences])
+    kept = order[np.cumsum(occurrences[order]) <= max_occurrences]
+    kept = kept[np.argsort(terms[kept])]
+    return terms[kept], _penalties(occurrences[kept], g[kept])
 
 
 def fit_toxicity(
@@ -133,7 +148,7 @@ def fit_toxicity(
     )
     with temporary_steps():
         examples, rows, toxic_rows = materialize_measured(hashed, F.count("*"), F.count_if("toxic"))
-        terms = _telling_terms(examples, rows, toxic_rows, max_terms, max_occurrences)
+        terms, penalties = _telling_terms(examples, rows, toxic_rows, max_terms, max_occurrences)
 
         @F.arrow_udf("array<int>")
         def known(term_lists: pa.Array) -> pa.Array:
@@ -144,7 +159,7 @@ def fit_toxicity(
         narrow = examples.select("ticket", "toxic", known("terms").alias("terms")).distinct()
         training = narrow.orderBy("ticket").limit(max_examples).toArrow()
     sets = _feature_sets(training["terms"], terms)
-    return ToxicityModel(terms, fit_machine(sets, training["toxic"].to_numpy(), len(terms), rank))
+    return ToxicityModel(terms, fit_machine(sets, training["toxic"].to_numpy(), penalties, rank))
 
 
 def drop_toxic(

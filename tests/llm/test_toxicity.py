@@ -101,5 +101,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, data_root):
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
     judged = scored.join(read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(rows(judged.groupBy("toxic").agg(F.avg("predicted"))))
-    assert flagged[1] > 0.75
-    assert flagged[0] < 0.01
+    assert flagged[1] > 0.82
+    assert flagged[0] < 0.005
