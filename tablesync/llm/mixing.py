@@ -7,7 +7,7 @@ replacement. Keys come from a hash of the id and the text, so reruns agree.
 
 No source is sorted in one task. Its n keys are cut into about sqrt(n) ranges, the ranges' totals
 show where the budget runs out, and only that range is summed key by key. The outcome is one cutoff
-per source, so applying it moves no text.
+per source, so applying it moves no text, except for repeated rows among which the budget ends.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.text import words
 from tablesync.operators.joins import join_null_safe
-from tablesync.operators.ordered import rows_before
+from tablesync.operators.ordered import rows_before, with_row_number
 from tablesync.sources.folders import materialize, materialize_measured
 
 MIN_QUALITY = 0.01
@@ -140,8 +140,10 @@ def _with_copies(
     at_cutoff = F.col("key").eqNullSafe(F.col("cutoff"))
     planned = join_null_safe(rows, plan, ["source"], "inner").withColumn("place", F.lit(1))
     if divided_ties:
-        place = F.row_number().over(Window.partitionBy("source").orderBy("id"))
-        numbered = planned.where(at_cutoff & divided).withColumn("place", place)
+        # Repeats of one row share a key and may be most of a source, so they are counted in slices.
+        serial = F.monotonically_increasing_id()
+        tied = materialize(planned.where(at_cutoff & divided).withColumn("serial", serial))
+        numbered = with_row_number(tied, ["source"], ["id", "serial"], "place").drop("serial")
         planned = planned.where(~(at_cutoff & divided)).unionByName(numbered)
     drawn = (F.col("key") < F.col("cutoff")) | (at_cutoff & (F.col("place") <= F.col("picked")))
     return planned.withColumn("copies", F.col("epochs") + F.when(drawn, 1).otherwise(0))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.llm import mixing
+from tablesync.operators.skew import SLICE_ROWS_SETTING
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, spaced_words
-from tests.support import by_key, rows
+from tests.support import by_key, rows, settings
 
 
 def reshared_targets(sizes, weights, budget, max_epochs):
@@ -81,6 +82,16 @@ def test_a_budget_may_end_among_repeated_rows(spark):
     assert rows(mixed, "doc_id") == [(1,)] * 37
 
 
+def test_a_flood_of_one_row_is_divided_by_many_tasks(spark):
+    docs = documents(spark, [(None, "same row", "s")] * 4000)
+    small_tasks = {SLICE_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, small_tasks):
+        mixed = mixing.mix(mixing.draw_keys(docs), F.lit(1), share=0.75)
+        per_task = Counter(rows(mixed, F.spark_partition_id()))
+    assert per_task.total() == 3000
+    assert max(per_task.values()) < 1500
+
+
 @pytest.mark.parametrize("content", [[], [(1, None, None), (2, " ", "s")]])
 def test_without_words_nothing_is_taken(spark, content):
     plan = mixing.plan_mix(mixing.draw_keys(documents(spark, content)), F.lit(1))
