@@ -3,7 +3,8 @@
 Each host's paths form a tree, which is generalised from the root down. Numbers and long hex ids
 become ``{n}`` and ``{id}``. Under each node, the branches that are rare, or whose labels cannot be
 told from those of the typical branch, merge into ``*``, and their subtrees merge with them. A
-template is rejected if its labelled URLs are bad with enough smoothed purity.
+template is rejected if its labelled URLs are bad with enough smoothed purity. A URL finds its
+template by descending the tree, so it need not have been among the examples.
 
 URLs are folded into counts per shape before anything else, and every step is an aggregation or a
 join, so a host with most of the URLs is never held by one task.
@@ -43,8 +44,8 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A branch with under ``min_support`` URLs is a variable value. Others merge if their share of bad
-    labels is within ``tolerance`` of the typical branch's, or within ``z`` standard errors. Paths
-    that agree in ``max_depth`` segments share a template. A template's purity is smoothed towards
+    labels is within ``tolerance`` of the typical branch's, or within ``z`` standard errors. The
+    segment at ``max_depth`` holds all the rest of a path. A template's purity is smoothed towards
     its host's with the weight of ``smoothing`` labels, and it is rejected from ``reject_from``.
     """
 
@@ -67,17 +68,30 @@ def url_path(url: Column | str) -> Column:
 
 
 def _shape(path: Column, max_depth: int) -> Column:
-    """A path's first segments, with ids and numbers generalised."""
+    """A whole path in at most so many segments, with ids and numbers generalised."""
     general = F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    return F.slice(F.regexp_extract_all(general, F.lit("[^/]+"), 0), 1, max_depth)
+    return F.array_remove(F.split(F.btrim(general, F.lit("/")), "/+", max_depth), "")
 
 
 def _summed(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-def _grow_level(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's ``template`` by its segment at this depth, or by the wildcard."""
+def _descend(shapes: DataFrame, literals: DataFrame, depth: int) -> DataFrame:
+    """Extend each shape's ``template`` by its segment at this depth, or by the wildcard.
+
+    ``literals`` lists each ``segment`` that has a branch of its own under a host's template.
+    """
+    shapes = shapes.withColumn("segment", F.get("shape", depth))
+    own_branches = literals.withColumn("literal", F.col("segment"))
+    grown = join_null_safe(shapes, own_branches, ["host", "template", "segment"], "left")
+    step = F.when(F.isnotnull("segment"), F.coalesce("literal", F.lit(WILDCARD)))
+    template = F.concat_ws("/", "template", step)
+    return grown.withColumn("template", template).drop("segment", "literal")
+
+
+def _distinct_branches(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
+    """The branches at this depth that are common and unlike the typical one of their node."""
     node = ["host", "template"]
     shapes = shapes.withColumn("segment", F.get("shape", depth))
     branches = _summed(shapes.where(F.isnotnull("segment")), *node, "segment")
@@ -91,16 +105,11 @@ def _grow_level(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFr
     error = F.sqrt(F.try_divide(midway * (1 - midway), "labelled"))
     allowed = F.greatest(F.lit(settings.tolerance), settings.z * error)
     similar = F.abs(rate - F.col("typical")) <= allowed
-    apart = compared.where(~F.coalesce(similar, F.lit(False)))
-    apart = apart.select(*node, "segment", F.col("segment").alias("literal"))
-    step = F.when(F.isnotnull("segment"), F.coalesce("literal", F.lit(WILDCARD)))
-    grown = join_null_safe(shapes, apart, [*node, "segment"], "left")
-    template = F.concat_ws("/", "template", step)
-    return grown.withColumn("template", template).drop("segment", "literal")
+    return compared.where(~F.coalesce(similar, F.lit(False))).select(*node, "segment")
 
 
 def learn_templates(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Each ``host`` and path ``shape`` of the examples, with its ``template`` and bad ``purity``.
+    """Each ``host`` and ``template``, with its number of ``urls`` and its bad ``purity``.
 
     ``examples`` has a ``url`` and a boolean ``bad``, null where the label is unknown. Unlabelled
     URLs shape the tree too: a common branch without labels keeps a template of its own. A host
@@ -116,16 +125,30 @@ def learn_templates(examples: DataFrame, settings: TreeSettings = TreeSettings()
     roots = _summed(counted, "host", "shape").withColumn("template", F.lit(""))
     shapes, deepest = materialize_measured(roots, F.max(F.size("shape")))
     for depth in range(deepest or 0):
-        shapes = materialize(_grow_level(shapes, depth, settings))
+        shapes = materialize(_descend(shapes, _distinct_branches(shapes, depth, settings), depth))
 
     evidence = F.col("labelled") + settings.smoothing
     hosts = _summed(shapes, "host").select("host", (F.col("bad") / evidence).alias("prior"))
     purity = ((F.col("bad") + settings.smoothing * F.col("prior")) / evidence).alias("purity")
     templates = join_null_safe(_summed(shapes, "host", "template"), hosts, ["host"], "inner")
-    judged = join_null_safe(
-        shapes, templates.select("host", "template", purity), ["host", "template"], "inner"
-    )
-    return materialize(judged.select("host", "shape", "template", "purity"))
+    return materialize(templates.select("host", "template", "urls", purity))
+
+
+def _literals(templates: DataFrame, depth: int, max_depth: int) -> DataFrame:
+    """The branches that the templates name at this depth, under the template above them."""
+    steps = F.split("template", "/", max_depth + 1)
+    above = F.array_join(F.slice(steps, 1, depth + 1), "/").alias("template")
+    branches = templates.select("host", above, F.get(steps, depth + 1).alias("segment"))
+    return branches.where(F.col("segment") != WILDCARD).distinct()
+
+
+def _templates_of(pages: DataFrame, templates: DataFrame, max_depth: int) -> DataFrame:
+    """Each distinct ``host`` and ``shape``, with the ``template`` it leads to and its purity."""
+    roots = pages.select("host", "shape").distinct().withColumn("template", F.lit(""))
+    shapes, deepest = materialize_measured(roots, F.max(F.size("shape")))
+    for depth in range(deepest or 0):
+        shapes = _descend(shapes, _literals(templates, depth, max_depth), depth)
+    return join_null_safe(shapes, templates, ["host", "template"], "inner")
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -152,10 +175,10 @@ def judge_urls(
 ) -> DataFrame:
     """Each page's id, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    The longest fitting rule decides, and else the ``templates`` from :func:`learn_templates`. A
-    shape that they lack is allowed. A URL that is null or has no ``://`` has an empty host and
-    path. Repeated rows and null ids each get a row, no rows give no rows, and other columns are
-    ignored.
+    The longest fitting rule decides, and else the ``templates`` that :func:`learn_templates` gave
+    for the same settings. A URL that fits none has a null template and is allowed. One that is null
+    or has no ``://`` has an empty host and path. Paths count whole, however long. Repeated rows and
+    null ids each get a row, no rows give no rows, and other columns are ignored.
     """
     parsed = pages.select(
         F.col(id_col).alias("id"), url_host(url_col).alias("host"), url_path(url_col).alias("path")
@@ -167,7 +190,8 @@ def judge_urls(
         }
     )
     learnt = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
-    return shaped.join(templates, ["host", "shape"], "left").select(
+    fitting = _templates_of(shaped, templates, settings.max_depth)
+    return shaped.join(fitting, ["host", "shape"], "left").select(
         F.col("id").alias(id_col),
         "host",
         "path",

@@ -61,6 +61,33 @@ def test_variable_and_similar_branches_merge_and_bad_ones_stay_apart(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_urls_that_were_no_examples_descend_the_tree(spark):
+    examples = [
+        (f"http://a.net/user/{name}/{page}", page == "promo")
+        for name in NAMES
+        for page in ("posts", "likes", "promo")
+    ]
+    cases = {
+        "http://a.net/user/newcomer/promo": ("/*/*/promo", "block"),
+        "http://a.net/user/newcomer/photos": ("/*/*/*", "allow"),
+        "http://a.net/user/newcomer/promo/terms": (None, "allow"),
+        "http://b.net/user/newcomer/promo": (None, "allow"),
+    }
+    pages = frame(spark, list(enumerate(cases)), "page_id long, url string")
+    found = urls.judge_urls(pages, [], urls.learn_templates(frame(spark, examples, EXAMPLES)))
+    assert by_key(found, "page_id", "template", "verdict") == dict(enumerate(cases.values()))
+
+
+def test_the_end_of_a_path_deeper_than_the_tree_still_counts(spark):
+    shallow, kinds = urls.TreeSettings(max_depth=2), ["posts", "likes", "promo"]
+    examples = [(f"http://a/x/y/{n}/{kind}", kind == "promo") for kind in kinds for n in range(30)]
+    templates = urls.learn_templates(frame(spark, examples, EXAMPLES), shallow)
+    content = [(kind, f"http://a//x/y/99/{kind}/") for kind in kinds]
+    pages = frame(spark, content, "page_id string, url string")
+    found = urls.judge_urls(pages, [], templates, shallow).where("verdict = 'block'")
+    assert rows(found, "page_id", "template") == [("promo", "/*/y/{n}/promo")]
+
+
 def test_purity_needs_evidence_and_yields_to_a_rule(spark):
     examples = [("http://few.com/1", True), *[("http://many.com/fr/1", True)] * 18]
     addresses = ["http://few.com/2", "http://many.com/fr/2", "http://many.com/it/2"]
