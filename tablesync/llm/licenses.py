@@ -97,6 +97,20 @@ def split_words(text: str) -> list[str]:
     return re.findall(WORD, text.translate(_LOWER))
 
 
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in split_words(template.text)})
+
+
+def _stride(templates: Sequence[Template]) -> int:
+    """How many words lie between the starts of two blocks; a block is twice as long."""
+    return max([1, *(len(split_words(template.text)) for template in templates)])
+
+
+def _check_threshold(threshold: float) -> None:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+
+
 def _places(text_words: Column, phrase: Sequence[str]) -> Column:
     """The positions from 0 at which a phrase's words stand one after another."""
 
@@ -118,6 +132,28 @@ def _strips(text_words: Column, vocabulary: Sequence[str], stride: int) -> Colum
     return F.transform(starts, strip)
 
 
+def _scanned(
+    texts: DataFrame, templates: Sequence[Template], phrases: Mapping[str, str]
+) -> DataFrame:
+    """The one pass over an id and a text column, stored: sizes, ``phrases`` and ``strips``."""
+    split = texts.toDF("id", "text").select("id", words(ascii_lower("text"), WORD).alias("words"))
+
+    def occurrences(phrase: str, label: str) -> Column:
+        places = _places(F.col("words"), split_words(phrase))
+        return F.transform(places, lambda at: F.struct(F.lit(label), at)).cast(_PHRASE_LIST)
+
+    found = [F.array().cast(_PHRASE_LIST), *(occurrences(*pair) for pair in phrases.items())]
+    return materialize(
+        split.select(
+            F.monotonically_increasing_id().alias("serial"),
+            "id",
+            F.size("words").cast("long").alias("n_words"),
+            F.concat(*found).alias("phrases"),
+            _strips(F.col("words"), _vocabulary(templates), _stride(templates)).alias("strips"),
+        )
+    )
+
+
 def _by_frequency(scanned: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     """The templates' words from the rarest in the corpus to the most common."""
     occurrences = scanned.select(F.explode(F.flatten("strips")).alias("word"))
@@ -138,8 +174,15 @@ def _prefix_index(templates: Sequence[Template], order: list[str], threshold: fl
     return entries
 
 
-def _matching_blocks(scanned: DataFrame, order: list[str], entries: list[dict]) -> DataFrame:
-    """A row for each block and template that match, with the template's ``containment``."""
+def _matching_blocks(
+    scanned: DataFrame, templates: Sequence[Template], threshold: float
+) -> DataFrame:
+    """A row for each block and template that match, with the template's ``containment``.
+
+    A block is known by its document and its first ``strip``.
+    """
+    order = _by_frequency(scanned, _vocabulary(templates))
+    entries = _prefix_index(templates, order, threshold)
     listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_INDEX_ROW}>>")
     index = scanned.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
     least_required = min((entry["required"] for entry in entries), default=1)
@@ -147,16 +190,18 @@ def _matching_blocks(scanned: DataFrame, order: list[str], entries: list[dict])
     def with_next(strip: Column, at: Column) -> Column:
         return F.array_union(strip, F.coalesce(F.get("strips", at + 1), F.array()))
 
-    blocks = scanned.select("serial", F.explode(F.transform("strips", with_next)).alias("words"))
+    document = ["serial", "id", "n_words"]
+    paired = F.posexplode(F.transform("strips", with_next)).alias("strip", "words")
+    blocks = scanned.select(*document, paired)
     prefix_words = sorted({order[entry["token"] - 1] for entry in entries})
     blocks = blocks.where(F.size("words") >= least_required)
     blocks = blocks.where(F.exists("words", lambda word: word.isin(*prefix_words)))
     ranking = F.lit(order).cast("array<string>")
     ranks = F.transform("words", lambda word: F.array_position(ranking, word).cast("int"))
-    blocks = blocks.select("serial", F.sort_array(ranks).alias("block"))
+    blocks = blocks.select(*document, "strip", F.sort_array(ranks).alias("block"))
 
     prefix = F.slice("block", 1, F.size("block") - least_required + 1)
-    probes = blocks.select("serial", "block", F.posexplode(prefix).alias("block_place", "token"))
+    probes = blocks.select("*", F.posexplode(prefix).alias("block_place", "token"))
     required, shared = F.col("required"), F.array_intersect("template", "block")
     remaining = F.least(F.size("block") - F.col("block_place"), F.size("template") - F.col("place"))
     return (
@@ -177,6 +222,32 @@ def _best_of_each_family(matches: DataFrame) -> DataFrame:
     return per_label.withColumn("place", place).where("place = 1").groupBy("serial").agg(notices)
 
 
+def license_blocks(
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = 0.85,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Where the notices stand: a row for every block and every template that it matches.
+
+    Returns the id, the block's ``first_word`` from 0 and its ``last_word``, and the template's
+    ``label``, ``family`` and ``containment``. Blocks overlap by half, so a notice often lies in
+    two. Odd rows are treated as in :func:`scan_licenses`; a text without a match gives no row.
+    """
+    _check_threshold(threshold)
+    scanned, stride = _scanned(docs.select(id_col, text_col), templates, {}), _stride(templates)
+    first_word = F.col("strip").cast("long") * stride
+    return _matching_blocks(scanned, templates, threshold).select(
+        F.col("id").alias(id_col),
+        first_word.alias("first_word"),
+        (F.least(first_word + 2 * stride, "n_words") - 1).alias("last_word"),
+        "label",
+        "family",
+        "containment",
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
@@ -195,30 +266,9 @@ def scan_licenses(
     lists. Repeated rows and null ids each get a row, no rows give no rows, and other columns are
     ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    wordings = [split_words(template.text) for template in templates]
-    vocabulary = sorted({word for wording in wordings for word in wording})
-    split = docs.select(
-        F.col(id_col).alias("id"), words(ascii_lower(text_col), WORD).alias("words")
-    )
-
-    def occurrences(phrase: str, label: str) -> Column:
-        places = _places(F.col("words"), split_words(phrase))
-        return F.transform(places, lambda at: F.struct(F.lit(label), at)).cast(_PHRASE_LIST)
-
-    found = [F.array().cast(_PHRASE_LIST), *(occurrences(*pair) for pair in phrases.items())]
-    scanned = materialize(
-        split.select(
-            F.monotonically_increasing_id().alias("serial"),
-            "id",
-            F.size("words").cast("long").alias("n_words"),
-            F.concat(*found).alias("phrases"),
-            _strips(F.col("words"), vocabulary, max([1, *map(len, wordings)])).alias("strips"),
-        )
-    )
-    order = _by_frequency(scanned, vocabulary)
-    matches = _matching_blocks(scanned, order, _prefix_index(templates, order, threshold))
+    _check_threshold(threshold)
+    scanned = _scanned(docs.select(id_col, text_col), templates, phrases)
+    matches = _matching_blocks(scanned, templates, threshold)
     labelled = scanned.join(_best_of_each_family(matches), "serial", "left")
     notices = F.coalesce("notices", F.array()).alias("notices")
     return labelled.select(F.col("id").alias(id_col), "n_words", "phrases", notices)

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -40,6 +41,23 @@ def test_no_filter_loses_a_match(spark, threshold):
     ) == in_order(expected)
 
 
+def test_every_matching_block_is_listed_once_with_its_place(spark):
+    generator = random.Random(3)
+    templates = [Template(f"t{n}", "f", prose(generator, 4 + n, 30)) for n in range(7)]
+    content = [(n, prose(generator, generator.randrange(90), 40), "s") for n in range(150)]
+    content += ODD_DOCUMENTS + content[:20]
+    expected = []
+    for doc_id, text, _ in content:
+        words = split_words(text or "")
+        for start, (label, _, wording) in product(range(0, len(words), 10), templates):
+            block, wanted = words[start : start + 20], set(wording.split())
+            if (share := len(wanted.intersection(block)) / len(wanted)) >= 0.7:
+                expected.append((doc_id, start, start + len(block) - 1, label, "f", share))
+    assert len(expected) > 50
+    found = licenses.license_blocks(documents(spark, content), templates, 0.7)
+    assert rows(found) == in_order(expected)
+
+
 def test_notices_are_found_when_wrapped_reworded_or_far_into_a_text(spark):
     cases = {
         "# Licensed under the Apache\n# License, Version 2.0 (the 'License');": ["apache-2.0"],
