@@ -5,6 +5,9 @@ An archive is a folder with ``records``, the WARC files, and ``index``, a two-le
 once: later captures of it are revisit records, and their index entries also tell where the payload
 is. The index is published last, so an archive that has one is complete. Tasks reach the folder
 through ``pyarrow.fs``.
+
+A task that is lost after finishing a file writes its records again elsewhere. The table ``files``
+lists only the files that the index points to, so whoever reads those meets each record once.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from tablesync.llm.files import MemberReader, MemberWriter
 from tablesync.operators.joins import lookup_exact
 from tablesync.session import shuffle_partitions
 from tablesync.sources.folders import Folder, materialize, temporary_steps
+from tablesync.sources.tables import SnapshotTable
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -141,6 +145,8 @@ def write_archive(
         marked = rows.join(originals, "digest", "left").select(*rows.columns, refers_to)
         columns = f"page_id long, url string, digest string, refers_to long, record {_PLACE}"
         captures = materialize(marked.mapInArrow(write, columns))
+        sizes = [F.count("*").alias("records"), F.sum("record.length").alias("bytes")]
+        SnapshotTable(archive / "files").write(captures.groupBy("record.file").agg(*sizes))
 
         stored = captures.where(F.isnull("refers_to")).join(originals, "digest", "semi")
         stored = stored.groupBy("digest", F.col("page_id").alias("refers_to"))
@@ -151,6 +157,11 @@ def write_archive(
         write_index(entries, archive / "index", block_lines)
 
 
+def archive_files(archive: Folder) -> DataFrame:
+    """Each WARC ``file`` that belongs to an archive, with its ``records`` and ``bytes``."""
+    return SnapshotTable(archive / "files").read()
+
+
 def _read_records(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     records, held = [], 0
     with closing(MemberReader(folder_uri)) as own, closing(MemberReader(folder_uri)) as others:

@@ -117,6 +117,21 @@ def test_an_archive_is_never_overwritten_and_may_be_empty(spark, pages, archive,
     assert warc.fetch_pages(pages, out).isEmpty()
 
 
+def test_files_of_an_abandoned_attempt_are_not_listed(pages, out, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("made-up crash")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(warc, "write_index", stop)
+        warc.write_archive(pages, out, AS_OF)
+    warc.write_archive(pages, out, AS_OF)
+
+    listed = rows(warc.archive_files(out), "file", "records", "bytes")
+    on_disk = {file.name: file.stat().st_size for file in Path(out.path, "records").iterdir()}
+    assert {name: size for name, _, size in listed}.items() < on_disk.items()
+    assert sum(records for _, records, _ in listed) == len(RESPONSES) + len(REVISITS)
+
+
 def test_a_failed_task_leaves_no_file(tmp_path):
     with pytest.raises(ConnectionError), MemberWriter(tmp_path.as_uri(), ".gz") as file:
         file.append(b"half")
