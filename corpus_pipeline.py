@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.llm import mixing, queries, simhash, toxicity
-from tablesync.sources.dataset import read_table
+from tablesync.sources.dataset import read_for_parsing
 from tablesync.sources.folders import output_folder, temporary_steps
 
 
@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     yet. By default that is a new folder in the shared working space.
     """
     folder = output_folder(spark, "corpus", output)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_parsing(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with temporary_steps():
             result = stage(spark, docs, sf_dir)

@@ -22,7 +22,7 @@ from tablesync.llm.search import top_inner_products
 from tablesync.llm.simhash import simhash_groups
 from tablesync.llm.tokens import cut_into_pieces
 from tablesync.operators.joins import lookup_exact
-from tablesync.sources.dataset import AS_OF, read_table, read_tables
+from tablesync.sources.dataset import AS_OF, read_for_parsing, read_table, read_tables
 from tablesync.sources.folders import output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -66,7 +66,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     The sources weigh 1, 2 and 3 in turn and share as many words as the corpus has. None is
     repeated more than three times.
     """
-    keyed = mixing.draw_keys(read_table(spark, data_dir, "documents"))
+    keyed = mixing.draw_keys(read_for_parsing(spark, data_dir, "documents"))
     plan = mixing.plan_mix(keyed, mixing.cyclic_weights(SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select(
@@ -85,7 +85,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     literal = (F.size("phrases") > 0).cast("double")
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_for_parsing(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
@@ -99,7 +99,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, from its text alone, and the verdict."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_for_parsing(spark, data_dir, "documents")
     score = toxicity_model(spark, docs, data_dir).score(F.col("text"))
     scored = docs.select("doc_id", held_out(3).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and its group of near duplicates."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_for_parsing(spark, data_dir, "documents")
     groups = simhash_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -125,7 +125,7 @@ def sequence_packing(
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_for_parsing(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +167,4 @@ def archived_pages(
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree learnt from four fifths of them."""
-    return score_texts(read_table(spark, data_dir, "documents"), held_out(5))
+    return score_texts(read_for_parsing(spark, data_dir, "documents"), held_out(5))
