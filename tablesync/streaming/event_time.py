@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -86,16 +86,26 @@ class EventTimeJob:
         return self.out / f"state/{batch_id:012d}"
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes are named after the batch, so a replay only fills in what is missing."""
+        """Writes are named after the batch, so a replay only fills in what is missing.
+
+        The first batch creates both tables. Later ones leave out a write that they know is empty,
+        so a stream that runs for months does not fill the tables with folders that hold nothing.
+        """
         if self.results.has_batch(_CLOSING_BATCH):
             raise RuntimeError(f"the job in {self.out.path} was closed and takes no more events")
         state, schema = self._state(batch_id), None
+        due = F.col("settled") & ~F.col("settled_before")
+        any_due = any_late = True
         if not state.exists():
-            advanced = self._advance(batch, batch_id)
-            state.publish(advanced)
+            advanced, seen = self._advance(batch, batch_id), Observation()
+            counts = [F.count_if(due).alias("due"), F.count_if(due & F.col("late")).alias("late")]
+            state.publish(advanced.observe(seen, *counts))
             self._own_states.append(state)
             schema = advanced.schema
-        self._write(state.read(schema).where("settled and not settled_before"), batch_id)
+            if batch_id > 0:
+                any_due, any_late = seen.get["due"] > 0, seen.get["late"] > 0
+        if any_due:
+            self._write(state.read(schema).where(due), batch_id, any_late)
         while len(self._own_states) > 2:
             self._own_states.pop(0).withdraw()
 
@@ -122,10 +132,9 @@ class EventTimeJob:
         everything = decided.unionByName(events.where("late"), allowMissingColumns=True)
         return everything.withColumns({"settled": settled, "carry": carry})
 
-    def _write(self, settled: DataFrame, batch: int | str) -> None:
-        late = settled.where("late").drop(*_BOOKKEEPING)
-        concurrently(
-            self.out.spark,
-            lambda: self.results.append(self.rule.report(settled), batch),
-            lambda: self.late_events.append(late, batch),
-        )
+    def _write(self, settled: DataFrame, batch: int | str, any_late: bool = True) -> None:
+        writes = [lambda: self.results.append(self.rule.report(settled), batch)]
+        if any_late:
+            late = settled.where("late").drop(*_BOOKKEEPING)
+            writes.append(lambda: self.late_events.append(late, batch))
+        concurrently(self.out.spark, *writes)

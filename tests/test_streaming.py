@@ -181,3 +181,15 @@ def test_alerts_wait_for_stragglers_and_keys_are_forgotten(spark, out):
     assert by_key(job.results.read(), "alert_id", "decision")[3] == "SENT"
     with pytest.raises(StreamingQueryException, match="was closed"):
         deliver((4, 61, 61, "b"))
+
+
+def test_batches_without_findings_add_no_folders(spark, out):
+    # Minutes at which each batch's one alert happened and arrived. Only the last settles any.
+    job, inbox = EventTimeJob(alerts.throttle_rule(), out), f"{out.path}/in"
+    for at in (0, 1, 30):
+        alert = (at, minute(at), minute(at), "key", "subject", True, True, 5)
+        frame(spark, [alert], "alert_events").write.mode("append").parquet(inbox)
+        replay.drain(job.follow(spark.readStream.schema(SCHEMAS["alert_events"]).parquet(inbox)))
+    assert [job.results.has_batch(batch) for batch in range(3)] == [True, False, True]
+    assert [job.late_events.has_batch(batch) for batch in range(3)] == [True, False, False]
+    assert rows(job.results.read(), "alert_id") == [(0,), (1,)]
