@@ -28,6 +28,12 @@ def sliced_by_bytes(
             yield batch.slice(start, stop - start)
 
 
+def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> list[pa.Array]:
+    """A text or binary array in slices of about ``budget`` bytes; an empty one is one slice."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return [texts[start:stop] for start, stop in spans(sizes, budget)] or [texts]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by an integer key so that no key spans two of them."""
     pending = None
@@ -57,6 +63,14 @@ def from_flat_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def scrambled(numbers: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit numbers, with the multipliers of SplitMix64."""
+    mixed = numbers.view(np.uint64) + np.uint64(seed)
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(multiplier)
+    return mixed.view(np.int64)
+
+
 def positions_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands in a sorted table; -1 if it is absent."""
     if not len(table):

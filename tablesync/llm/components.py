@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.llm.batches import scrambled
 from tablesync.sources.folders import materialize_measured
 
 # The most links that a task gathers before it merges them.
@@ -24,18 +25,10 @@ LINK_BUFFER = 500_000
 Links = tuple[np.ndarray, np.ndarray]
 
 
-def _priority(nodes: np.ndarray, seed: int) -> np.ndarray:
-    """A one-to-one scrambling of node ids, with the multipliers of SplitMix64."""
-    mixed = nodes.view(np.uint64) + np.uint64(seed)
-    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(multiplier)
-    return mixed.view(np.int64)
-
-
 def stars(left: np.ndarray, right: np.ndarray, seed: int = 0) -> Links:
     """Each node of some links, and the centre that it shares with all nodes that they connect."""
     priorities, seen, ends = np.unique(
-        _priority(nodes := np.concatenate([left, right]), seed),
+        scrambled(nodes := np.concatenate([left, right]), seed),
         return_index=True,
         return_inverse=True,
     )
@@ -68,7 +61,7 @@ def buffered_stars(links: Iterable[Links], seed: int = 0) -> Iterator[Links]:
 def _merge_locally(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     links = ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches)
     for node, centre in buffered_stars(links, seed):
-        yield pa.record_batch({"node": node, "centre": centre, "priority": _priority(centre, seed)})
+        yield pa.record_batch({"node": node, "centre": centre, "priority": scrambled(centre, seed)})
 
 
 def connected_components(links: DataFrame) -> DataFrame:

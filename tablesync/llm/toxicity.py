@@ -19,37 +19,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.batches import positions_in, spans
+from tablesync.llm.batches import positions_in, text_slices
 from tablesync.llm.factorization import FeatureSets, Machine, Penalties, fit_machine
 from tablesync.llm.sampling import lowest_by_hash
-from tablesync.llm.text import words
+from tablesync.llm.terms import hashed_terms, term_sets
 from tablesync.sources.folders import materialize_measured, temporary_steps
 
 TOXIC_FROM = 0.7
 
-# Word beginnings of these lengths are terms too, so that inflected forms share what is learnt.
-STEM_LENGTHS = (4, 6)
-
 # The G statistic that a term unrelated to the labels exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-_TERMS_AT_ONCE = 1_000_000
-
-
-def hashed_terms(text: Column) -> Column:
-    """The distinct 32-bit hashes of a text's lower-cased words and stems; none for null."""
-
-    def with_stems(word: Column) -> Column:
-        stems = [F.hash(F.substring(word, 1, size), F.lit(size)) for size in STEM_LENGTHS]
-        return F.array(F.hash(word), *stems)
-
-    distinct = F.array_distinct(words(F.lower(text), r"[\p{L}\p{M}\p{N}]+"))
-    return F.array_distinct(F.flatten(F.transform(distinct, with_stems)))
+_SIEVE_MASK = 2**20 - 1
 
 
 def _feature_sets(term_lists: pa.Array | pa.ChunkedArray, known: np.ndarray) -> FeatureSets:
-    feature = positions_in(known, pc.list_flatten(term_lists).to_numpy())
-    row = np.repeat(np.arange(len(term_lists)), pc.list_value_length(term_lists).to_numpy())
-    return FeatureSets(row[feature >= 0], feature[feature >= 0], len(term_lists))
+    """The known terms of each list. A sieve on their low bits spares most others the search."""
+    terms = pc.list_flatten(term_lists).to_numpy()
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    sieve[known & _SIEVE_MASK] = True
+    likely = np.flatnonzero(sieve[terms & _SIEVE_MASK])
+    feature = positions_in(known, terms[likely])
+    ends = np.cumsum(pc.list_value_length(term_lists).to_numpy())
+    row = np.searchsorted(ends, likely[feature >= 0], side="right")
+    return FeatureSets(row, feature[feature >= 0], len(term_lists))
 
 
 class ToxicityModel(NamedTuple):
@@ -62,14 +54,11 @@ class ToxicityModel(NamedTuple):
         """The probability that a whole text is toxic. Null and empty texts score the bias alone."""
 
         @F.arrow_udf("double")
-        def toxicity(term_lists: pa.Array) -> pa.Array:
-            scores = np.empty(len(term_lists))
-            for start, stop in spans(pc.list_value_length(term_lists).to_numpy(), _TERMS_AT_ONCE):
-                sets = _feature_sets(term_lists[start:stop], self.terms)
-                scores[start:stop], _ = self.machine.forward(sets)
-            return pa.array(scores)
-
-        return toxicity(hashed_terms(text))
+        def toxicity(texts: pa.Array) -> pa.Array:
+            parts = (_feature_sets(term_sets(part), self.terms) for part in text_slices(texts))
+            return pa.array(np.concatenate([self.machine.forward(sets)[0] for sets in parts]))
+
+        return toxicity(text.cast("binary"))
 
 
 def _g_statistic(cells: list[list[Column]]) -> Column:
