@@ -6,6 +6,8 @@ of each two of its features. The sum over pairs takes time linear in the feature
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +16,41 @@ import numpy as np
 _DAMPING = 0.3
 
 
-class FeatureSets(NamedTuple):
+class _Lists:
+    """Each owner's list of members. Equally long lists form a matrix, and are summed at once."""
+
+    def __init__(self, owners: np.ndarray, members: np.ndarray):
+        members, sizes = members[np.argsort(owners, kind="stable")], np.bincount(owners)
+        starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes, kind="stable")
+        distinct, firsts = np.unique(sizes[order], return_index=True)
+        self._matrices = [
+            (alike, members[starts[alike] + np.arange(size)[:, None]])
+            for size, alike in zip(distinct, np.split(order, firsts[1:]))
+        ]
+
+    def totals(self, values: np.ndarray, owners: int) -> np.ndarray:
+        """From rows with a value per member, rows with a sum for each of so many owners."""
+        table, totals = np.ascontiguousarray(values.T), np.zeros((owners, len(values)))
+        for alike, members in self._matrices:
+            totals[alike] = table.take(members, axis=0).sum(axis=0)
+        return totals.T
+
+
+@dataclass(frozen=True)
+class FeatureSets:
     """Rows of distinct features, as parallel arrays with an entry per occurrence."""
 
     row: np.ndarray
     feature: np.ndarray
     rows: int
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Each row's sum of a value per feature."""
-        return np.bincount(self.row, values[self.feature], self.rows)
+    @cached_property
+    def by_row(self) -> _Lists:
+        return _Lists(self.row, self.feature)
+
+    @cached_property
+    def by_feature(self) -> _Lists:
+        return _Lists(self.feature, self.row)
 
 
 class Machine(NamedTuple):
@@ -33,21 +60,19 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def forward(self, sets: FeatureSets) -> tuple[np.ndarray, list[np.ndarray]]:
+    def forward(self, sets: FeatureSets) -> tuple[np.ndarray, np.ndarray]:
         """Each row's probability of label 1, and its sums of factors."""
-        sums = [sets.totals(factor) for factor in self.factors]
-        alone = sets.totals(self.weights - 0.5 * (self.factors**2).sum(axis=0))
-        log_odds = self.bias + alone + 0.5 * sum(total**2 for total in sums)
-        return 0.5 + 0.5 * np.tanh(0.5 * log_odds), sums
+        alone = self.weights - 0.5 * (self.factors**2).sum(axis=0)
+        totals = sets.by_row.totals(np.vstack([alone, self.factors]), sets.rows)
+        log_odds = self.bias + totals[0] + 0.5 * (totals[1:] ** 2).sum(axis=0)
+        return 0.5 + 0.5 * np.tanh(0.5 * log_odds), totals[1:]
 
     def gradient(self, sets: FeatureSets, labels: np.ndarray) -> Machine:
         """The gradient of the summed log loss."""
         predicted, sums = self.forward(sets)
         error = predicted - labels
-        by_feature = FeatureSets(sets.feature, sets.row, len(self.weights))
-        weights = by_feature.totals(error)
-        shared = np.reshape([by_feature.totals(error * s) for s in sums], self.factors.shape)
-        return Machine(error.sum(keepdims=True), weights, shared - self.factors * weights)
+        totals = sets.by_feature.totals(np.vstack([error, error * sums]), len(self.weights))
+        return Machine(error.sum(keepdims=True), totals[0], totals[1:] - self.factors * totals[0])
 
 
 class Penalties(NamedTuple):
