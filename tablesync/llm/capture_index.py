@@ -3,14 +3,15 @@
 Lines of a key and a value are sorted by key and dealt into shards of consecutive keys. A shard is a
 file of compressed blocks, followed by a sparse directory with the first key of each block. A lookup
 finds its shards in the small table of their key ranges, searches the directory, reads the blocks
-that can hold the key, and searches those. All three searches are binary.
+that can hold the key, and searches those. All three searches are binary. Keys start with the
+reversed host, so all captures of a site are found the same way, by the beginning of their keys.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import lru_cache, partial
 from itertools import chain, groupby, islice
@@ -45,6 +46,12 @@ def url_key(url: Column | str) -> Column:
     return F.when(F.length(key) <= _KEY_CHARACTERS, key).otherwise(shortened)
 
 
+def site_prefixes(host: Column | str) -> Column:
+    """How the keys of a host and of its subdomains begin: ``com,example)`` and ``com,example,``."""
+    own = url_key(F.concat(F.lit("://"), host))
+    return F.array(own, F.regexp_replace(own, r"\)\z", ","))
+
+
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(b[0].to_pylist(), b[1].to_pylist()) for b in batches)
 
@@ -78,10 +85,19 @@ def write_index(entries: DataFrame, folder: Folder, block_lines: int = 1000) ->
     (folder / "shards").publish(written)
 
 
-def _search_shard(reader: MemberReader, shard: dict, keys: Iterable[str]) -> Iterator[str]:
+def _end_of(entries: Sequence, wanted: str, key: Callable, as_prefix: bool) -> int:
+    """Where sorted entries end that have the wanted key, or whose keys begin with it."""
+    compared = slice(len(wanted) if as_prefix else None)
+    return bisect_right(entries, wanted, key=lambda entry: key(entry)[compared])
+
+
+def _search_shard(
+    reader: MemberReader, shard: dict, keys: Iterable[str], as_prefix: bool = False
+) -> Iterator[str]:
     """The values of ascending keys. Only blocks that may hold one are read, each once."""
     directory = json.loads(reader.read(shard["file"], shard["offset"], shard["length"]))
     first = itemgetter(0)
+    end_of = partial(_end_of, key=first, as_prefix=as_prefix)
 
     @lru_cache(maxsize=2)
     def block(number: int) -> list[list[str]]:
@@ -91,23 +107,27 @@ def _search_shard(reader: MemberReader, shard: dict, keys: Iterable[str]) -> Ite
     for key in keys:
         # The key's first lines may end the block before the first one that starts with it.
         start = max(0, bisect_left(directory, key, key=first) - 1)
-        for lines in map(block, range(start, bisect_right(directory, key, key=first))):
-            found = lines[bisect_left(lines, key, key=first) : bisect_right(lines, key, key=first)]
+        for lines in map(block, range(start, end_of(directory, key))):
+            found = lines[bisect_left(lines, key, key=first) : end_of(lines, key)]
             yield from (value for _, value in found)
 
 
 def _search(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, shards: Broadcast
+    batches: Iterable[pa.RecordBatch], folder_uri: str, shards: Broadcast, as_prefix: bool
 ) -> Iterator[pa.RecordBatch]:
     with closing(MemberReader(folder_uri)) as reader:
         for number, requests in groupby(_pairs(batches), itemgetter(0)):
-            values = _search_shard(reader, shards.value[number], map(itemgetter(1), requests))
+            keys = map(itemgetter(1), requests)
+            values = _search_shard(reader, shards.value[number], keys, as_prefix)
             while found := list(islice(values, _VALUES_PER_BATCH)):
                 yield pa.record_batch({"value": found})
 
 
-def look_up(keys: DataFrame, folder: Folder) -> DataFrame:
-    """The ``value`` of every entry whose ``key`` is among the given ones, once."""
+def look_up(keys: DataFrame, folder: Folder, as_prefix: bool = False) -> DataFrame:
+    """The ``value`` of every entry whose ``key`` is among the given ones, once.
+
+    With ``as_prefix``, an entry is found once for each distinct key that its own begins with.
+    """
     ranges = (folder / "shards").read().toArrow()
     listed = sorted(ranges.to_pylist(), key=itemgetter("first_key", "last_key"))
     shards = keys.sparkSession.sparkContext.broadcast(listed)
@@ -115,11 +135,12 @@ def look_up(keys: DataFrame, folder: Folder) -> DataFrame:
     @F.arrow_udf("array<int>")
     def shards_of(wanted: pa.Array) -> pa.Array:
         start = partial(bisect_left, shards.value, key=itemgetter("last_key"))
-        stop = partial(bisect_right, shards.value, key=itemgetter("first_key"))
+        stop = partial(_end_of, shards.value, key=itemgetter("first_key"), as_prefix=as_prefix)
         numbers = [list(range(start(key), stop(key))) for key in wanted.to_pylist()]
         return pa.array(numbers, pa.list_(pa.int32()))
 
     routed = keys.select("key").distinct().select(F.explode(shards_of("key")).alias("shard"), "key")
     per_shard = routed.repartitionById(max(1, len(listed)), "shard")
-    search = partial(_search, folder_uri=(folder / "blocks").uri(), shards=shards)
+    blocks_uri = (folder / "blocks").uri()
+    search = partial(_search, folder_uri=blocks_uri, shards=shards, as_prefix=as_prefix)
     return per_shard.sortWithinPartitions("shard", "key").mapInArrow(search, "value string")

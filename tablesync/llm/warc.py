@@ -1,4 +1,4 @@
-"""Writing pages to WARC 1.1 archives, and fetching them back by URL.
+"""Writing pages to WARC 1.1 archives, and fetching them back by URL or by site.
 
 An archive is a folder with ``records``, the WARC files, and ``index``, a two-level capture index
 (:mod:`tablesync.llm.capture_index`). Each record is a gzip member of its own. A payload is stored
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.times import as_utc
 from tablesync.llm.batches import SLICE_BYTES, sliced_by_bytes
-from tablesync.llm.capture_index import look_up, url_key, write_index
+from tablesync.llm.capture_index import look_up, site_prefixes, url_key, write_index
 from tablesync.llm.files import MemberReader, MemberWriter
 from tablesync.operators.joins import lookup_exact
 from tablesync.session import shuffle_partitions
@@ -182,18 +182,34 @@ def _read_records(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterato
     yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def fetch_pages(urls: DataFrame, archive: Folder, url_col: str = "url") -> DataFrame:
-    """Every capture of the given URLs, once, by index lookup and range read.
-
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` and the whole ``payload``, also for
-    revisits. URLs match by :func:`url_key`, so a null one finds the pages that had none.
-    """
-    found = look_up(urls.select(url_key(url_col).alias("key")), archive / "index")
+def _fetch(found: DataFrame, archive: Folder) -> DataFrame:
+    """The records that index entries point to."""
     entry = F.from_json("value", f"url string, record {_PLACE}, original {_PLACE}")
     captures = found.select(entry.alias("entry")).select("entry.*")
     # A task reads stretches of files from front to back.
     stretch = [F.col("record.file"), F.floor(F.col("record.offset") / SLICE_BYTES)]
-    ordered = captures.repartition(shuffle_partitions(urls.sparkSession), *stretch)
+    ordered = captures.repartition(shuffle_partitions(found.sparkSession), *stretch)
     read = partial(_read_records, folder_uri=(archive / "records").uri())
     columns = "page_id long, url string, record_type string, refers_to long, payload binary"
     return ordered.sortWithinPartitions("record").mapInArrow(read, columns)
+
+
+def fetch_pages(urls: DataFrame, archive: Folder, url_col: str = "url") -> DataFrame:
+    """Every capture of the given URLs, once, by index lookup and range read.
+
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` and the whole ``payload``, also for
+    revisits. URLs match by :func:`url_key`, so a null one finds the pages that had none.
+    """
+    return _fetch(look_up(urls.select(url_key(url_col).alias("key")), archive / "index"), archive)
+
+
+def fetch_sites(hosts: DataFrame, archive: Folder, host_col: str = "host") -> DataFrame:
+    """Every capture of the given hosts and their subdomains, once, as :func:`fetch_pages` gives it.
+
+    A-Z match in either case, and a port is part of its host. Null and empty hosts find nothing, and
+    hosts of 200 characters or more cannot be searched this way. A large site spans several shards
+    of the index, and so is read by several tasks.
+    """
+    named = hosts.where(F.col(host_col) != "")
+    prefixes = named.select(F.explode(site_prefixes(host_col)).alias("key"))
+    return _fetch(look_up(prefixes, archive / "index", as_prefix=True).distinct(), archive)

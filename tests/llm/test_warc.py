@@ -70,6 +70,20 @@ def test_a_lookup_finds_all_captures_of_just_its_urls(spark, archive):
     assert rows(found, "page_id") == [(1,), *[(500 + n,) for n in range(150)]]
 
 
+@pytest.mark.parametrize(
+    "hosts, page_ids",
+    [
+        (["Example.ORG", "site3.example.org", "org", "org"], range(100, 400)),
+        (["site3.example.org", "example.net"], [*range(103, 400, 7), *range(500, 650)]),
+        (["example.com"], [None, 1, 2, 6, 7, 8, 8]),
+        (["site.example.org", "ample.org", "exam.org", "or", "zz", "", None], []),
+    ],
+)
+def test_a_site_is_found_with_its_subdomains_and_nothing_else(spark, archive, hosts, page_ids):
+    asked = with_clashes(frame(spark, [(host,) for host in hosts], "site string"))
+    assert rows(warc.fetch_sites(asked, archive, "site"), "page_id") == [(n,) for n in page_ids]
+
+
 def test_files_are_plain_warc_and_hold_a_shared_payload_once(archive):
     stream = b"".join(
         gzip.decompress(f.read_bytes()) for f in Path(archive.path, "records").iterdir()
