@@ -23,13 +23,16 @@ from tablesync.llm.batches import positions_in, text_slices
 from tablesync.llm.factorization import FeatureSets, Machine, Penalties, fit_machine
 from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.terms import hashed_terms, term_sets
-from tablesync.sources.folders import materialize_measured, temporary_steps
+from tablesync.sources.folders import Folder, materialize_measured, temporary_steps
 
 TOXIC_FROM = 0.7
 
 # The G statistic that a term unrelated to the labels exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _SIEVE_MASK = 2**20 - 1
+_MODEL_COLUMNS = (
+    "terms array<int>, bias array<double>, weights array<double>, factors array<array<double>>"
+)
 
 
 def _feature_sets(term_lists: pa.Array | pa.ChunkedArray, known: np.ndarray) -> FeatureSets:
@@ -60,6 +63,19 @@ class ToxicityModel(NamedTuple):
 
         return toxicity(text.cast("binary"))
 
+    def save(self, folder: Folder) -> None:
+        """Write the model to a new folder as one Parquet row, so later jobs need no labels."""
+        parts = {"terms": self.terms, **self.machine._asdict()}
+        row = {name: values.tolist() for name, values in parts.items()}
+        folder.publish(folder.spark.createDataFrame([row], _MODEL_COLUMNS).coalesce(1))
+
+    @classmethod
+    def load(cls, folder: Folder) -> ToxicityModel:
+        """The model that :meth:`save` wrote; it gives exactly the same scores."""
+        row = folder.read().first()
+        machine = Machine(*(np.array(row[name], float) for name in Machine._fields))
+        return cls(np.array(row["terms"], np.int32), machine)
+
 
 def _g_statistic(cells: list[list[Column]]) -> Column:
     """The likelihood-ratio statistic for the independence of a two-by-two table of counts."""

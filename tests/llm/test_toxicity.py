@@ -55,6 +55,16 @@ def test_factors_learn_what_weights_alone_cannot(spark, model):
     assert accuracy(spark, fitted(spark, labelled_texts(1500, seed=1), rank=0)) < 0.9
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, out):
+    docs = frame(spark, labelled_texts(50, seed=3), "doc_id long, text string, toxic int")
+    without_terms = Machine(np.ones(1), np.zeros(0), np.zeros((4, 0)))
+    models = {"fitted": model, "bare": toxicity.ToxicityModel(model.terms[:0], without_terms)}
+    for name, original in models.items():
+        original.save(out / name)
+        stored = toxicity.ToxicityModel.load(out / name)
+        assert rows(docs, stored.score(F.col("text"))) == rows(docs, original.score(F.col("text")))
+
+
 def test_only_toxic_documents_go_however_long_or_odd(spark, model):
     docs = documents(spark, [(1, f"zorgs {LONG_TEXT} blorp", "s"), *ODD_DOCUMENTS])
     assert rows(toxicity.drop_toxic(docs, model)) == rows(documents(spark, ODD_DOCUMENTS))
