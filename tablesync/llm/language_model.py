@@ -3,16 +3,18 @@
 The root knows every word of the training texts, smoothed by adding a half. That table grows with
 the corpus and stays on the cluster. Deeper nodes are the frequent contexts whose next words diverge
 from what their suffix predicts (:mod:`tablesync.llm.suffix_tree`). To them, all rare words are one
-symbol, whose probability the root shares out. Each level takes one pass over all training texts.
+symbol, whose probability the root shares out.
 
-Frequency is a share of all tokens, so at most 1 / share contexts or followers qualify at each
-depth, and the tree can be broadcast. So can the counts of common words, which are the hot keys.
-Only the other words are joined with the root's table.
+The same counts make a word or a context frequent in a corpus of any size, so the tree grows with
+the corpus too. It is a table that is joined with the texts' n-grams (:mod:`tablesync.llm.ngrams`).
+Only the hot keys are broadcast: common words and n-grams. All others are found by joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,46 +26,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm import suffix_tree
-from tablesync.llm.batches import flat_bytes, from_flat_bytes, positions_in, sliced_by_bytes
-from tablesync.sources.folders import materialize
+from tablesync.llm.batches import flat_bytes, from_flat_bytes, sliced_by_bytes
+from tablesync.llm.ngrams import SYMBOL, Ngrams
+from tablesync.sources.folders import materialize, materialize_measured, temporary_steps
 
 PSEUDO_COUNT = 0.5
 
 # No word is empty, so the empty string stands for the end of a text.
 _END_TOKEN = ""
-# Longer words are never common, which bounds the bytes that are broadcast.
+# Longer words are always joined, which bounds the bytes that are broadcast.
 _COMMON_WORD_BYTES = 48
 _CODE = np.dtype("<u4")
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts the tree may hold.
 
-    A context of up to ``max_depth`` tokens must occur ``context_count`` times and at
-    ``context_share`` of all positions; a word that falls short of this is rare. A follower is
-    listed from ``follower_count`` times and ``follower_share``, and gives up ``discount``.
+    A context of up to ``max_depth`` tokens must occur ``context_count`` times; a word that falls
+    short of this is rare. A follower is listed from ``follower_count`` times, and gives up
+    ``discount``. Words with ``common_share`` of all tokens are broadcast, which changes no score.
     """
 
     max_depth: int = 3
-    context_share: float = 1e-5
     context_count: int = 20
-    follower_share: float = 1e-6
     follower_count: int = 4
     discount: float = 0.9
+    common_share: float = 1e-6
 
     def __post_init__(self) -> None:
-        if self.follower_share > self.context_share or self.follower_count > self.context_count:
+        if self.follower_count > self.context_count:
             raise ValueError("a follower must qualify no later than a context")
-        if not 0 < self.discount < self.follower_count or self.follower_share <= 0:
-            raise ValueError("follower_share must be positive, and discount below follower_count")
+        if not 0 < self.discount < self.follower_count or self.common_share <= 0:
+            raise ValueError("common_share must be positive, and discount below follower_count")
 
-    def least_counts(self, tokens: int) -> tuple[float, float]:
-        """How often a context and a follower must occur among so many tokens."""
-        return (
-            max(self.context_count, self.context_share * tokens),
-            max(self.follower_count, self.follower_share * tokens),
-        )
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Materialize a step, and have Spark free its shuffle files before the next one begins."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(df.select("*"))
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
+@contextmanager
+def _phase() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove a block's steps when it ends, but for those stored by the function that it yields."""
+    keep = partial(copy_context().run, _stored)
+    with temporary_steps():
+        yield keep
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -97,53 +112,16 @@ def _codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(_CODE).astype(np.int64), bounds // _CODE.itemsize
 
 
-def _count_followers(
-    batches: Iterable[pa.RecordBatch], candidates: Broadcast, size: int
+def _sum_common(
+    batches: Iterable[pa.RecordBatch], log_counts: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Count what follows the deepest contexts. What is rare after a suffix cannot qualify."""
-    contexts, suffixes, listed_above = candidates.value
-    for batch in sliced_by_bytes(batches, "codes"):
-        symbols = np.minimum(_codes(batch)[0], size - 1)
-        *_, (at, nodes) = suffix_tree.walk(symbols, contexts, size)
-        pairs, counts = np.unique(nodes * size + symbols[at], return_counts=True)
-        possible = positions_in(listed_above, suffixes[pairs // size] * size + pairs % size) >= 0
-        yield pa.record_batch({"transition": pairs[possible], "count": counts[possible]})
-
-
-def _grow_tree(
-    training: DataFrame, root: suffix_tree.Level, tokens: int, settings: TreeSettings
-) -> list[tuple[np.ndarray, ...]]:
-    levels, size = [root], len(root.transitions)
-    min_context, min_follower = settings.least_counts(tokens)
-    context = training.sparkSession.sparkContext
-    for _ in range(settings.max_depth):
-        contexts, suffixes = suffix_tree.candidate_contexts(levels, min_context, size)
-        if not len(contexts):
-            break
-        paths = [*(level.contexts for level in levels[1:]), contexts]
-        shared = context.broadcast((paths, suffixes, levels[-1].transitions))
-        count = partial(_count_followers, candidates=shared, size=size)
-        followers = training.mapInArrow(count, "transition long, count long").groupBy("transition")
-        listed = followers.agg(F.sum("count").alias("count")).where(F.col("count") >= min_follower)
-        columns = (column.to_numpy() for column in listed.toArrow().sort_by("transition").columns)
-        levels.append(
-            suffix_tree.fit_level(levels[-1], contexts, suffixes, *columns, size, settings.discount)
-        )
-    return suffix_tree.pruned(levels, size)
-
-
-def _score(
-    batches: Iterable[pa.RecordBatch], model: Broadcast, size: int
-) -> Iterator[pa.RecordBatch]:
-    """Each text's tokens, its common ones and their summed log counts, and the tree's log ratio."""
-    tree, log_counts = model.value
+    """Each text's tokens, its common ones and their summed log counts."""
     for batch in sliced_by_bytes(batches, "codes"):
         codes, bounds = _codes(batch)
         per_token = {
             "n_tokens": np.ones_like(codes),
-            "n_common": (codes < len(log_counts) - 1).astype(np.int64),
-            "log_common": log_counts[codes],
-            "log_ratio": suffix_tree.log_ratios(np.minimum(codes, size - 1), tree, size),
+            "n_common": (codes < len(log_counts.value) - 1).astype(np.int64),
+            "log_common": log_counts.value[codes],
         }
         scored = batch.drop_columns("codes")
         for name, values in per_token.items():
@@ -151,27 +129,113 @@ def _score(
         yield scored
 
 
-def _common_words(vocabulary: DataFrame, min_count: float) -> pa.Table:
+def _common_words(vocabulary: DataFrame, is_common: Column) -> pa.Table:
     """The end and the common words with their counts, the most frequent first."""
-    is_end = F.col("word") == _END_TOKEN
-    is_common = (F.col("count") >= min_count) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = vocabulary.where(is_end | is_common).withColumn("is_end", is_end).toArrow()
+    common = vocabulary.where(is_common).withColumn("is_end", F.col("word") == _END_TOKEN).toArrow()
     return common.sort_by([(name, "descending") for name in ("is_end", "count", "word")])
 
 
-def _root(counts: np.ndarray, min_count: float, tokens: int, mass: float) -> suffix_tree.Level:
-    """The root over the tree's symbols: the end, the words that can be a context, and the rest."""
-    own = counts[: 1 + np.count_nonzero(counts[1:] >= min_count)]
-    shares = (own + PSEUDO_COUNT) / mass
-    rare_count, rare_share = tokens - own.sum(), 1 - shares.sum()
-    return suffix_tree.root_level(np.append(own, rare_count), np.append(shares, rare_share))
+def _fill_in(batches: Iterable[pa.RecordBatch], other: int, rare: int) -> Iterator[pa.RecordBatch]:
+    """Turn codes into symbols, with those that were ``joined`` in the places of their words."""
+    for batch in sliced_by_bytes(batches, "codes"):
+        codes, bounds = _codes(batch)
+        symbols, others = np.minimum(codes, rare).astype(SYMBOL), np.flatnonzero(codes == other)
+        sizes = pc.list_value_length(batch["joined"]).fill_null(0).to_numpy()
+        place, symbol = (field.to_numpy() for field in batch["joined"].flatten().flatten())
+        symbols[others[np.repeat(np.searchsorted(others, bounds[:-1]), sizes) + place]] = symbol
+        packed = from_flat_bytes(symbols, bounds * SYMBOL.itemsize, pa.large_binary())
+        yield batch.select(["serial", "held_out"]).append_column("symbols", packed.cast("binary"))
+
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Give each word a ``symbol`` of its own, from ``first`` upwards."""
+    numbered = materialize(words.withColumn("symbol", F.monotonically_increasing_id()))
+    # Such an id holds its partition above bit 33 and its row below; interleaving makes it small.
+    partition, row = F.shiftright("symbol", 33), F.col("symbol") % 2**33
+    partitions, rows = numbered.agg(*(F.zeroifnull(F.max(n)) + 1 for n in (partition, row))).first()
+    if first + partitions * rows > np.iinfo(SYMBOL).max:
+        raise OverflowError("there are more frequent words than symbols")
+    return numbered.withColumn("symbol", (first + row * partitions + partition).cast("int"))
+
+
+def _log_ratios(texts: DataFrame, tokens: int, root: Column, settings: TreeSettings) -> DataFrame:
+    """Grow the tree; a text's ``weight`` is log10 of its probability over that at the root."""
+    if settings.max_depth < 1:
+        return texts.select("serial", F.lit(0.0).alias("weight"))
+    ngrams = Ngrams.of(texts, tokens, settings.max_depth + 1)
+    smoothing = (settings.context_count, settings.discount)
+    with _phase() as keep:
+        counts = _stored(ngrams.counts(texts.where("not held_out"), settings.follower_count))
+        levels = [counts.where(F.size("gram") == 1).withColumn("probability", root)]
+        for depth in range(1, settings.max_depth + 1):
+            levels.append(_stored(suffix_tree.fit_level(levels[-1], counts, depth, *smoothing)))
+        weights = keep(suffix_tree.pruned_weights(levels[1:]))
+    return ngrams.totals(texts, weights)
 
 
 def _known_others(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How many of each text's uncommon words the root knows, and their summed log counts."""
-    known = encoded.select("serial", F.explode("others").alias("word")).join(vocabulary, "word")
+    """Of each text's uncommon words that the root knows: the number, log counts and symbols."""
+    others = encoded.select("serial", F.posexplode("others").alias("place", "word"))
     log_counts = F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("log_others")
-    return known.groupBy("serial").agg(F.count("*").alias("n_others"), log_counts)
+    symbols = F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("place", "symbol")))
+    known = others.join(vocabulary, "word").groupBy("serial")
+    return known.agg(F.count("*").alias("n_others"), log_counts, symbols.alias("joined"))
+
+
+def _at_the_root(
+    texts: DataFrame, settings: TreeSettings, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, int, Column]:
+    """The texts' base scores, their symbols, the number of these, and the root's probability."""
+    context = texts.sparkSession.sparkContext
+    training = texts.where("not held_out").select("text")
+    counted = training.mapInArrow(_count_words, "word string, count long")
+    vocabulary = _stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    mass = tokens + PSEUDO_COUNT * (distinct + 1)
+
+    is_hot = F.col("count") >= max(settings.follower_count, settings.common_share * tokens)
+    is_short = F.octet_length("word") <= _COMMON_WORD_BYTES
+    is_common = (F.col("word") == _END_TOKEN) | (is_hot & is_short)
+    common = _common_words(vocabulary, is_common)
+    counts = common["count"].to_numpy()
+    key_columns = f"id {texts.dtypes[0][1]}, held_out boolean, serial long"
+    encode = partial(_encode, common=context.broadcast(common["word"].combine_chunks()))
+    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
+    encoded, code_bytes = materialize_measured(
+        numbered.mapInArrow(encode, f"{key_columns}, codes binary, others array<string>"),
+        F.zeroifnull(F.sum(F.octet_length("codes"))),
+    )
+    log_common = context.broadcast(np.append(np.log10(counts + PSEUDO_COUNT), 0.0))
+    summed = encoded.drop("others").mapInArrow(
+        partial(_sum_common, log_counts=log_common),
+        f"{key_columns}, n_tokens long, n_common long, log_common double",
+    )
+
+    rare = 1 + int(np.count_nonzero(counts[1:] >= settings.context_count))
+    others, is_frequent = vocabulary.where(~is_common), F.col("count") >= settings.context_count
+    frequent_others = _numbered(others.where(is_frequent), rare + 1)
+    others = frequent_others.unionByName(others.where(~is_frequent), allowMissingColumns=True)
+    known_others = _stored(_known_others(encoded, others))
+    coded = encoded.select("serial", "held_out", "codes")
+    coded = coded.join(known_others.select("serial", "joined"), "serial", "left")
+    fill_in = partial(_fill_in, other=len(counts), rare=rare)
+    symbols = keep(coded.mapInArrow(fill_in, "serial long, held_out boolean, symbols binary"))
+
+    rare_words = distinct + 1 - rare - frequent_others.count()
+    words = F.when(F.col("gram")[0] == rare, rare_words).otherwise(1)
+    root = (F.col("count") + PSEUDO_COUNT * words) / mass
+
+    known = F.col("n_common") + F.zeroifnull("n_others")
+    log_counts = F.col("log_common") + F.zeroifnull("log_others")
+    unknown = (F.col("n_tokens") - known) * np.log10(PSEUDO_COUNT)
+    scored = summed.join(known_others.drop("joined"), "serial", "left").withColumns(
+        {
+            "n_known": known,
+            "train_tokens": F.lit(tokens).cast("long"),
+            "base_score": log_counts + unknown - F.col("n_tokens") * np.log10(mass),
+        }
+    )
+    return keep(scored), symbols, code_bytes // _CODE.itemsize, root
 
 
 def score_texts(
@@ -191,46 +255,19 @@ def score_texts(
     train and each get a row. Without training texts every token is unknown, and scores are 0. No
     rows give no rows, and other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text_col).alias("text"),
     )
-    training = texts.where("not held_out").select("text")
-    counted = training.mapInArrow(_count_words, "word string, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    mass = tokens + PSEUDO_COUNT * (distinct + 1)
-
-    min_context, min_follower = settings.least_counts(tokens)
-    common = _common_words(vocabulary, min_follower)
-    counts = common["count"].to_numpy()
-    key_columns = f"id {texts.dtypes[0][1]}, held_out boolean, serial long"
-    encode = partial(_encode, common=context.broadcast(common["word"].combine_chunks()))
-    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
-    encoded = materialize(
-        numbered.mapInArrow(encode, f"{key_columns}, codes binary, others array<string>")
-    )
-
-    root = _root(counts, min_context, tokens, mass)
-    tree = _grow_tree(encoded.where("not held_out").select("codes"), root, tokens, settings)
-
-    model = context.broadcast((tree, np.append(np.log10(counts + PSEUDO_COUNT), 0.0)))
-    scored = encoded.drop("others").mapInArrow(
-        partial(_score, model=model, size=len(root.transitions)),
-        f"{key_columns}, n_tokens long, n_common long, log_common double, log_ratio double",
-    )
-    known = F.col("n_common") + F.zeroifnull("n_others")
-    log_counts = F.col("log_common") + F.zeroifnull("log_others")
-    unknown = (F.col("n_tokens") - known) * np.log10(PSEUDO_COUNT)
-    base = log_counts + unknown - F.col("n_tokens") * np.log10(mass)
-    return scored.join(_known_others(encoded, vocabulary), "serial", "left").select(
+    with _phase() as keep:
+        scored, symbols, all_tokens, root = _at_the_root(texts, settings, keep)
+    return scored.join(_log_ratios(symbols, all_tokens, root, settings), "serial", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
-        known.alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("log_ratio")).alias("score"),
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (F.col("base_score") + F.zeroifnull("weight")).alias("score"),
     )

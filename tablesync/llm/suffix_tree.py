@@ -1,136 +1,75 @@
-"""The levels of a probabilistic suffix tree (Ron, Singer and Tishby, 1996), as arrays.
+"""The levels of a probabilistic suffix tree (Ron, Singer and Tishby, 1996), as Spark tables.
 
-Symbols are numbers below ``size``, and 0 ends a text. A node at depth d is a context of d symbols.
-It lists the probabilities of the symbols that often follow it, and scales those of its suffix, the
-context without its oldest symbol, for all others. Both are stored as log ratios to the suffix, so
-the ratios along a position's contexts add up to the prediction of the longest one.
+A node at depth d is a context of d symbols. It lists the probabilities of the symbols that often
+follow it, and scales those of its suffix, the context without its oldest symbol, for all others.
+Both are stored as log ratios to the suffix, so the ratios along a position's contexts add up to the
+prediction of the longest one. A level has a row for each ``gram``: a context and a listed follower.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-
-from tablesync.llm.batches import positions_in
-
-END = 0
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # The G statistic that one degree of freedom exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
 
 
-class Level(NamedTuple):
-    """The nodes of one depth. A pair of a node and a symbol is coded as ``node * size + symbol``.
-
-    A node's sorted code in ``contexts`` pairs its context without the newest symbol, a node of the
-    level above, with that symbol. ``transitions`` are the sorted codes of the listed followers.
-    """
-
-    contexts: np.ndarray
-    suffixes: np.ndarray
-    diverges: np.ndarray
-    log_backoffs: np.ndarray
-    transitions: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    log_ratios: np.ndarray
-
-
-def root_level(counts: np.ndarray, probabilities: np.ndarray) -> Level:
-    """The empty context, which lists every symbol."""
-    one, symbols = np.zeros(1, np.int64), np.arange(len(counts))
-    return Level(one, one, one == 0, one * 0.0, symbols, counts, probabilities, symbols * 0.0)
-
-
-def walk(
-    symbols: np.ndarray, contexts: Sequence[np.ndarray], size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth from 1, the positions whose context is a node, and those nodes.
-
-    ``symbols`` holds whole texts, each closed by ``END``, which is also the context of a start.
-    """
-    at, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    for codes in contexts:
-        longer = positions_in(codes, nodes * size + symbols[at])
-        at, nodes = (at[longer >= 0] + 1) % len(symbols), longer[longer >= 0]
-        yield at, nodes
-
-
-def candidate_contexts(
-    levels: Sequence[Level], min_count: float, size: int
-) -> tuple[np.ndarray, ...]:
-    """The codes of the frequent contexts one deeper than the levels, and their suffixes."""
-    above = levels[-1]
-    codes = above.transitions[above.counts >= min_count]
-    if len(levels) == 1:
-        return codes, np.zeros(len(codes), np.int64)
-    # No context reaches back past the start of its text.
-    codes = codes[codes % size != END]
-    return codes, positions_in(above.contexts, above.suffixes[codes // size] * size + codes % size)
-
-
 def fit_level(
-    above: Level,
-    contexts: np.ndarray,
-    suffixes: np.ndarray,
-    transitions: np.ndarray,
-    counts: np.ndarray,
-    size: int,
-    discount: float,
-) -> Level:
+    above: DataFrame, counts: DataFrame, depth: int, context_count: int, discount: float
+) -> DataFrame:
     """Smooth the counts of the contexts' frequent followers, and test each against its suffix.
 
     Each listed count gives up ``discount``, which is spread as the suffix predicts. The unlisted
     followers' share is spread likewise over the unlisted symbols. A context diverges if its count
     times its Kullback-Leibler divergence outweighs its number of parameters, as in Akaike's test.
     """
-    node, symbol = np.divmod(transitions, size)
 
-    def per_node(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(node, values, len(contexts))
-
-    totals = above.counts[positions_in(above.transitions, contexts)]
-    expected = above.probabilities[positions_in(above.transitions, suffixes[node] * size + symbol)]
-    unlisted = totals - per_node(counts)
-    spread = discount * per_node(None) / totals
-    probabilities = (counts - discount) / totals[node] + spread[node] * expected
-    backoffs = spread + unlisted / totals / np.maximum(1 - per_node(expected), 1e-15)
-    log_ratios, log_backoffs = np.log10(probabilities / expected), np.log10(backoffs)
-    divergence = (per_node(counts * log_ratios) + unlisted * log_backoffs) * np.log(10)
-    diverges = 2 * divergence > 2 * per_node(None) + _SIGNIFICANT
-    return Level(
-        contexts, suffixes, diverges, log_backoffs, transitions, counts, probabilities, log_ratios
+    def per_node(values: Column) -> Column:
+        return F.sum(values).over(Window.partitionBy("context"))
+
+    count, total, expected = F.col("count"), F.col("total"), F.col("expected")
+    contexts = above.where(count >= context_count).select("gram", "count").toDF("context", "total")
+    suffixes = above.select("gram", "probability").toDF("suffix", "expected")
+    parts = {"context": F.slice("gram", 1, depth), "suffix": F.slice("gram", 2, depth)}
+    level = counts.where(F.size("gram") == depth + 1).withColumns(parts)
+    level = level.join(suffixes, "suffix").join(contexts, "context")
+    level = level.withColumns(
+        {
+            "listed": per_node(F.lit(1)),
+            "unlisted": total - per_node(count),
+            "room": F.greatest(1 - per_node(expected), F.lit(1e-15)),
+        }
+    )
+    spread = discount * F.col("listed") / total
+    probability = (count - discount) / total + spread * expected
+    log_ratio = F.log10(probability / expected)
+    log_backoff = F.log10(spread + F.col("unlisted") / total / F.col("room"))
+    divergence = (per_node(count * log_ratio) + F.col("unlisted") * log_backoff) * math.log(10)
+    return level.select(
+        "gram",
+        "context",
+        "count",
+        probability.alias("probability"),
+        log_ratio.alias("log_ratio"),
+        log_backoff.alias("log_backoff"),
+        (2 * divergence > 2 * F.col("listed") + _SIGNIFICANT).alias("diverges"),
     )
 
 
-def pruned(levels: Sequence[Level], size: int) -> list[tuple[np.ndarray, ...]]:
-    """What :func:`log_ratios` needs of the levels below the root.
+def pruned_weights(levels: Sequence[DataFrame]) -> DataFrame:
+    """The ``weight`` that each occurrence of a ``gram`` adds to a text's log10 ratio to the root.
 
-    A context predicts if it diverges or is a suffix of one that does. The others only serve to find
-    longer contexts, and leave the prediction to their suffix.
+    A context predicts if it diverges or is a suffix of one that does. It then weighs its backoff,
+    which a listed follower replaces by its own ratio. The others leave it to their suffix.
     """
-    kept, needed = [], np.zeros(0, np.int64)
-    for level in reversed(levels[1:]):
-        predicts = level.diverges.copy()
-        predicts[needed] = True
-        listed = predicts[level.transitions // size]
-        followers = (level.transitions[listed], level.log_ratios[listed])
-        kept.append((level.contexts, level.log_backoffs * predicts, *followers))
-        needed = level.suffixes[predicts]
-    return kept[::-1]
-
-
-def log_ratios(
-    symbols: np.ndarray, tree: Sequence[tuple[np.ndarray, ...]], size: int
-) -> np.ndarray:
-    """Log10 of each symbol's probability in its longest suffix state over that at the root."""
-    total = np.zeros(len(symbols))
-    states = walk(symbols, [contexts for contexts, *_ in tree], size)
-    for (at, nodes), (_, log_backoffs, transitions, ratios) in zip(states, tree):
-        listed = positions_in(transitions, nodes * size + symbols[at])
-        step = log_backoffs[nodes]
-        step[listed >= 0] = ratios[listed[listed >= 0]]
-        total[at] += step
-    return total
+    tree, depth = reduce(DataFrame.union, levels), F.size("context")
+    suffixes = F.transform("context", lambda _, at: F.slice("context", at + 1, depth))
+    diverging = tree.where("diverges").select("context").distinct()
+    kept = tree.join(diverging.select(F.explode(suffixes).alias("context")), "context", "semi")
+    followers = kept.select("gram", F.col("log_ratio") - F.col("log_backoff"))
+    return followers.union(kept.groupBy("context").max("log_backoff")).toDF("gram", "weight")

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import pytest
@@ -79,7 +80,8 @@ def sentence(generator):
     return f"{subject} really like {wish} w{int(generator.paretovariate(0.4))}"
 
 
-def test_scores_match_the_definition(spark):
+@pytest.mark.parametrize("broadcast", [{}, {"common_share": 0.01}, {"common_share": 1}])
+def test_scores_match_the_definition(spark, broadcast):
     generator = random.Random(6)
     texts = [
         " ".join(sentence(generator) for _ in range(generator.randrange(6))) for _ in range(700)
@@ -96,10 +98,22 @@ def test_scores_match_the_definition(spark):
         counts = (len(tokens), sum(token in tree.counts for token in tokens), tree.counts.total())
         base = sum(math.log10(tree.base(token)) for token in tokens)
         expected.append((doc_id, doc_id in held_out, *counts, base, tree.score(text)))
-    found = rows(score_texts(documents(spark, content), F.col("doc_id") % 5 == 1, SETTINGS))
+    settings = replace(SETTINGS, **broadcast)
+    found = rows(score_texts(documents(spark, content), F.col("doc_id") % 5 == 1, settings))
     assert found == [pytest.approx(row) for row in in_order(expected)]
 
 
+def test_a_repeated_phrase_is_learnt_however_large_the_corpus_or_long_its_words(spark):
+    # Words made up for the test, twenty times among five million others.
+    phrase = f"blorp {'zorg' * 20} frell quuns"
+    text = F.when(F.col("id") <= 20, phrase).otherwise(F.repeat(F.lit("a b "), 1000))
+    docs = spark.range(2521).select(F.col("id").alias("doc_id"), text.alias("text"))
+    unseen = score_texts(docs, F.col("doc_id") == 0).where("held_out")
+    [(base, score)] = rows(unseen, "base_score", "score")
+    assert base < -20
+    assert score == pytest.approx(math.log10(20 / 2520), abs=0.2)
+
+
 def test_the_tree_predicts_unseen_documents_better_than_its_root(spark, data_dir):
     unseen = queries.language_model_scores(spark, data_dir).where("held_out")
     [(base, score, best)] = rows(unseen.agg(F.sum("base_score"), F.sum("score"), F.max("score")))
