@@ -5,12 +5,14 @@ in a short one. Besides a weight per term, the machine learns what two terms mea
 a slight next to the name of a group.
 
 The machine is fitted on a bounded sample of labelled documents. Spark counts the sample's terms and
-keeps those that tell the labels apart; only their occurrences leave the cluster. The weaker a term's
-evidence, the more its parameters cost. Scoring is a single pass without a shuffle.
+keeps those that tell the labels apart, alone or among the examples that hold such a term; only
+their occurrences leave the cluster. The weaker a term's evidence, the more its parameters cost.
+Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +25,15 @@ from tablesync.llm.batches import positions_in, text_slices
 from tablesync.llm.factorization import FeatureSets, Machine, Penalties, fit_machine
 from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.terms import hashed_terms, term_sets
-from tablesync.sources.folders import Folder, materialize_measured, temporary_steps
+from tablesync.sources.folders import Folder, materialize, materialize_measured, temporary_steps
 
 TOXIC_FROM = 0.7
 
 # The G statistic that a term unrelated to the labels exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _SIEVE_MASK = 2**20 - 1
+# A task that tests pairs holds about as many terms as so many examples do.
+_EXAMPLES_PER_PART = 2000
 _MODEL_COLUMNS = (
     "terms array<int>, bias array<double>, weights array<double>, factors array<array<double>>"
 )
@@ -100,19 +104,99 @@ def _penalties(occurrences: np.ndarray, evidence: np.ndarray) -> Penalties:
     )
 
 
+def _evidence_alone(examples: DataFrame, rows: int, toxic_rows: int) -> DataFrame:
+    """Each ``term`` that goes with either label, its occurrences ``n`` and its evidence ``g``."""
+    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
+    counts = counts.agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic"))
+    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
+    evidence = _g_statistic([[toxic, clean], [toxic_rows - toxic, rows - toxic_rows - clean]])
+    return counts.select("term", "n", evidence.alias("g")).where(F.col("g") >= _SIGNIFICANT)
+
+
+def _best_within(sets: FeatureSets, toxic: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
+    """Each feature's greatest G statistic against the labels within any of the groups of rows."""
+    marked = (2 * sets.feature + toxic[sets.row]).astype(np.uint32)[np.argsort(sets.row)]
+    lists = pa.LargeListArray.from_arrays(
+        np.append(0, np.cumsum(np.bincount(sets.row, minlength=sets.rows))), marked
+    )
+    entropy = np.arange(sets.rows + 1) * np.log(np.arange(sets.rows + 1).clip(1))
+    best = np.zeros(sets.feature.max(initial=-1) + 1)
+    for group in groups:
+        found = np.sort(lists.take(group).flatten().to_numpy())
+        if not len(found):
+            continue
+        starts = np.flatnonzero(np.append(True, (found[1:] ^ found[:-1]) > 1))
+        n, a = np.diff(starts, append=len(found)), np.add.reduceat(found & 1, starts, dtype=int)
+        size, positive = len(group), int(toxic[group].sum())
+        c, d = positive - a, size - positive - n + a
+        cells = entropy[a] + entropy[n - a] + entropy[c] + entropy[d] + entropy[size]
+        margins = entropy[n] + entropy[size - n] + (entropy[positive] + entropy[size - positive])
+        np.maximum.at(best, found[starts] >> 1, 2 * (cells - margins))
+    return best
+
+
+def _evidence_in_pairs(examples: DataFrame, training: pa.Table, selected: np.ndarray) -> DataFrame:
+    """Like :func:`_evidence_alone`, but among the examples that hold one of the selected terms.
+
+    Every term is tested beside every selected one, so the evidence is discounted for the number of
+    tests. The terms are dealt to tasks, and their pairs never become rows.
+    """
+    context = examples.sparkSession.sparkContext
+    held, labels = _feature_sets(training["terms"], selected), training["toxic"].to_numpy()
+    holders = np.split(held.row[np.argsort(held.feature)], np.cumsum(np.bincount(held.feature)))
+    # Where all labels agree, no second term has anything to tell.
+    mixed = [rows.astype(np.int32) for rows in holders if 0 < labels[rows].sum() < len(rows)]
+    shared = context.broadcast((training["ticket"].to_numpy(), labels, mixed))
+    parts = max(context.defaultParallelism, len(labels) // _EXAMPLES_PER_PART)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = pc.list_flatten(batch["terms"]).to_numpy()
+            bounds = np.append(0, np.cumsum(pc.list_value_length(batch["terms"]).to_numpy()))
+            part_of = terms % parts
+            for part in range(parts):
+                at = np.flatnonzero(part_of == part)
+                own = pa.ListArray.from_arrays(np.searchsorted(at, bounds), terms[at])
+                columns = [np.full(len(batch), part), batch["ticket"], own]
+                yield pa.record_batch(columns, names=["part", "ticket", "terms"])
+
+    def judge(part: pa.Table) -> pa.Table:
+        tickets, toxic, groups = shared.value
+        rows, first = np.unique(positions_in(tickets, part["ticket"].to_numpy()), return_index=True)
+        lists = part["terms"].take(first[rows >= 0])
+        terms, feature = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
+        row = np.repeat(rows[rows >= 0], pc.list_value_length(lists).to_numpy())
+        g = _best_within(FeatureSets(row, feature, len(tickets)), toxic, groups)
+        g -= 2 * np.log(max(len(groups), 1))
+        found = pa.table({"term": terms, "n": np.bincount(feature), "g": g})
+        return found.filter(pa.array(g >= _SIGNIFICANT))
+
+    dealt = examples.mapInArrow(deal, "part long, ticket long, terms array<int>")
+    return dealt.groupBy("part").applyInArrow(judge, "term int, n long, g double")
+
+
+def _training(examples: DataFrame, terms: np.ndarray, max_examples: int) -> pa.Table:
+    """The distinct examples in the order of their tickets, with only the given terms."""
+
+    @F.arrow_udf("array<int>")
+    def known(term_lists: pa.Array) -> pa.Array:
+        sets = _feature_sets(term_lists, terms)
+        offsets = np.searchsorted(sets.row, np.arange(sets.rows + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, terms[sets.feature])
+
+    narrow = examples.select("ticket", "toxic", known("terms").alias("terms")).distinct()
+    return narrow.orderBy("ticket").limit(max_examples).toArrow()
+
+
 def _telling_terms(
-    examples: DataFrame, rows: int, toxic_rows: int, max_terms: int, max_occurrences: int
+    evidence: DataFrame, max_terms: int, max_occurrences: int
 ) -> tuple[np.ndarray, Penalties]:
-    """The sorted terms that go with either label, as far as the bounds allow, and their penalties.
+    """The sorted terms that have evidence, as far as the bounds allow, and their penalties.
 
     Those with the most evidence per occurrence come first, so a common word that is only slightly
     more frequent under one label never crowds out a rare and decisive one.
     """
-    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
-    counts = counts.agg(F.count("*").alias("n"), F.count_if("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-    evidence = _g_statistic([[toxic, clean], [toxic_rows - toxic, rows - toxic_rows - clean]])
-    telling = counts.select("term", "n", evidence.alias("g")).where(F.col("g") >= _SIGNIFICANT)
+    telling = evidence.groupBy("term").agg(F.max("n").alias("n"), F.max("g").alias("g"))
     strongest = telling.orderBy(F.desc("g"), "term").limit(max_terms).toArrow()
     terms, occurrences, g = (column.to_numpy() for column in strongest.columns)
     order = np.argsort(-g / occurrences, kind="stable")
@@ -153,16 +237,11 @@ def fit_toxicity(
     )
     with temporary_steps():
         examples, rows, toxic_rows = materialize_measured(hashed, F.count("*"), F.count_if("toxic"))
-        terms, penalties = _telling_terms(examples, rows, toxic_rows, max_terms, max_occurrences)
-
-        @F.arrow_udf("array<int>")
-        def known(term_lists: pa.Array) -> pa.Array:
-            sets = _feature_sets(term_lists, terms)
-            offsets = np.searchsorted(sets.row, np.arange(sets.rows + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, terms[sets.feature])
-
-        narrow = examples.select("ticket", "toxic", known("terms").alias("terms")).distinct()
-        training = narrow.orderBy("ticket").limit(max_examples).toArrow()
+        alone = materialize(_evidence_alone(examples, rows, toxic_rows))
+        terms, _ = _telling_terms(alone, max_terms, max_occurrences)
+        paired = _evidence_in_pairs(examples, _training(examples, terms, max_examples), terms)
+        terms, penalties = _telling_terms(alone.union(paired), max_terms, max_occurrences)
+        training = _training(examples, terms, max_examples)
     sets = _feature_sets(training["terms"], terms)
     return ToxicityModel(terms, fit_machine(sets, training["toxic"].to_numpy(), penalties, rank))
 

@@ -55,6 +55,19 @@ def test_factors_learn_what_weights_alone_cannot(spark, model):
     assert accuracy(spark, fitted(spark, labelled_texts(1500, seed=1), rank=0)) < 0.9
 
 
+def test_a_word_that_is_neutral_alone_counts_in_a_pair(spark):
+    # Words made up for the test. The group "zorgs" is in half of the texts of either label.
+    cases = [("blorp zorgs", 1), ("frell", 1), ("blorp", 0), *[("zorgs", 0)] * 3, *[("", 0)] * 2]
+    generator = random.Random(4)
+    examples = [
+        (n, f"{words} {prose(generator, 20)}", label)
+        for n, (words, label) in enumerate(cases * 220)
+    ]
+    unseen = frame(spark, examples[1600:], "doc_id long, text string, toxic int")
+    kept = toxicity.drop_toxic(unseen, fitted(spark, examples[:1600]))
+    assert rows(kept) == rows(unseen.where("toxic = 0"))
+
+
 def test_a_stored_model_gives_the_same_scores(spark, model, out):
     docs = frame(spark, labelled_texts(50, seed=3), "doc_id long, text string, toxic int")
     without_terms = Machine(np.ones(1), np.zeros(0), np.zeros((4, 0)))
