@@ -31,7 +31,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
-    """The wording of a notice. Of a ``family`` of similar ones, a text gets only its best."""
+    """The wording of a notice. Of a ``family`` of similar ones, a passage gets only its best."""
 
     label: str
     family: str
@@ -214,12 +214,17 @@ def _matching_blocks(
 
 
 def _best_of_each_family(matches: DataFrame) -> DataFrame:
-    """Each document's list of ``notices``, which has no more entries than there are templates."""
-    per_label = matches.groupBy("serial", "family", "label")
+    """Each document's list of ``notices``, which has no more entries than there are templates.
+
+    A match yields only to a better one of its family in the same block or an overlapping one,
+    which may hold the whole of a notice that this block cuts.
+    """
+    overlapping = Window.partitionBy("serial", "family").orderBy("strip").rangeBetween(-1, 1)
+    rivalled = matches.withColumn("best", F.max("containment").over(overlapping))
+    per_label = rivalled.where("containment = best").groupBy("serial", "family", "label")
     per_label = per_label.agg(F.max("containment").alias("containment"))
-    place = F.rank().over(Window.partitionBy("serial", "family").orderBy(F.desc("containment")))
     notices = F.sort_array(F.collect_set(F.struct("label", "containment"))).alias("notices")
-    return per_label.withColumn("place", place).where("place = 1").groupBy("serial").agg(notices)
+    return per_label.groupBy("serial").agg(notices)
 
 
 def license_blocks(
@@ -260,7 +265,8 @@ def scan_licenses(
 
     ``phrases`` lists the ``label`` and first ``word`` of each literal occurrence. ``notices`` lists
     the ``label`` and ``containment`` of the templates of which some block holds at least the
-    ``threshold`` share; within a family only the best are kept, and all of them if they tie.
+    ``threshold`` share. Where blocks overlap, only the best of a family are kept, and all of them
+    if they tie; notices in different places of a text all count.
 
     Texts are read whole, once, and never shuffled. Null and empty texts have no words and empty
     lists. Repeated rows and null ids each get a row, no rows give no rows, and other columns are

@@ -15,16 +15,17 @@ from tests.support import by_key, in_order, rows
 def best_notices(text, templates, threshold):
     words, found = split_words(text or ""), defaultdict(float)
     stride = max(len(split_words(template.text)) for template in templates)
+    matches = []
     for label, family, wording in templates:
         wanted = set(split_words(wording))
         for start in range(0, len(words), stride):
             share = len(wanted.intersection(words[start : start + 2 * stride])) / len(wanted)
             if share >= threshold:
-                found[family, label] = max(found[family, label], share)
-    best = {family: max(v for (f, _), v in found.items() if f == family) for family, _ in found}
-    return sorted(
-        {(label, share) for (family, label), share in found.items() if share == best[family]}
-    )
+                matches.append((family, label, start, share))
+    for family, label, start, share in matches:
+        if share == max(v for f, _, at, v in matches if f == family and abs(at - start) <= stride):
+            found[family, label] = max(found[family, label], share)
+    return sorted({(label, share) for (_, label), share in found.items()})
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -71,6 +72,14 @@ def test_notices_are_found_when_wrapped_reworded_or_far_into_a_text(spark):
     assert by_key(scan_licenses(docs), "doc_id", "notices.label") == dict(enumerate(cases.values()))
 
 
+def test_a_better_notice_elsewhere_hides_none_of_its_family(spark):
+    exact, reworded = "Licensed under CC BY 4.0", "Shared under CC BY-NC 4.0"
+    both = [(n, f"{'word ' * n}{exact} {'word ' * 70}{reworded}", "s") for n in range(25)]
+    alone = [(25 + n, f"{'word ' * n}{exact}", "s") for n in range(25)]
+    found = by_key(scan_licenses(documents(spark, both + alone)), "doc_id", "notices.label")
+    assert found == {n: ["cc-by", "cc-by-nc"] if n < 25 else ["cc-by"] for n in range(50)}
+
+
 def test_phrases_count_at_every_place_and_only_as_whole_words(spark):
     text = "CC-BY cc\n\nby; ALL rights_reserved, écc by, cc byte, general public"
     scanned = scan_licenses(documents(spark, [(1, text, "s")]), templates=[])
