@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.batches import positions_in, text_slices
+from tablesync.llm.batches import positions_in, spans, text_slices
 from tablesync.llm.factorization import FeatureSets, Machine, Penalties, fit_machine
 from tablesync.llm.sampling import lowest_by_hash
 from tablesync.llm.terms import hashed_terms, term_sets
@@ -34,6 +34,7 @@ _SIGNIFICANT = 10.83
 _SIEVE_MASK = 2**20 - 1
 # A task that tests pairs holds about as many terms as so many examples do.
 _EXAMPLES_PER_PART = 2000
+_OCCURRENCES_PER_SORT = 2**21
 _MODEL_COLUMNS = (
     "terms array<int>, bias array<double>, weights array<double>, factors array<array<double>>"
 )
@@ -135,11 +136,19 @@ def _best_within(sets: FeatureSets, toxic: np.ndarray, groups: list[np.ndarray])
     return best
 
 
+def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of 32-bit numbers in order; the second of a pair must not be negative."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = np.append(pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]])
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
 def _evidence_in_pairs(examples: DataFrame, training: pa.Table, selected: np.ndarray) -> DataFrame:
     """Like :func:`_evidence_alone`, but among the examples that hold one of the selected terms.
 
     Every term is tested beside every selected one, so the evidence is discounted for the number of
-    tests. The terms are dealt to tasks, and their pairs never become rows.
+    tests. The terms are dealt to tasks, and their pairs never become rows: a batch of examples
+    gives one row per term, which lists its holders, however many tasks there are.
     """
     context = examples.sparkSession.sparkContext
     held, labels = _feature_sets(training["terms"], selected), training["toxic"].to_numpy()
@@ -150,28 +159,29 @@ def _evidence_in_pairs(examples: DataFrame, training: pa.Table, selected: np.nda
     parts = max(context.defaultParallelism, len(labels) // _EXAMPLES_PER_PART)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tickets, _, _ = shared.value
         for batch in batches:
-            terms = pc.list_flatten(batch["terms"]).to_numpy()
-            bounds = np.append(0, np.cumsum(pc.list_value_length(batch["terms"]).to_numpy()))
-            part_of = terms % parts
-            for part in range(parts):
-                at = np.flatnonzero(part_of == part)
-                own = pa.ListArray.from_arrays(np.searchsorted(at, bounds), terms[at])
-                columns = [np.full(len(batch), part), batch["ticket"], own]
-                yield pa.record_batch(columns, names=["part", "ticket", "terms"])
+            rows = positions_in(tickets, batch["ticket"].to_numpy())
+            rows, lists = rows[rows >= 0], batch["terms"].filter(rows >= 0)
+            sizes = pc.list_value_length(lists).to_numpy()
+            for start, stop in spans(sizes, _OCCURRENCES_PER_SORT):
+                own = slice(start, stop)
+                term, row = _distinct(lists[own].flatten().to_numpy(), rows[own].repeat(sizes[own]))
+                terms, starts = np.unique(term, return_index=True)
+                listed = pa.ListArray.from_arrays(np.append(starts, len(row)), row)
+                yield pa.record_batch({"part": terms % parts, "term": terms, "holders": listed})
 
     def judge(part: pa.Table) -> pa.Table:
         tickets, toxic, groups = shared.value
-        rows, first = np.unique(positions_in(tickets, part["ticket"].to_numpy()), return_index=True)
-        lists = part["terms"].take(first[rows >= 0])
-        terms, feature = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
-        row = np.repeat(rows[rows >= 0], pc.list_value_length(lists).to_numpy())
+        terms, feature = np.unique(part["term"].to_numpy(), return_inverse=True)
+        feature = feature.repeat(pc.list_value_length(part["holders"]).to_numpy())
+        row, feature = _distinct(pc.list_flatten(part["holders"]).to_numpy(), feature)
         g = _best_within(FeatureSets(row, feature, len(tickets)), toxic, groups)
         g -= 2 * np.log(max(len(groups), 1))
         found = pa.table({"term": terms, "n": np.bincount(feature), "g": g})
         return found.filter(pa.array(g >= _SIGNIFICANT))
 
-    dealt = examples.mapInArrow(deal, "part long, ticket long, terms array<int>")
+    dealt = examples.mapInArrow(deal, "part int, term int, holders array<int>")
     return dealt.groupBy("part").applyInArrow(judge, "term int, n long, g double")
 
 

@@ -45,6 +45,19 @@ def vectors(spark, content):
     return with_clashes(frame(spark, content, VECTORS))
 
 
+def rows_made(monkeypatch, owner, method):
+    """Fills with the number of rows of every table that a method of a class returns."""
+    counts, original = [], getattr(owner, method)
+
+    def counting(*args, **options):
+        made = original(*args, **options)
+        counts.append(made.count())
+        return made
+
+    monkeypatch.setattr(owner, method, counting)
+    return counts
+
+
 def prose(generator: random.Random, length, vocabulary=300):
     return " ".join(f"w{generator.randrange(vocabulary)}" for _ in range(length))
 

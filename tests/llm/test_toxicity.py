@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.llm import queries, toxicity
 from tablesync.llm.factorization import FeatureSets, Machine
 from tablesync.sources.dataset import read_table
-from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose
+from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents, prose, rows_made
 from tests.support import frame, rows
 
 LABELS = "doc_id long, toxic int"
@@ -68,6 +68,16 @@ def test_a_word_that_is_neutral_alone_counts_in_a_pair(spark):
     assert rows(kept) == rows(unseen.where("toxic = 0"))
 
 
+def test_the_search_for_pairs_deals_rows_in_proportion_to_the_examples(spark, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_EXAMPLES_PER_PART", 10)
+    dealt = rows_made(monkeypatch, type(spark.range(0)), "mapInArrow")
+    _, in_many_parts = (fitted(spark, labelled_texts(count, seed=1)) for count in (300, 1500))
+    few, many = dealt
+    assert many <= 5 * few
+    assert np.array_equal(in_many_parts.terms, model.terms)
+    assert np.array_equal(in_many_parts.machine.weights, model.machine.weights)
+
+
 def test_a_stored_model_gives_the_same_scores(spark, model, out):
     docs = frame(spark, labelled_texts(50, seed=3), "doc_id long, text string, toxic int")
     without_terms = Machine(np.ones(1), np.zeros(0), np.zeros((4, 0)))
