@@ -7,10 +7,15 @@ and the n-grams are the beginnings of the windows.
 Windows are dealt to buckets, many to a compressed row, by their shortest beginning that is not hot.
 So one bucket sees every occurrence of an n-gram, unless that is hot and spread over many. Only the
 hot n-grams are broadcast. Which they are decides where the work is done, and never a result.
+
+A long text has windows in many buckets. Its subtotals are merged in steps, in each of which a group
+reads and writes a bounded number of rows, so these rows grow with the buckets and not with the
+buckets times the texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.batches import flat_bytes, positions_in, scrambled, sliced_by_bytes
+from tablesync.llm.batches import flat_bytes, scrambled, sliced_by_bytes
 from tablesync.sources.folders import materialize
 
 END = 0
@@ -32,7 +37,12 @@ BUCKET_WINDOWS = 2**19
 # Fills a window after the end of its text, and an n-gram up to the length of a window.
 _NONE = -1
 _SLICE_BYTES = 2**21
+# How many groups' subtotals one step merges.
+_FAN_IN = 64
+_SERIAL = np.dtype("<i8")
+_WEIGHT = np.dtype("<f8")
 _COUNTS = "gram array<int>, count long"
+_SUBTOTALS = "lot long, block long, size long, serials binary, weights binary"
 
 
 def _windows(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +76,8 @@ def _walk(windows: np.ndarray, trie: list[np.ndarray]) -> Iterator[tuple[np.ndar
     """For each length, the windows whose beginning is in the trie, and its place there."""
     at, nodes = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
     for symbols, codes in zip(windows, trie):
-        nodes = positions_in(codes, nodes << 32 | symbols[at])
+        places = pc.index_in(nodes << 32 | symbols[at], pa.array(codes))
+        nodes = places.fill_null(-1).to_numpy().astype(np.int64)
         at, nodes = at[nodes >= 0], nodes[nodes >= 0]
         yield at, nodes
 
@@ -103,7 +114,7 @@ def _buckets(windows: np.ndarray, hot: list[np.ndarray], buckets: int) -> np.nda
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers with their bytes in order of significance, which compresses far better."""
     planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _unpacked(parcels: pa.Table, column: str, kind: np.dtype, rows: int) -> np.ndarray:
@@ -115,6 +126,65 @@ def _unpacked(parcels: pa.Table, column: str, kind: np.dtype, rows: int) -> np.n
     return np.hstack(parts)
 
 
+def _packed_serials(serials: np.ndarray) -> bytes:
+    """Serials as their gaps, which are small where they ascend."""
+    return _packed(np.diff(serials, prepend=0))
+
+
+def _serials(parcels: pa.Table) -> np.ndarray:
+    [gaps] = _unpacked(parcels, "serials", _SERIAL, 1)
+    runs = np.split(gaps, np.cumsum(parcels["size"].to_numpy()))
+    return np.concatenate([run.cumsum() for run in runs])
+
+
+def _grouped(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, all below ``limit``, how often each occurs, and its places in order."""
+    used, sizes = np.unique(keys, return_counts=True)
+    by_key = np.argsort(keys.astype(np.min_scalar_type(limit)), kind="stable")
+    return used, sizes, np.split(by_key, np.cumsum(sizes))[:-1]
+
+
+def _summed(serials: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    serials, text = np.unique(serials, return_inverse=True)
+    return serials, np.bincount(text, weights).astype(_WEIGHT)
+
+
+def _subtotals(serials: np.ndarray, weights: np.ndarray, lot: int, blocks: int) -> pa.Table:
+    """The weights summed by serial, in a row for each block that holds any of the serials."""
+    serials, sums = _summed(serials, weights)
+    used, sizes, parts = _grouped((scrambled(serials) >> 32) % blocks, blocks)
+    packed = {
+        "serials": pa.array([_packed_serials(serials[at]) for at in parts], pa.binary()),
+        "weights": pa.array([_packed(sums[at]) for at in parts], pa.binary()),
+    }
+    return pa.table({"lot": np.full(len(used), lot), "block": used, "size": sizes, **packed})
+
+
+def _entries(subtotals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _serials(subtotals), _unpacked(subtotals, "weights", _WEIGHT, 1)[0]
+
+
+def _next_step(lots: int, blocks: int) -> tuple[int, int]:
+    """Fewer lots of buckets and as many times more blocks of texts, so that no group grows."""
+    return math.ceil(lots / _FAN_IN), blocks * min(lots, _FAN_IN)
+
+
+def _added_up(subtotals: DataFrame, lots: int, blocks: int) -> DataFrame:
+    """Each serial's ``weight``, from its subtotals in so many lots and blocks."""
+    fewer_lots, more_blocks = _next_step(lots, blocks)
+
+    def merge(group: pa.Table) -> pa.Table:
+        return _subtotals(*_entries(group), group["lot"][0].as_py() % fewer_lots, more_blocks)
+
+    def finish(group: pa.Table) -> pa.Table:
+        return pa.table(_summed(*_entries(group)), names=["serial", "weight"])
+
+    groups = subtotals.groupBy("lot", "block")
+    if lots == 1:
+        return groups.applyInArrow(finish, "serial long, weight double")
+    return _added_up(groups.applyInArrow(merge, _SUBTOTALS), fewer_lots, more_blocks)
+
+
 class Ngrams(NamedTuple):
     """How the n-grams of up to ``order`` symbols of one corpus are dealt to buckets."""
 
@@ -159,6 +229,7 @@ class Ngrams(NamedTuple):
     def totals(self, texts: DataFrame, weights: DataFrame) -> DataFrame:
         """By ``serial``, the summed ``weight`` of all occurrences of a ``gram``, if it has any."""
         order, buckets, hot_grams, hot = self
+        lots, blocks = _next_step(buckets, 1)
         head = weights.join(hot_grams, "gram", "semi").toArrow()
         head = texts.sparkSession.sparkContext.broadcast(
             (_padded(head["gram"], order), head["weight"].to_numpy())
@@ -168,19 +239,16 @@ class Ngrams(NamedTuple):
         def bucket(grams: pa.Array) -> pa.Array:
             return pa.array(_buckets(_padded(grams, order), hot.value, buckets))
 
-        def total(parcels: pa.Table, own: pa.Table) -> pa.Table:
+        def total(key: tuple[pa.Scalar], parcels: pa.Table, own: pa.Table) -> pa.Table:
             windows = _unpacked(parcels, "windows", SYMBOL, order)
             grams = np.hstack([head.value[0], _padded(own["gram"], order)])
             found = _weigh(windows, grams, np.append(head.value[1], own["weight"].to_numpy()))
-            [serials] = _unpacked(parcels, "serials", np.dtype(np.int64), 1)
-            serials, text = np.unique(serials[found != 0], return_inverse=True)
-            sums = np.bincount(text, found[found != 0]).astype(float)
-            return pa.table({"serial": serials, "weight": sums})
+            serials = _serials(parcels)[found != 0]
+            return _subtotals(serials, found[found != 0], key[0].as_py() % lots, blocks)
 
         tail = weights.join(hot_grams, "gram", "anti").withColumn("bucket", bucket("gram"))
         joined = self._parcels(texts).groupBy("bucket").cogroup(tail.groupBy("bucket"))
-        totals = joined.applyInArrow(total, "serial long, weight double")
-        return totals.groupBy("serial").agg(F.sum("weight").alias("weight"))
+        return _added_up(joined.applyInArrow(total, _SUBTOTALS), lots, blocks)
 
 
 def _deal(
@@ -189,13 +257,10 @@ def _deal(
     """A row for each slice of texts and bucket, with the windows that go there."""
     for batch in sliced_by_bytes(batches, "symbols", _SLICE_BYTES):
         windows, serials = _windows(batch, order)
-        bucket = _buckets(windows, hot.value, buckets)
-        used, sizes = np.unique(bucket, return_counts=True)
-        by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        parts = np.split(by_bucket, np.cumsum(sizes)[:-1])
+        used, sizes, parts = _grouped(_buckets(windows, hot.value, buckets), buckets)
         packed = {
             "windows": [_packed(windows.take(at, axis=1)) for at in parts],
-            "serials": [_packed(serials[at]) for at in parts],
+            "serials": [_packed_serials(serials[at]) for at in parts],
         }
         yield pa.record_batch({"bucket": used, "size": sizes, **packed})
 
