@@ -1,5 +1,6 @@
 """The jobs on the sample corpus: their SQL forms, their plans, and the pipeline."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,11 +8,11 @@ import pytest
 
 import corpus_pipeline
 from tablesync.catalog import jobs_in
-from tablesync.llm import queries
+from tablesync.llm import queries, toxicity
 from tablesync.llm.simhash import simhash_groups
 from tablesync.sources.dataset import read_table, table_path
 from tablesync.sql_forms import sql_form
-from tests.llm.support import ODD_DOCUMENTS, documents
+from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_made
 from tests.support import assert_matches_sql, final_plan, frame, rows
 
 STATED_JOBS = [job for job in jobs_in(queries).values() if sql_form(job)]
@@ -56,3 +57,18 @@ def test_the_pipeline_takes_odd_rows_and_none(spark, tmp_path, out, content):
     labels.write.parquet(table_path(tmp_path, "labels"))
     assert corpus_pipeline.run(spark, str(tmp_path), out.path).isEmpty() == (not content)
     assert (out / "source_mixing").read().dtypes == docs.dtypes
+
+
+def test_the_toxicity_stage_deals_rows_in_proportion_to_its_input(spark, tmp_path, monkeypatch):
+    # Texts made up for the test, in which "blorp" is the insult.
+    generator = random.Random(7)
+    content = [(n, "blorp " * (n % 2) + prose(generator, 20), "s") for n in range(1000)]
+    labels = frame(spark, [(n, n % 2) for n in range(1000)], "doc_id long, toxic int")
+    labels.write.parquet(table_path(tmp_path, "labels"))
+    monkeypatch.setattr(toxicity, "_EXAMPLES_PER_PART", 10)
+    dealt = rows_made(monkeypatch, type(labels), "mapInArrow")
+    for count in (200, 1000):
+        kept = corpus_pipeline.remove_toxic(spark, documents(spark, content[:count]), str(tmp_path))
+        assert rows(kept, "doc_id") == [(n,) for n in range(0, count, 2)]
+    few, many = dealt
+    assert many <= 5 * few
